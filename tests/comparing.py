@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Inspecting Spark results, and comparing them with DuckDB's."""
 
 import math
 from pathlib import Path
@@ -37,3 +37,15 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for left, right in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The frame's rows, or some of its columns, as sorted tuples with nulls first."""
+    chosen = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as adaptive execution left it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import awkward_tables
+from tests.building import write_data_folder
 from tillroll.runtime.session import session_builder
 from tillroll.warehouse import Warehouse
 
@@ -32,6 +34,42 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return str(write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables()))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes SQL settings until the test ends."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def spread_out(configure):
+    """Makes small data run as large data would: in several tasks, and with nothing broadcast."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

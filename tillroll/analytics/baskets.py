@@ -16,6 +16,8 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import top_per_group
 from tillroll.runtime.scratch import checkpoint, materialize
 
+# A basket with more codes than this is wide.
+BLOCK = 128
 # Spark thins out each task's rows before a top-k shuffle only for k up to this.
 _MOST_DEFERRED = 1_000
 
@@ -27,7 +29,7 @@ class Baskets:
     ``block`` codes of a basket.
     """
 
-    def __init__(self, items: DataFrame, min_baskets: int, min_share: Fraction = Fraction(0), block: int = 128):
+    def __init__(self, items: DataFrame, min_baskets: int, min_share: Fraction = Fraction(0), block: int = BLOCK):
         self.block = block
         members = materialize(items.select("order_id", F.col("stock_code").alias("code")).dropna().distinct())
         self.sizes = checkpoint(members.groupBy("order_id").agg(F.count("*").alias("size")))
@@ -47,11 +49,12 @@ class Baskets:
             .join(self.supports.toDF("code_b", "support_b"), "code_b")
         )
 
+    @cached_property
     def _wide_sizes(self) -> DataFrame:
-        return self.sizes.filter(F.col("size") > self.block)
+        return materialize(self.sizes.filter(F.col("size") > self.block))
 
     def _narrow_blocks(self) -> DataFrame:
-        narrow = self.members.join(self._wide_sizes(), "order_id", "left_anti") if self.has_wide else self.members
+        narrow = self.members.join(self._wide_sizes, "order_id", "left_anti") if self.has_wide else self.members
         return narrow.groupBy("order_id").agg(F.collect_list("code").alias("codes"))
 
     def _count_with_deferral(self) -> DataFrame:
@@ -61,21 +64,27 @@ class Baskets:
         that a frequent pair shares is then deferred by neither code, so the pair still turns up. The
         deferred baskets are checked only for the pairs that did.
         """
-        wide = checkpoint(lookup(self.members, self._wide_sizes(), ["order_id"], "inner"))
+        wide = materialize(self.members.join(self._wide_sizes, "order_id"))
         widest = top_per_group(wide, ["code"], [F.desc("size"), "order_id"], min(self.threshold - 1, _MOST_DEFERRED))
         deferred = checkpoint(widest.select("order_id", "code"))
-        eager = checkpoint(wide.join(deferred, ["order_id", "code"], "left_anti"))
+        eager = materialize(wide.join(deferred, ["order_id", "code"], "left_anti"))
 
         block_no = F.pmod(F.xxhash64("code"), F.ceil(F.col("size") / self.block)).alias("block_no")
         blocks = eager.groupBy("order_id", "size", block_no).agg(F.collect_list("code").alias("codes"))
         within = _pairs_within(self._narrow_blocks().select("codes").union(blocks.select("codes")))
         seen = _count_pairs(within.union(self._pairs_across(blocks)))
 
-        pending = deferred.groupBy("code").agg(F.collect_list("order_id").alias("pending"))
-        reach = F.zeroifnull(F.greatest(F.array_size("pending_a"), F.array_size("pending_b")))
-        hopeful = lookup(seen, pending.toDF("code_a", "pending_a"), ["code_a"])
-        hopeful = lookup(hopeful, pending.toDF("code_b", "pending_b"), ["code_b"])
-        hopeful = checkpoint(hopeful.filter(F.col("together") + reach >= self.threshold))
+        pending = materialize(
+            deferred.groupBy("code").agg(F.collect_list("order_id").alias("pending")).join(wide.groupBy("code").count(), "code")
+        )
+        # A pair gains no more baskets than one of its codes has deferred, nor than either has wide ones.
+        most_deferred = F.greatest(F.array_size("pending_a"), F.array_size("pending_b"))
+        reach = F.least(most_deferred, F.zeroifnull("wide_a"), F.zeroifnull("wide_b"))
+        hopeful = checkpoint(
+            seen.join(pending.toDF("code_a", "pending_a", "wide_a"), "code_a", "left")
+            .join(pending.toDF("code_b", "pending_b", "wide_b"), "code_b", "left")
+            .filter(F.col("together") + reach >= self.threshold)
+        )
 
         def found(side: str, other: str, holders: DataFrame) -> DataFrame:
             probes = hopeful.select("code_a", "code_b", F.explode(f"pending_{side}").alias("order_id"))
@@ -116,7 +125,7 @@ def _count_pairs(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*ordered).agg(F.count("*").alias("together"))
 
 
-def basket_pairs(items: DataFrame, min_baskets: int = 5, block: int = 128) -> DataFrame:
+def basket_pairs(items: DataFrame, min_baskets: int = 5, block: int = BLOCK) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
     baskets = Baskets(items, min_baskets, block=block)
     confidence_ab, confidence_ba = (F.col("together") / F.col(f"support_{side}") for side in "ab")
@@ -135,7 +144,7 @@ def frequent_itemsets(
     min_baskets: int = 10,
     min_share: Fraction = Fraction(1, 1000),
     max_size: int = 4,
-    block: int = 128,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Sets of two to ``max_size`` products that many orders contain.
 

@@ -45,6 +45,8 @@ def forecast(
 
     The model is saved and logged, and the forecasts are merged into ``demand_weekly`` and returned.
     """
+    if first_week.weekday():
+        raise ValueError(f"Weeks start on Monday, which {first_week} is not")
     spark = warehouse.spark
     last_known = first_week - timedelta(weeks=1)
     weekly = checkpoint(weekly.filter(F.col("week_start") < first_week).select("stock_code", "week_start", "units_sold"))

@@ -76,14 +76,25 @@ def load_order_items(spark: SparkSession, data_dir: str, load_time: datetime = L
     return _with_new_rows_marked(warehouse.order_items, ingest(data.lines, warehouse, load_time).loads[-1])
 
 
-def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned lines that a load would drop because no order can exist for them."""
+def scan_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order id under which a load files the lines of each stored invoice."""
+    return loading.order_keys(Dataset(spark, data_dir).orders)
+
+
+def resolve_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: each cleaned line as an item, with the order id that a load would give it, or null."""
     data = Dataset(spark, data_dir)
     lines = _lines_for_orders(data)
     orders = loading.decide_orders(lines, data.orders, loading.decide_customers(lines, data.customers))
+    items = build_order_items(lines, [loading.DELIVERY])
+    return loading.resolve_order_ids(items, loading.order_arrivals(orders)).drop(loading.DELIVERY)
+
+
+def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned lines that a load would drop because no order can exist for them."""
     reason = F.when(F.col("invoice_no").isNull(), "null_invoice").otherwise("order_rejected")
     orphans = checkpoint(
-        loading.resolve_order_ids(build_order_items(lines, [loading.DELIVERY]), orders)
+        resolve_order_ids(spark, data_dir)
         .filter(F.col("order_id").isNull())
         .select("src_pos", "invoice_no", "stock_code", "quantity", "line_total", reason.alias("reason"))
     )

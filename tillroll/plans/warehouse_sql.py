@@ -48,11 +48,17 @@ WHERE length(invoice_no) <= 20 AND coalesce(length(country), 0) <= 100 AND invoi
   AND customer_id IN (SELECT customer_id FROM ({LOAD_CUSTOMERS}))
 """
 
+SCAN_ORDER_KEYS = "SELECT invoice_no, min(order_id) AS order_id FROM stored_orders GROUP BY ALL"
+
+RESOLVE_ORDER_IDS = f"""
+SELECT * FROM ({BUILD_ORDER_ITEMS})
+LEFT JOIN (SELECT invoice_no, min(order_id) AS order_id FROM ({LOAD_ORDERS}) GROUP BY ALL) USING (invoice_no)
+"""
+
 _DECIDED_ITEMS = f"""
 WITH offered AS (
     SELECT *, row_number() OVER (PARTITION BY order_id, stock_code, quantity, unit_price ORDER BY src_pos) AS nth
-    FROM ({BUILD_ORDER_ITEMS})
-    LEFT JOIN (SELECT invoice_no, min(order_id) AS order_id FROM ({LOAD_ORDERS}) GROUP BY ALL) USING (invoice_no))
+    FROM ({RESOLVE_ORDER_IDS}))
 SELECT *, CASE WHEN nth <= (SELECT count(*) FROM stored_order_items AS held
                             WHERE held.order_id = offered.order_id AND held.quantity = offered.quantity
                               AND held.unit_price = offered.unit_price
@@ -135,7 +141,8 @@ FROM ({CLEAN_LINES})
 
 EXPORT_TO_DATABASE = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, count(*) AS row_count,
-               coalesce(sum(list_sum([UNPACK((COLUMNS(*) IS NULL)::INT)])), 0)::BIGINT AS null_values,
+               (SELECT list_sum([*COLUMNS(*)])::BIGINT
+                FROM (SELECT count(*) - count(COLUMNS(*)) FROM stored_{name})) AS null_values,
                coalesce(sum(length(concat({texts}))), 0)::BIGINT AS text_characters,
                coalesce(sum({price}), 0)::DECIMAL(28, 2) AS price_sum
         FROM stored_{name}"""

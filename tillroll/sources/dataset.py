@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.runtime.folders import Folder
 from tillroll.sources.lines import LINE_TYPES, validate
 from tillroll.sources.parquet import read_parquet_lines
+from tillroll.warehouse import Warehouse
+from tillroll.warehouse.schema import MODEL_RUNS, REMOVED_LINES, SALES_TABLES, ddl
 
 SCHEMAS = {
-    "cancelled_lines": "src_pos BIGINT, " + ", ".join(f"{name} {kind}" for name, kind in LINE_TYPES.items()),
+    "cancelled_lines": ddl({"src_pos": "BIGINT", **LINE_TYPES}),
     "workbooks": "file_name STRING, file_bytes BINARY",
     "csv_exports": "file_name STRING, file_text STRING",
     "stored_customers": "customer_id STRING, country STRING, first_purchase DATE, created_at TIMESTAMP_NTZ",
@@ -33,17 +36,31 @@ SCHEMAS = {
         "predicted_lower INT, predicted_upper INT"
     ),
 }
+_IN_WAREHOUSE = {f"stored_{spec.name}": spec for spec in SALES_TABLES} | {
+    "model_runs": MODEL_RUNS,
+    "cancelled_lines": REMOVED_LINES,
+}
 
 
 class Dataset:
-    """The tables in ``folder``. Only those that a job asks for need to exist."""
+    """The tables in ``folder``. Only those that a job asks for need to exist.
+
+    The folder may also be a warehouse, whose live tables then stand for the saved ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        folder = Folder(self.spark, self.folder)
+        saved = folder / f"{name}.parquet"
+        if name in _IN_WAREHOUSE and not saved.exists() and (folder / "orders").exists():
+            rows = Warehouse(self.spark, self.folder).table(_IN_WAREHOUSE[name]).read()
+            if name == "cancelled_lines":
+                rows = rows.filter("reason = 'cancellation'")
+            return rows.drop("line_total", "reason", "kept_src_pos")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(saved.require().uri)
 
     @property
     def lines(self) -> DataFrame:

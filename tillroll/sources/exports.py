@@ -17,7 +17,7 @@ VALUE_FORMS = {
     "unit_price": r"[+-]?(\d+\.?\d*|\.\d+)",
 }
 _FIELDS = ", ".join(f"{name} STRING" for name in (*LINE_COLUMNS, "misshapen"))
-_DIALECT = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "misshapen"}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "misshapen"}
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:

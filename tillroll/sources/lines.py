@@ -47,10 +47,13 @@ def validate(raw: DataFrame) -> DataFrame:
     return typed.withColumn("unit_price", F.nanvl("unit_price", F.lit(None)))
 
 
-def union_sheets(sheets: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables by column name, with nulls where one lacks a column and a ``sheet_no`` from 1."""
-    numbered = [sheet.withColumn("sheet_no", F.lit(number)) for number, sheet in enumerate(sheets, 1)]
-    return reduce(lambda stacked, sheet: stacked.unionByName(sheet, allowMissingColumns=True), numbered)
+def union_inputs(inputs: Sequence[DataFrame]) -> DataFrame:
+    """Stack inputs by column name, with nulls where one lacks a column. ``src_pos`` runs on from one to the next."""
+    if len(inputs) == 1:
+        return inputs[0]
+    numbered = [rows.withColumn("_input", F.lit(number)) for number, rows in enumerate(inputs)]
+    stacked = reduce(lambda so_far, rows: so_far.unionByName(rows, allowMissingColumns=True), numbered)
+    return with_positions(stacked, ["_input"], "src_pos").drop("_input")
 
 
 def with_positions(lines: DataFrame, parts: Sequence[str], number: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.functions.dates import clock_time
 from tillroll.runtime.folders import Folder
+from tillroll.runtime.frames import small_frame
 from tillroll.runtime.scratch import materialize
 from tillroll.sources import xlsx
 from tillroll.sources.lines import LINE_COLUMNS, TITLES, MissingColumnsError, with_positions
@@ -74,9 +76,23 @@ class Workbooks:
             raise MissingColumnsError(failed.file_name, failed.missing_titles.split(","))
 
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files at or below ``location``, except hidden ones, whose names start with ``_`` or ``.``."""
+    return spark.read.load(Folder(spark, location).require().uri, "binaryFile", recursiveFileLookup=True)
+
+
+def empty_files(files: DataFrame) -> DataFrame:
+    """The ``path`` and ``content`` of files without bytes, which Spark lists but passes over in silence."""
+    # The listing has escaped URIs, where the path column has plain text and no empty authority.
+    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
+    listed = small_frame(files.sparkSession, paths, "path STRING")
+    return listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
+
+
 def read_workbooks(spark: SparkSession, location: str) -> Workbooks:
     """Read one workbook or a folder of them, and log how many files did not pass."""
-    workbooks = parse_workbooks(spark.read.format("binaryFile").load(Folder(spark, location).require().uri))
+    files = list_files(spark, location)
+    workbooks = parse_workbooks(files.select("path", "content").union(empty_files(files)))
     failures = workbooks.failed_files().groupBy("status").agg(F.count("*"), F.min("file_name"))
     for status, count, example in failures.collect():
         log.warning("%d workbook(s) have status %s, the first being %s", count, status, example)

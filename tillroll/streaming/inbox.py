@@ -1,6 +1,6 @@
 """Watching a folder for workbooks and landing each one's lines exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +8,7 @@ from tillroll.operators.joins import lookup
 from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint, materialize
 from tillroll.sources.lines import LINE_TYPES
-from tillroll.sources.workbooks import parse_workbooks
+from tillroll.sources.workbooks import empty_files, list_files, parse_workbooks
 from tillroll.streaming.batches import BINARY_FILE, Batch, start, watch
 from tillroll.warehouse.schema import REJECTED_FILES, TableSpec
 from tillroll.warehouse.store import Warehouse
@@ -25,18 +25,17 @@ LANDED_LINES = TableSpec(
 )
 
 
-def watch_workbooks(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    return watch(spark, folder, BINARY_FILE, "binaryFile", **options)
-
-
-def start_inbox(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_inbox(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Land valid workbooks and quarantine the others. A file whose bytes came before is noted, but not parsed."""
-    ledger = warehouse.table(INBOX_LEDGER)
+    spark, ledger = warehouse.spark, warehouse.table(INBOX_LEDGER)
 
     def handle(batch: Batch) -> None:
+        noted = ledger.read(without=batch.tag)
+        new_and_empty = materialize(empty_files(list_files(spark, folder)).join(noted, "path", "left_anti"))
+        files = batch.rows.select("path", "content").union(new_and_empty)
         name = F.substring_index("path", "/", -1).alias("file_name")
-        arrivals = checkpoint(batch.rows.select("path", name, F.sha2("content", 256).alias("digest")))
-        earlier = ledger.read(without=batch.tag).select(*arrivals.columns, F.lit(False).alias("is_new"))
+        arrivals = checkpoint(files.select("path", name, F.sha2("content", 256).alias("digest")))
+        earlier = noted.select(*arrivals.columns, F.lit(False).alias("is_new"))
         originals = (
             earlier.union(arrivals.withColumn("is_new", F.lit(True)))
             .groupBy("digest")
@@ -47,7 +46,7 @@ def start_inbox(files: DataFrame, warehouse: Warehouse, every: str | None = None
             .filter(F.col("path") != F.col("original.path"))
             .select("path", F.lit("resent").alias("status"), F.col("original.file_name").alias("original_name"))
         )
-        workbooks = parse_workbooks(batch.rows.join(resent, "path", "left_anti"))
+        workbooks = parse_workbooks(files.join(resent, "path", "left_anti"))
         verdicts = resent.unionByName(workbooks.files.select("path", "status"), allowMissingColumns=True)
         writes = [
             lambda: warehouse.table(LANDED_LINES).append(workbooks.accepted_lines(), batch.tag),
@@ -56,7 +55,7 @@ def start_inbox(files: DataFrame, warehouse: Warehouse, every: str | None = None
         ]
         in_parallel(warehouse.spark, writes)
 
-    return start(files, warehouse, "inbox", handle, every)
+    return start(watch(spark, folder, BINARY_FILE, "binaryFile"), warehouse, "inbox", handle, every)
 
 
 def inbox_report(warehouse: Warehouse) -> DataFrame:

@@ -59,7 +59,7 @@ class _SeenLines:
 
     def __init__(self, warehouse: Warehouse, job: str, rules: cleaning.CleaningRules):
         columns = {"month": "DATE", "src_pos": "BIGINT", **{name: LINE_TYPES[name] for name in cleaning.DUPLICATE_KEY}}
-        self.table = warehouse.table(TableSpec(f"{job}_keys", columns, key=("month", "src_pos"), partition_by="month"))
+        self.table = warehouse.table(TableSpec(f"{job}_keys", columns, partition_by="month"))
         self.rules = rules
         self.month = F.coalesce(month_start("invoice_date"), F.lit(date(1970, 1, 1)))
 

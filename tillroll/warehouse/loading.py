@@ -66,7 +66,8 @@ def decide_orders(lines: DataFrame, stored: DataFrame, customers: DataFrame) ->
 
     Stored invoices have their ``order_id``. New ones get the next ids in order of invoice number.
     """
-    offers = _flag_rejected(normalize.build_orders(lines, [DELIVERY]), customers, "customer_id")
+    rejected_customers = _rejected_keys(customers, "customer_id")
+    offers = normalize.build_orders(lines, [DELIVERY]).join(rejected_customers, ["customer_id", DELIVERY], "left")
     rules = _too_long(ORDERS) | {
         "invoice_date_missing": F.col("invoice_date").isNull(),
         "unknown_customer": F.col("parent_rejected"),
@@ -75,26 +76,35 @@ def decide_orders(lines: DataFrame, stored: DataFrame, customers: DataFrame) ->
     return _number_inserted(decided, stored, "order_id", "invoice_no")
 
 
-def resolve_order_ids(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give items the ``order_id`` that their invoice has by their delivery, or null."""
-    keys = (
-        orders.filter(F.col("order_id").isNotNull())
+def order_arrivals(orders: DataFrame) -> DataFrame:
+    """For decided ``orders``: each invoice's ``order_id``, from which delivery on, and whether it is offered again."""
+    return materialize(
+        orders.filter(F.col("outcome") != REJECTED)
         .groupBy("invoice_no")
-        .agg(F.min("order_id").alias("order_id"), F.min(DELIVERY).alias("known_since"))
+        .agg(
+            F.min("order_id").alias("order_id"),
+            F.min(DELIVERY).alias("known_since"),
+            F.bool_or(F.col("outcome") == SKIPPED).alias("is_revisited"),
+        )
     )
+
+
+def resolve_order_ids(items: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Give items the ``order_id`` that their invoice has by their delivery, or null."""
     in_time = F.when(F.col("known_since") <= F.col(DELIVERY), F.col("order_id"))
-    return lookup(items, keys, ["invoice_no"]).withColumn("order_id", in_time).drop("known_since")
+    return items.join(arrivals, "invoice_no", "left").select(*items.columns, in_time.alias("order_id"))
 
 
 def decide_items(
     lines: DataFrame, stored: DataFrame, orders: DataFrame, products: DataFrame, several_deliveries: bool = False
 ) -> DataFrame:
-    """Cleaned ``lines`` as items, each with its outcome, given the decided ``orders`` and ``products``.
+    """Cleaned ``lines`` as items with their outcome, given the decided ``orders`` and ``products``.
 
     Items have no natural key. If an order already holds n items like a line, the first n such lines
-    are replays and are skipped. So true repeats are kept, and a half-loaded order is completed.
+    are replays. So true repeats are kept, and a half-loaded order is completed. Replays are left out
+    rather than marked as skipped, so that running a load again sorts and writes none of its lines.
     """
-    items = normalize.build_order_items(lines, [DELIVERY])
+    arrivals, rejected_products = order_arrivals(orders), _rejected_keys(products, "stock_code")
     rules = {
         NO_ORDER: F.col("order_id").isNull(),
         "quantity_missing": F.col("quantity").isNull(),
@@ -102,59 +112,76 @@ def decide_items(
         "line_total_overflow": F.col("line_total").isNull(),
         "unknown_product": F.col("parent_rejected"),
     }
-    checked = _flag_rejected(resolve_order_ids(items, orders), products, "stock_code")
-    checked = checked.withColumn("reason", _first_broken(rules)).drop("parent_rejected")
-
-    key = list(ITEM_KEY)
-    held = _held_before_load(stored, orders)
-    if several_deliveries:
-        checked = materialize(checked)
-        held, key = _held_before_delivery(checked, held), [*key, DELIVERY]
-    contested = checkpoint(lookup(items.select("src_pos", *key), held, key, "inner", match_nulls=True))
-    replays = (
-        number_repeats(contested, key, "src_pos", "occurrence")
-        .filter(F.col("occurrence") <= F.col("held"))
-        .select("src_pos", F.lit(True).alias("is_replay"))
-    )
-    decided = _with_outcome(checked.join(materialize(replays), "src_pos", "left"), F.col("is_replay"))
-    unnumbered = decided.drop("is_replay").withColumn("item_id", F.lit(None).cast("long"))
-    return _number_inserted(unnumbered, stored, "item_id", "src_pos")
 
+    def check(rows: DataFrame) -> DataFrame:
+        flagged = resolve_order_ids(rows, arrivals).join(rejected_products, ["stock_code", DELIVERY], "left")
+        return flagged.withColumn("reason", _first_broken(rules)).drop("parent_rejected")
 
-def _held_before_load(stored: DataFrame, orders: DataFrame) -> DataFrame:
-    """How many items of each kind the warehouse holds for the offered invoices."""
-    revisited = orders.filter(F.col("outcome") == SKIPPED).select("order_id", "invoice_no").distinct()
-    return lookup(stored, revisited, ["order_id"], "inner").groupBy(*ITEM_KEY).agg(F.count("*").alias("held"))
+    items = normalize.build_order_items(lines, [DELIVERY])
+    revisited = _orders_that_may_hold_items(arrivals, stored)
+    if not revisited.isEmpty():
+        again, held = items.join(revisited, "invoice_no", "left_semi"), stored.join(revisited, "order_id")
+        counts = _counts_per_delivery(check(again), held) if several_deliveries else _counts(again, held)
+        items = items.join(revisited, "invoice_no", "left_anti").unionByName(_beyond_held(items, counts))
+    decided = _with_outcome(check(items), is_stored=F.lit(False)).withColumn("item_id", F.lit(None).cast("long"))
+    return _number_inserted(decided, stored, "item_id", "src_pos")
+
+
+def _orders_that_may_hold_items(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The orders that are offered again, and new ones whose id is on stored items that had lost their order."""
+    first_new_id = arrivals.filter(~F.col("is_revisited")).agg(F.min("order_id")).scalar()
+    strays = stored.filter(F.col("order_id") >= first_new_id).groupBy("order_id").count()
+    suspects = arrivals.join(strays, "order_id", "left").filter(F.col("is_revisited") | F.col("count").isNotNull())
+    return materialize(suspects.select("invoice_no", "order_id"))
+
+
+def _counts(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """How many items of each kind a single delivery has ``offered``, and how many are ``held``."""
+    both = offered.unionByName(held, allowMissingColumns=True)
+    return both.groupBy(*ITEM_KEY).agg(
+        F.max(DELIVERY).alias(DELIVERY), F.count("src_pos").alias("offered"), F.count("item_id").alias("held")
+    )
 
 
-def _held_before_delivery(checked: DataFrame, held: DataFrame) -> DataFrame:
-    """Each delivery tops a kind of item up to the number that it offers, so the most so far is held."""
-    offered = checked.groupBy(*ITEM_KEY, DELIVERY).agg(F.count_if(F.col("reason").isNull()).alias("sound"))
+def _counts_per_delivery(checked: DataFrame, held: DataFrame) -> DataFrame:
+    """Like ``_counts``. Each delivery tops a kind up to its own sound lines, so the most so far is held."""
     earlier = Window.partitionBy(*ITEM_KEY).orderBy(DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
+    # Stored items have a null delivery, which sorts first.
     return (
-        lookup(offered, held, ITEM_KEY, match_nulls=True)
-        .select(*ITEM_KEY, DELIVERY, F.greatest("held", F.max("sound").over(earlier)).alias("held"))
-        .filter(F.col("held") > 0)
+        checked.unionByName(held, allowMissingColumns=True)
+        .groupBy(*ITEM_KEY, DELIVERY)
+        .agg(F.count("src_pos").alias("offered"), F.count_if(F.col("reason").isNull()).alias("sound"))
+        .select(*ITEM_KEY, DELIVERY, "offered", F.zeroifnull(F.max("sound").over(earlier)).alias("held"))
     )
 
 
+def _beyond_held(items: DataFrame, counts: DataFrame) -> DataFrame:
+    """The items that come after as many of their kind as are held. Only kinds that fall short are numbered."""
+    key = [*ITEM_KEY, DELIVERY]
+    short = materialize(counts.filter(F.col("offered") > F.col("held")))
+    candidates = checkpoint(lookup(items, short, key, "inner", match_nulls=True))
+    numbered = number_repeats(candidates, key, "src_pos", "occurrence")
+    return materialize(numbered.filter(F.col("occurrence") > F.col("held")).select(items.columns))
+
+
 def _too_long(spec: TableSpec) -> dict[str, Column]:
-    return {f"{name}_too_long": F.length(name) > limit for name, limit in spec.text_limits.items()}
+    """Length rules. A parent's key has none, as it is sound exactly when the parent is stored."""
+    limits = {name: limit for name, limit in spec.text_limits.items() if name not in spec.parents}
+    return {f"{name}_too_long": F.length(name) > limit for name, limit in limits.items()}
 
 
 def _first_broken(rules: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(broken, reason) for reason, broken in rules.items()))
 
 
-def _flag_rejected(offers: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Mark offers whose parent is not in the warehouse.
+def _rejected_keys(parents: DataFrame, key: str) -> DataFrame:
+    """The parents that a delivery's children will not find in the warehouse.
 
     Parents are offered from the same lines, so only the rejected ones can be absent. Once those are
-    written, Spark knows their size and broadcasts them if it can, which spares the offers a shuffle.
+    written, Spark knows their size and broadcasts them if it can, which spares the children a shuffle.
     """
     rejected = parents.filter(F.col("outcome") == REJECTED)
-    flags = materialize(rejected.select(key, DELIVERY, F.lit(True).alias("parent_rejected")))
-    return offers.join(flags, [key, DELIVERY], "left")
+    return materialize(rejected.select(key, DELIVERY, F.lit(True).alias("parent_rejected")))
 
 
 def _with_outcome(offers: DataFrame, is_stored: Column) -> DataFrame:

@@ -179,7 +179,6 @@ TABLES = (*SALES_TABLES, CUSTOMER_FEATURES, DEMAND_WEEKLY, MODEL_RUNS, DRIFT_REP
 REMOVED_LINES = TableSpec(
     "removed_lines",
     {"src_pos": "BIGINT", "reason": "STRING", "kept_src_pos": "BIGINT", **LINE_TYPES},
-    key=("reason", "src_pos"),
     partition_by="reason",
     comment="Raw lines that cleaning removed",
 )

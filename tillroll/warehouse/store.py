@@ -75,7 +75,7 @@ class Warehouse:
 
         Refusing the same rows again adds nothing. ``refused`` is read twice and should be cheap to read.
         """
-        values = F.struct(*(name for name in refused.columns if name != "reason"))
+        values = F.struct(*sorted(set(refused.columns) - {"reason"}))
         record = F.to_json(values, {"ignoreNullFields": "false"})
         rows = refused.select(F.lit(table_name).alias("table_name"), "reason", record.alias("record"))
         count, tag = rows.agg(F.count("*"), fingerprint(rows)).first()

@@ -156,7 +156,7 @@ class Table:
     def _save(self, rows: DataFrame, folder: Folder) -> None:
         spec = self.spec
         rows = _conform(rows, spec)
-        if spec.partition_by:
+        if spec.partition_by and spec.key:
             # Ranges of the key give few, even files, however unevenly the partitions are filled.
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             rows = rows.repartitionByRange(tasks, *spec.key).sortWithinPartitions(*spec.key)
