@@ -16,6 +16,10 @@ CODES = [f"{number:03d}" for number in range(1, 15)]
 ODD_CODES = [None, "", "POST", "POST ", "m", "M", "001 ", "a1", "A1", "é1", "É1", "z" * 21, "\U0001f600", "Ａ", "a|b"]
 NAMES = ["RED MUG", "red mug", "X-LARGE 12PK", "POTTER'S JUG", "CRÈME BOWL", "和風mix", "ЗИМА cup", "a~ b~c"]
 COUNTRIES = ["Norland"] * 4 + ["Sudmark", "norland", "Norland ", "", None]
+ODD_PRICES = [None, NAN, INFINITY, 0.0, -0.0, -2.0, 0.001, 2.675, 99999999.994, 99999999.995, 1e300]
+ODD_STORED_PRICES = ["0", "-1", "0.2", "5", "99999999.99"]
+ODD_SCORES = [None, NAN, -0.1, 1.5, 0.0, -0.0, 1.0, 0.99995, 5e-5]
+ODD_WEEKS = [None, date(2023, 10, 1)]
 RUNS = [f"run-{number}" for number in range(8)]
 
 
@@ -101,7 +105,7 @@ def _items(dice: _Dice, orders: list[dict]) -> list[dict]:
                 "order_id": dice.mostly([order["order_id"]], [None, 900, 901, 5_000], 0.03),
                 "stock_code": dice.mostly(CODES + CODES[:4] * 5, ODD_CODES, 0.1),
                 "quantity": dice.mostly([1, 1, 2, 3, 12], [0, -4, -4, INT_MAX, -INT_MAX - 1], 0.01),
-                "unit_price": Decimal(dice.mostly(["1.00", "1.01", "2.55"], ["0", "-1", "0.2", "5", "99999999.99"], 0.03)),
+                "unit_price": Decimal(dice.mostly(["1.00", "1.01", "2.55"], ODD_STORED_PRICES, 0.03)),
             }
             for _ in range(dice.choice([0, 1, 2, 6, 14]))
         ]
@@ -111,7 +115,8 @@ def _items(dice: _Dice, orders: list[dict]) -> list[dict]:
 
 
 def _lines(dice: _Dice, sold: list[dict]) -> list[dict]:
-    times = [dice.moment(date(2025, 6, 20), 20) for _ in range(6)] + [datetime(2025, 7, 1), datetime(2024, 9, 29, 2, 30)]
+    times = [dice.moment(date(2025, 6, 20), 20) for _ in range(6)]
+    times += [datetime(2025, 7, 1), datetime(2024, 9, 29, 2, 30)]
     lines = []
     for _ in range(1_500):
         code = dice.mostly(CODES, ODD_CODES + [f"n{number}" for number in range(40)], 0.3)
@@ -121,9 +126,7 @@ def _lines(dice: _Dice, sold: list[dict]) -> list[dict]:
             "description": dice.mostly([f" ITEM {code}\t", None], [*NAMES, "", "　"], 0.05),
             "quantity": dice.mostly([1, 2], [None, 0, -1, INT_MAX]),
             "invoice_date": dice.mostly(times, [None], 0.3),
-            "unit_price": dice.mostly(
-                [1.0, 1.01, 1.005], [None, NAN, INFINITY, 0.0, -0.0, -2.0, 0.001, 2.675, 99999999.994, 99999999.995, 1e300]
-            ),
+            "unit_price": dice.mostly([1.0, 1.01, 1.005], ODD_PRICES),
             "customer_id": dice.mostly(CUSTOMERS, ODD_CUSTOMERS + [f"n{number}" for number in range(60)], 0.3),
             "country": dice.mostly(COUNTRIES, ["v" * 100, "v" * 101, "v" * 101]),
         }
@@ -162,11 +165,13 @@ def _model_runs(dice: _Dice) -> list[dict]:
     def metrics() -> str | None:
         loss = dice.mostly(["0.25", "0.5", "1", "2e-1"], ['"0.1"', "null", "true", "[0.1]"], 0.3)
         folds = dice.choice(["[]", "[0.5, 1]", '[0.25, "9", null, [3]]', '"none"', "3", '{"a": 1}'])
-        return dice.mostly([f'{{"val_loss": {loss}, "fold_losses": {folds}}}'], [None, "", "[]", "{", '[{"val_loss": 0}]'])
+        an_object = f'{{"val_loss": {loss}, "fold_losses": {folds}}}'
+        return dice.mostly([an_object], [None, "", "[]", "{", '[{"val_loss": 0}]'])
 
     def parameters() -> str | None:
         depth, weeks = (dice.choice(["4", "-1", "4.5", '"4"', "null", "true", "99999999999"]) for _ in range(2))
-        return dice.mostly([f'{{"max_depth": {depth}, "history": {{"weeks": {weeks}}}}}'], [None, "no", '{"history": 3}'])
+        an_object = f'{{"max_depth": {depth}, "history": {{"weeks": {weeks}}}}}'
+        return dice.mostly([an_object], [None, "no", '{"history": 3}'])
 
     return [
         {
@@ -188,7 +193,7 @@ def _churn_predictions(dice: _Dice) -> list[dict]:
             "run_id": dice.mostly(RUNS, [None], 0.05),
             "customer_id": dice.mostly(CUSTOMERS, ODD_CUSTOMERS),
             "snapshot_date": dice.mostly(snapshots, [None, date(2023, 3, 17), date(2023, 10, 1)]),
-            "score": dice.mostly([0.5, 0.25, 0.12345, dice.random()], [None, NAN, -0.1, 1.5, 0.0, -0.0, 1.0, 0.99995, 5e-5]),
+            "score": dice.mostly([0.5, 0.25, 0.12345, dice.random()], ODD_SCORES),
             "scored_at": dice.choice([None, datetime(2023, 1, 1), datetime(2023, 1, 2)]),
         }
         for _ in range(1_500)
@@ -201,7 +206,7 @@ def _demand_predictions(dice: _Dice) -> list[dict]:
             "prediction_id": prediction_id,
             "run_id": dice.mostly(RUNS, [None], 0.05),
             "stock_code": dice.mostly(CODES, ODD_CODES),
-            "week_start": dice.mostly([date(2023, 10, 2) + timedelta(weeks=dice.randrange(15))], [None, date(2023, 10, 1)]),
+            "week_start": dice.mostly([date(2023, 10, 2) + timedelta(weeks=dice.randrange(15))], ODD_WEEKS),
             "predicted_units": dice.mostly([0, 2, 5], [None, -1, INT_MAX]),
             "predicted_lower": dice.mostly([0, 2], [None, -1, 9]),
             "predicted_upper": dice.mostly([5, INT_MAX], [None, 0]),

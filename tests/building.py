@@ -79,7 +79,9 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
 def _links(*targets: tuple[str, str]) -> str:
-    entries = (f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+    entries = (
+        f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+    )
     return f"<Relationships>{''.join(entries)}</Relationships>"
 
 

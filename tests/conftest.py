@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")
@@ -49,6 +50,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return str(write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables()))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return str(write_data_folder(tmp_path_factory.mktemp("empty"), {}))
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes SQL settings until the test ends."""

@@ -74,10 +74,11 @@ def test_returns_take_units_as_a_queue_would(spark):
         {"invoice_no": f"C{number}", "invoice_date": NOON + timedelta(day), "quantity": -units}
         for number, (day, units) in enumerate(given_back)
     ]
+    pair = {"customer_id": " 1", "stock_code": "007"}
     allocated = returns.allocate_returns(
         orders(spark, *({"invoice_date": NOON + timedelta(day)} for day, _, _ in purchases)),
         items(spark, *({"order_id": item_id, "quantity": units} for _, item_id, units in purchases)),
-        table(spark, "cancelled_lines", *(line | {"customer_id": " 1", "stock_code": "007"} for line in cancellations * 2)),
+        table(spark, "cancelled_lines", *(line | pair for line in cancellations * 2)),
     )
     expected = [(item_id, left[item_id]) for _, item_id, units in purchases if left[item_id] < units]
     assert rows_of(allocated, "item_id", "net_quantity") == expected
@@ -92,7 +93,8 @@ def test_distinct_estimates_are_close(spark, data_dir):
     estimates = profiling.approx_distinct_profile(spark, data_dir).collect()
     assert len(estimates) == 8
     for name, count, estimate in estimates:
-        (exact,) = query(data_dir, f"SELECT count({name}) AS n, count(DISTINCT {name}) AS d FROM ({RAW_LINES})").to_pylist()
+        sql = f"SELECT count({name}) AS n, count(DISTINCT {name}) AS d FROM ({RAW_LINES})"
+        (exact,) = query(data_dir, sql).to_pylist()
         assert count == exact["n"]
         assert estimate == pytest.approx(exact["d"], rel=0.05, abs=2)
 
@@ -102,7 +104,7 @@ def test_quantiles_are_real_order_values_near_their_rank(spark, data_dir):
               FROM (SELECT order_id, country, sum(worth) AS value FROM ({SALES}) GROUP BY ALL) GROUP BY 1"""
     exact = {row["country"]: row["ranked"] for row in query(data_dir, sql).to_pylist()}
     found = sales.approx_order_quantiles(spark, data_dir).collect()
-    assert {row.country: row.order_count for row in found} == {country: len(ranked) for country, ranked in exact.items()}
+    assert {row.country: row.order_count for row in found} == {country: len(exact[country]) for country in exact}
     for country, count, *values in found:
         for share, value in zip((0.5, 0.9, 0.99), values, strict=True):
             lowest, highest = bisect_left(exact[country], value) + 1, bisect_right(exact[country], value)

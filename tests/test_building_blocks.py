@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import executed_plan, rows_of
 from tillroll.operators import ordering
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup, salted_lookup, salts_in_use
 from tillroll.runtime.frames import small_frame
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -46,8 +46,8 @@ def test_running_results_cross_bucket_borders(skewed, bucket, fold, plain):
         places, amounts = zip(*sorted(row[1:] for row in skewed_rows() if row[0] == key), strict=True)
         so_far = accumulate(amounts, lambda a, b: plain([a, b]))
         expected |= {(key, place, value, plain(amounts)) for place, value in zip(places, so_far, strict=True)}
-    values = {"so_far": F.col("amount")}
-    result = ordering.running(skewed, ["key"], ["place"], values, bucket=bucket and F.expr(bucket), fold=fold, totals=True)
+    values, bucket = {"so_far": F.col("amount")}, bucket and F.expr(bucket)
+    result = ordering.running(skewed, ["key"], ["place"], values, bucket=bucket, fold=fold, totals=True)
     found = rows_of(result, "key", "place", "so_far", "so_far_total")
     assert (len(found), set(found)) == (len(expected), expected)
 
@@ -88,6 +88,22 @@ def test_lookup_lets_spark_split_a_hot_key_joined_to_an_aggregate(spark, configu
     assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"], how))
 
 
+@pytest.mark.parametrize("hot", [-1, None])
+def test_a_salted_lookup_spreads_a_hot_key_and_matches_each_row_once(spark, hot):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.floor(F.col("id") / 10))
+    rows = spark.range(200_000).select(key.alias("key"), F.col("id").alias("src_pos"))
+    per_key = rows.groupBy("key").agg(F.count("*").alias("size"), salts_in_use())
+    joined = salted_lookup(rows, per_key, ["key"], match_nulls=True)
+    found = joined.groupBy("size", F.spark_partition_id().alias("task")).count().toPandas()
+    assert found.groupby("size")["count"].sum().to_dict() == {5: 100_000, 100_000: 100_000}
+    assert found.groupby("task")["count"].sum().max() < 50_000
+
+
+@pytest.mark.parametrize(("size", "join"), [(BROADCAST_BYTES, "BroadcastHash"), (BROADCAST_BYTES + 1, "SortMerge")])
+def test_only_a_side_that_was_measured_small_is_broadcast(spark, size, join):
+    assert join in executed_plan(spark.range(9).join(broadcast_if_small(spark.range(3), size), "id"))
+
+
 def test_components_follow_long_chains_and_large_hubs(spark):
     chain = [f"c{number:03d}" for number in range(200)]
     hub = [("hub", f"s{number}") for number in range(50)]

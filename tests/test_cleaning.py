@@ -121,13 +121,12 @@ def test_an_order_takes_the_first_known_value_of_each_column(spark):
 
 
 def test_an_undated_line_names_a_product_last(spark):
-    undated = {"invoice_date": None}
-    raw = lines(spark, undated | {"description": "a"}, undated | {"description": "b"}, undated | {"description": None}, {})
+    raw = lines(spark, *({"invoice_date": None, "description": name} for name in ("a", "b", None)), {})
     assert rows_of(normalize.build_products(raw), "description") == [("b",)]
 
 
 def test_weekly_demand_straight_from_lines(edge_lines):
-    weekly = weekly_sales_of_lines(cleaning.clean(edge_lines)).filter("stock_code = '007'").drop("stock_code")
+    weekly = weekly_sales_of_lines(edge_lines).filter("stock_code = '007'").drop("stock_code")
     assert rows_of(weekly) == [(date(2010, 12, 27), 2, Decimal("2.00")), (date(2011, 1, 3), 3, Decimal("3.03"))]
 
 

@@ -50,6 +50,18 @@ def test_reset_restores_or_empties(spark, run, warehouse, small_dir):
     assert warehouse.orders.read().count() == 0
 
 
+def test_upkeep_commands_change_the_warehouse(run, warehouse, small_dir):
+    location = warehouse.folder.uri
+    run("reset", location, "--restore", small_dir)
+    items, products = warehouse.order_items.read(), warehouse.products.read()
+    run("repair", "doubled-items", location)
+    run("refresh", f"{small_dir}/invoice_lines.parquet", location, "2025-07-01", "--format", "parquet")
+    run("apply", "demand", f"{small_dir}/demand_predictions.parquet", location)
+    assert warehouse.order_items.read().count() < items.count()
+    assert warehouse.products.read().count() > products.count()
+    assert not warehouse.demand_weekly.read().filter("forecast_units > 0").isEmpty()
+
+
 def test_watching_stops_when_what_has_arrived_is_done(run, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.xlsx").write_bytes(workbook([TITLES, [1]]))

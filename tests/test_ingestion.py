@@ -65,7 +65,7 @@ def test_replays_are_skipped_and_half_loaded_orders_completed(spark, warehouse):
     repeats = [{"invoice_date": NOON.replace(minute=minute)} for minute in range(3)]
     report = ingest(lines(spark, *repeats, {"stock_code": None}, {"invoice_no": "gets id 8"}), warehouse)
     load = report.loads[-1]
-    assert (load.rows_before, load.skipped, load.rejected, load.inserted, load.rows_after) == (4, 3, 0, 2, 6)
+    assert tuple(load.account().values()) == (4, 5, 3, 0, 2, 6)
     assert rows_of(load.new_rows, "item_id", "order_id", "src_pos") == [(5, 4, 2), (6, 4, 3)]
 
 

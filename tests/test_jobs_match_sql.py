@@ -1,55 +1,71 @@
-"""Every job whose result SQL can state is compared with DuckDB, on ordinary and on awkward data."""
+"""Every job whose result SQL can state is compared with DuckDB, on ordinary, awkward and empty tables."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pyarrow.compute as pc
 import pytest
 
 from tests.comparing import assert_same, query
-from tillroll.cli import jobs
-from tillroll.plans import customers, customers_sql, demand, demand_sql, models, models_sql
+from tillroll.plans import customers_sql, demand_sql, jobs, models_sql
 
-STATED = [
-    pytest.param(job, sql, id=name)
-    for name, job in jobs().items()
+JOBS = jobs()
+STATED = {
+    name: sql
+    for name, job in JOBS.items()
     if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-]
+}
+DRIFT = {"feature_drift_psi": models_sql.FEATURE_STABILITY, "score_drift_psi": models_sql.SCORE_STABILITY}
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, data_dir):
+    """Runs the selected tests' jobs several at a time, because on small tables each leaves most cores idle."""
+
+    def run(name: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = (test.callspec.params["name"] for test in request.session.items if test.module is request.module)
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running, name):
+    return running[name].result()
+
+
 def without_serial(table, serial: str):
     """The table without its id column, whose values are free as long as they are positive and unique."""
-    assert pc.min(table[serial]).as_py() > 0
+    assert all(value > 0 for value in table[serial].to_pylist())
     assert len(pc.unique(table[serial])) == table.num_rows
     return table.drop_columns(serial)
 
 
-@pytest.mark.parametrize(("job", "sql"), STATED)
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_same(job(spark, data_dir), query(data_dir, sql))
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_sql(data_dir, name, result):
+    assert_same(result, query(data_dir, STATED[name]))
 
 
-def test_feature_mart_matches_its_sql(spark, data_dir):
-    mart = without_serial(customers.customer_features(spark, data_dir).toArrow(), "feature_id")
-    assert_same(mart, query(data_dir, customers_sql.SNAPSHOT_FEATURES).drop_columns(["purchases", "cancellations"]))
+@pytest.mark.parametrize("name", ["customer_features"])
+def test_feature_mart_matches_its_sql(data_dir, result):
+    expected = query(data_dir, customers_sql.SNAPSHOT_FEATURES).drop_columns(["purchases", "cancellations"])
+    assert_same(without_serial(result, "feature_id"), expected)
 
 
-def test_demand_mart_matches_its_sql(spark, data_dir):
-    mart = without_serial(demand.demand_weekly(spark, data_dir).toArrow(), "demand_id")
-    assert_same(mart, query(data_dir, demand_sql.WEEKLY_SALES))
+@pytest.mark.parametrize("name", ["demand_weekly"])
+def test_demand_mart_matches_its_sql(data_dir, result):
+    assert_same(without_serial(result, "demand_id"), query(data_dir, demand_sql.WEEKLY_SALES))
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [(models.feature_drift_psi, models_sql.FEATURE_STABILITY), (models.score_drift_psi, models_sql.SCORE_STABILITY)],
-    ids=["features", "scores"],
-)
-def test_drift_matches_its_sql(spark, data_dir, job, sql):
-    reports = job(spark, data_dir).toArrow()
-    assert_same(reports.drop_columns("details"), query(data_dir, sql))
-    assert {len(json.loads(details)["counts"]) for details in reports["details"].to_pylist()} == {12}
+@pytest.mark.parametrize("name", DRIFT)
+def test_drift_matches_its_sql(data_dir, name, result):
+    assert_same(result.drop_columns("details"), query(data_dir, DRIFT[name]))
+    assert all(len(json.loads(details)["counts"]) == 12 for details in result["details"].to_pylist())

@@ -65,15 +65,17 @@ def test_tuning_reports_the_auc_of_the_scores_that_it_returns(spark, medium_dir,
 @pytest.mark.parametrize(("label", "score"), [(True, 1), (False, 0), (None, 0.5)])
 def test_without_both_labels_everyone_gets_the_same_score(spark, warehouse, label, score):
     rows = [(customer, day, label) for customer in "ab" for day in (APRIL, JULY)]
-    warehouse.customer_features.replace(small_frame(spark, rows, "customer_id STRING, snapshot_date DATE, churn_label BOOLEAN"))
+    labels = small_frame(spark, rows, "customer_id STRING, snapshot_date DATE, churn_label BOOLEAN")
+    warehouse.customer_features.replace(labels)
     run, _ = churn.tune(warehouse, APRIL, JULY)
     assert (run.parameters["candidate"], run.metrics["validation_auc"]) == (churn.CANDIDATES[0].name, None)
     logged = [json.loads(text)["candidate"] for (text,) in rows_of(warehouse.model_runs.read(), "parameters")]
     assert sorted(logged) == sorted(candidate.name for candidate in churn.CANDIDATES)
-    scored = churn.score_snapshot(warehouse, churn.load_model(warehouse, run.run_id), JULY)
+    scored = churn.score_snapshots(warehouse, churn.load_model(warehouse, run.run_id), [JULY])
     assert rows_of(scored, "churn_score") == [(score,)] * 2
     forest = registry.model_location(warehouse, churn.train(warehouse, APRIL, churn.FOREST))
-    assert rows_of(explain.explain(scored, forest), "churn_score", "base_score", "main_reason") == [(score, score, None)] * 2
+    explained = explain.explain(scored, forest)
+    assert rows_of(explained, "churn_score", "base_score", "main_reason") == [(score, score, None)] * 2
 
 
 def test_contributions_add_up_to_the_score_and_name_the_largest(spark, medium_dir, truth):
@@ -127,7 +129,7 @@ def test_pooled_forecasts_hold_up_on_the_weeks_that_follow(spark, data_root):
     forecasts = demand.learned_demand_forecast(spark, data_dir).toPandas()
     both = forecasts.merge(query(data_dir, WEEKLY_SALES).to_pandas(), how="left").fillna({"units_sold": 0})
     assert ((0 <= both.forecast_lower) & both.forecast_units.between(both.forecast_lower, both.forecast_upper)).all()
-    missed, missed_by_baseline = ((both[name] - both.units_sold).abs().mean() for name in ("forecast_units", "baseline_units"))
+    missed, missed_by_baseline = both[["forecast_units", "baseline_units"]].sub(both.units_sold, axis=0).abs().mean()
     assert missed <= 1.1 * missed_by_baseline
     assert 0.6 <= both.forecast_units.sum() / both.units_sold.sum() <= 1.5
     assert 0.85 <= both.units_sold.between(both.forecast_lower, both.forecast_upper).mean() <= 0.995
@@ -146,7 +148,8 @@ def test_pooled_forecasts_ignore_later_weeks_and_reach_the_mart(spark, warehouse
 
 
 def test_one_week_of_sales_is_enough_for_a_forecast(spark, warehouse):
-    weekly = small_frame(spark, [("a", FIRST_WEEK - timedelta(7), 8)], "stock_code STRING, week_start DATE, units_sold LONG")
+    rows = [("a", FIRST_WEEK - timedelta(7), 8)]
+    weekly = small_frame(spark, rows, "stock_code STRING, week_start DATE, units_sold LONG")
     forecasts = pooled_demand.forecast(warehouse, weekly, FIRST_WEEK).drop("stock_code", "week_start")
     assert rows_of(forecasts) == [(1.0, 8, 2, 14)] * 4
 

@@ -40,7 +40,8 @@ def test_sheets_are_aligned_by_title_and_counted_in_tab_order(spark, tmp_path):
     reordered = [["Notes", *reversed(TITLES), "Price"], ["x", *reversed(CELLS), 99]]
     book = workbook([TITLES, CELLS, [], CELLS], [], reordered, [TITLES[:2], CELLS], [[], TITLES, CELLS])
     read = read_workbooks(spark, folder_of(tmp_path, {"a b+é%41.xlsx": book}))
-    assert rows_of(read.files, "file_name", "status", "missing_titles", "sheet_count") == [("a b+é%41.xlsx", "passed", "", 5)]
+    verdicts = rows_of(read.files, "file_name", "status", "missing_titles", "sheet_count")
+    assert verdicts == [("a b+é%41.xlsx", "passed", "", 5)]
     assert rows_of(read.lines, "sheet_no", "row_no", *LINE_COLUMNS) == [
         (1, 2, *LINE),
         (1, 4, *LINE),

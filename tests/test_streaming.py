@@ -1,6 +1,8 @@
 """Each streaming job gets a table in parts, fails in the middle of one, restarts, and must end up exact."""
 
 import shutil
+from collections import defaultdict
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -8,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import building
+from tests.awkward_data import awkward_tables
 from tests.comparing import assert_same, query, rows_of
-from tillroll.plans.cleaning_sql import REJECTED_LINES
+from tillroll.plans.cleaning_sql import CLEAN_LINES, REJECTED_LINES
+from tillroll.plans.normalize_sql import PRICED_LINES
 from tillroll.sources.dataset import Dataset
 from tillroll.sources.lines import TITLES
-from tillroll.streaming import customers, inbox, lines, results_sql
+from tillroll.streaming import batches, customers, inbox, lines
 from tillroll.warehouse.schema import REJECTED_FILES
 from tillroll.warehouse.table import Table
 
@@ -20,6 +24,7 @@ from tillroll.warehouse.table import Table
 @pytest.fixture
 def play(monkeypatch):
     """Runs a job after each arrival. The second run fails just after writing one table, and is repeated."""
+    monkeypatch.setattr(batches, "COMPACT_EVERY", 1)
 
     def run(start, arrivals, fail_after: str) -> None:
         publish = Table._publish
@@ -49,6 +54,14 @@ def arrivals_of(rows, folder: str, *parts: str) -> list:
     return [lambda part=part: rows.filter(part).write.parquet(folder, "append") for part in parts]
 
 
+def orders_by_customer() -> list[tuple[str, list[dict]]]:
+    histories = defaultdict(list)
+    for order in sorted(awkward_tables()["stored_orders"], key=lambda order: order["invoice_date"]):
+        histories[order["customer_id"]].append(order)
+    del histories[None]
+    return sorted(histories.items())
+
+
 BY_POSITION = ("delivery_no < 3", "delivery_no BETWEEN 3 AND 5", "delivery_no > 5")
 
 
@@ -56,14 +69,19 @@ BY_POSITION = ("delivery_no < 3", "delivery_no BETWEEN 3 AND 5", "delivery_no >
 def test_streamed_cleaning_equals_cleaning_at_once(spark, warehouse, awkward_dir, folder, play, fail_after):
     arrivals = arrivals_of(spark.read.parquet(f"{awkward_dir}/invoice_lines.parquet"), folder, *BY_POSITION)
     play(lambda: lines.start_cleaning(lines.watch_lines(spark, folder), warehouse), arrivals, fail_after)
-    assert_same(warehouse.table(lines.CLEAN_LINES).read(), query(awkward_dir, results_sql.STREAM_CLEAN_LINES))
+    assert_same(warehouse.table(lines.CLEAN_LINES).read(), query(awkward_dir, CLEAN_LINES))
     assert_same(warehouse.removed_lines.read(), query(awkward_dir, REJECTED_LINES))
 
 
 def test_late_lines_correct_their_week_once(spark, warehouse, awkward_dir, folder, play):
     arrivals = arrivals_of(Dataset(spark, awkward_dir).lines, folder, *BY_POSITION)
     play(lambda: lines.start_weekly_demand(lines.watch_lines(spark, folder), warehouse), arrivals, "live_demand")
-    assert_same(warehouse.table(lines.LIVE_DEMAND).read(), query(awkward_dir, results_sql.STREAM_DEMAND_WEEKLY))
+    weeks = defaultdict(list)
+    priced = query(awkward_dir, PRICED_LINES).select(["stock_code", "invoice_date", "quantity", "line_total"])
+    for code, time, *amounts in map(dict.values, priced.drop_null().to_pylist()):
+        weeks[code, time.date() - timedelta(time.weekday())].append((1, *amounts))
+    expected = sorted((*week, *map(sum, zip(*sold, strict=True))) for week, sold in weeks.items())
+    assert rows_of(warehouse.table(lines.LIVE_DEMAND).read()) == expected
 
 
 def test_the_ledger_shows_what_each_delivery_added(spark, warehouse, folder, play):
@@ -100,14 +118,31 @@ def test_items_count_whether_they_come_before_or_after_their_order(spark, wareho
         return customers.start_totals(*streams, warehouse)
 
     play(start, [lambda part=part: arrive(part) for part in range(3)], "customer_totals_orders")
-    assert_same(customers.current_totals(warehouse), query(awkward_dir, results_sql.STREAM_CUSTOMER_TOTALS))
+    worth, expected = defaultdict(int), []
+    for item in awkward_tables()["stored_order_items"]:
+        worth[item["order_id"]] += item["quantity"] * item["unit_price"]
+    for customer, orders in orders_by_customer():
+        invoices, spend = {order["invoice_no"] for order in orders}, sum(worth[order["order_id"]] for order in orders)
+        expected.append((customer, orders[0]["invoice_date"], orders[-1]["invoice_date"], len(invoices), spend))
+    assert rows_of(customers.current_totals(warehouse)) == expected
 
 
 def test_late_orders_lengthen_and_join_spells(spark, warehouse, awkward_dir, folder, play):
     parts = ("order_id < 300", "order_id BETWEEN 300 AND 800", "order_id > 800")
     arrivals = arrivals_of(Dataset(spark, awkward_dir).orders, folder, *parts)
     play(lambda: customers.start_spells(customers.watch_orders(spark, folder), warehouse), arrivals, "customer_spells")
-    assert_same(customers.churn_events(warehouse), query(awkward_dir, results_sql.STREAM_CHURN_EVENTS))
+    today, expected = max(order["invoice_date"] for order in awkward_tables()["stored_orders"]).date(), []
+    for customer, orders in orders_by_customer():
+        spells = []
+        for day in (order["invoice_date"].date() for order in orders):
+            if not spells or (day - spells[-1][-1]).days > 90:
+                spells.append([])
+            spells[-1].append(day)
+        for days in spells:
+            churned_on = days[-1] + timedelta(91) if (today - days[-1]).days >= 91 else None
+            expected.append((customer, days[0], days[-1], len(days), churned_on, days is not spells[-1]))
+    assert rows_of(customers.churn_events(warehouse)) == expected
+    assert warehouse.table(customers.CUSTOMER_SPELLS).tags() == ["customer_spells-2"]
 
 
 def test_each_workbook_lands_once_and_bad_files_do_not_stop_the_inbox(warehouse, tmp_path, folder, play):

@@ -7,7 +7,7 @@ from operator import add
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import items, lines, orders, table
+from tests.building import NOON, items, lines, orders, table
 from tests.comparing import assert_same, executed_plan, rows_of
 from tillroll.runtime import scratch
 from tillroll.runtime.folders import Folder
@@ -111,9 +111,11 @@ def test_a_scope_frees_only_what_was_materialised_inside_it(spark):
 
 def test_refreshing_products_keeps_created_at_and_settles(spark, warehouse):
     long_ago, now = datetime(2020, 1, 1), datetime(2026, 1, 1)
-    stored = [{"stock_code": code, "description": "Old", "is_active": True, "created_at": long_ago} for code in ("007", "x")]
+    old = {"description": "Old", "is_active": True, "created_at": long_ago}
+    stored = [old | {"stock_code": code} for code in ("007", "x")]
     warehouse.restore(products=table(spark, "stored_products", *stored))
-    offered = lines(spark, {"description": None}, {"stock_code": "new"}, {"stock_code": "nameless", "description": None})
+    nameless = {"description": None}
+    offered = lines(spark, nameless, {"stock_code": "new"}, nameless | {"stock_code": "nameless"})
     outcomes = [rows_of(upkeep.refresh_products(warehouse, offered, FIRST, now), "outcome") for _ in range(2)]
     assert outcomes == [[("inserted",), ("updated",), ("updated",)], [("unchanged",)] * 3]
     assert rows_of(warehouse.products.read()) == [
@@ -131,6 +133,31 @@ def test_a_doubled_order_is_halved_only_once(spark, warehouse):
         assert rows_of(warehouse.order_items.read(), "item_id") == [(1,), (2,), (5,), (6,), (7,)]
 
 
+def test_a_later_repair_spares_a_new_item_that_got_a_removed_id(spark, warehouse):
+    warehouse.restore(order_items=items(spark, {}, {}))
+    upkeep.repair_doubled_items(warehouse)
+    warehouse.order_items.append(items(spark, {"item_id": 2, "order_id": 2}))
+    upkeep.repair_doubled_items(warehouse)
+    assert rows_of(warehouse.order_items.read(), "item_id", "order_id") == [(1, 1), (2, 2)]
+
+
+def test_duplicate_orders_hand_their_items_to_the_first_of_the_same_customer(spark, warehouse):
+    held = items(spark, *({"order_id": order_id} for order_id in (1, 2, 3, None)))
+    warehouse.restore(orders=orders(spark, {}, {}, {"customer_id": "2"}), order_items=held)
+    for _ in range(2):
+        assert rows_of(upkeep.merge_duplicate_orders(warehouse), "order_id", "kept_order_id") == [(2, 1)]
+    assert rows_of(warehouse.orders.read(), "order_id", "invoice_date") == [(1, NOON), (3, NOON)]
+    assert rows_of(warehouse.order_items.read(), "item_id", "order_id") == [(1, 1), (2, 1), (3, 3), (4, None)]
+
+
+def test_first_purchases_only_move_back_and_then_stay(spark, warehouse):
+    dates = {"1": date(2025, 1, 1), "2": FIRST, "no orders": None}
+    stored = table(spark, "stored_customers", *({"customer_id": name, "first_purchase": dates[name]} for name in dates))
+    warehouse.restore(customers=stored, orders=orders(spark, {}, {"customer_id": "2"}))
+    assert [upkeep.correct_first_purchases(warehouse).count() for _ in range(2)] == [1, 0]
+    assert dict(rows_of(warehouse.customers.read(), "customer_id", "first_purchase")) == dates | {"1": NOON.date()}
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_archive_files_are_in_time_order(spark, awkward_dir, tmp_path):
     archive = upkeep.archive_by_time(Dataset(spark, awkward_dir).lines, str(tmp_path / "archive"))

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import top_per_group
+from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint, materialize
+from tillroll.runtime.tally import Tally
 
 # A basket with more codes than this is wide.
-BLOCK = 128
+BLOCK = 1_024
 # Spark thins out each task's rows before a top-k shuffle only for k up to this.
 _MOST_DEFERRED = 1_000
 
@@ -32,11 +34,14 @@ class Baskets:
     def __init__(self, items: DataFrame, min_baskets: int, min_share: Fraction = Fraction(0), block: int = BLOCK):
         self.block = block
         members = materialize(items.select("order_id", F.col("stock_code").alias("code")).dropna().distinct())
-        self.sizes = checkpoint(members.groupBy("order_id").agg(F.count("*").alias("size")))
-        self.count, widest = self.sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
-        self.has_wide = widest > block
+        sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
+        supports = members.groupBy("code").agg(F.count("*").alias("support"))
+        found = Tally(baskets=F.count("*"), wide=F.count_if(F.col("size") > block))
+        self.sizes, self.supports = in_parallel(
+            items.sparkSession, [lambda: checkpoint(sizes, found), lambda: materialize(supports)]
+        )
+        self.count, self.has_wide = found["baskets"], found["wide"] > 0
         self.threshold = max(min_baskets, ceil(self.count * min_share))
-        self.supports = materialize(members.groupBy("code").agg(F.count("*").alias("support")))
         self.members = members.join(self.supports.filter(F.col("support") >= self.threshold), "code", "left_semi")
 
     @cached_property
@@ -74,9 +79,8 @@ class Baskets:
         within = _pairs_within(self._narrow_blocks().select("codes").union(blocks.select("codes")))
         seen = _count_pairs(within.union(self._pairs_across(blocks)))
 
-        pending = materialize(
-            deferred.groupBy("code").agg(F.collect_list("order_id").alias("pending")).join(wide.groupBy("code").count(), "code")
-        )
+        deferred_by_code = deferred.groupBy("code").agg(F.collect_list("order_id").alias("pending"))
+        pending = materialize(deferred_by_code.join(wide.groupBy("code").count(), "code"))
         # A pair gains no more baskets than one of its codes has deferred, nor than either has wide ones.
         most_deferred = F.greatest(F.array_size("pending_a"), F.array_size("pending_b"))
         reach = F.least(most_deferred, F.zeroifnull("wide_a"), F.zeroifnull("wide_b"))
@@ -205,4 +209,5 @@ def product_families(items: DataFrame, min_baskets: int = 5, min_overlap: Fracti
         )
     )
     sizes = codes.groupBy("family_code").agg(F.count("*").alias("family_size"))
-    return lookup(codes, sizes, ["family_code"], "inner").select("stock_code", "family_code", "family_size", "link_count")
+    families = lookup(codes, sizes, ["family_code"], "inner")
+    return families.select("stock_code", "family_code", "family_size", "link_count")

@@ -4,6 +4,7 @@ Orders are reduced to customer-days or customer-months before any window, so a w
 rows than the calendar has days, however many orders one customer places.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,18 +59,19 @@ def overview(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataF
     )
 
 
-def rfm_segments(rfm: DataFrame) -> DataFrame:
+def rfm_segments(rfm: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Grade customers from 1 to 5 by the share of others who are strictly worse, and name their segment.
 
     Grades rise with the measure, so the least value of each grade is enough to grade everyone. Those
     fifteen values come from the measures' histograms; the customers themselves are never sorted.
+    ``rfm`` is read twice; ``also`` names further columns of it to keep.
     """
     measures = {
         "r_grade": -F.col("recency_days").cast("double"),
         "f_grade": F.coalesce(F.col("frequency").cast("double"), F.lit(float("inf"))),
         "m_grade": F.coalesce(F.col("monetary_value").cast("double"), F.lit(float("inf"))),
     }
-    measured = rfm.select("customer_id", *(value.alias(name) for name, value in measures.items()))
+    measured = rfm.select("customer_id", *also, *(value.alias(name) for name, value in measures.items()))
     histogram = measured.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
     ranked = running(histogram, ["measure"], ["value"], {"rank": F.col("count")}, totals=True)
     steps_up = F.expr(f"{GRADES} * (rank - count) div rank_total")
@@ -85,6 +87,22 @@ def rfm_segments(rfm: DataFrame) -> DataFrame:
     return graded.withColumn("segment", segment.otherwise("regular"))
 
 
+def segment_migration(earlier_rfm: DataFrame, later_rfm: DataFrame) -> DataFrame:
+    """How many customers went from each segment, or from being ``new``, to each segment, and all that they have spent.
+
+    ``share`` is their part of the segment that they came from.
+    """
+    earlier = rfm_segments(earlier_rfm).select("customer_id", F.col("segment").alias("from_segment"))
+    later = rfm_segments(later_rfm, also=["monetary_value"]).withColumnRenamed("segment", "to_segment")
+    return (
+        later.join(earlier, "customer_id", "left")
+        .fillna({"from_segment": "new"})
+        .groupBy("from_segment", "to_segment")
+        .agg(F.count("*").alias("customers"), total("monetary_value").alias("monetary_value"))
+        .withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("from_segment")))
+    )
+
+
 def cohort_retention(orders: DataFrame, items: DataFrame) -> DataFrame:
     """For each month's new customers: how many order in each later month, and for how much."""
     months = (
@@ -153,9 +171,14 @@ def active_customers_daily(orders: DataFrame, short_days: int = 30, long_days: i
         longer("gap_after", short_days).alias("leave_short"),
         longer("gap_after", long_days).alias("leave_long"),
     )
-    until_next = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
-    calendar = daily.withColumn("until", until_next).withColumn("calendar_date", F.explode(F.sequence("day", "until")))
-    on_order_day = F.col("calendar_date") == F.col("day")
+    # A sequence of dates would step through the session's time zone, and lose a day to daylight saving.
+    quiet_days = F.zeroifnull(F.datediff(F.lead("day").over(Window.orderBy("day")), "day") - 1)
+    calendar = (
+        daily.withColumn("quiet_days", quiet_days)
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), "quiet_days")))
+        .withColumn("calendar_date", F.date_add("day", "days_on"))
+    )
+    on_order_day = F.col("days_on") == 0
     counts = calendar.withColumns({name: F.when(on_order_day, F.col(name)).otherwise(0) for name in daily.columns[1:]})
 
     by_date = Window.orderBy("calendar_date")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip
 from tillroll.marts.sales import sales
-from tillroll.operators.cleaning import drop_duplicates, strip_text
+from tillroll.operators.cleaning import distinct_returns
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import running
 from tillroll.runtime.scratch import checkpoint
@@ -15,12 +15,6 @@ PAIR = ("customer_id", "stock_code")
 TIME_ORDER = ("invoice_date", "src_pos", "item_id")
 
 
-def distinct_returns(cancellations: DataFrame) -> DataFrame:
-    """Dated cancellation lines that give units back, without repeats and then without padding."""
-    returns = cancellations.filter((F.col("quantity") < 0) & F.col("invoice_date").isNotNull())
-    return strip_text(drop_duplicates(returns))
-
-
 def match_returns(orders: DataFrame, items: DataFrame, cancellations: DataFrame) -> DataFrame:
     """For each cancellation line, the customer's latest purchase of the product up to that time.
 
@@ -49,9 +43,10 @@ def allocate_returns(orders: DataFrame, items: DataFrame, cancellations: DataFra
     returns fill the purchases from the oldest on.
     """
     units = F.col("quantity").cast("long")
-    returns = distinct_returns(cancellations.dropna(subset=list(PAIR))).select(*PAIR, "invoice_date", "src_pos", "quantity")
-    purchases = _purchases_of(returns, orders, items.filter(F.col("quantity") > 0))
-    timeline = purchases.select(*PAIR, "invoice_date", "item_id", "quantity").unionByName(returns, allowMissingColumns=True)
+    event = [*PAIR, "invoice_date", "quantity"]
+    returns = distinct_returns(cancellations.dropna(subset=list(PAIR))).select(*event, "src_pos")
+    purchases = _purchases_of(returns, orders, items.filter(F.col("quantity") > 0)).select(*event, "item_id")
+    timeline = purchases.unionByName(returns, allowMissingColumns=True)
     flows = {"bought": _at_least_zero(units), "given_back": _at_least_zero(-units)}
     ledger = checkpoint(running(timeline, PAIR, TIME_ORDER, flows))
 

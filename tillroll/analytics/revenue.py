@@ -87,10 +87,11 @@ def order_value_quantiles(
 
 def guest_share(raw_lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """By month and country, how much otherwise sound trade cleaning discards for having no customer."""
-    lines = price_lines(clean(raw_lines, replace(rules, keep_guests=True))).dropna(subset=["line_total", "invoice_date"])
+    lines = price_lines(clean(raw_lines, replace(rules, keep_guests=True)))
     is_guest = F.col("customer_id").isNull()
     return (
-        lines.groupBy(month_start("invoice_date").alias("month_start"), or_empty("country").alias("country"))
+        lines.dropna(subset=["line_total", "invoice_date"])
+        .groupBy(month_start("invoice_date").alias("month_start"), or_empty("country").alias("country"))
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(is_guest).alias("guest_lines"),

@@ -1,65 +1,44 @@
 """Load retail invoices into a warehouse, build its marts and models, and run reports."""
 
-import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.marts import customer_features, demand
+from tillroll.marts import customer_features, demand, predictions
 from tillroll.models import cycle, forecasting, pooled_demand
-from tillroll.operators import profiling
+from tillroll.operators import cleaning, profiling
+from tillroll.plans import jobs
 from tillroll.runtime import scratch
 from tillroll.runtime.session import session_builder
 from tillroll.sources.dataset import Dataset
 from tillroll.sources.lines import union_inputs
 from tillroll.streaming import inbox, lines
-from tillroll.warehouse import Warehouse, database, intake
+from tillroll.warehouse import Warehouse, database, intake, upkeep
 from tillroll.warehouse.ingestion import ingest
 
-JOB_MODULES = (
-    "cleaning",
-    "normalize",
-    "profiling",
-    "quality",
-    "warehouse",
-    "customers",
-    "demand",
-    "products",
-    "sales",
-    "models",
-)
 LINE_STREAMS = {"deliveries": lines.start_ingestion, "lines": lines.start_cleaning, "demand": lines.start_weekly_demand}
-
-
-def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made jobs by name: the public functions of ``tillroll.plans``."""
-    modules = (import_module(f"tillroll.plans.{name}") for name in JOB_MODULES)
-    return {
-        name: job
-        for module in modules
-        for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_")
-    }
+REPAIRS = {
+    "duplicate-orders": upkeep.merge_duplicate_orders,
+    "doubled-items": upkeep.repair_doubled_items,
+    "first-purchases": upkeep.correct_first_purchases,
+}
 
 
 def _ingest(spark: SparkSession, given: Namespace) -> None:
     """Clean raw invoice lines and load them into a warehouse. Safe to run again."""
-    warehouse = Warehouse(spark, given.warehouse, given.database)
-    with scratch.scope(spark):
-        raw = union_inputs([intake.from_files(warehouse, path, given.format, given.strict) for path in given.inputs])
-        ingest(raw, warehouse, given.load_time).to_frame(spark).show()
+    warehouse = _warehouse(spark, given)
+    raw = union_inputs([intake.from_files(warehouse, path, given.format, given.strict) for path in given.inputs])
+    ingest(raw, warehouse, given.load_time).to_frame(spark).show()
 
 
 def _profile(spark: SparkSession, given: Namespace) -> None:
     """Show the size, gaps, ranges and first rows of raw invoice lines."""
-    with scratch.scope(spark):
-        raw = intake.from_files(Warehouse.scratch(spark), given.input, given.format)
-        profiling.profile(raw).show(truncate=False)
-        print(profiling.describe_examples(raw))
+    raw = intake.from_files(Warehouse.scratch(spark), given.input, given.format)
+    profiling.profile(raw).show(truncate=False)
+    print(profiling.describe_examples(raw))
 
 
 def _reset(spark: SparkSession, given: Namespace) -> None:
@@ -68,20 +47,20 @@ def _reset(spark: SparkSession, given: Namespace) -> None:
     if given.restore:
         data = Dataset(spark, given.restore)
         saved = data.sales_tables() | {"model_runs": data.model_runs}
-    warehouse = Warehouse(spark, given.warehouse, given.database)
+    warehouse = _warehouse(spark, given)
     warehouse.reset()
     warehouse.restore(**saved)
 
 
 def _features(spark: SparkSession, given: Namespace) -> None:
     """Build or rebuild snapshots of the customer feature mart."""
-    data, warehouse = Dataset(spark, given.warehouse), Warehouse(spark, given.warehouse, given.database)
+    data, warehouse = Dataset(spark, given.warehouse), _warehouse(spark, given)
     customer_features.build_feature_mart(warehouse, data.orders, data.items, data.cancellations, given.snapshots)
 
 
 def _demand(spark: SparkSession, given: Namespace) -> None:
     """Rebuild the weekly demand mart."""
-    warehouse = Warehouse(spark, given.warehouse, given.database)
+    warehouse = _warehouse(spark, given)
     orders, items = warehouse.orders.read(), warehouse.order_items.read()
     if given.moving_mean:
         forecasting.build_forecast_mart(warehouse, demand.weekly_sales(orders, items))
@@ -91,17 +70,39 @@ def _demand(spark: SparkSession, given: Namespace) -> None:
 
 def _forecast(spark: SparkSession, given: Namespace) -> None:
     """Train the pooled demand model and merge four weeks of forecasts into the demand mart."""
-    warehouse = Warehouse(spark, given.warehouse, given.database)
+    warehouse = _warehouse(spark, given)
     weekly = demand.weekly_sales(warehouse.orders.read(), warehouse.order_items.read())
     pooled_demand.forecast(warehouse, weekly, given.first_week).show()
 
 
 def _cycle(spark: SparkSession, given: Namespace) -> None:
     """Check drift, retrain if needed, and score churn for snapshots of the feature mart."""
-    warehouse = Warehouse(spark, given.warehouse, given.database)
+    warehouse = _warehouse(spark, given)
     cycle.run_cycle(warehouse, given.snapshots, given.retrain_above).orderBy("snapshot_date", ascending=False).show()
 
 
+def _apply(spark: SparkSession, given: Namespace) -> None:
+    """Merge an outside job's churn scores or demand forecasts into their mart."""
+    warehouse = _warehouse(spark, given)
+    logged, runs = spark.read.parquet(given.log), warehouse.model_runs.read()
+    if given.subject == "churn":
+        predictions.apply_churn_scores(warehouse, logged, runs)
+    else:
+        predictions.apply_demand_forecasts(warehouse, logged, runs, warehouse.products.read())
+
+
+def _refresh(spark: SparkSession, given: Namespace) -> None:
+    """Update the catalogue's names, prices and active flags from raw invoice lines."""
+    warehouse = _warehouse(spark, given)
+    cleaned = cleaning.clean(intake.from_files(warehouse, given.input, given.format), recase=False)
+    upkeep.refresh_products(warehouse, cleaned, given.active_since).groupBy("outcome").count().show()
+
+
+def _repair(spark: SparkSession, given: Namespace) -> None:
+    """Correct one kind of fault that earlier loads left in the warehouse."""
+    REPAIRS[given.fault](_warehouse(spark, given)).show()
+
+
 def _export(spark: SparkSession, given: Namespace) -> None:
     """Copy the four sales tables to the database in TILLROLL_JDBC_URL."""
     target = database.Database.from_environment()
@@ -112,7 +113,7 @@ def _export(spark: SparkSession, given: Namespace) -> None:
 
 def _watch(spark: SparkSession, given: Namespace) -> None:
     """Process files as they arrive in a folder, going on from where the last run stopped."""
-    warehouse = Warehouse(spark, given.warehouse, given.database)
+    warehouse = _warehouse(spark, given)
     if given.kind == "workbooks":
         query = inbox.start_inbox(given.folder, warehouse, given.every)
     else:
@@ -130,8 +131,11 @@ def _sql(spark: SparkSession, given: Namespace) -> None:
 
 def _run(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made job on a data folder or a warehouse, changing neither."""
-    with scratch.scope(spark):
-        _deliver(jobs()[given.job](spark, given.data), given.output)
+    _deliver(jobs()[given.job](spark, given.data), given.output)
+
+
+def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
+    return Warehouse(spark, given.warehouse, given.database)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -152,6 +156,10 @@ def parser() -> ArgumentParser:
         "first_week": {"type": date.fromisoformat, "help": "the Monday of the first week to forecast"},
         "kind": {"choices": ("workbooks", *LINE_STREAMS)},
         "folder": {"help": "the folder to watch"},
+        "subject": {"choices": ("churn", "demand")},
+        "log": {"help": "a Parquet table of predictions"},
+        "active_since": {"type": date.fromisoformat, "help": "products sold from this date on are active"},
+        "fault": {"choices": tuple(REPAIRS)},
         "query": {},
         "job": {"choices": sorted(jobs()), "metavar": "job", "help": "one of: %(choices)s"},
         "data": {"help": "a data folder or a warehouse"},
@@ -173,6 +181,9 @@ def parser() -> ArgumentParser:
         _demand: "warehouse --moving-mean --database",
         _forecast: "warehouse first_week --database",
         _cycle: "warehouse snapshots --retrain-above --database",
+        _apply: "subject log warehouse --database",
+        _refresh: "input warehouse active_since --format --database",
+        _repair: "fault warehouse --database",
         _export: "warehouse",
         _watch: "kind folder warehouse --every --database",
         _sql: "warehouse query --output --database",
@@ -190,4 +201,6 @@ def main(words: Sequence[str] | None = None, spark: SparkSession | None = None)
     given = parser().parse_args(words)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    given.action(spark or session_builder().getOrCreate(), given)
+    spark = spark or session_builder().getOrCreate()
+    with scratch.scope(spark):
+        given.action(spark, given)

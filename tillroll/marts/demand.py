@@ -6,13 +6,14 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.analytics.returns import distinct_returns
 from tillroll.functions.dates import week_start
 from tillroll.functions.money import AMOUNT, total, worth
 from tillroll.marts.sales import sales
 from tillroll.operators import normalize
-from tillroll.operators.joins import lookup
+from tillroll.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, distinct_returns, drop_invalid
+from tillroll.operators.joins import salted_lookup, salts_in_use
 from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.tally import row_count
 from tillroll.warehouse.schema import TableSpec
 from tillroll.warehouse.store import Warehouse
 
@@ -50,12 +51,13 @@ def weekly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     return weekly_totals(sales(orders, items))
 
 
-def weekly_sales_of_lines(lines: DataFrame) -> DataFrame:
-    """Weekly demand straight from cleaned lines, each dated by its invoice's first time in file order."""
-    lines = checkpoint(lines.select("src_pos", "invoice_no", "stock_code", "quantity", "unit_price", "invoice_date"))
-    dates = lines.groupBy("invoice_no").agg(normalize.first_known("invoice_date")).dropna()
-    items = normalize.build_order_items(lines).dropna(subset=["stock_code", "line_total"])
-    return weekly_totals(lookup(items, dates, ["invoice_no"], "inner"))
+def weekly_sales_of_lines(raw_lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Weekly demand straight from raw lines, each dated by its invoice's first time in file order."""
+    # A copy has the time of the earlier line that it repeats, so invoices can be dated before copies are dropped.
+    invoices = drop_invalid(raw_lines, rules).groupBy("invoice_no")
+    dates = invoices.agg(normalize.first_known("invoice_date"), salts_in_use()).dropna()
+    items = normalize.build_order_items(clean(raw_lines, rules)).dropna(subset=["stock_code", "line_total"])
+    return weekly_totals(salted_lookup(items, dates, ["invoice_no"], "inner"))
 
 
 def in_mart_types(weekly: DataFrame) -> DataFrame:
@@ -79,11 +81,12 @@ def merge_new_orders(warehouse: Warehouse, orders: DataFrame, items: DataFrame)
     """
     mart, log = warehouse.table(RUNNING_DEMAND), warehouse.table(COUNTED_ORDERS)
     counted = log.read().filter(F.col("merge_id").isin(mart.tags()))
-    fresh = checkpoint(orders.select("order_id", "invoice_date").join(counted, "order_id", "left_anti"))
-    merge_id = uuid.uuid4().hex
-    if not fresh.isEmpty():
-        log.append(fresh.withColumn("merge_id", F.lit(merge_id)))
-        changes = weekly_sales(fresh, items).withColumns({"first_merge": F.lit(merge_id), "last_merge": F.lit(merge_id)})
+    merge_id, found = uuid.uuid4().hex, row_count()
+    fresh = checkpoint(orders.select("order_id", "invoice_date").join(counted, "order_id", "left_anti"), found)
+    if found["rows"]:
+        this_merge = F.lit(merge_id)
+        log.append(fresh.withColumn("merge_id", this_merge))
+        changes = weekly_sales(fresh, items).withColumns({"first_merge": this_merge, "last_merge": this_merge})
         mart.merge(changes, {"units_sold": add, "revenue": add, "first_merge": F.coalesce}, tag=merge_id)
     return merge_id
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -110,23 +110,36 @@ def fit(features: DataFrame, snapshot: date, candidates: Sequence[Candidate]) ->
 
 def train(warehouse: Warehouse, snapshot: date, candidate: Candidate = LINEAR) -> str:
     """Fit a model on one snapshot of the feature mart, save it, log the run, and return the run's id."""
-    (model,) = fit(warehouse.customer_features.read(), snapshot, [candidate])
-    run = _run(candidate, model, {"trained_on": snapshot})
-    model.save(warehouse.spark, model_location(warehouse, run.run_id))
-    log_runs(warehouse, [run])
-    return run.run_id
+    return train_on_each(warehouse, [snapshot], candidate)[snapshot]
+
+
+def train_on_each(warehouse: Warehouse, snapshots: Collection[date], candidate: Candidate = LINEAR) -> dict[date, str]:
+    """Like ``train``, for several snapshots side by side."""
+    features = warehouse.customer_features.read()
+
+    def fit_and_save(snapshot: date) -> Run:
+        (model,) = fit(features, snapshot, [candidate])
+        run = _run(candidate, model, {"trained_on": snapshot})
+        model.save(warehouse.spark, model_location(warehouse, run.run_id))
+        return run
+
+    runs = in_parallel(warehouse.spark, [partial(fit_and_save, snapshot) for snapshot in snapshots])
+    if runs:
+        log_runs(warehouse, runs)
+    return {snapshot: run.run_id for snapshot, run in zip(snapshots, runs, strict=True)}
 
 
 def load_model(warehouse: Warehouse, run_id: str) -> ChurnModel:
+    """The model that a logged run saved."""
     return ChurnModel.load(warehouse.spark, model_location(warehouse, run_id))
 
 
-def score_snapshot(warehouse: Warehouse, model: ChurnModel, snapshot: date) -> DataFrame:
-    """Write the model's scores into one snapshot of the feature mart, and return that snapshot."""
+def score_snapshots(warehouse: Warehouse, model: ChurnModel, snapshots: Sequence[date]) -> DataFrame:
+    """Write the model's scores into some snapshots of the feature mart, and return those snapshots."""
     mart = warehouse.customer_features
-    scored = model.score(mart.read(partitions=[snapshot]))
+    scored = model.score(mart.read(partitions=snapshots))
     mart.replace_partitions(scored.withColumn("churn_score", F.col("score").cast(SHARE)))
-    return mart.read(partitions=[snapshot])
+    return mart.read(partitions=snapshots)
 
 
 def tune(

@@ -1,100 +1,113 @@
 """The monthly model cycle: measure feature drift, retrain if it is too high, and score the customers."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from decimal import Decimal
 from functools import cache
+from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.marts.customer_features import CHURN_DAYS
 from tillroll.models import churn, drift
+from tillroll.runtime.frames import small_frame
 from tillroll.runtime.parallel import in_parallel
-from tillroll.runtime.scratch import checkpoint
-from tillroll.warehouse.schema import TableSpec
+from tillroll.warehouse.schema import TableSpec, ddl
 from tillroll.warehouse.store import Warehouse
 
+_PLANNED = {
+    "snapshot_date": "DATE",
+    "baseline_date": "DATE",
+    "max_psi": "DECIMAL(8,6)",
+    "retrained": "BOOLEAN",
+    "trained_on": "DATE",
+}
 MODEL_CYCLE = TableSpec(
     "model_cycle",
-    {
-        "snapshot_date": "DATE",
-        "baseline_date": "DATE",
-        "max_psi": "DECIMAL(8,6)",
-        "retrained": "BOOLEAN",
-        "trained_on": "DATE",
-        "scored_customers": "BIGINT",
-        "mean_score": "DOUBLE",
-        "run_id": "STRING",
-    },
+    {**_PLANNED, "scored_customers": "BIGINT", "mean_score": "DOUBLE", "run_id": "STRING"},
     key=("snapshot_date",),
     comment="The snapshots that the model cycle has finished",
 )
 
 
+class _Step(NamedTuple):
+    snapshot_date: date
+    baseline_date: date
+    max_psi: Decimal
+    retrained: bool
+    trained_on: date
+    details: str
+
+
 def run_cycle(warehouse: Warehouse, snapshots: Sequence[date], retrain_above: float = 0.5) -> DataFrame:
     """Take the feature mart's ``snapshots`` through the cycle in order, and return its ledger.
 
     A model is trained at the first snapshot, and again when a feature's PSI against the snapshot of
     the last training exceeds ``retrain_above``. It learns from the latest month whose labels were
     complete by then. A snapshot enters the ledger last, so a restart goes on after the last one there.
+
+    Drift does not depend on the models. So a backlog is planned first, its models are trained side by
+    side, and the snapshots that share a model are scored together.
     """
     features, ledger = warehouse.customer_features.read(), warehouse.table(MODEL_CYCLE)
     last = ledger.read().orderBy(F.desc("snapshot_date")).first()
     present = {day for (day,) in features.select("snapshot_date").distinct().collect()}
     pending = sorted(day for day in present.intersection(snapshots) if not last or day > last.snapshot_date)
-    baseline = last and (last.snapshot_date if last.retrained else last.baseline_date)
-    run_id, trained_on = (last.run_id, last.trained_on) if last else (None, None)
+    steps = list(_plan(features, pending, last, retrain_above))
 
-    @cache
-    def reports_against(day: date) -> DataFrame:
-        return _drift_per_snapshot(features.filter(F.col("snapshot_date").isin(day, *pending)), day)
+    run_ids = {last.trained_on: last.run_id} if last else {}
+    run_ids |= churn.train_on_each(warehouse, {step.trained_on for step in steps if step.retrained})
+    for trained_on, served in groupby(steps, lambda step: step.trained_on):
+        _finish(warehouse, list(served), run_ids[trained_on])
+    return ledger.read()
 
-    @cache
-    def model_of(run: str) -> churn.ChurnModel:
-        return churn.load_model(warehouse, run)
 
-    def report_and_score(report: DataFrame, run: str, day: date) -> DataFrame:
-        steps = [
-            lambda: warehouse.drift_reports.append(report, tag=f"cycle-{day}"),
-            lambda: churn.score_snapshot(warehouse, model_of(run), day),
-        ]
-        return in_parallel(warehouse.spark, steps)[1]
+def _plan(features: DataFrame, pending: list[date], last: Row | None, retrain_above: float) -> Iterator[_Step]:
+    @cache
+    def drift_from(day: date) -> dict[date, Row]:
+        later = [snapshot for snapshot in pending if snapshot > day]
+        return _worst_drift(features.filter(F.col("snapshot_date").isin(day, *later)), day)
 
+    baseline = last and (last.snapshot_date if last.retrained else last.baseline_date)
+    trained_on = last and last.trained_on
     for snapshot in pending:
-        baseline = baseline or snapshot
-        report = reports_against(baseline).filter(F.col("report_date") == snapshot)
-        max_psi = report.first().psi_score
-        retrained = run_id is None or float(max_psi) > retrain_above
+        found = drift_from(baseline or snapshot)[snapshot]
+        retrained = baseline is None or float(found.max_psi) > retrain_above
         if retrained:
             trained_on = (snapshot - timedelta(CHURN_DAYS)).replace(day=1)
-            run_id = churn.train(warehouse, trained_on)
-        figures = report_and_score(report, run_id, snapshot).agg(
-            F.count("*").alias("scored_customers"), F.avg("churn_score").alias("mean_score")
-        )
-        facts = {
-            "snapshot_date": snapshot,
-            "baseline_date": baseline,
-            "max_psi": max_psi,
-            "retrained": retrained,
-            "trained_on": trained_on,
-            "run_id": run_id,
-        }
-        ledger.append(figures.withColumns({name: F.lit(value) for name, value in facts.items()}))
+        yield _Step(snapshot, baseline or snapshot, found.max_psi, retrained, trained_on, found.details)
         if retrained:
             baseline = snapshot
-    return ledger.read()
 
 
-def _drift_per_snapshot(features: DataFrame, baseline: date) -> DataFrame:
-    """One report per snapshot: the worst feature's PSI, with every feature's in the details."""
+def _worst_drift(features: DataFrame, baseline: date) -> dict[date, Row]:
+    """By snapshot: the worst feature's PSI, and every feature's as JSON ``details``."""
     detail = F.struct("psi_score", F.parse_json("details").alias("bins"))
-    return checkpoint(
-        drift.feature_drift(features, baseline)
-        .groupBy("report_date")
-        .agg(
-            F.lit("churn_cycle").alias("model_name"),
-            F.max("psi_score").alias("psi_score"),
-            F.max("drift_detected").alias("drift_detected"),
-            F.to_json(F.map_from_entries(F.collect_list(F.struct("feature", detail)))).alias("details"),
-        )
+    by_feature = F.map_from_entries(F.collect_list(F.struct("feature", detail)))
+    reports = drift.feature_drift(features, baseline).groupBy("report_date")
+    worst = reports.agg(F.max("psi_score").alias("max_psi"), F.to_json(by_feature).alias("details"))
+    return {row.report_date: row for row in worst.collect()}
+
+
+def _finish(warehouse: Warehouse, steps: list[_Step], run_id: str) -> None:
+    """Score and report the snapshots that one model serves, and then enter them in the ledger."""
+    planned = small_frame(warehouse.spark, steps, ddl(_PLANNED | {"details": "STRING"}))
+    reports = planned.select(
+        F.lit("churn_cycle").alias("model_name"),
+        F.col("snapshot_date").alias("report_date"),
+        F.col("max_psi").alias("psi_score"),
+        (F.col("max_psi") > drift.DRIFT_LIMIT).alias("drift_detected"),
+        "details",
+    )
+
+    def score() -> DataFrame:
+        snapshots = [step.snapshot_date for step in steps]
+        return churn.score_snapshots(warehouse, churn.load_model(warehouse, run_id), snapshots)
+
+    scored, _ = in_parallel(warehouse.spark, [score, lambda: warehouse.drift_reports.insert_missing(reports)])
+    figures = scored.groupBy("snapshot_date").agg(
+        F.count("*").alias("scored_customers"), F.avg("churn_score").alias("mean_score"), F.lit(run_id).alias("run_id")
     )
+    warehouse.table(MODEL_CYCLE).append(planned.join(figures, "snapshot_date"))

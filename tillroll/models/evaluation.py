@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import is_monday
 from tillroll.marts.customer_features import CHURN_DAYS, last_order_day
 from tillroll.marts.demand import weekly_sales
-from tillroll.marts.predictions import latest_scores
+from tillroll.marts.predictions import latest_forecasts, latest_scores
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import running
 
@@ -29,7 +29,10 @@ def churn_outcomes(predictions: DataFrame, orders: DataFrame, churn_days: int =
     nearby = (
         blocks.withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy("customer_id", (F.col("block") - ahead).alias("block"))
-        .agg(F.max(F.when(ahead == 0, F.col("last"))).alias("last"), F.min(F.when(ahead == 1, F.col("first"))).alias("next"))
+        .agg(
+            F.max(F.when(ahead == 0, F.col("last"))).alias("last"),
+            F.min(F.when(ahead == 1, F.col("first"))).alias("next"),
+        )
     )
     start = F.unix_date("snapshot_date")
     settled = predictions.filter(F.date_add("snapshot_date", churn_days - 1) <= last_order_day(orders))
@@ -43,7 +46,9 @@ def churn_outcomes(predictions: DataFrame, orders: DataFrame, churn_days: int =
 def classifier_metrics(outcomes: DataFrame, keys: Sequence[str], threshold: float = CHURN_THRESHOLD) -> DataFrame:
     """Counts, precision, recall and the exact area under the ROC curve of ``score`` against ``churned``."""
     churned, stayed = F.col("churned"), F.col("stayed")
-    levels = outcomes.groupBy(*keys, "score").agg(F.count_if(churned).alias("churned"), F.count_if(~churned).alias("stayed"))
+    levels = outcomes.groupBy(*keys, "score").agg(
+        F.count_if(churned).alias("churned"), F.count_if(~churned).alias("stayed")
+    )
     ranked = running(levels, keys, ["score"], {"stayed_up_to": stayed})
     flagged = F.col("score") >= threshold
 
@@ -69,7 +74,11 @@ def lift_deciles(outcomes: DataFrame) -> DataFrame:
     deciles = (
         running(outcomes, ["run_id"], order, {"place": F.lit(1)}, totals=True)
         .groupBy("run_id", F.expr("10 * (place - 1) div place_total + 1").cast("int").alias("decile"))
-        .agg(F.count("*").alias("predictions"), F.count_if("churned").alias("churned"), F.avg("score").alias("mean_score"))
+        .agg(
+            F.count("*").alias("predictions"),
+            F.count_if("churned").alias("churned"),
+            F.avg("score").alias("mean_score"),
+        )
     )
     run = Window.partitionBy("run_id")
     rate, all_churned = F.col("churned") / F.col("predictions"), F.sum("churned").over(run)
@@ -86,15 +95,10 @@ def demand_metrics(predictions: DataFrame, orders: DataFrame, items: DataFrame)
     """Errors and coverage of each run's last forecast per product and finished week."""
     key = ["run_id", "stock_code", "week_start"]
     finished_week = is_monday("week_start") & (F.date_add("week_start", 6) <= last_order_day(orders))
-    forecasts = (
-        predictions.dropna(subset=[*key, "predicted_units"])
-        .filter(finished_week)
-        .groupBy(*key)
-        .agg(*(F.max_by(f"predicted_{part}", "prediction_id").alias(part) for part in ("units", "lower", "upper")))
-    )
-    actual = F.zeroifnull("units_sold")
-    error = (F.col("units") - actual).cast("double")
-    has_bounds = F.col("lower").isNotNull() & F.col("upper").isNotNull()
+    forecasts = latest_forecasts(predictions.dropna(subset=[*key, "predicted_units"]).filter(finished_week), key)
+    actual, lower, upper = F.zeroifnull("units_sold"), F.col("forecast_lower"), F.col("forecast_upper")
+    error = (F.col("forecast_units") - actual).cast("double")
+    covered = F.when(lower.isNotNull() & upper.isNotNull(), actual.between(lower, upper))
     return (
         lookup(forecasts, weekly_sales(orders, items), ["stock_code", "week_start"])
         .groupBy("run_id")
@@ -103,6 +107,6 @@ def demand_metrics(predictions: DataFrame, orders: DataFrame, items: DataFrame)
             F.avg(F.abs(error)).alias("mae"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
             F.avg(error).alias("bias"),
-            F.avg(F.when(has_bounds, actual.between(F.col("lower"), F.col("upper"))).cast("int")).alias("coverage"),
+            F.avg(covered.cast("int")).alias("coverage"),
         )
     )

@@ -96,7 +96,7 @@ def explain(rows: DataFrame, location: str) -> DataFrame:
     largest = F.array_max(F.array(*ranked))
     return (
         model.score(rows)
-        .select("customer_id", "snapshot_date", "score", F.lit(base_score).alias("base_score"), effects.alias("effects"))
+        .withColumns({"base_score": F.lit(base_score), "effects": effects})
         .select("customer_id", "snapshot_date", F.col("score").alias("churn_score"), "base_score", "effects.*")
         .withColumn("main_reason", F.when(largest["size"] > 0, largest["name"]))
         .withColumn("direction", F.when(largest["effect"] > 0, "raises").when(largest["effect"] < 0, "lowers"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.marts.demand import in_mart_types
 from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.tally import Tally
 from tillroll.warehouse.store import Warehouse
 
 HISTORY_WEEKS = 8
@@ -128,6 +129,29 @@ def smooth(weekly: DataFrame, alphas: tuple[float, ...] = ALPHAS, min_weeks: int
     )
 
 
+def demand_patterns(weekly: DataFrame, rare_above: float = 1.32, uneven_above: float = 0.49) -> DataFrame:
+    """Class each product by how often and how evenly it sells, after Syntetos, Boylan and Croston (2005).
+
+    ``interval`` is its weeks since the first sale per selling week, and ``variation`` the squared
+    coefficient of variation of a selling week's units. A moving mean suits only ``smooth`` demand.
+    """
+    selling = weekly.filter(F.col("units_sold") > 0).select("stock_code", "week_start", "units_sold")
+    products = checkpoint(
+        selling.groupBy("stock_code").agg(
+            F.min("week_start").alias("first_week"),
+            F.max("week_start").alias("last_week"),
+            F.count("*").alias("selling_weeks"),
+            F.round(F.var_pop("units_sold") / F.avg("units_sold") ** 2, 9).alias("variation"),
+        )
+    )
+    weeks = F.datediff(products.agg(F.max("last_week")).scalar(), "first_week") / 7 + 1
+    rare, uneven = F.col("interval") > rare_above, F.col("variation") > uneven_above
+    pattern = F.when(rare & uneven, "lumpy").when(rare, "intermittent").when(uneven, "erratic").otherwise("smooth")
+    return products.select(
+        "stock_code", "selling_weeks", (weeks / F.col("selling_weeks")).alias("interval"), "variation"
+    ).withColumn("pattern", pattern)
+
+
 def _with_last_week(weekly: DataFrame) -> tuple[DataFrame, date | None]:
-    weekly = checkpoint(weekly)
-    return weekly, weekly.agg(F.max("week_start")).first()[0]
+    found = Tally(last_week=F.max("week_start"))
+    return checkpoint(weekly, found), found["last_week"]

@@ -6,14 +6,17 @@ units moved over the same weeks a year before. Bounds come from its errors on th
 which a first fit holds out.
 """
 
-from collections.abc import Mapping
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 from itertools import accumulate
 from statistics import fmean
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.models.forecasting import HISTORY_WEEKS, SPREAD, fill_weeks, whole_units
@@ -31,6 +34,32 @@ _LEAST_EXAMPLES = 100
 # One mistyped quantity should not steer every product, so targets count up to this multiple of the level.
 _MOST_SURPRISE = 50
 _MOST_UNITS = 2**31 - 1
+_SAVED = "weights ARRAY<DOUBLE>, lower_error DOUBLE, upper_error DOUBLE"
+
+
+@dataclass(frozen=True)
+class DemandModel:
+    """A weight for each of the ``INPUTS``, and the scaled errors at which the bounds lie."""
+
+    weights: Sequence[float]
+    lower_error: float
+    upper_error: float
+
+    def forecast_columns(self) -> list[Column]:
+        """The forecast and its bounds, for rows that have the inputs."""
+        expected = _expected(self.weights)
+        errors = {"forecast_units": 0.0, "forecast_lower": self.lower_error, "forecast_upper": self.upper_error}
+        return [
+            whole_units(F.least(expected + error * _error_scale(expected), F.lit(_MOST_UNITS))).alias(name)
+            for name, error in errors.items()
+        ]
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        small_frame(spark, [astuple(self)], _SAVED).write.json(location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> DemandModel:
+        return cls(*spark.read.schema(_SAVED).json(location).first())
 
 
 def forecast(
@@ -49,9 +78,9 @@ def forecast(
         raise ValueError(f"Weeks start on Monday, which {first_week} is not")
     spark = warehouse.spark
     last_known = first_week - timedelta(weeks=1)
-    weekly = checkpoint(weekly.filter(F.col("week_start") < first_week).select("stock_code", "week_start", "units_sold"))
+    weekly = weekly.filter(F.col("week_start") < first_week).select("stock_code", "week_start", "units_sold")
     origins = [last_known - timedelta(weeks=back) for back in range(training_weeks + 1)]
-    cases = _cases(weekly, origins, horizon)
+    cases = _cases(checkpoint(weekly), origins, horizon)
     known = cases.filter(F.col("week_start") < first_week)
     is_held_out = F.col("week_start") >= first_week - timedelta(weeks=horizon)
 
@@ -61,24 +90,12 @@ def forecast(
     )
     settings = {"first_week": first_week, "horizon": horizon, "training_weeks": training_weeks, "coverage": coverage}
     run = Run("demand_pooled", metrics, settings | {"weights": dict(zip(INPUTS, weights, strict=True))})
-    saved = "inputs ARRAY<STRING>, weights ARRAY<DOUBLE>, lower_error DOUBLE, upper_error DOUBLE"
-    small_frame(spark, [(INPUTS, weights, *bounds)], saved).write.json(model_location(warehouse, run.run_id))
-
-    expected = _expected(weights)
-
-    def units(error: float) -> Column:
-        return whole_units(F.least(expected + error * _error_scale(expected), F.lit(_MOST_UNITS)))
-
-    forecasts = checkpoint(
-        cases.filter(F.col("origin") == last_known).select(
-            "stock_code",
-            "week_start",
-            "baseline_units",
-            units(0.0).alias("forecast_units"),
-            units(bounds[0]).alias("forecast_lower"),
-            units(bounds[1]).alias("forecast_upper"),
-        )
-    )
+    location = model_location(warehouse, run.run_id)
+    DemandModel(weights, *bounds).save(spark, location)
+
+    predicted = DemandModel.load(spark, location).forecast_columns()
+    upcoming = cases.filter(F.col("origin") == last_known)
+    forecasts = checkpoint(upcoming.select("stock_code", "week_start", "baseline_units", *predicted))
     warehouse.demand_weekly.merge(forecasts)
     log_runs(warehouse, [run])
     return forecasts
@@ -144,7 +161,7 @@ def _fit(cases: DataFrame) -> tuple[float, ...]:
     return tuple(round(float(weight), 8) for weight in regression.fit(examples).coefficients)
 
 
-def _expected(weights: tuple[float, ...]) -> Column:
+def _expected(weights: Sequence[float]) -> Column:
     return F.greatest(sum(weight * F.col(name) for weight, name in zip(weights, INPUTS, strict=True)), F.lit(0.0))
 
 

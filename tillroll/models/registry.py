@@ -31,7 +31,9 @@ def model_location(warehouse: Warehouse, run_id: str) -> str:
 
 def log_runs(warehouse: Warehouse, runs: Sequence[Run]) -> None:
     """Add finished trainings to ``model_runs``."""
-    rows = [(run.run_id, run.model_name, json.dumps(run.metrics), json.dumps(run.parameters, default=str)) for run in runs]
+    rows = [
+        (run.run_id, run.model_name, json.dumps(run.metrics), json.dumps(run.parameters, default=str)) for run in runs
+    ]
     frame = small_frame(warehouse.spark, rows, "run_id STRING, model_name STRING, metrics STRING, parameters STRING")
     warehouse.model_runs.append(_finished_now(frame))
 
@@ -53,6 +55,7 @@ def best_runs(model_runs: DataFrame, count: int = 3) -> DataFrame:
     """Each model's finished runs with the least validation loss. JSON values of the wrong type count as absent."""
     metrics, parameters = F.col("metrics"), F.col("parameters")
     folds = F.array_compact(F.transform(F.try_variant_get(metrics, "$.fold_losses", "array<variant>"), _number))
+    mean_fold_loss = F.try_divide(F.aggregate(folds, F.lit(0.0), lambda a, b: a + b), F.array_size(folds))
     runs = (
         finished_runs(model_runs)
         .withColumns({"metrics": F.try_parse_json(metrics), "parameters": F.try_parse_json(parameters)})
@@ -61,7 +64,7 @@ def best_runs(model_runs: DataFrame, count: int = 3) -> DataFrame:
             "run_id",
             "run_date",
             _number(F.try_variant_get(metrics, "$.val_loss", "variant")).alias("val_loss"),
-            F.try_divide(F.aggregate(folds, F.lit(0.0), lambda a, b: a + b), F.array_size(folds)).alias("mean_fold_loss"),
+            mean_fold_loss.alias("mean_fold_loss"),
             _integer(F.try_variant_get(parameters, "$.max_depth", "variant")).alias("max_depth"),
             _integer(F.try_variant_get(parameters, "$.history.weeks", "variant")).alias("history_weeks"),
         )

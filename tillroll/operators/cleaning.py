@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip, title_case
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import salted_lookup, salts_in_use
 from tillroll.sources.lines import LINE_COLUMNS
 
 # Stock codes for postage, discounts, manual entries, bank charges, donations and carriage.
@@ -33,18 +33,23 @@ class CleaningRules:
     keep_guests: bool = False
 
     def filters(self) -> dict[str, Column]:
-        """Each filter's reason and its test, in order. A test that is null removes nothing."""
+        """Each filter's reason and the test that a line must pass, in order.
+
+        Only a missing customer removes a line; other missing values pass. The tests are never null, and
+        are plain enough to be pushed down to the Parquet reader.
+        """
+        invoice, code, quantity, price = map(F.col, ("invoice_no", "stock_code", "quantity", "unit_price"))
         return {
-            "cancellation": F.col("invoice_no").startswith(self.cancellation_prefix),
-            "no_customer": F.lit(False) if self.keep_guests else F.col("customer_id").isNull(),
-            "quantity": F.col("quantity") <= 0,
-            "price": F.col("unit_price") <= 0,
-            "non_product": F.col("stock_code").isin(list(self.fee_codes)),
+            "cancellation": invoice.isNull() | ~invoice.startswith(self.cancellation_prefix),
+            "no_customer": F.lit(True) if self.keep_guests else F.col("customer_id").isNotNull(),
+            "quantity": quantity.isNull() | (quantity > 0),
+            "price": price.isNull() | (price > 0),
+            "non_product": code.isNull() | ~code.isin(list(self.fee_codes)),
         }
 
     def reason(self) -> Column:
         """The first filter that a line fails, or null."""
-        return F.coalesce(*(F.when(fails, reason) for reason, fails in self.filters().items()))
+        return F.coalesce(*(F.when(~passes, reason) for reason, passes in self.filters().items()))
 
 
 DEFAULT_RULES = CleaningRules()
@@ -56,7 +61,7 @@ def drop_invalid(
     """Apply the five filters, or ``only`` those with the given reasons."""
     filters = rules.filters()
     for reason in filters if only is None else only:
-        lines = lines.filter(~F.coalesce(filters[reason], F.lit(False)))
+        lines = lines.filter(filters[reason])
     return lines
 
 
@@ -87,6 +92,12 @@ def clean(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES, recase: bool =
     return recase_descriptions(kept) if recase else kept
 
 
+def distinct_returns(cancellations: DataFrame) -> DataFrame:
+    """Dated cancellation lines that give units back, without repeats and then without padding."""
+    returns = cancellations.filter((F.col("quantity") < 0) & F.col("invoice_date").isNotNull())
+    return strip_text(drop_duplicates(returns))
+
+
 def classify(
     lines: DataFrame,
     rules: CleaningRules = DEFAULT_RULES,
@@ -106,12 +117,17 @@ def classify(
         sightings = sightings.unionByName(earlier, allowMissingColumns=True)
     repeated = (
         sightings.groupBy(*key)
-        .agg(F.min("seen_at").alias("seen_at"), F.min("src_pos").alias("first_at"), F.count("*").alias("copies"))
+        .agg(
+            F.min("seen_at").alias("seen_at"),
+            F.min("src_pos").alias("first_at"),
+            F.count("*").alias("copies"),
+            salts_in_use(),
+        )
         .filter(F.col("copies") > 1)
         .drop("copies")
     )
     original = F.coalesce("seen_at", F.nullif("first_at", "src_pos"))
-    compared = lookup(valid, repeated, key, match_nulls=True).select(
+    compared = salted_lookup(valid, repeated, key, match_nulls=True).select(
         *lines.columns, F.when(original.isNotNull(), "duplicate").alias("reason"), original.alias("kept_src_pos")
     )
     invalid = lines.withColumn("reason", rules.reason()).filter(F.col("reason").isNotNull())

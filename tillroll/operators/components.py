@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
 from tillroll.runtime.scratch import materialize
+from tillroll.runtime.tally import row_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,11 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     That removes a constant share of the nodes whatever the graph's shape, so long chains and large
     hubs both take a logarithmic number of passes, each over fewer links than the one before.
     """
-    links = materialize(_proper(links))
+    links, remaining = _proper(links)
     moves = []
-    while not links.isEmpty():
+    while remaining:
         moves.append(materialize(_choose_targets(links, seed=len(moves))))
-        links = materialize(_proper(_follow(_follow(links, "a", moves[-1]), "b", moves[-1])))
+        links, remaining = _proper(_follow(_follow(links, "a", moves[-1]), "b", moves[-1]))
     if not moves:
         return links.toDF("node", "component")
 
@@ -30,10 +31,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, least, ["target"], "inner").select("node", "component")
 
 
-def _proper(links: DataFrame) -> DataFrame:
-    """Each link once, and none from a node to itself."""
+def _proper(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each link once and none from a node to itself, written out, and how many those are."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return links.filter(F.col("a") != F.col("b")).select(*ends).distinct()
+    found = row_count()
+    return materialize(links.filter(F.col("a") != F.col("b")).select(*ends).distinct(), found), found["rows"]
 
 
 def _choose_targets(links: DataFrame, seed: int) -> DataFrame:

@@ -2,9 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 << 20
+SALTS = "salts"
+
+# A salt is one of the 64 bits of a bigint, so the salts of a key fit into a single value.
+_EACH_SALT = f"""
+    CASE bit_count({SALTS}) WHEN 1 THEN array({SALTS})
+    ELSE filter(transform(sequence(0, 63), n -> shiftleft(1L, n)), salt -> ({SALTS} & salt) != 0) END"""
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -18,5 +26,38 @@ def lookup(
     if not match_nulls:
         per_key = per_key.dropna(subset=list(keys))
     renamed = {key: f"_lookup_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def salts_in_use(serial: str = "src_pos") -> Column:
+    """Aggregate: the salts of a key's rows, for ``salted_lookup``. ``serial`` is a unique integer column."""
+    return F.bit_or(_salt(serial)).alias(SALTS)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    serial: str = "src_pos",
+) -> DataFrame:
+    """A ``lookup`` in an aggregate of the same rows that includes their ``salts_in_use``.
+
+    A key's row is copied only to the salts that its rows have. Neighbouring rows share a salt, so an
+    ordinary invoice stays a single row, while a hot key goes to 64 tasks, each of which adaptive
+    execution can split further.
+    """
+    copies = per_key.withColumn("_salt", F.explode(F.expr(_EACH_SALT))).drop(SALTS)
+    salted = rows.withColumn("_salt", _salt(serial))
+    return lookup(salted, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark ``rows`` for broadcast if their measured size allows it. Larger ones are left to a shuffle."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
+
+
+def _salt(serial: str) -> Column:
+    return F.expr(f"shiftleft(1L, hash(shiftright(`{serial}`, 10)) & 63)")

@@ -42,12 +42,15 @@ def build_products(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def build_orders(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One row per invoice: its first customer, time and country in file order, column by column."""
+def build_orders(lines: DataFrame, per: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """One row per invoice: its first customer, time and country in file order, and ``also`` any given aggregates.
+
+    Each column is chosen by itself, so an order may mix the values of several lines.
+    """
     return (
         lines.filter(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no", *per)
-        .agg(first_known("customer_id"), first_known("invoice_date"), first_known("country"))
+        .agg(first_known("customer_id"), first_known("invoice_date"), first_known("country"), *also)
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.tally import Tally
 
 Order = Sequence[Column | str]
 
@@ -14,14 +15,14 @@ Order = Sequence[Column | str]
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, name: str, tally: Tally | None = None, first: int = 1) -> DataFrame:
     """Number all rows without gaps along ``order``, which must have no ties.
 
     Each task sorts and numbers one range; only the ranges' sizes are collected. The checkpoint pins
     the sampled range bounds, so numbers survive the loss of executors. The result stays sorted.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpoint(ranged.withColumn("_slot", F.monotonically_increasing_id()))
+    placed = checkpoint(ranged.withColumn("_slot", F.monotonically_increasing_id()), tally)
     part = F.shiftright("_slot", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
@@ -84,7 +85,7 @@ def running(
 
 def number_repeats(rows: DataFrame, keys: Sequence[str], serial: str, name: str, totals: bool = False) -> DataFrame:
     """Number each key's rows from 1 along ``serial``, a unique integer column."""
-    return running(rows, keys, [serial], {name: F.lit(1)}, bucket=F.shiftright(serial, 20), totals=totals)
+    return running(rows, keys, [serial], {name: F.lit(1)}, bucket=F.shiftright(serial, 16), totals=totals)
 
 
 def mark_middle(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -7,50 +7,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, normalize
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, salted_lookup, salts_in_use
 from tillroll.operators.ordering import mark_middle, median_of_middle
 from tillroll.runtime.scratch import materialize
 
 
-def null_values(rows: DataFrame, table_name: str, row_key: str, required: Sequence[str]) -> DataFrame:
-    """One row per null in a ``required`` column."""
-    gaps = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in required)))
-    return rows.select(
-        F.lit(table_name).alias("table_name"),
-        F.col(row_key).cast("string").alias("row_key"),
-        F.explode(gaps).alias("column_name"),
-    )
+def missing_required_values(lines: DataFrame) -> DataFrame:
+    """The nulls that loading these cleaned lines would offer to a required column, from one pass over them.
 
+    A product or order lacks a value only if none of its lines has one.
+    """
 
-def missing_required_values(lines: DataFrame) -> DataFrame:
-    """The nulls that loading these cleaned lines would offer to a required column."""
-    # Only whether a product has a description matters here, not which one or at what price.
-    described = F.max(F.when(F.col("description").isNotNull(), True)).alias("description")
-    products = lines.filter(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(described)
+    def evidence(table_name: str, row_key: Column, name: str) -> Column:
+        return F.struct(
+            F.lit(table_name).alias("table_name"),
+            row_key.cast("string").alias("row_key"),
+            F.lit(name).alias("column_name"),
+            F.col(name).isNotNull().alias("known"),
+        )
+
+    of_line = F.array(
+        evidence("products", F.col("stock_code"), "description"),
+        evidence("orders", F.col("invoice_no"), "invoice_date"),
+        evidence("order_items", F.when(F.col("quantity").isNull(), F.col("src_pos")), "quantity"),
+        evidence("order_items", F.when(F.col("unit_price").isNull(), F.col("src_pos")), "unit_price"),
+    )
     return (
-        null_values(products, "products", "stock_code", ["description"])
-        .union(null_values(normalize.build_orders(lines), "orders", "invoice_no", ["invoice_date"]))
-        .union(null_values(lines, "order_items", "src_pos", ["quantity", "unit_price"]))
+        lines.select(F.inline(of_line))
+        .filter(F.col("row_key").isNotNull())
+        .groupBy("table_name", "row_key", "column_name")
+        .agg(F.bool_or("known").alias("known"))
+        .filter(~F.col("known"))
+        .drop("known")
     )
 
 
 def values_out_of_bounds(lines: DataFrame, text_limits: Mapping[str, int]) -> DataFrame:
     """The values of cleaned lines that are too long or too large for their warehouse column."""
 
-    def finding(broken: Column, name: str, problem: str, length: Column) -> Column:
-        fields = F.lit(name).alias("column_name"), F.lit(problem).alias("problem"), length.alias("text_length")
-        return F.when(broken, F.struct(*fields))
+    def finding(name: str, problem: str, length: Column) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), F.lit(problem).alias("problem"), length.alias("text_length"))
 
-    no_length = F.lit(None).cast("int")
-    price, quantity = F.col("unit_price"), F.col("quantity")
+    has_price, has_quantity = F.col("unit_price").isNotNull(), F.col("quantity").isNotNull()
+    overflows = {
+        "unit_price": F.col("had_price") & ~has_price,
+        "line_total": has_price & has_quantity & F.col("line_total").isNull(),
+    }
     findings = [
-        *(finding(F.length(name) > limit, name, "too_long", F.length(name)) for name, limit in text_limits.items()),
-        finding(F.col("had_price") & price.isNull(), "unit_price", "overflow", no_length),
-        finding(
-            price.isNotNull() & quantity.isNotNull() & F.col("line_total").isNull(), "line_total", "overflow", no_length
-        ),
+        F.when(F.length(name) > limit, finding(name, "too_long", F.length(name))) for name, limit in text_limits.items()
     ]
-    priced = normalize.price_lines(lines.withColumn("had_price", price.isNotNull()))
+    findings += [F.when(over, finding(name, "overflow", F.lit(None).cast("int"))) for name, over in overflows.items()]
+    priced = normalize.price_lines(lines.withColumn("had_price", has_price))
     return priced.select("src_pos", F.inline(F.array_compact(F.array(*findings))))
 
 
@@ -92,12 +99,21 @@ def invoice_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_invoices(delivered_items: DataFrame, orders: DataFrame, stored_items: DataFrame) -> DataFrame:
-    """For invoices that are both delivered and stored, pair their lines one to one and count the rest."""
+def reconcile_invoices(
+    raw_lines: DataFrame,
+    orders: DataFrame,
+    stored_items: DataFrame,
+    rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES,
+) -> DataFrame:
+    """For invoices that are both delivered and stored, pair their lines one to one and count the rest.
+
+    Cleaning never looks across invoices, so only the lines of those invoices are cleaned.
+    """
     kind = ["invoice_no", "stock_code", "quantity", "unit_price"]
-    known = orders.select("invoice_no").distinct()
-    delivered = materialize(lookup(delivered_items.select(*kind), known, ["invoice_no"], "inner"))
-    revisited = lookup(orders, delivered.select("invoice_no").distinct(), ["invoice_no"], "inner")
+    offered = cleaning.drop_invalid(raw_lines, rules).groupBy("invoice_no").agg(salts_in_use())
+    revisited = materialize(lookup(orders.select("order_id", "invoice_no"), offered, ["invoice_no"], "inner"))
+    resent = salted_lookup(raw_lines, revisited.drop("order_id").distinct(), ["invoice_no"], "left_semi")
+    delivered = normalize.build_order_items(cleaning.clean(resent, rules))
     stored = stored_items.join(revisited, "order_id")
     sides = delivered.select(*kind, F.lit(True).alias("is_new")).union(stored.select(*kind, F.lit(False)))
     new, old = F.col("new"), F.col("old")
@@ -165,7 +181,7 @@ def price_outliers(items: DataFrame, factor: int = 5, min_items: int = 5) -> Dat
         .filter((F.col("most") > median * factor) | (F.col("least") * factor < median))
     )
     return (
-        lookup(items, suspects.select("stock_code", median), ["stock_code"], "inner")
+        lookup(items, materialize(suspects.select("stock_code", median)), ["stock_code"], "inner")
         .filter(high | low)
         .select("item_id", "stock_code", price, median, F.when(high, "high").otherwise("low").alias("direction"))
     )

@@ -3,3 +3,33 @@
 Jobs that write work in a fresh warehouse in the cluster's shared scratch folder, so ``data_dir``
 is never changed. The ``*_sql`` modules state the same results in DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "profiling",
+    "cleaning",
+    "normalize",
+    "quality",
+    "warehouse",
+    "customers",
+    "demand",
+    "products",
+    "sales",
+    "models",
+)
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """All jobs by name: the public functions of the topic modules."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }

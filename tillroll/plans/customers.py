@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import customers
 from tillroll.marts import customer_features as features
 from tillroll.marts import predictions
-from tillroll.plans.settings import SNAPSHOT, SNAPSHOTS
+from tillroll.plans.settings import JULY, SNAPSHOT, SNAPSHOTS
 from tillroll.runtime.scratch import checkpoint
 from tillroll.sources.dataset import Dataset
 from tillroll.warehouse import Warehouse
@@ -58,6 +58,12 @@ def rfm_segments(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT)
     return customers.rfm_segments(checkpoint(customer_rfm(spark, data_dir, snapshot)))
 
 
+def segment_migration(spark: SparkSession, data_dir: str, since: date = JULY, snapshot: date = SNAPSHOT) -> DataFrame:
+    """How customers moved between the segments from one snapshot to a later one."""
+    earlier, later = (checkpoint(customer_rfm(spark, data_dir, day)) for day in (since, snapshot))
+    return customers.segment_migration(earlier, later)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers buy again, month after month, and for how much."""
     data = Dataset(spark, data_dir)

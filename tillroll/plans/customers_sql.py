@@ -69,18 +69,32 @@ SELECT customer_id, country, coalesce(orders, 0) AS order_count, first_order, la
 FROM stored_customers LEFT JOIN history USING (customer_id) LEFT JOIN bought USING (customer_id)
 """
 
-RFM_SEGMENTS = f"""
+_SNAPSHOT_SEGMENTS = f"""
 WITH graded AS (
-    SELECT customer_id,
-           (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_grade,
-           (1 + 5 * (rank() OVER (ORDER BY frequency NULLS LAST) - 1) // count(*) OVER ())::INT AS f_grade,
-           (1 + 5 * (rank() OVER (ORDER BY monetary_value NULLS LAST) - 1) // count(*) OVER ())::INT AS m_grade
-    FROM ({CUSTOMER_RFM}))
+    SELECT *, (1 + 5 * (rank() OVER (peers ORDER BY recency_days DESC) - 1) // count(*) OVER peers)::INT AS r_grade,
+           (1 + 5 * (rank() OVER (peers ORDER BY frequency) - 1) // count(*) OVER peers)::INT AS f_grade,
+           (1 + 5 * (rank() OVER (peers ORDER BY monetary_value) - 1) // count(*) OVER peers)::INT AS m_grade
+    FROM ({SNAPSHOT_FEATURES}) WINDOW peers AS (PARTITION BY snapshot_date))
 SELECT *, CASE WHEN r_grade >= 4 AND f_grade >= 4 THEN 'best' WHEN r_grade <= 2 AND f_grade >= 4 THEN 'at_risk'
                WHEN r_grade <= 2 THEN 'lapsed' ELSE 'regular' END AS segment
 FROM graded
 """
 
+RFM_SEGMENTS = f"""
+SELECT customer_id, r_grade, f_grade, m_grade, segment
+FROM ({_SNAPSHOT_SEGMENTS}) WHERE snapshot_date = DATE '2023-10-01'
+"""
+
+SEGMENT_MIGRATION = f"""
+WITH segments AS ({_SNAPSHOT_SEGMENTS}),
+moves AS (
+    SELECT coalesce(earlier.segment, 'new') AS from_segment, later.segment AS to_segment, count(*) AS customers,
+           coalesce(sum(later.monetary_value), 0)::DECIMAL(28, 2) AS monetary_value
+    FROM (FROM segments WHERE snapshot_date = DATE '2023-10-01') AS later
+    LEFT JOIN (FROM segments WHERE snapshot_date = DATE '2023-07-01') AS earlier USING (customer_id) GROUP BY ALL)
+SELECT *, customers / sum(customers) OVER (PARTITION BY from_segment) AS share FROM moves
+"""
+
 COHORT_RETENTION = f"""
 WITH placed AS (
     SELECT *, date_trunc('month', min(day) OVER (PARTITION BY customer_id))::DATE AS cohort_month FROM ({_ORDERS}))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import clock_time
 from tillroll.marts import demand, predictions
 from tillroll.models import forecasting, pooled_demand
-from tillroll.operators.cleaning import clean
 from tillroll.sources.dataset import Dataset
 from tillroll.warehouse import Warehouse
 
@@ -20,7 +19,7 @@ def _weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per product and week, straight from the raw lines."""
-    return demand.weekly_sales_of_lines(clean(Dataset(spark, data_dir).lines))
+    return demand.weekly_sales_of_lines(Dataset(spark, data_dir).lines)
 
 
 def demand_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +72,11 @@ def demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.smooth(_weekly_sales(spark, data_dir))
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product's demand is smooth, erratic, intermittent or lumpy."""
+    return forecasting.demand_patterns(_weekly_sales(spark, data_dir))
+
+
 def learned_demand_forecast(spark: SparkSession, data_dir: str, first_week: date = date(2023, 12, 4)) -> DataFrame:
     """Four weeks of forecasts, with bounds, from one model that is learned across all products."""
     return pooled_demand.forecast(Warehouse.scratch(spark), _weekly_sales(spark, data_dir), first_week)

@@ -43,6 +43,20 @@ FROM ({WEEKLY_SALES}) FULL JOIN (
 ) USING (stock_code, week_start)
 """
 
+DEMAND_PATTERNS = f"""
+WITH selling AS (
+    SELECT stock_code, week_start, sum(quantity) AS units FROM ({SALES})
+    WHERE stock_code IS NOT NULL GROUP BY ALL HAVING units > 0),
+measured AS (
+    SELECT stock_code, count(*) AS selling_weeks,
+           (((SELECT max(week_start) FROM selling) - min(week_start)) / 7 + 1) / count(*) AS "interval",
+           round(var_pop(units) / avg(units) ^ 2, 9) AS variation
+    FROM selling GROUP BY stock_code)
+SELECT *, CASE WHEN "interval" > 1.32 THEN if(variation > 0.49, 'lumpy', 'intermittent')
+               ELSE if(variation > 0.49, 'erratic', 'smooth') END AS pattern
+FROM measured
+"""
+
 # Every week from a product's first sale on, and one more, with null units, after the last sale of all.
 _SERIES = f"""
 WITH weekly AS (

@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_starts
 from tillroll.marts import customer_features
 from tillroll.models import churn, cycle, drift, evaluation, explain, registry, segments
-from tillroll.plans.settings import SNAPSHOT, SNAPSHOTS
+from tillroll.plans.settings import APRIL, JULY, SNAPSHOT, SNAPSHOTS
 from tillroll.runtime.scratch import checkpoint
 from tillroll.sources.dataset import Dataset
 from tillroll.warehouse import Warehouse
 
-# The two quarters before the usual snapshot: each one's labels are complete when the next begins.
-APRIL, JULY = date(2023, 4, 1), date(2023, 7, 1)
-
 
 def _with_feature_mart(spark: SparkSession, data_dir: str, snapshots: Sequence[date]) -> Warehouse:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
@@ -28,7 +25,7 @@ def churn_score(spark: SparkSession, data_dir: str, trained_on: date = JULY, sna
     """Every current customer's chance of churn, from a model trained on an earlier snapshot."""
     warehouse = _with_feature_mart(spark, data_dir, [trained_on, snapshot])
     model = churn.load_model(warehouse, churn.train(warehouse, trained_on))
-    return churn.score_snapshot(warehouse, model, snapshot).select("customer_id", "snapshot_date", "churn_score")
+    return churn.score_snapshots(warehouse, model, [snapshot]).select("customer_id", "snapshot_date", "churn_score")
 
 
 def tune_churn_model(
@@ -64,7 +61,8 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, retrain_above: float =
 def customer_clusters(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Each customer's place among five segments learned from recency, frequency and spend."""
     data = Dataset(spark, data_dir)
-    return segments.cluster_customers(Warehouse.scratch(spark), customer_features.rfm(data.orders, data.items, snapshot))
+    rfm = customer_features.rfm(data.orders, data.items, snapshot)
+    return segments.cluster_customers(Warehouse.scratch(spark), rfm)
 
 
 def churn_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

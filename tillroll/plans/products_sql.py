@@ -62,7 +62,8 @@ FROM pairs
 def _frequent_holders(size: int) -> str:
     return f"""
     holders_{size} AS (
-        SELECT order_id, list_append(codes, code) AS codes FROM holders_{size - 1} AS smaller JOIN members USING (order_id)
+        SELECT order_id, list_append(codes, code) AS codes
+        FROM holders_{size - 1} AS smaller JOIN members USING (order_id)
         WHERE code > smaller.codes[-1]
         QUALIFY count(*) OVER (PARTITION BY smaller.codes, code) >= greatest(10, (FROM basket_count) / 1000))"""
 

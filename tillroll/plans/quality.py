@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import quality
 from tillroll.operators.cleaning import clean
-from tillroll.operators.normalize import build_order_items
-from tillroll.runtime.scratch import materialize
 from tillroll.sources.dataset import Dataset
 from tillroll.warehouse.schema import ORDER_ITEMS, ORDERS, SALES_TABLES
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null that a load of the raw lines would offer to a required column."""
-    return quality.missing_required_values(materialize(clean(Dataset(spark, data_dir).lines, recase=False)))
+    return quality.missing_required_values(clean(Dataset(spark, data_dir).lines, recase=False))
 
 
 def check_value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +52,7 @@ def invoice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that were delivered again, compared line by line with what is stored."""
     data = Dataset(spark, data_dir)
-    return quality.reconcile_invoices(build_order_items(clean(data.lines)), data.orders, data.items)
+    return quality.reconcile_invoices(data.lines, data.orders, data.items)
 
 
 def delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs that create, load, repair and export a warehouse. Each works on its own copy of the stored tables."""
 
-import logging
 import uuid
 from contextlib import nullcontext, suppress
 from datetime import date, datetime
@@ -10,16 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean
+from tillroll.operators.joins import lookup
 from tillroll.operators.normalize import build_order_items
 from tillroll.plans.settings import LOAD_TIME
 from tillroll.runtime.scratch import checkpoint, materialize, new_location
 from tillroll.sources.dataset import Dataset
 from tillroll.warehouse import Warehouse, database, loading, upkeep
-from tillroll.warehouse.ingestion import TableLoad, commit, ingest
+from tillroll.warehouse.ingestion import Loader, TableLoad, ingest
 from tillroll.warehouse.schema import TABLES
-from tillroll.warehouse.table import Table
-
-log = logging.getLogger(__name__)
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,35 +42,34 @@ def load_customers(spark: SparkSession, data_dir: str, load_time: datetime = LOA
     """The customers table after the unseen customers of the raw lines have been inserted."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, customers=data.customers)
-    decided = loading.decide_customers(loading.as_one_delivery(clean(data.lines)), warehouse.customers.read())
-    return _with_new_rows_marked(warehouse.customers, commit(warehouse, warehouse.customers, decided, load_time))
+    decision = loading.decide_customers(clean(data.lines), warehouse.customers.read())
+    return _with_new_rows_marked(Loader(warehouse, load_time).commit(warehouse.customers, decision), "customer_id")
 
 
 def load_products(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The products table after the unseen products of the raw lines have been inserted."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, products=data.products)
-    lines = loading.as_one_delivery(clean(data.lines, recase=False))
-    decided = loading.decide_products(lines, warehouse.products.read())
-    return _with_new_rows_marked(warehouse.products, commit(warehouse, warehouse.products, decided, load_time))
+    decision = loading.decide_products(clean(data.lines, recase=False), warehouse.products.read())
+    return _with_new_rows_marked(Loader(warehouse, load_time).commit(warehouse.products, decision), "stock_code")
 
 
 def load_orders(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The orders table after the unseen customers, and then the unseen invoices, have been inserted."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, customers=data.customers, orders=data.orders)
-    lines = _lines_for_orders(data)
+    loader, lines, stored = Loader(warehouse, load_time), _lines_for_orders(data), warehouse.orders.read()
     customers = loading.decide_customers(lines, warehouse.customers.read())
-    commit(warehouse, warehouse.customers, customers, load_time)
-    decided = loading.decide_orders(lines, warehouse.orders.read(), customers)
-    return _with_new_rows_marked(warehouse.orders, commit(warehouse, warehouse.orders, decided, load_time))
+    loader.commit(warehouse.customers, customers)
+    orders = loading.assign_order_ids(loading.decide_orders(lines, stored, customers), stored)
+    return _with_new_ids_marked(loader.commit(warehouse.orders, orders), "order_id")
 
 
 def load_order_items(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The order items table after a whole load of the raw lines."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, **data.sales_tables())
-    return _with_new_rows_marked(warehouse.order_items, ingest(data.lines, warehouse, load_time).loads[-1])
+    return _with_new_ids_marked(ingest(data.lines, warehouse, load_time).loads[-1], "item_id")
 
 
 def scan_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,21 +82,15 @@ def resolve_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lines = _lines_for_orders(data)
     orders = loading.decide_orders(lines, data.orders, loading.decide_customers(lines, data.customers))
-    items = build_order_items(lines, [loading.DELIVERY])
-    return loading.resolve_order_ids(items, loading.order_arrivals(orders)).drop(loading.DELIVERY)
+    return loading.resolve_order_ids(build_order_items(lines), loading.assign_order_ids(orders, data.orders))
 
 
 def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines that a load would drop because no order can exist for them."""
-    reason = F.when(F.col("invoice_no").isNull(), "null_invoice").otherwise("order_rejected")
-    orphans = checkpoint(
-        resolve_order_ids(spark, data_dir)
-        .filter(F.col("order_id").isNull())
-        .select("src_pos", "invoice_no", "stock_code", "quantity", "line_total", reason.alias("reason"))
-    )
-    if count := orphans.count():
-        log.warning("A load drops %d lines that have no order", count)
-    return orphans
+    data = Dataset(spark, data_dir)
+    lines = _lines_for_orders(data)
+    customers = loading.decide_customers(lines, data.customers)
+    return loading.orphan_items(lines, loading.decide_orders(lines, data.orders, customers))
 
 
 def run_ingestion(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -150,6 +140,23 @@ def repair_doubled_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return removed.select("item_id", "kept_item_id", "order_id", "stock_code", "quantity", "unit_price")
 
 
+def merge_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that repeated an invoice, each with the order that took over its items and now holds ``items``."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, orders=data.orders, order_items=data.items)
+    merged = upkeep.merge_duplicate_orders(warehouse)
+    sizes = warehouse.order_items.read().groupBy(F.col("order_id").alias("kept_order_id")).count()
+    return lookup(merged, sizes, ["kept_order_id"]).select(
+        "order_id", "kept_order_id", "invoice_no", "customer_id", F.zeroifnull("count").alias("items")
+    )
+
+
+def correct_first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose first purchase was missing or later than their first order, with both dates."""
+    data = Dataset(spark, data_dir)
+    return upkeep.correct_first_purchases(Warehouse.scratch(spark, customers=data.customers, orders=data.orders))
+
+
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned line's place in an archive that is written in time order."""
     archive = upkeep.archive_by_time(clean(Dataset(spark, data_dir).lines), new_location(spark, "archive"))
@@ -170,10 +177,15 @@ def export_to_database(spark: SparkSession, data_dir: str, target: database.Data
 
 
 def _lines_for_orders(data: Dataset) -> DataFrame:
-    return loading.as_one_delivery(materialize(clean(data.lines).drop("description")))
+    return materialize(clean(data.lines).drop("description"))
+
+
+def _with_new_rows_marked(load: TableLoad, key: str) -> DataFrame:
+    inserted = load.new_rows.select(key, F.lit(True).alias("is_new"))
+    return load.after.join(inserted, key, "left").fillna({"is_new": False})
 
 
-def _with_new_rows_marked(table: Table, load: TableLoad) -> DataFrame:
-    key = list(table.spec.key)
-    inserted = load.new_rows.select(*key, F.lit(True).alias("is_new"))
-    return table.read().join(inserted, key, "left").fillna({"is_new": False})
+def _with_new_ids_marked(load: TableLoad, serial: str) -> DataFrame:
+    """Serial ids only rise, so these new rows are found without a join."""
+    highest_before = load.before.agg(F.max(serial)).scalar()
+    return load.after.withColumn("is_new", F.coalesce(F.col(serial) > highest_before, F.lit(True)))

@@ -133,6 +133,21 @@ SELECT unnest(ids[copies // 2 + 1:]) AS item_id, unnest(ids[1:copies // 2]) AS k
 FROM kinds WHERE order_id NOT IN (SELECT order_id FROM kinds WHERE copies % 2 = 1)
 """
 
+MERGE_DUPLICATE_ORDERS = """
+WITH sized AS (
+    SELECT *, (SELECT count(*) FROM stored_order_items AS i WHERE i.order_id = o.order_id) AS own_items
+    FROM stored_orders AS o)
+SELECT order_id, min(order_id) OVER invoice AS kept_order_id, invoice_no, customer_id,
+       (sum(own_items) OVER invoice)::BIGINT AS items
+FROM sized WINDOW invoice AS (PARTITION BY invoice_no, customer_id) QUALIFY order_id > kept_order_id
+"""
+
+CORRECT_FIRST_PURCHASES = """
+SELECT customer_id, c.first_purchase AS stored_date, min(invoice_date)::DATE AS first_purchase
+FROM stored_customers AS c JOIN stored_orders USING (customer_id)
+GROUP BY ALL HAVING stored_date IS NULL OR stored_date > min(invoice_date)::DATE
+"""
+
 SORT_BY_TIME = f"""
 SELECT src_pos, row_number() OVER (ORDER BY invoice_date NULLS LAST, src_pos) AS time_rank,
        invoice_date, invoice_no, stock_code

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -10,16 +12,22 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._as_path(str(location))
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(path)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._files.makeQualified(path).toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri = f"{self.uri}/{name}"
+        return child
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self._files.exists(self._as_path(self.uri))
 
     def require(self) -> Folder:
         """This location, or ``FileNotFoundError`` if nothing is there."""
@@ -31,14 +39,14 @@ class Folder:
         """Sorted names of the entries that Spark would read; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._as_path(self.uri)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def create(self) -> Folder:
-        self._files.mkdirs(self._path)
+        self._files.mkdirs(self._as_path(self.uri))
         return self
 
     def rename_to(self, target: Folder) -> None:
         """Give this folder a name that is not in use."""
-        if target.exists() or not self._files.rename(self._path, target._path):
+        if target.exists() or not self._files.rename(self._as_path(self.uri), self._as_path(target.uri)):
             raise FileExistsError(f"Could not publish {target.uri}; is another job writing there?")

@@ -1,15 +1,17 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.runtime.folders import Folder
 from tillroll.runtime.session import is_single_process
+from tillroll.runtime.tally import Tally
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_single_process(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillroll-")
+        folder = _local_stand_in().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -32,30 +34,23 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{_open_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, keeping their partitions and order."""
+def checkpoint(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
+    """Compute ``rows`` once, keeping their partitions and order, and fill in the ``tally`` on the way."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return (tally.watch(rows) if tally else rows).checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into Parquet, so that readers can prune columns and know the true size."""
+def materialize(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
+    """Like ``checkpoint``, but into Parquet.
+
+    Readers can then prune columns. Spark also knows the true size, and so broadcasts the rows in a join
+    if they are few and shuffles them if not.
+    """
     location = new_location(rows.sparkSession, "rows")
-    rows.write.parquet(location)
+    (tally.watch(rows) if tally else rows).write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-class _ScopeFolder(Folder):
-    """A folder that this run makes under a random name, and may therefore remove."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_location(spark, "scope"))
-        self.create()
-
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-
-
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Free what ``materialize`` writes inside the block. Those DataFrames are invalid afterwards."""
@@ -66,3 +61,20 @@ def scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _open_scope.reset(token)
         folder.remove()
+
+
+class _ScopeFolder(Folder):
+    """A folder that this run makes under a random name, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_location(spark, "scope"))
+        self.create()
+
+    def remove(self) -> None:
+        self._files.delete(self._as_path(self.uri), True)
+
+
+@cache
+def _local_stand_in() -> TemporaryDirectory:
+    """A new folder that lasts as long as this process."""
+    return TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)

@@ -102,4 +102,4 @@ class Dataset:
 
     def sales_tables(self) -> dict[str, DataFrame]:
         """The four saved tables by their names in the warehouse, parents first."""
-        return {"customers": self.customers, "products": self.products, "orders": self.orders, "order_items": self.items}
+        return {spec.name: self.table(f"stored_{spec.name}") for spec in SALES_TABLES}

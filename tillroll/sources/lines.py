@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import SALTS, salted_lookup, salts_in_use
 from tillroll.operators.ordering import running
 
 # Column titles in the source files, with the name and type that each gets here.
@@ -23,6 +23,7 @@ SOURCE_COLUMNS = (
 TITLES = tuple(title for title, _, _ in SOURCE_COLUMNS)
 LINE_TYPES = {name: kind for _, name, kind in SOURCE_COLUMNS}
 LINE_COLUMNS = tuple(LINE_TYPES)
+DELIVERY = "delivery_no"
 
 
 class MissingColumnsError(ValueError):
@@ -43,12 +44,18 @@ def validate(raw: DataFrame) -> DataFrame:
     if missing:
         raise MissingColumnsError("The input", missing)
     named = raw.withColumnsRenamed({title: name for title, name, _ in SOURCE_COLUMNS if name not in present})
-    typed = named.withColumns({name: F.col(name).cast(kind) for name, kind in LINE_TYPES.items()})
-    return typed.withColumn("unit_price", F.nanvl("unit_price", F.lit(None)))
+    given = dict(named.dtypes)
+    casts = {name: F.col(name).cast(kind) for name, kind in LINE_TYPES.items() if given[name] != kind.lower()}
+    return named.withColumns(casts).withColumn("unit_price", F.nanvl("unit_price", F.lit(None)))
+
+
+def delivery_columns(rows: DataFrame) -> list[str]:
+    """``delivery_no`` if the rows have it, as a list to add to keys."""
+    return [DELIVERY] if DELIVERY in rows.columns else []
 
 
 def union_inputs(inputs: Sequence[DataFrame]) -> DataFrame:
-    """Stack inputs by column name, with nulls where one lacks a column. ``src_pos`` runs on from one to the next."""
+    """Stack inputs by column name, with nulls where one lacks a column. ``src_pos`` runs on across them."""
     if len(inputs) == 1:
         return inputs[0]
     numbered = [rows.withColumn("_input", F.lit(number)) for number, rows in enumerate(inputs)]
@@ -61,11 +68,13 @@ def with_positions(lines: DataFrame, parts: Sequence[str], number: str) -> DataF
 
     Only the list of parts is sorted. Each part gets an offset, which its lines add to their number.
     """
-    extents = lines.groupBy(*parts).agg(F.min(number).alias("_first"), F.max(number).alias("_last"))
+    extents = lines.groupBy(*parts).agg(
+        F.min(number).alias("_first"), F.max(number).alias("_last"), salts_in_use(number)
+    )
     span = F.col("_last").cast("long") - F.col("_first") + 1
     ends = running(extents, [], parts, {"_end": span})
-    offsets = ends.select(*parts, (F.col("_end") - F.col("_last")).alias("_offset"))
-    placed = lookup(lines, offsets, parts, "inner")
+    offsets = ends.select(*parts, SALTS, (F.col("_end") - F.col("_last")).alias("_offset"))
+    placed = salted_lookup(lines, offsets, parts, "inner", serial=number)
     return placed.withColumn("src_pos", F.col("_offset") + F.col(number)).drop("_offset")
 
 

@@ -1,13 +1,13 @@
 """What the streaming jobs share: watched folders, and batches that can safely run twice.
 
 None of the jobs may drop a row for being late, so there is no watermark by which a state store
-could forget. Their memory is therefore kept in warehouse tables, which batches join like any other
+could forget. Their state is therefore kept in warehouse tables, which batches join like any other
 data, with partial aggregation and skew handling. Every write carries its batch's tag, and a batch
 reads tables without its own writes. A batch that Spark replays after a failure thus decides as it
 did before, and only makes the writes that are still missing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,16 +16,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.runtime import scratch
 from tillroll.warehouse.store import Warehouse
+from tillroll.warehouse.table import Table
 
 BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# State tables are rewritten as one piece after this many batches.
+COMPACT_EVERY = 100
+BATCH_NO = "batch_no"
 
 
 @dataclass(frozen=True)
 class Batch:
+    """The ``rows`` of one micro-batch, and the ``tag`` for what it writes."""
+
     rows: DataFrame
     number: int
     tag: str
 
+    def as_versions(self, rows: DataFrame) -> DataFrame:
+        """Mark rows as this batch's version of their keys."""
+        return rows.withColumn(BATCH_NO, F.lit(self.number))
+
 
 def watch(spark: SparkSession, folder: str, schema: str, file_format: str = "parquet", **options: str) -> DataFrame:
     """The files that arrive in ``folder`` or below it, however old their modification times are.
@@ -37,23 +47,40 @@ def watch(spark: SparkSession, folder: str, schema: str, file_format: str = "par
 
 
 def start(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[Batch], None], every: str | None = None
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[Batch], None],
+    every: str | None = None,
+    state: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Run ``handle`` on each batch, ``every`` interval, or else until what has arrived is done.
 
-    Progress is kept under ``name`` in the warehouse, so starting a job again continues it.
+    Progress is kept under ``name`` in the warehouse, so starting a job again continues it. ``state``
+    names the tables that every batch reads back, which are compacted now and then.
     """
 
     def run(rows: DataFrame, number: int) -> None:
+        batch = Batch(rows, number, f"{name}-{number}")
+        if number and number % COMPACT_EVERY == 0:
+            for table in state:
+                _compact(table, batch)
         with scratch.scope(warehouse.spark):
-            handle(Batch(rows, number, f"{name}-{number}"))
+            handle(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = (warehouse.folder / "streams" / name).uri
     return stream.writeStream.foreachBatch(run).trigger(**trigger).start(checkpointLocation=progress)
 
 
-def latest_versions(changes: DataFrame, key: str) -> DataFrame:
+def latest_versions(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The current rows of a table to which each batch appends all rows of the keys that it touched."""
-    age = F.rank().over(Window.partitionBy(key).orderBy(F.desc("batch_no")))
-    return changes.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age", "batch_no")
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(BATCH_NO)))
+    return versions.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
+
+
+def _compact(table: Table, batch: Batch) -> None:
+    """Fold earlier batches into one write, without outdated versions. A replayed batch's write must stay apart."""
+    if not table.has(batch.tag):
+        rows = table.read()
+        table.replace(latest_versions(rows, table.spec.key) if BATCH_NO in rows.columns else rows)

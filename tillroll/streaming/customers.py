@@ -13,7 +13,7 @@ from tillroll.operators.joins import lookup
 from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint
 from tillroll.sources.dataset import SCHEMAS
-from tillroll.streaming.batches import Batch, latest_versions, start, watch
+from tillroll.streaming.batches import BATCH_NO, Batch, latest_versions, start, watch
 from tillroll.warehouse.schema import TableSpec
 from tillroll.warehouse.store import Warehouse
 from tillroll.warehouse.table import Table
@@ -26,8 +26,9 @@ CUSTOMER_TOTALS = TableSpec(
         "last_order": "TIMESTAMP_NTZ",
         "frequency": "BIGINT",
         "monetary_value": "DECIMAL(28,2)",
-        "batch_no": "BIGINT",
+        BATCH_NO: "BIGINT",
     },
+    key=("customer_id",),
     comment="Each customer's totals after each batch that changed them",
 )
 ARRIVED_ORDERS = TableSpec(
@@ -42,7 +43,8 @@ EARLY_ITEMS = TableSpec(
 )
 CUSTOMER_SPELLS = TableSpec(
     "customer_spells",
-    {"customer_id": "STRING", "spell_start": "DATE", "spell_end": "DATE", "order_count": "BIGINT", "batch_no": "BIGINT"},
+    {"customer_id": "STRING", "spell_start": "DATE", "spell_end": "DATE", "order_count": "BIGINT", BATCH_NO: "BIGINT"},
+    key=("customer_id",),
     comment="Each customer's spells of activity after each batch that changed them",
 )
 
@@ -67,29 +69,31 @@ def start_totals(orders: DataFrame, items: DataFrame, warehouse: Warehouse, ever
         new_spend = checkpoint(new_spend.join(known, "order_id", "left"))
 
         invoice = ["customer_id", "invoice_no"]
+        new_invoices = new_orders.select(invoice).subtract(old_orders.select(invoice).distinct())
         times = (F.col("invoice_date").alias(name) for name in ("first_order", "last_order"))
         changes = checkpoint(
             _sum_totals(
                 new_orders.select("customer_id", *times),
-                new_orders.select(invoice).subtract(old_orders.select(invoice).distinct()).withColumn("frequency", F.lit(1)),
+                new_invoices.withColumn("frequency", F.lit(1)),
                 new_spend,
                 early.read(without=batch.tag).join(new_orders, "order_id"),
             )
         )
         updated = _sum_totals(changes, _current_rows_of(changes, totals, batch))
         writes = [
-            lambda: totals.append(updated.withColumn("batch_no", F.lit(batch.number)), batch.tag),
+            lambda: totals.append(batch.as_versions(updated), batch.tag),
             lambda: arrived.append(new_orders, batch.tag),
             lambda: early.append(new_spend.filter(F.col("has_order").isNull()), batch.tag),
         ]
         in_parallel(warehouse.spark, writes)
 
-    return start(orders.unionByName(items, allowMissingColumns=True), warehouse, CUSTOMER_TOTALS.name, handle, every)
+    arrivals = orders.unionByName(items, allowMissingColumns=True)
+    return start(arrivals, warehouse, CUSTOMER_TOTALS.name, handle, every, state=[totals, arrived, early])
 
 
 def current_totals(warehouse: Warehouse) -> DataFrame:
     """Each customer's first and last order time, distinct invoices and spend so far."""
-    return latest_versions(warehouse.table(CUSTOMER_TOTALS).read(), "customer_id")
+    return latest_versions(warehouse.table(CUSTOMER_TOTALS).read(), ["customer_id"]).drop(BATCH_NO)
 
 
 def start_spells(
@@ -120,9 +124,9 @@ def start_spells(
                 F.sum("order_count").alias("order_count"),
             )
         )
-        spells.append(merged.withColumn("batch_no", F.lit(batch.number)), batch.tag)
+        spells.append(batch.as_versions(merged), batch.tag)
 
-    return start(orders, warehouse, CUSTOMER_SPELLS.name, handle, every)
+    return start(orders, warehouse, CUSTOMER_SPELLS.name, handle, every, state=[spells])
 
 
 def churn_events(warehouse: Warehouse, churn_days: int = CHURN_DAYS) -> DataFrame:
@@ -131,7 +135,8 @@ def churn_events(warehouse: Warehouse, churn_days: int = CHURN_DAYS) -> DataFram
     today = versions.agg(F.max("spell_end")).scalar()
     silent_on = F.date_add("spell_end", churn_days + 1)
     next_spell = F.lead("spell_start").over(Window.partitionBy("customer_id").orderBy("spell_start"))
-    return latest_versions(versions.filter(F.col("customer_id").isNotNull()), "customer_id").withColumns(
+    current = latest_versions(versions.filter(F.col("customer_id").isNotNull()), ["customer_id"]).drop(BATCH_NO)
+    return current.withColumns(
         {"churned_on": F.when(silent_on <= today, silent_on), "came_back": next_spell.isNotNull()}
     )
 
@@ -139,7 +144,7 @@ def churn_events(warehouse: Warehouse, churn_days: int = CHURN_DAYS) -> DataFram
 def _current_rows_of(touched: DataFrame, table: Table, batch: Batch) -> DataFrame:
     customers = touched.select("customer_id").distinct()
     versions = lookup(table.read(without=batch.tag), customers, ["customer_id"], "left_semi", match_nulls=True)
-    return latest_versions(versions, "customer_id")
+    return latest_versions(versions, ["customer_id"]).drop(BATCH_NO)
 
 
 def _sum_totals(first: DataFrame, *others: DataFrame) -> DataFrame:

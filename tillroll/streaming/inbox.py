@@ -55,7 +55,7 @@ def start_inbox(folder: str, warehouse: Warehouse, every: str | None = None) ->
         ]
         in_parallel(warehouse.spark, writes)
 
-    return start(watch(spark, folder, BINARY_FILE, "binaryFile"), warehouse, "inbox", handle, every)
+    return start(watch(spark, folder, BINARY_FILE, "binaryFile"), warehouse, "inbox", handle, every, state=[ledger])
 
 
 def inbox_report(warehouse: Warehouse) -> DataFrame:

@@ -58,7 +58,7 @@ def _declare_partitions(table: Table, name: str) -> None:
         return f"PARTITION ({table.spec.partition_by} = {_text(path.rpartition('=')[2])})"
 
     known = [partition(path) for (path,) in table.spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    live = [f"{partition(path)} LOCATION {_text(path)}" for path in table.live_paths()]
+    live = [f"{partition(path)} LOCATION {_text(path)}" for path in table.live_partitions()]
     if known:
         table.spark.sql(f"ALTER TABLE {name} DROP {', '.join(known)}")
     if live:

@@ -3,11 +3,14 @@
 Every offer gets an ``outcome``. It is *skipped* if it is stored already, else *rejected*, with a
 ``reason``, if it breaks a rule of its table, else *inserted*. Stored rows never change.
 
-Offers carry a ``delivery_no``. Several deliveries are decided together, with the result of loading
-them one after another: a key is inserted by the first delivery that offers it in good order.
+Cleaned lines that still have their ``delivery_no`` are a backlog. Its deliveries are decided in one
+pass, with the result of loading them one after another: a key is inserted by the first delivery
+that offers it in good order.
 """
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,31 +18,50 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import catalogue_price
 from tillroll.operators import normalize
 from tillroll.operators.cleaning import recase_descriptions
-from tillroll.operators.joins import lookup
-from tillroll.operators.ordering import number_repeats, number_rows
-from tillroll.runtime.scratch import checkpoint, materialize
+from tillroll.operators.joins import SALTS, broadcast_if_small, salted_lookup, salts_in_use
+from tillroll.operators.ordering import number_rows
+from tillroll.runtime.parallel import in_parallel
+from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.tally import Tally, fingerprint, row_count
+from tillroll.sources.lines import DELIVERY, delivery_columns
+from tillroll.warehouse.replays import drop_replays
 from tillroll.warehouse.schema import CUSTOMERS, ORDERS, PRODUCTS, TableSpec
 
-DELIVERY = "delivery_no"
-INSERTED, SKIPPED, REJECTED = "inserted", "skipped", "rejected"
+log = logging.getLogger(__name__)
+
+OUTCOMES = INSERTED, SKIPPED, REJECTED = "inserted", "skipped", "rejected"
 NO_ORDER = "no_order"
-# Lines that agree in these columns cannot be told apart once they are stored.
-ITEM_KEY = ("invoice_no", "stock_code", "quantity", "unit_price")
+# What a row of a join table takes beside the text of its key.
+_ROW_BYTES = 64
+
+
+@dataclass(frozen=True)
+class Decision:
+    """The offers to one table, each with its ``outcome``. They are checkpointed, and so cheap to read."""
+
+    rows: DataFrame
+    tally: Tally
+
+    def having(self, *outcomes: str) -> DataFrame:
+        return self.rows.filter(F.col("outcome").isin(*outcomes))
 
+    def count(self, outcome: str) -> int:
+        return self.tally[outcome]
 
-def as_one_delivery(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(DELIVERY, F.lit(0))
+    def key_bytes(self, *outcomes: str) -> int:
+        """The size of a join table of the keys with these outcomes."""
+        return sum(self.tally[f"{outcome}_bytes"] or 0 for outcome in outcomes)
 
 
-def decide_customers(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The customers of cleaned ``lines``, each with its outcome."""
-    offers = normalize.build_customers(lines, [DELIVERY])
-    return checkpoint(_decide(offers, stored.select("customer_id"), "customer_id", _too_long(CUSTOMERS)))
+def decide_customers(lines: DataFrame, stored: DataFrame) -> Decision:
+    """Decide on the customers of cleaned ``lines``."""
+    offers = normalize.build_customers(lines, delivery_columns(lines))
+    return _decide(offers, stored.select("customer_id"), "customer_id", _too_long(CUSTOMERS))
 
 
-def offer_products(lines: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+def offer_products(lines: DataFrame) -> DataFrame:
     """The products of stripped ``lines``, with ``unit_price`` in cents beside the ``median_price``."""
-    products = recase_descriptions(normalize.build_products(lines, per))
+    products = recase_descriptions(normalize.build_products(lines, delivery_columns(lines)))
     median = F.col("unit_price")
     return products.withColumns({"median_price": median, "unit_price": catalogue_price(median)})
 
@@ -50,10 +72,10 @@ def product_limits() -> dict[str, Column]:
     return _too_long(PRODUCTS) | {"unit_price_overflow": overflow}
 
 
-def decide_products(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The products of stripped ``lines``, each with its outcome."""
+def decide_products(lines: DataFrame, stored: DataFrame) -> Decision:
+    """Decide on the products of stripped ``lines``."""
     rules = product_limits() | {"description_missing": F.col("description").isNull()}
-    return checkpoint(_decide(offer_products(lines, (DELIVERY,)), stored.select("stock_code"), "stock_code", rules))
+    return _decide(offer_products(lines), stored.select("stock_code"), "stock_code", rules)
 
 
 def order_keys(orders: DataFrame) -> DataFrame:
@@ -61,50 +83,36 @@ def order_keys(orders: DataFrame) -> DataFrame:
     return orders.groupBy("invoice_no").agg(F.min("order_id").alias("order_id"))
 
 
-def decide_orders(lines: DataFrame, stored: DataFrame, customers: DataFrame) -> DataFrame:
-    """The invoices of cleaned ``lines``, each with its outcome, given the decided ``customers``.
-
-    Stored invoices have their ``order_id``. New ones get the next ids in order of invoice number.
-    """
-    rejected_customers = _rejected_keys(customers, "customer_id")
-    offers = normalize.build_orders(lines, [DELIVERY]).join(rejected_customers, ["customer_id", DELIVERY], "left")
+def decide_orders(lines: DataFrame, stored: DataFrame, customers: Decision) -> Decision:
+    """Decide on the invoices of cleaned ``lines``. Stored ones have their ``order_id``; new ones have none yet."""
+    offers = normalize.build_orders(lines, delivery_columns(lines), also=[salts_in_use()])
     rules = _too_long(ORDERS) | {
         "invoice_date_missing": F.col("invoice_date").isNull(),
         "unknown_customer": F.col("parent_rejected"),
     }
-    decided = _decide(offers, order_keys(stored), "invoice_no", rules).drop("parent_rejected")
-    return _number_inserted(decided, stored, "order_id", "invoice_no")
-
-
-def order_arrivals(orders: DataFrame) -> DataFrame:
-    """For decided ``orders``: each invoice's ``order_id``, from which delivery on, and whether it is offered again."""
-    return materialize(
-        orders.filter(F.col("outcome") != REJECTED)
-        .groupBy("invoice_no")
-        .agg(
-            F.min("order_id").alias("order_id"),
-            F.min(DELIVERY).alias("known_since"),
-            F.bool_or(F.col("outcome") == SKIPPED).alias("is_revisited"),
-        )
-    )
+    return _decide(_flag_rejected_parents(offers, customers, "customer_id"), order_keys(stored), "invoice_no", rules)
+
+
+def assign_order_ids(orders: Decision, stored: DataFrame) -> Decision:
+    """Give the inserted ``orders`` the next ids, in order of invoice number."""
+    if not orders.count(INSERTED):
+        return orders
+    order = [*delivery_columns(orders.rows), "invoice_no"]
+    numbered = _continue_serial(stored, "order_id", lambda: number_rows(orders.having(INSERTED), order, "order_id"))
+    return Decision(numbered.unionByName(orders.having(SKIPPED, REJECTED)), orders.tally)
 
 
-def resolve_order_ids(items: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Give items the ``order_id`` that their invoice has by their delivery, or null."""
-    in_time = F.when(F.col("known_since") <= F.col(DELIVERY), F.col("order_id"))
-    return items.join(arrivals, "invoice_no", "left").select(*items.columns, in_time.alias("order_id"))
+def resolve_order_ids(items: DataFrame, orders: Decision) -> DataFrame:
+    """Give items the ``order_id`` that their invoice has among the numbered ``orders``, or null."""
+    ids = broadcast_if_small(_accepted_orders(orders).drop("is_revisited"), orders.key_bytes(INSERTED, SKIPPED))
+    return salted_lookup(items, ids, ["invoice_no", *delivery_columns(items)])
 
 
-def decide_items(
-    lines: DataFrame, stored: DataFrame, orders: DataFrame, products: DataFrame, several_deliveries: bool = False
-) -> DataFrame:
-    """Cleaned ``lines`` as items with their outcome, given the decided ``orders`` and ``products``.
+def decide_items(lines: DataFrame, stored: DataFrame, orders: Decision, products: Decision) -> Decision:
+    """Decide on cleaned ``lines`` as items of the numbered ``orders``, and number the inserted ones.
 
-    Items have no natural key. If an order already holds n items like a line, the first n such lines
-    are replays. So true repeats are kept, and a half-loaded order is completed. Replays are left out
-    rather than marked as skipped, so that running a load again sorts and writes none of its lines.
+    Replays are left out rather than marked as skipped, so that running a load again sorts none of its lines.
     """
-    arrivals, rejected_products = order_arrivals(orders), _rejected_keys(products, "stock_code")
     rules = {
         NO_ORDER: F.col("order_id").isNull(),
         "quantity_missing": F.col("quantity").isNull(),
@@ -113,55 +121,56 @@ def decide_items(
         "unknown_product": F.col("parent_rejected"),
     }
 
-    def check(rows: DataFrame) -> DataFrame:
-        flagged = resolve_order_ids(rows, arrivals).join(rejected_products, ["stock_code", DELIVERY], "left")
-        return flagged.withColumn("reason", _first_broken(rules)).drop("parent_rejected")
-
-    items = normalize.build_order_items(lines, [DELIVERY])
-    revisited = _orders_that_may_hold_items(arrivals, stored)
-    if not revisited.isEmpty():
-        again, held = items.join(revisited, "invoice_no", "left_semi"), stored.join(revisited, "order_id")
-        counts = _counts_per_delivery(check(again), held) if several_deliveries else _counts(again, held)
-        items = items.join(revisited, "invoice_no", "left_anti").unionByName(_beyond_held(items, counts))
-    decided = _with_outcome(check(items), is_stored=F.lit(False)).withColumn("item_id", F.lit(None).cast("long"))
-    return _number_inserted(decided, stored, "item_id", "src_pos")
-
-
-def _orders_that_may_hold_items(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The orders that are offered again, and new ones whose id is on stored items that had lost their order."""
-    first_new_id = arrivals.filter(~F.col("is_revisited")).agg(F.min("order_id")).scalar()
-    strays = stored.filter(F.col("order_id") >= first_new_id).groupBy("order_id").count()
-    suspects = arrivals.join(strays, "order_id", "left").filter(F.col("is_revisited") | F.col("count").isNotNull())
-    return materialize(suspects.select("invoice_no", "order_id"))
-
-
-def _counts(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """How many items of each kind a single delivery has ``offered``, and how many are ``held``."""
-    both = offered.unionByName(held, allowMissingColumns=True)
-    return both.groupBy(*ITEM_KEY).agg(
-        F.max(DELIVERY).alias(DELIVERY), F.count("src_pos").alias("offered"), F.count("item_id").alias("held")
+    def check(resolved: DataFrame) -> DataFrame:
+        return _with_reason(_flag_rejected_parents(resolved, products, "stock_code"), rules)
+
+    per = delivery_columns(lines)
+    items = drop_replays(normalize.build_order_items(lines, per), _accepted_orders(orders), stored, check)
+    decided = _with_outcome(check(resolve_order_ids(items, orders)), is_stored=F.lit(False))
+    tally = _tally(decided, without_order=F.count_if(F.col("reason") == NO_ORDER))
+    inserted_first = [F.when(F.col("outcome") == INSERTED, F.col(name)).asc_nulls_last() for name in (*per, "src_pos")]
+    order = [*inserted_first, "src_pos"]
+    numbered = _continue_serial(stored, "item_id", lambda: number_rows(decided, order, "item_id", tally))
+    if tally["without_order"]:
+        log.warning("Dropped %d lines that have no order", tally["without_order"])
+    return Decision(numbered, tally)
+
+
+def orphan_items(lines: DataFrame, orders: Decision) -> DataFrame:
+    """The cleaned ``lines``, as items, that will find no order among the decided ``orders``, with the reason."""
+    no_invoice = F.col("invoice_no").isNull()
+    reason = F.when(no_invoice, "null_invoice").otherwise("order_rejected").alias("reason")
+    found = row_count()
+    orphans = checkpoint(
+        _flag_rejected_parents(normalize.build_order_items(lines), orders, "invoice_no")
+        .filter(no_invoice | F.col("parent_rejected"))
+        .select("src_pos", "invoice_no", "stock_code", "quantity", "line_total", reason),
+        found,
     )
+    if found["rows"]:
+        log.warning("A load drops %d lines that have no order", found["rows"])
+    return orphans
 
 
-def _counts_per_delivery(checked: DataFrame, held: DataFrame) -> DataFrame:
-    """Like ``_counts``. Each delivery tops a kind up to its own sound lines, so the most so far is held."""
-    earlier = Window.partitionBy(*ITEM_KEY).orderBy(DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
-    # Stored items have a null delivery, which sorts first.
-    return (
-        checked.unionByName(held, allowMissingColumns=True)
-        .groupBy(*ITEM_KEY, DELIVERY)
-        .agg(F.count("src_pos").alias("offered"), F.count_if(F.col("reason").isNull()).alias("sound"))
-        .select(*ITEM_KEY, DELIVERY, "offered", F.zeroifnull(F.max("sound").over(earlier)).alias("held"))
-    )
+def _flag_rejected_parents(children: DataFrame, parents: Decision, key: str) -> DataFrame:
+    """Set ``parent_rejected`` on the children whose parent will not be in the warehouse.
+
+    Parents are offered from the same lines, so only the rejected ones can be absent. Those are
+    usually few enough to broadcast, which spares the children a shuffle.
+    """
+    keys = [key, *delivery_columns(children)]
+    rejected = parents.having(REJECTED).select(*keys, F.lit(True).alias("parent_rejected"))
+    return children.join(broadcast_if_small(rejected, parents.key_bytes(REJECTED)), keys, "left")
 
 
-def _beyond_held(items: DataFrame, counts: DataFrame) -> DataFrame:
-    """The items that come after as many of their kind as are held. Only kinds that fall short are numbered."""
-    key = [*ITEM_KEY, DELIVERY]
-    short = materialize(counts.filter(F.col("offered") > F.col("held")))
-    candidates = checkpoint(lookup(items, short, key, "inner", match_nulls=True))
-    numbered = number_repeats(candidates, key, "src_pos", "occurrence")
-    return materialize(numbered.filter(F.col("occurrence") > F.col("held")).select(items.columns))
+def _accepted_orders(orders: Decision) -> DataFrame:
+    """The offers that have an order: its id, and whether it ``is_revisited`` after it was stored."""
+    per = delivery_columns(orders.rows)
+    accepted = orders.having(INSERTED, SKIPPED).withColumn("is_revisited", F.col("outcome") == SKIPPED)
+    if per:
+        invoice = Window.partitionBy("invoice_no")
+        accepted = accepted.withColumns({name: F.max(name).over(invoice) for name in ("order_id", "is_revisited")})
+    return accepted.select("invoice_no", *per, "order_id", "is_revisited", SALTS)
 
 
 def _too_long(spec: TableSpec) -> dict[str, Column]:
@@ -170,18 +179,9 @@ def _too_long(spec: TableSpec) -> dict[str, Column]:
     return {f"{name}_too_long": F.length(name) > limit for name, limit in limits.items()}
 
 
-def _first_broken(rules: Mapping[str, Column]) -> Column:
-    return F.coalesce(*(F.when(broken, reason) for reason, broken in rules.items()))
-
-
-def _rejected_keys(parents: DataFrame, key: str) -> DataFrame:
-    """The parents that a delivery's children will not find in the warehouse.
-
-    Parents are offered from the same lines, so only the rejected ones can be absent. Once those are
-    written, Spark knows their size and broadcasts them if it can, which spares the children a shuffle.
-    """
-    rejected = parents.filter(F.col("outcome") == REJECTED)
-    return materialize(rejected.select(key, DELIVERY, F.lit(True).alias("parent_rejected")))
+def _with_reason(offers: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    first_broken = F.coalesce(*(F.when(broken, reason) for reason, broken in rules.items()))
+    return offers.withColumn("reason", first_broken).drop("parent_rejected")
 
 
 def _with_outcome(offers: DataFrame, is_stored: Column) -> DataFrame:
@@ -189,16 +189,28 @@ def _with_outcome(offers: DataFrame, is_stored: Column) -> DataFrame:
     return offers.withColumn("outcome", outcome)
 
 
-def _decide(offers: DataFrame, stored_keys: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
-    checked = offers.withColumn("reason", _first_broken(rules))
-    compared = checked.join(stored_keys.withColumn("was_stored", F.lit(True)), key, "left")
-    accepted_in = F.min(F.when(F.col("reason").isNull(), F.col(DELIVERY))).over(Window.partitionBy(key))
-    return _with_outcome(compared, F.col("was_stored") | (accepted_in < F.col(DELIVERY))).drop("was_stored")
+def _decide(offers: DataFrame, stored_keys: DataFrame, key: str, rules: Mapping[str, Column]) -> Decision:
+    compared = _with_reason(offers, rules).join(stored_keys.withColumn("was_stored", F.lit(True)), key, "left")
+    is_stored = F.col("was_stored")
+    if delivery_columns(offers):
+        accepted_in = F.min(F.when(F.col("reason").isNull(), F.col(DELIVERY))).over(Window.partitionBy(key))
+        is_stored |= accepted_in < F.col(DELIVERY)
+    decided = _with_outcome(compared, is_stored).drop("was_stored")
+    sizes = {
+        f"{outcome}_bytes": F.expr(f"sum(if(outcome = '{outcome}', octet_length({key}) + {_ROW_BYTES}, 0))")
+        for outcome in OUTCOMES
+    }
+    tally = _tally(decided, **sizes)
+    return Decision(checkpoint(decided, tally), tally)
+
+
+def _tally(decided: DataFrame, **more: Column) -> Tally:
+    has = {outcome: F.col("outcome") == outcome for outcome in OUTCOMES}
+    counts = {outcome: F.count_if(condition) for outcome, condition in has.items()}
+    return Tally(**counts, **more, rejections=fingerprint(decided.columns, has[REJECTED]))
 
 
-def _number_inserted(decided: DataFrame, stored: DataFrame, serial: str, along: str) -> DataFrame:
-    """Give inserted rows the ids after the highest stored one, without gaps."""
-    highest = stored.agg(F.max(serial)).first()[0] or 0
-    is_inserted = F.col("outcome") == INSERTED
-    numbered = number_rows(decided, [~is_inserted, DELIVERY, along], "number", first=highest + 1)
-    return numbered.withColumn(serial, F.when(is_inserted, F.col("number")).otherwise(F.col(serial))).drop("number")
+def _continue_serial(stored: DataFrame, serial: str, number: Callable[[], DataFrame]) -> DataFrame:
+    """Shift the inserted rows, which ``number`` counts from 1, to follow the highest stored id."""
+    numbered, (highest,) = in_parallel(stored.sparkSession, [number, stored.agg(F.max(serial)).first])
+    return numbered.withColumn(serial, F.when(F.col("outcome") == INSERTED, F.col(serial) + (highest or 0)))

@@ -11,7 +11,7 @@ from tillroll.runtime.folders import Folder
 from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import new_location
 from tillroll.warehouse import catalog, schema
-from tillroll.warehouse.table import Table, fingerprint
+from tillroll.warehouse.table import Table
 
 
 class Warehouse:
@@ -70,18 +70,12 @@ class Warehouse:
 
         in_parallel(self.spark, [partial(restore_one, specs[name], rows) for name, rows in saved.items()])
 
-    def quarantine(self, table_name: str, refused: DataFrame) -> int:
-        """Keep rows that a table refused, each with its ``reason``, and return their number.
-
-        Refusing the same rows again adds nothing. ``refused`` is read twice and should be cheap to read.
-        """
+    def quarantine(self, table_name: str, refused: DataFrame, fingerprint: str) -> None:
+        """Keep rows that a table refused, each with its ``reason``, unless that ``fingerprint`` was kept before."""
         values = F.struct(*sorted(set(refused.columns) - {"reason"}))
         record = F.to_json(values, {"ignoreNullFields": "false"})
         rows = refused.select(F.lit(table_name).alias("table_name"), "reason", record.alias("record"))
-        count, tag = rows.agg(F.count("*"), fingerprint(rows)).first()
-        if count:
-            self.rejected_rows.append(rows, tag)
-        return count
+        self.rejected_rows.append(rows, f"{table_name}-{fingerprint}")
 
     def _declare(self, table: Table) -> None:
         catalog.create_database(self.spark, self.database, self.folder.uri)

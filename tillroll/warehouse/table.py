@@ -25,17 +25,12 @@ from tillroll.functions.dates import to_clock, to_instant
 from tillroll.runtime.folders import Folder
 from tillroll.runtime.frames import small_frame
 from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.tally import Tally, row_count
 from tillroll.warehouse.schema import TableSpec, ddl
 
 Combine = Callable[[Column, Column], Column]
 
 
-def fingerprint(rows: DataFrame) -> Column:
-    """Aggregate: a ``tag`` that is the same whenever the same rows are offered, in whatever order."""
-    hashes = F.xxhash64(*rows.columns)
-    return F.concat_ws("x", F.count("*"), F.hex(F.bit_xor(hashes)), F.hex(F.max(hashes)))
-
-
 class Table:
     """One table in one folder.
 
@@ -54,22 +49,18 @@ class Table:
 
     def tags(self) -> list[str]:
         """The tags of the writes since the table was last replaced."""
-        return list(filter(None, map(_tag_of, self.current_version().names())))
+        return list(filter(None, map(_tag_of, self._writes())))
 
     def has(self, tag: str | None) -> bool:
         return tag is not None and tag in self.tags()
 
-    def live_paths(self, without: str | None = None) -> list[str]:
-        """The folders that make up the table, leaving out the write tagged ``without``."""
-        version = self.current_version()
-        writes = [write for write in version.names() if without is None or _tag_of(write) != without]
-        if not self.spec.partition_by:
-            return [f"{version.uri}/{write}" for write in writes]
+    def live_partitions(self, without: str | None = None) -> list[str]:
+        """The partition folders that no later write has replaced."""
         live: dict[str, list[str]] = {}
-        for write in writes:
-            for partition in (version / write).names():
-                kept = [] if write.split("-")[1] == "set" else live.get(partition, [])
-                live[partition] = [*kept, f"{version.uri}/{write}/{partition}"]
+        for write in self._writes(without):
+            replaces = _kind_of(write) == "set"
+            for partition in write.names():
+                live[partition] = [*([] if replaces else live.get(partition, [])), (write / partition).uri]
         return [path for paths in live.values() for path in paths]
 
     def read(self, without: str | None = None, partitions: Iterable[date | str] | None = None) -> DataFrame:
@@ -77,15 +68,17 @@ class Table:
 
         A batch that is run again reads ``without`` its own tag, and so sees what it saw the first time.
         """
-        types = self.spec.file_types
-        paths = self.live_paths(without)
+        types, writes = self.spec.file_types, self._writes(without)
         if partitions is not None:
             wanted = tuple(f"/{self.spec.partition_by}={value}" for value in partitions)
-            paths = [path for path in paths if path.endswith(wanted)]
+            paths = [path for path in self.live_partitions(without) if path.endswith(wanted)]
+        elif "set" in map(_kind_of, writes[1:]):
+            paths = self.live_partitions(without)
+        else:
+            paths = [write.uri for write in writes]
         if paths:
-            reader = self.spark.read.schema(ddl(types))
             options = {"basePath": self.current_version().uri, "ignoreInvalidPartitionPaths": True}
-            stored = reader.options(**options).parquet(*paths)
+            stored = self.spark.read.schema(ddl(types)).options(**options).parquet(*paths)
         else:
             stored = small_frame(self.spark, [], ddl(types))
         return stored.select(
@@ -98,8 +91,9 @@ class Table:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key is not in the table yet."""
-        missing = checkpoint(rows.join(self.read(), list(self.spec.key), "left_anti"))
-        if not missing.isEmpty():
+        found = row_count()
+        missing = checkpoint(rows.join(self.read(), list(self.spec.key), "left_anti"), found)
+        if found["rows"]:
             self.append(missing)
 
     def replace_partitions(self, rows: DataFrame, also: Iterable[date] = (), tag: str | None = None) -> None:
@@ -128,12 +122,17 @@ class Table:
         if not partition:
             self.replace(_merged(self.read(), changes, self.spec.key, combine or {}), tag)
             return
-        changes = checkpoint(changes)
-        touched = [value for (value,) in changes.select(partition).distinct().collect()]
-        if touched:
-            stored = self.read(partitions=touched)
+        touched = Tally(partitions=F.collect_set(partition))
+        changes = checkpoint(changes, touched)
+        if touched["partitions"]:
+            stored = self.read(partitions=touched["partitions"])
             self.replace_partitions(_merged(stored, changes, self.spec.key, combine or {}), tag=tag)
 
+    def _writes(self, without: str | None = None) -> list[Folder]:
+        version = self.current_version()
+        writes = [version / name for name in version.names()]
+        return [write for write in writes if without is None or _tag_of(write) != without]
+
     def _write(self, rows: DataFrame, kind: str, tag: str | None, emptied: Iterable[date] = ()) -> None:
         if self.has(tag):
             return
@@ -161,7 +160,7 @@ class Table:
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             rows = rows.repartitionByRange(tasks, *spec.key).sortWithinPartitions(*spec.key)
         if spec.serial:
-            highest = self.read().agg(F.max(spec.serial)).first()[0] if self.live_paths() else None
+            highest = self.read().agg(F.max(spec.serial)).first()[0] if self._writes() else None
             fresh = F.monotonically_increasing_id() + (highest or 0) + 1
             rows = rows.withColumn(spec.serial, F.coalesce(spec.serial, fresh))
         rows.write.parquet(folder.uri, partitionBy=spec.partition_by)
@@ -171,8 +170,12 @@ def _write_name(number: int, kind: str, tag: str | None) -> str:
     return f"{number:06d}-{kind}-{tag}" if tag else f"{number:06d}-{kind}"
 
 
-def _tag_of(write: str) -> str:
-    return "".join(write.split("-", 2)[2:])
+def _kind_of(write: Folder) -> str:
+    return "".join(write.name.split("-")[1:2])
+
+
+def _tag_of(write: Folder) -> str:
+    return "".join(write.name.split("-", 2)[2:])
 
 
 def _conform(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import clock_time
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, salted_lookup, salts_in_use
 from tillroll.operators.ordering import number_repeats, number_rows
 from tillroll.runtime.scratch import checkpoint, materialize
 from tillroll.warehouse import loading
-from tillroll.warehouse.schema import ORDER_ITEMS, TableSpec
+from tillroll.warehouse.schema import ORDER_ITEMS, ORDERS, TableSpec
 from tillroll.warehouse.store import Warehouse
 
 DOUBLED_ITEMS = TableSpec(
@@ -20,6 +20,13 @@ DOUBLED_ITEMS = TableSpec(
     generated=ORDER_ITEMS.generated,
     comment="Second copies that were taken out of order_items",
 )
+MERGED_ORDERS = TableSpec(
+    "merged_orders",
+    {**ORDERS.columns, "kept_order_id": "BIGINT"},
+    key=("order_id", "kept_order_id"),
+    comment="Orders that repeated an invoice, and the order that took over their items",
+)
+_ITEM_KIND = ("order_id", "stock_code", "quantity", "unit_price")
 
 
 def refresh_products(
@@ -66,22 +73,21 @@ def doubled_items(items: DataFrame) -> DataFrame:
 
     An order counts as doubled if it holds every kind of item an even number of times.
     """
-    kind = ["order_id", "stock_code", "quantity", "unit_price"]
-    doubled_orders = (
+    doubled_orders = materialize(
         items.filter(F.col("order_id").isNotNull())
-        .groupBy(*kind)
+        .groupBy(*_ITEM_KIND)
         .count()
         .groupBy("order_id")
         .agg(F.every(F.col("count") % 2 == 0).alias("doubled"))
         .filter("doubled")
     )
-    suspects = checkpoint(lookup(items.select("item_id", *kind), doubled_orders, ["order_id"], "left_semi"))
-    numbered = number_repeats(suspects, kind, "item_id", "copy", totals=True)
+    suspects = checkpoint(lookup(items.select("item_id", *_ITEM_KIND), doubled_orders, ["order_id"], "left_semi"))
+    numbered = number_repeats(suspects, _ITEM_KIND, "item_id", "copy", totals=True)
     half = F.expr("copy_total div 2")
     return (
-        numbered.groupBy(*kind, (F.col("copy") - 1) % half)
+        numbered.groupBy(*_ITEM_KIND, (F.col("copy") - 1) % half)
         .agg(F.max("item_id").alias("item_id"), F.min("item_id").alias("kept_item_id"))
-        .select("item_id", "kept_item_id", *kind)
+        .select("item_id", "kept_item_id", *_ITEM_KIND)
     )
 
 
@@ -93,10 +99,50 @@ def repair_doubled_items(warehouse: Warehouse) -> DataFrame:
     items, removed = warehouse.order_items.read(), warehouse.table(DOUBLED_ITEMS)
     repaired_orders = removed.read().select("order_id").distinct()
     removed.append(doubled_items(lookup(items, repaired_orders, ["order_id"], "left_anti")))
-    warehouse.order_items.replace(items.join(removed.read(), "item_id", "left_anti"))
+    # A later load may have given a removed id to another item, so the id alone does not identify a copy.
+    copies = removed.read().select("item_id", *_ITEM_KIND)
+    warehouse.order_items.replace(lookup(items, copies, copies.columns, "left_anti", match_nulls=True))
     return removed.read()
 
 
+def merge_duplicate_orders(warehouse: Warehouse) -> DataFrame:
+    """Fold the orders that share an invoice number and a customer into the first, and return their side table.
+
+    Their items move to that order. The orders themselves go last, so a job that stopped can run again.
+    """
+    orders, merged, invoice = warehouse.orders.read(), warehouse.table(MERGED_ORDERS), ["invoice_no", "customer_id"]
+    repeated = (
+        orders.groupBy(*invoice)
+        .agg(F.min("order_id").alias("kept_order_id"), F.count("*").alias("copies"), salts_in_use("order_id"))
+        .filter(F.col("copies") > 1)
+    )
+    matched = salted_lookup(orders, repeated, invoice, "inner", match_nulls=True, serial="order_id")
+    duplicates = materialize(matched.filter(F.col("order_id") != F.col("kept_order_id")))
+
+    merged.insert_missing(duplicates)
+    items = lookup(warehouse.order_items.read(), duplicates.select("order_id", "kept_order_id"), ["order_id"])
+    warehouse.order_items.replace(items.withColumn("order_id", F.coalesce("kept_order_id", "order_id")))
+    warehouse.orders.replace(orders.join(duplicates, "order_id", "left_anti"))
+    return merged.read()
+
+
+def correct_first_purchases(warehouse: Warehouse) -> DataFrame:
+    """Move ``first_purchase`` back to the customer's first order, and return the changes with the ``stored_date``.
+
+    Loads never update a customer, so an old invoice that arrives late leaves the date too recent.
+    """
+    first_orders = warehouse.orders.read().groupBy("customer_id").agg(F.to_date(F.min("invoice_date")))
+    stored_date = F.col("stored_date")
+    changes = checkpoint(
+        warehouse.customers.read()
+        .select("customer_id", F.col("first_purchase").alias("stored_date"))
+        .join(first_orders.toDF("customer_id", "first_purchase"), "customer_id")
+        .filter(stored_date.isNull() | (stored_date > F.col("first_purchase")))
+    )
+    warehouse.customers.merge(changes)
+    return changes
+
+
 def archive_by_time(lines: DataFrame, location: str) -> DataFrame:
     """Write lines to a new folder in time order, undated ones last, and read them back with a ``time_rank``."""
     ranked = number_rows(lines, [F.asc_nulls_last("invoice_date"), "src_pos"], "time_rank")
