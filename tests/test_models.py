@@ -19,6 +19,8 @@ from tillroll.plans import demand, models, models_sql
 from tillroll.plans.customers_sql import SNAPSHOT_FEATURES
 from tillroll.plans.demand_sql import WEEKLY_SALES
 from tillroll.runtime.frames import small_frame
+from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.tally import row_count
 from tillroll.sources.dataset import Dataset
 
 APRIL, JULY, OCTOBER = (date(2023, month, 1) for month in (4, 7, 10))
@@ -55,6 +57,8 @@ def test_churn_scores_hold_up_on_a_later_snapshot_without_seeing_it(spark, mediu
 
 
 def test_tuning_reports_the_auc_of_the_scores_that_it_returns(spark, medium_dir, before_october, truth):
+    # As after a load: the session has observed metrics, and can no longer be sent to executors with a model.
+    checkpoint(spark.range(1), row_count())
     scores = models.tune_churn_model(spark, medium_dir)
     (_, july), (_, october) = scores.toPandas().merge(truth).groupby("snapshot_date")
     assert list(october.validation_auc.unique()) == [pytest.approx(auc(july.churn_score, july.churn_label))]

@@ -16,6 +16,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import top_per_group
 from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint, materialize
+from tillroll.runtime.session import shuffle_partitions
 from tillroll.runtime.tally import Tally
 
 # A basket with more codes than this is wide.
@@ -60,7 +61,7 @@ class Baskets:
 
     def _narrow_blocks(self) -> DataFrame:
         narrow = self.members.join(self._wide_sizes, "order_id", "left_anti") if self.has_wide else self.members
-        return narrow.groupBy("order_id").agg(F.collect_list("code").alias("codes"))
+        return _spread(narrow, "order_id").groupBy("order_id").agg(F.collect_list("code").alias("codes"))
 
     def _count_with_deferral(self) -> DataFrame:
         """Count pairs with a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006).
@@ -115,10 +116,16 @@ class Baskets:
             number.alias("high"),
             F.col("codes").alias("others"),
         )
-        tiles = lower.join(upper.hint("merge"), ["order_id", "low", "high"])
+        tile = ["order_id", "low", "high"]
+        tiles = _spread(lower, *tile).join(upper.hint("merge"), tile)
         return tiles.select(F.explode("codes").alias("one"), "others").select("one", F.explode("others").alias("other"))
 
 
+def _spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle into all tasks, however few the bytes, because these rows are about to turn into many pairs."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def _pairs_within(blocks: DataFrame) -> DataFrame:
     each = blocks.select("codes", F.posexplode("codes").alias("place", "one"))
     return each.select("one", F.explode(F.slice("codes", 1, F.col("place"))).alias("other"))

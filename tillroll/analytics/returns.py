@@ -68,7 +68,8 @@ def allocate_returns(orders: DataFrame, items: DataFrame, cancellations: DataFra
 
 def _purchases_of(returns: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """The sales of those few pairs of customer and product that have a return."""
-    return lookup(sales(orders, items), returns.select(*PAIR).distinct(), PAIR, "left_semi")
+    sold = sales(orders.select("order_id", "customer_id", "invoice_date"), items)
+    return checkpoint(lookup(sold, returns.select(*PAIR).distinct(), PAIR, "left_semi"))
 
 
 def _at_least_zero(value: Column) -> Column:

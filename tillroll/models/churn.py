@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 from typing import Any
@@ -89,25 +89,6 @@ class ChurnModel:
         return cls(family, examples, churn_share, classifier)
 
 
-def fit(features: DataFrame, snapshot: date, candidates: Sequence[Candidate]) -> list[ChurnModel]:
-    """Fit each candidate, side by side, on the labelled rows of one snapshot."""
-    labelled = _labelled(features, snapshot)
-    count, churned = labelled.agg(F.count("*"), F.count_if("churn_label")).first()
-    share = churned / count if count else 0.5
-    if churned in (0, count):
-        return [ChurnModel(candidate.family, count, share, None) for candidate in candidates]
-    inputs = labelled.select("customer_id", model_inputs().alias("inputs"), F.col("churn_label").cast("double"))
-    examples = repeatable(inputs, ["customer_id"], count).select(
-        array_to_vector("inputs").alias("features"), F.col("churn_label").alias("label")
-    )
-
-    def fit_one(candidate: Candidate) -> ChurnModel:
-        estimator = FAMILIES[candidate.family][0](**candidate.settings)
-        return ChurnModel(candidate.family, count, share, estimator.fit(examples))
-
-    return in_parallel(features.sparkSession, [partial(fit_one, candidate) for candidate in candidates])
-
-
 def train(warehouse: Warehouse, snapshot: date, candidate: Candidate = LINEAR) -> str:
     """Fit a model on one snapshot of the feature mart, save it, log the run, and return the run's id."""
     return train_on_each(warehouse, [snapshot], candidate)[snapshot]
@@ -115,15 +96,8 @@ def train(warehouse: Warehouse, snapshot: date, candidate: Candidate = LINEAR) -
 
 def train_on_each(warehouse: Warehouse, snapshots: Collection[date], candidate: Candidate = LINEAR) -> dict[date, str]:
     """Like ``train``, for several snapshots side by side."""
-    features = warehouse.customer_features.read()
-
-    def fit_and_save(snapshot: date) -> Run:
-        (model,) = fit(features, snapshot, [candidate])
-        run = _run(candidate, model, {"trained_on": snapshot})
-        model.save(warehouse.spark, model_location(warehouse, run.run_id))
-        return run
-
-    runs = in_parallel(warehouse.spark, [partial(fit_and_save, snapshot) for snapshot in snapshots])
+    trainings = [partial(_fit_and_save, warehouse, snapshot, [candidate]) for snapshot in snapshots]
+    runs = [run for (run,) in in_parallel(warehouse.spark, trainings)]
     if runs:
         log_runs(warehouse, runs)
     return {snapshot: run.run_id for snapshot, run in zip(snapshots, runs, strict=True)}
@@ -145,34 +119,58 @@ def score_snapshots(warehouse: Warehouse, model: ChurnModel, snapshots: Sequence
 def tune(
     warehouse: Warehouse, trained_on: date, validated_on: date, candidates: Sequence[Candidate] = CANDIDATES
 ) -> tuple[Run, ChurnModel]:
-    """Log a run per candidate, and save and return the one with the best AUC on a later snapshot.
+    """Save and log a run per candidate, and return the one with the best AUC on a later snapshot.
 
     Of equally good candidates, and when there is no AUC, the first wins.
     """
-    features = warehouse.customer_features.read()
-    models = fit(features, trained_on, candidates)
-    held_out = _labelled(features, validated_on).withColumnRenamed("churn_label", "churned")
-    scores = [model.score(held_out).withColumn("number", F.lit(number)) for number, model in enumerate(models)]
-    areas = dict(classifier_metrics(reduce(DataFrame.union, scores), ["number"]).select("number", "auc").collect())
-
-    snapshots = {"trained_on": trained_on, "validated_on": validated_on}
-    runs = [
-        _run(candidate, model, snapshots, validation_auc=areas.get(number))
-        for number, (candidate, model) in enumerate(zip(candidates, models, strict=True))
+    runs = _fit_and_save(warehouse, trained_on, candidates)
+    loaded = in_parallel(warehouse.spark, [partial(load_model, warehouse, run.run_id) for run in runs])
+    models = {run.run_id: model for run, model in zip(runs, loaded, strict=True)}
+
+    held_out = _labelled(warehouse, validated_on).withColumnRenamed("churn_label", "churned")
+    scores = [model.score(held_out).withColumn("run_id", F.lit(run_id)) for run_id, model in models.items()]
+    areas = dict(classifier_metrics(reduce(DataFrame.union, scores), ["run_id"]).select("run_id", "auc").collect())
+    validated = [
+        replace(
+            run,
+            metrics={**run.metrics, "validation_auc": areas.get(run.run_id)},
+            parameters={**run.parameters, "validated_on": validated_on},
+        )
+        for run in runs
     ]
-    run, model = max(zip(runs, models, strict=True), key=lambda pair: pair[0].metrics["validation_auc"] or 0)
-    model.save(warehouse.spark, model_location(warehouse, run.run_id))
-    log_runs(warehouse, runs)
-    return run, model
+    log_runs(warehouse, validated)
+    winner = max(validated, key=lambda run: run.metrics["validation_auc"] or 0)
+    return winner, models[winner.run_id]
+
 
+def _labelled(warehouse: Warehouse, snapshot: date) -> DataFrame:
+    return warehouse.customer_features.read(partitions=[snapshot]).filter(F.col("churn_label").isNotNull())
 
-def _labelled(features: DataFrame, snapshot: date) -> DataFrame:
-    return features.filter((F.col("snapshot_date") == snapshot) & F.col("churn_label").isNotNull())
 
+def _fit_and_save(warehouse: Warehouse, snapshot: date, candidates: Sequence[Candidate]) -> list[Run]:
+    """Fit the candidates, side by side, on the labelled rows of one snapshot.
+
+    Models are only ever used as loaded back. A freshly fitted one refers to its session through its
+    training summary, which Spark 4.1 cannot send to executors once that session has observed metrics.
+    """
+    labelled = _labelled(warehouse, snapshot)
+    count, churned = labelled.agg(F.count("*"), F.count_if("churn_label")).first()
+    share, examples = churned / count if count else 0.5, None
+    if 0 < churned < count:
+        inputs = labelled.select("customer_id", model_inputs().alias("inputs"), F.col("churn_label").cast("double"))
+        examples = repeatable(inputs, ["customer_id"], count).select(
+            array_to_vector("inputs").alias("features"), F.col("churn_label").alias("label")
+        )
+
+    def fit(candidate: Candidate) -> Run:
+        classifier = FAMILIES[candidate.family][0](**candidate.settings).fit(examples) if examples else None
+        run = Run(
+            f"churn_{candidate.family}",
+            {"train_rows": count, "churn_share": share},
+            {"candidate": candidate.name, "features": FEATURES, "trained_on": snapshot, **candidate.settings},
+        )
+        model = ChurnModel(candidate.family, count, share, classifier)
+        model.save(warehouse.spark, model_location(warehouse, run.run_id))
+        return run
 
-def _run(candidate: Candidate, model: ChurnModel, snapshots: Mapping[str, date], **metrics: float | None) -> Run:
-    return Run(
-        f"churn_{candidate.family}",
-        {"train_rows": model.examples, "churn_share": model.churn_share, **metrics},
-        {"candidate": candidate.name, "features": FEATURES, **snapshots, **candidate.settings},
-    )
+    return in_parallel(warehouse.spark, [partial(fit, candidate) for candidate in candidates])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.marts.demand import in_mart_types
 from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.session import shuffle_partitions
 from tillroll.runtime.tally import Tally
 from tillroll.warehouse.store import Warehouse
 
@@ -27,8 +28,10 @@ def fill_weeks(weekly: DataFrame, through: date | None) -> DataFrame:
     until = F.coalesce(F.date_sub(next_sale, 7), F.lit(through))
     days_on = F.col("days_on")
     amounts = [name for name in weekly.columns if name not in ("stock_code", "week_start")]
+    # Rows multiply after this shuffle, so its size in bytes must not decide the number of tasks.
     return (
-        weekly.withColumn("gap", F.datediff(until, "week_start"))
+        weekly.repartition(shuffle_partitions(weekly.sparkSession), "stock_code")
+        .withColumn("gap", F.datediff(until, "week_start"))
         .withColumn("days_on", F.explode(F.sequence(F.lit(0), "gap", F.lit(7))))
         .select(
             "stock_code",

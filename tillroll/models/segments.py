@@ -54,6 +54,7 @@ def cluster_customers(warehouse: Warehouse, rfm: DataFrame, count: int = 5, star
     rows = [(number, c.customers, c.centre, means, deviations, c.nearest) for number, c in enumerate(clusters, 1)]
     numbered = small_frame(warehouse.spark, rows, ddl({**CLUSTER_CENTRES.columns, "nearest": "BIGINT"}))
     warehouse.table(CLUSTER_CENTRES).replace(numbered)
+    # There is one row per cluster.
     return assigned.join(F.broadcast(numbered), "nearest").select(
         "customer_id", "cluster_no", _distance(F.col("centre")).alias("distance")
     )

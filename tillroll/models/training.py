@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.session import shuffle_partitions
 
 # Below this many rows a task costs more to start than to run.
 _LEAST_TASK_ROWS = 2_000
@@ -15,6 +16,5 @@ def repeatable(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
 
     Seeded algorithms sample by partition, so they repeat their results only if the layout repeats.
     """
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most, count // _LEAST_TASK_ROWS + 1)
+    tasks = min(shuffle_partitions(rows.sparkSession), count // _LEAST_TASK_ROWS + 1)
     return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key))

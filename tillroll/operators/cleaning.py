@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip, title_case
 from tillroll.operators.joins import salted_lookup, salts_in_use
+from tillroll.runtime.scratch import materialize
 from tillroll.sources.lines import LINE_COLUMNS
 
 # Stock codes for postage, discounts, manual entries, bank charges, donations and carriage.
@@ -108,6 +109,7 @@ def classify(
 
     Duplicates also get ``kept_src_pos``, the position of their original. Copies are looked for among
     lines that agree in ``per``, and in ``seen``: keys and positions of the lines that earlier batches kept.
+    The repeated keys are found first, so that the lines themselves are shuffled only if those are many.
     """
     key = [*DUPLICATE_KEY, *per]
     valid = drop_invalid(lines, rules)
@@ -115,7 +117,7 @@ def classify(
     if seen is not None:
         earlier = seen.select(*key, F.col("src_pos").alias("seen_at"))
         sightings = sightings.unionByName(earlier, allowMissingColumns=True)
-    repeated = (
+    repeated = materialize(
         sightings.groupBy(*key)
         .agg(
             F.min("seen_at").alias("seen_at"),

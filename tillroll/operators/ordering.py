@@ -74,13 +74,11 @@ def running(
     )
     folded = {name: fold(name).over(so_far) for name in values}
     spread = {total: F.first(total).over(so_far) for total in total_names}
-    return (
-        rows.withColumn("_carry", F.lit(False))
-        .unionByName(carries, allowMissingColumns=True)
-        .withColumns(folded | spread)
-        .filter(~F.col("_carry"))
-        .drop("_bucket", "_carry")
-    )
+    buckets = rows.withColumn("_carry", F.lit(False)).unionByName(carries, allowMissingColumns=True)
+    if bucket is None:
+        # Hashing would give some tasks several ranges and others none.
+        buckets = buckets.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_bucket")
+    return buckets.withColumns(folded | spread).filter(~F.col("_carry")).drop("_bucket", "_carry")
 
 
 def number_repeats(rows: DataFrame, keys: Sequence[str], serial: str, name: str, totals: bool = False) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import profiling
+from tillroll.runtime.session import shuffle_partitions
 from tillroll.sources.dataset import Dataset
-from tillroll.sources.workbooks import parse_workbooks
+from tillroll.sources.workbooks import check_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -42,5 +43,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archived workbook, whether it can be read and has the eight required columns."""
-    files = parse_workbooks(Dataset(spark, data_dir).table("workbooks").toDF("path", "content")).files
+    archive = Dataset(spark, data_dir).table("workbooks").toDF("path", "content")
+    # Parsing a workbook costs far more than moving it, and one row group can hold thousands.
+    files = check_workbooks(archive.repartition(shuffle_partitions(spark), "path"))
     return files.select(F.col("path").alias("file_name"), "status", "missing_titles", "sheet_count")

@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare a join its sorts where every partition of the smaller side is measured to be at most this large.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this encoding has statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load or a micro-batch generates more classes than the default 100, and the next one needs them again.
@@ -22,6 +24,11 @@ def session_builder(name: str = "tillroll") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. Asking for them by number keeps Spark from merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process, and so share its disk and memory."""
     master = spark.sparkContext.master

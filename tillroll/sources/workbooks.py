@@ -101,10 +101,26 @@ def read_workbooks(spark: SparkSession, location: str) -> Workbooks:
 
 def parse_workbooks(files: DataFrame) -> Workbooks:
     """Parse, once, the ``content`` of each ``path`` in ``files``. A damaged file fails only itself."""
-    cells = materialize(files.select("path", "content").mapInArrow(_cell_reader(), from_arrow_schema(_CELLS)))
-    is_note = F.col("sheet_no").isNull()
+    cells = materialize(_cells(files))
+    verdicts = _verdicts(cells)
+    # Damage may show only after some of a file's rows have been streamed out.
+    readable = verdicts.filter(F.col("status") != UNREADABLE).select("path", "file_name", "status")
+    rows = cells.filter(F.col("sheet_no").isNotNull()).select("path", "sheet_no", "row_no", *_typed_columns())
+    return Workbooks(verdicts, rows.dropna(how="all", subset=list(LINE_COLUMNS)).join(readable, "path"))
+
+
+def check_workbooks(files: DataFrame) -> DataFrame:
+    """Only the verdicts of ``parse_workbooks``, without keeping any line."""
+    return _verdicts(_cells(files))
+
+
+def _cells(files: DataFrame) -> DataFrame:
+    return files.select("path", "content").mapInArrow(_cell_reader(), from_arrow_schema(_CELLS))
+
+
+def _verdicts(cells: DataFrame) -> DataFrame:
     missing = F.array_join(F.array_except(F.lit(sorted(TITLES)), "titles"), ",")
-    verdicts = cells.filter(is_note).select(
+    return cells.filter(F.col("sheet_no").isNull()).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.when(missing == "", PASSED).when(missing != "", MISSING_COLUMNS).otherwise(UNREADABLE).alias("status"),
         missing.alias("missing_titles"),
@@ -112,10 +128,6 @@ def parse_workbooks(files: DataFrame) -> Workbooks:
         "problem",
         "path",
     )
-    # Damage may show only after some of a file's rows have been streamed out.
-    readable = verdicts.filter(F.col("status") != UNREADABLE).select("path", "file_name", "status")
-    rows = cells.filter(~is_note).select("path", "sheet_no", "row_no", *_typed_columns())
-    return Workbooks(verdicts, rows.dropna(how="all", subset=list(LINE_COLUMNS)).join(readable, "path"))
 
 
 def _cell_reader(batch_rows: int = 10_000) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

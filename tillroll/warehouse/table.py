@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from tillroll.functions.dates import to_clock, to_instant
 from tillroll.runtime.folders import Folder
 from tillroll.runtime.frames import small_frame
 from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.session import shuffle_partitions
 from tillroll.runtime.tally import Tally, row_count
 from tillroll.warehouse.schema import TableSpec, ddl
 
@@ -81,9 +83,7 @@ class Table:
             stored = self.spark.read.schema(ddl(types)).options(**options).parquet(*paths)
         else:
             stored = small_frame(self.spark, [], ddl(types))
-        return stored.select(
-            *(to_clock(F.col(name)).alias(name) if kind == "TIMESTAMP" else name for name, kind in types.items())
-        )
+        return stored.withColumns(self._clock_times).selectExpr(*types)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows. Columns that they lack get their default, or null."""
@@ -128,6 +128,10 @@ class Table:
             stored = self.read(partitions=touched["partitions"])
             self.replace_partitions(_merged(stored, changes, self.spec.key, combine or {}), tag=tag)
 
+    @cached_property
+    def _clock_times(self) -> dict[str, Column]:
+        return {name: to_clock(F.col(name)) for name, kind in self.spec.columns.items() if kind == "TIMESTAMP"}
+
     def _writes(self, without: str | None = None) -> list[Folder]:
         version = self.current_version()
         writes = [version / name for name in version.names()]
@@ -157,8 +161,7 @@ class Table:
         rows = _conform(rows, spec)
         if spec.partition_by and spec.key:
             # Ranges of the key give few, even files, however unevenly the partitions are filled.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, *spec.key).sortWithinPartitions(*spec.key)
+            rows = rows.repartitionByRange(shuffle_partitions(self.spark), *spec.key).sortWithinPartitions(*spec.key)
         if spec.serial:
             highest = self.read().agg(F.max(spec.serial)).first()[0] if self._writes() else None
             fresh = F.monotonically_increasing_id() + (highest or 0) + 1
@@ -180,16 +183,13 @@ def _tag_of(write: Folder) -> str:
 
 def _conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """``rows`` with exactly the table's columns, in their stored types."""
-    given = dict(rows.dtypes)
-
-    def value(name: str, kind: str) -> Column:
-        if name in spec.generated:
-            return spec.generated[name]()
-        if name not in given:
-            return F.expr(spec.defaults.get(name, "NULL"))
-        return to_instant(F.col(name)) if (given[name], kind) == ("timestamp_ntz", "TIMESTAMP") else F.col(name)
-
-    return rows.select(*(value(name, kind).cast(kind).alias(name) for name, kind in spec.file_types.items()))
+    given, types = dict(rows.dtypes), spec.file_types
+    clocks = [name for name, kind in types.items() if (given.get(name), kind) == ("timestamp_ntz", "TIMESTAMP")]
+    instants = {name: to_instant(F.col(name)) for name in clocks}
+    defaults = {name: F.expr(spec.defaults.get(name, "NULL")) for name in types if name not in given}
+    generated = {name: formula() for name, formula in spec.generated.items()}
+    filled = rows.withColumns(instants | defaults | generated)
+    return filled.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
 
 
 def _merged(stored: DataFrame, changes: DataFrame, key: Sequence[str], combine: Mapping[str, Combine]) -> DataFrame:
