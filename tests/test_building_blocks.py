@@ -99,9 +99,10 @@ def test_a_salted_lookup_spreads_a_hot_key_and_matches_each_row_once(spark, hot)
     assert found.groupby("task")["count"].sum().max() < 50_000
 
 
-@pytest.mark.parametrize(("size", "join"), [(BROADCAST_BYTES, "BroadcastHash"), (BROADCAST_BYTES + 1, "SortMerge")])
-def test_only_a_side_that_was_measured_small_is_broadcast(spark, size, join):
-    assert join in executed_plan(spark.range(9).join(broadcast_if_small(spark.range(3), size), "id"))
+@pytest.mark.parametrize(("size", "is_broadcast"), [(BROADCAST_BYTES, True), (BROADCAST_BYTES + 1, False)])
+def test_only_a_side_that_was_measured_small_is_broadcast(spark, size, is_broadcast):
+    plan = executed_plan(spark.range(9).join(broadcast_if_small(spark.range(3), size), "id"))
+    assert ("Broadcast" in plan) == is_broadcast
 
 
 def test_components_follow_long_chains_and_large_hubs(spark):

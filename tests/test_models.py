@@ -106,9 +106,10 @@ def test_tabulated_effects_are_shapley_values():
 
 
 def test_the_cycle_follows_drift_and_goes_on_after_a_restart(spark, warehouse, medium_dir):
-    data, months, limit = Dataset(spark, medium_dir), month_starts(date(2023, 5, 1), date(2023, 9, 1)), 0.3
+    data, months, limit = Dataset(spark, medium_dir), month_starts(APRIL, date(2023, 9, 1)), 0.3
     built = month_starts(date(2023, 1, 1), months[-1])
     customer_features.build_feature_mart(warehouse, data.orders, data.items, data.cancellations, built)
+    cycle.run_cycle(warehouse, months[:1], limit)
     finished = rows_of(cycle.run_cycle(warehouse, months[:2], limit))
     ledger = cycle.run_cycle(warehouse, [*months, OCTOBER], limit)
     assert rows_of(ledger)[:2] == finished

@@ -146,6 +146,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def parser() -> ArgumentParser:
+    """One subcommand per action above, with its docstring as help."""
     root = ArgumentParser(prog="tillroll", description=__doc__)
     commands = root.add_subparsers(required=True, metavar="command")
     arguments = {
@@ -198,6 +199,7 @@ def parser() -> ArgumentParser:
 
 
 def main(words: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. What it writes to scratch tables is freed when it ends."""
     given = parser().parse_args(words)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)

@@ -26,6 +26,7 @@ class Run:
 
 
 def model_location(warehouse: Warehouse, run_id: str) -> str:
+    """The folder in which a run's model is saved."""
     return (warehouse.folder / "models" / run_id).uri
 
 

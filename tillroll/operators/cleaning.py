@@ -80,6 +80,7 @@ def strip_text(lines: DataFrame) -> DataFrame:
 
 
 def recase_descriptions(rows: DataFrame) -> DataFrame:
+    """Put ``description`` into title case."""
     return rows.withColumn("description", title_case("description"))
 
 

@@ -19,6 +19,7 @@ class Tally:
         self._observation = Observation()
 
     def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows. The first action on them fills in the tally."""
         return rows.observe(self._observation, *self._aggregates)
 
     def __getitem__(self, name: str) -> Any:

@@ -53,6 +53,7 @@ class Dataset:
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:
+        """One of the tables in ``SCHEMAS``, or ``FileNotFoundError``."""
         folder = Folder(self.spark, self.folder)
         saved = folder / f"{name}.parquet"
         if name in _IN_WAREHOUSE and not saved.exists() and (folder / "orders").exists():

@@ -53,6 +53,7 @@ def read_exports(spark: SparkSession, location: str) -> DataFrame:
 
 
 def malformed(records: DataFrame) -> DataFrame:
+    """The records with a bad value or shape, as they were written."""
     return records.filter(F.col("status") != OK).select("file_name", "record_no", "status", "raw_text")
 
 

@@ -50,10 +50,12 @@ CUSTOMER_SPELLS = TableSpec(
 
 
 def watch_orders(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Orders from arriving Parquet files."""
     return watch(spark, folder, SCHEMAS["stored_orders"], **options)
 
 
 def watch_items(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Order items from arriving Parquet files."""
     return watch(spark, folder, SCHEMAS["stored_order_items"], **options)
 
 

@@ -43,6 +43,7 @@ class Warehouse:
         return warehouse
 
     def table(self, spec: schema.TableSpec) -> Table:
+        """The table that ``spec`` describes, whether one of the main ones or a job's own."""
         declared = self.database is not None and spec in schema.TABLES
         return Table(self.folder / spec.name, spec, self._declare if declared else None)
 

@@ -54,6 +54,7 @@ class Table:
         return list(filter(None, map(_tag_of, self._writes())))
 
     def has(self, tag: str | None) -> bool:
+        """Whether a write with this tag has been published."""
         return tag is not None and tag in self.tags()
 
     def live_partitions(self, without: str | None = None) -> list[str]:
