@@ -3,7 +3,7 @@
 A batch appends new versions for the customers that it touches instead of rewriting everyone's.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,21 +66,19 @@ def start_totals(orders: DataFrame, items: DataFrame, warehouse: Warehouse, ever
     def handle(batch: Batch) -> None:
         is_item = F.col("item_id").isNotNull()
         new_orders, old_orders = batch.rows.filter(~is_item), arrived.read(without=batch.tag)
-        known = old_orders.union(new_orders.select(old_orders.columns)).withColumn("has_order", F.lit(True))
+        near_id, near_invoice = _ranges_of(batch.rows, "order_id", "invoice_no")
+
+        known = old_orders.filter(near_id).union(new_orders.select(old_orders.columns))
         new_spend = batch.rows.filter(is_item).groupBy("order_id").agg(total(worth()).alias("monetary_value"))
-        new_spend = checkpoint(new_spend.join(known, "order_id", "left"))
+        new_spend = checkpoint(new_spend.join(known.withColumn("has_order", F.lit(True)), "order_id", "left"))
+        waiting_spend = early.read(without=batch.tag).filter(near_id).join(new_orders, "order_id")
 
         invoice = ["customer_id", "invoice_no"]
-        new_invoices = new_orders.select(invoice).subtract(old_orders.select(invoice).distinct())
-        times = (F.col("invoice_date").alias(name) for name in ("first_order", "last_order"))
-        changes = checkpoint(
-            _sum_totals(
-                new_orders.select("customer_id", *times),
-                new_invoices.withColumn("frequency", F.lit(1)),
-                new_spend,
-                early.read(without=batch.tag).join(new_orders, "order_id"),
-            )
-        )
+        old_invoices = old_orders.filter(near_invoice).select(invoice).distinct()
+        new_invoices = new_orders.select(invoice).subtract(old_invoices).withColumn("frequency", F.lit(1))
+        times = new_orders.selectExpr("customer_id", "invoice_date AS first_order", "invoice_date AS last_order")
+
+        changes = checkpoint(_sum_totals(times, new_invoices, new_spend, waiting_spend))
         updated = _sum_totals(changes, _current_rows_of(changes, totals, batch))
         writes = [
             lambda: totals.append(batch.as_versions(updated), batch.tag),
@@ -143,6 +141,12 @@ def churn_events(warehouse: Warehouse, churn_days: int = CHURN_DAYS) -> DataFram
     )
 
 
+def _ranges_of(rows: DataFrame, *columns: str) -> list[Column]:
+    """Per column, the test for lying within its values in ``rows``, by which Parquet skips older state."""
+    ends = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    return [F.col(name).between(*pair) for name, pair in zip(columns, ends, strict=True)]
+
+
 def _current_rows_of(touched: DataFrame, table: Table, batch: Batch) -> DataFrame:
     customers = touched.select("customer_id").distinct()
     versions = lookup(table.read(without=batch.tag), customers, ["customer_id"], "left_semi", match_nulls=True)

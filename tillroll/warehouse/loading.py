@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import catalogue_price
 from tillroll.operators import normalize
 from tillroll.operators.cleaning import recase_descriptions
-from tillroll.operators.joins import SALTS, broadcast_if_small, salted_lookup, salts_in_use
+from tillroll.operators.joins import SALTS, broadcast_if_small, lookup, salted_lookup, salts_in_use
 from tillroll.operators.ordering import number_rows
 from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint
@@ -90,7 +90,9 @@ def decide_orders(lines: DataFrame, stored: DataFrame, customers: Decision) -> D
         "invoice_date_missing": F.col("invoice_date").isNull(),
         "unknown_customer": F.col("parent_rejected"),
     }
-    return _decide(_flag_rejected_parents(offers, customers, "customer_id"), order_keys(stored), "invoice_no", rules)
+    # A batch whose invoices are few enough to broadcast thus shuffles none of the other stored orders.
+    known = order_keys(lookup(stored, lines.select("invoice_no").distinct(), ["invoice_no"], "left_semi"))
+    return _decide(_flag_rejected_parents(offers, customers, "customer_id"), known, "invoice_no", rules)
 
 
 def assign_order_ids(orders: Decision, stored: DataFrame) -> Decision:
