@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import NOON, items, orders, table
 from tests.comparing import query, rows_of
-from tillroll.analytics import baskets, returns
+from tillroll.analytics import baskets, customers, returns
 from tillroll.plans import products, profiling, sales
 from tillroll.plans.cleaning_sql import RAW_LINES
 from tillroll.plans.sales_sql import SALES
@@ -84,6 +84,13 @@ def test_returns_take_units_as_a_queue_would(spark):
     assert rows_of(allocated, "item_id", "net_quantity") == expected
 
 
+def test_guest_orders_stretch_the_calendar_but_count_nowhere(spark):
+    guests = ({"customer_id": None, "invoice_date": NOON + timedelta(days)} for days in (-1, 90))
+    daily = rows_of(customers.active_customers_daily(orders(spark, {}, *guests)))
+    fading = [(0, 1, 1, 0, 0)] * 29 + [(0, 0, 1, 0, 0)] * 60
+    assert [row[1:] for row in daily] == [(0, 0, 0, 0, 0), (1, 1, 1, 1, 0), *fading, (0, 0, 0, 0, 1)]
+
+
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

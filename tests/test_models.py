@@ -105,8 +105,9 @@ def test_tabulated_effects_are_shapley_values():
         np.testing.assert_allclose(found, expected, atol=1e-12)
 
 
-def test_the_cycle_follows_drift_and_goes_on_after_a_restart(spark, warehouse, medium_dir):
-    data, months, limit = Dataset(spark, medium_dir), month_starts(APRIL, date(2023, 9, 1)), 0.3
+@pytest.mark.parametrize(("limit", "trainings"), [(0.3, 5), (0.5, 3)])
+def test_the_cycle_follows_drift_and_goes_on_after_a_restart(spark, warehouse, medium_dir, limit, trainings):
+    data, months = Dataset(spark, medium_dir), month_starts(date(2023, 5, 1), date(2023, 9, 1))
     built = month_starts(date(2023, 1, 1), months[-1])
     customer_features.build_feature_mart(warehouse, data.orders, data.items, data.cancellations, built)
     cycle.run_cycle(warehouse, months[:1], limit)
@@ -123,7 +124,7 @@ def test_the_cycle_follows_drift_and_goes_on_after_a_restart(spark, warehouse, m
         expected.append((month, baseline, worst, retrained, trained_on))
         baseline = month if retrained else baseline
     assert rows_of(ledger, "snapshot_date", "baseline_date", "max_psi", "retrained", "trained_on") == expected
-    assert 1 < warehouse.model_runs.read().count() == sum(row[3] for row in expected) < len(months)
+    assert warehouse.model_runs.read().count() == sum(row[3] for row in expected) == trainings
     assert rows_of(warehouse.drift_reports.read(), "report_date") == [(month,) for month in months]
     scored = warehouse.customer_features.read().filter("churn_score IS NOT NULL").groupBy("snapshot_date").count()
     assert rows_of(scored) == rows_of(ledger, "snapshot_date", "scored_customers")

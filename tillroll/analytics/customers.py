@@ -129,7 +129,7 @@ def cohort_retention(orders: DataFrame, items: DataFrame) -> DataFrame:
 def repurchase_survival(orders: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of the wait for a customer's next order. Open waits count for as long as they have run."""
     next_day = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
-    waits = _order_days(orders).select(
+    waits = _order_days(_identified(orders)).select(
         F.datediff(F.coalesce(next_day, last_order_day(orders)), "day").alias("wait_days"),
         next_day.isNotNull().alias("completed"),
     )
@@ -154,24 +154,25 @@ def active_customers_daily(orders: DataFrame, short_days: int = 30, long_days: i
     the calendar gives exact distinct counts without repeating an order for each day that it covers.
     """
     in_order = Window.partitionBy("customer_id").orderBy("day")
+    # Orders without a customer count in no figure, but their days belong to the calendar.
+    identified = F.col("customer_id").isNotNull()
     visits = _order_days(orders).select(
-        "day",
+        "*",
         F.datediff("day", F.lag("day").over(in_order)).alias("gap_before"),
         F.datediff(F.lead("day").over(in_order), "day").alias("gap_after"),
     )
 
     def longer(gap: str, days: int) -> Column:
-        return F.count_if(F.col(gap).isNull() | (F.col(gap) > days))
+        return F.count_if(identified & (F.col(gap).isNull() | (F.col(gap) > days)))
 
     daily = visits.groupBy("day").agg(
-        F.count("*").alias("buyers"),
-        F.count_if(F.col("gap_before").isNull()).alias("new"),
+        F.count_if(identified).alias("buyers"),
+        F.count_if(identified & F.col("gap_before").isNull()).alias("new"),
         longer("gap_before", short_days).alias("enter_short"),
         longer("gap_before", long_days).alias("enter_long"),
         longer("gap_after", short_days).alias("leave_short"),
         longer("gap_after", long_days).alias("leave_long"),
     )
-    # A sequence of dates would step through the session's time zone, and lose a day to daylight saving.
     quiet_days = F.zeroifnull(F.datediff(F.lead("day").over(Window.orderBy("day")), "day") - 1)
     calendar = (
         daily.withColumn("quiet_days", quiet_days)
@@ -230,7 +231,7 @@ def _identified(orders: DataFrame) -> DataFrame:
 
 
 def _order_days(orders: DataFrame) -> DataFrame:
-    return _identified(orders).select("customer_id", F.to_date("invoice_date").alias("day")).distinct()
+    return orders.select("customer_id", F.to_date("invoice_date").alias("day")).distinct()
 
 
 def _month_number(day: str) -> Column:
