@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.session import shuffle_partitions
 from tillroll.runtime.tally import Tally
 
 Order = Sequence[Column | str]
@@ -77,7 +78,7 @@ def running(
     buckets = rows.withColumn("_carry", F.lit(False)).unionByName(carries, allowMissingColumns=True)
     if bucket is None:
         # Hashing would give some tasks several ranges and others none.
-        buckets = buckets.repartitionById(max(rows.rdd.getNumPartitions(), 1), "_bucket")
+        buckets = buckets.repartitionById(shuffle_partitions(rows.sparkSession), "_bucket")
     return buckets.withColumns(folded | spread).filter(~F.col("_carry")).drop("_bucket", "_carry")
 
 
