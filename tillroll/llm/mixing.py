@@ -11,10 +11,10 @@ be any number of sources.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.steps import settle
+from tillroll.llm.steps import settle, whole_row
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import running
 
@@ -60,7 +60,7 @@ class Mix:
         These replace columns of the same names. Reading by ``position`` gives the mixed stream.
         """
         copies = self.schedule.filter("admitted").select("_key", "size", "epoch", "position")
-        keyed = self.corpus.withColumn("_key", _whole_row(self.corpus)).drop("size", "epoch", "position")
+        keyed = self.corpus.withColumn("_key", whole_row(self.corpus)).drop("size", "epoch", "position")
         twin = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
         return keyed.withColumn("_twin", twin).filter("_twin = 1").join(copies, "_key").drop("_key", "_twin")
 
@@ -78,7 +78,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
             "doc_id",
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            _whole_row(documents).alias("_key"),
+            whole_row(documents).alias("_key"),
         )
     )
     targets, budget = _targets(sized, recipe)
@@ -94,12 +94,6 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:
     return Mix(documents, streamed.withColumns({"position": F.col("end") - F.col("size"), "admitted": admitted}))
 
 
-def _whole_row(rows: DataFrame) -> Column:
-    """A hash that only rows equal in every column share."""
-    columns = [F.col(f"`{name}`") for name in rows.columns]
-    return F.xxhash64(*(column.cast("string") for column in columns), *(column.isNull() for column in columns))
-
-
 def _targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
     """Each source's ``source_size`` and ``target``, and the budget that they share.
 

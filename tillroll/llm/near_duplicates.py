@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import arrays
 from tillroll.llm.batches import add_columns, utf8
 from tillroll.llm.occurrences import Entries, counted_entries
-from tillroll.llm.steps import id_order, row_key, settle
+from tillroll.llm.steps import id_order, row_key, settle, whole_row
 from tillroll.llm.weighted_minhash import band_keys, link_similar
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
@@ -83,8 +83,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     first = F.min(F.struct(id_order(), "key"))["key"].alias("_key")
     keepers = settle(_members(documents, similarity).groupBy("component").agg(first).select("_key"))
-    others = [F.col(f"`{name}`").cast("string") for name in documents.columns if name != "text"]
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy(*others))
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy(whole_row(documents)))
     once = documents.withColumn("_key", row_key()).withColumn("_copy", copy).filter("_copy = 1")
     return once.join(keepers, "_key", "left_semi").drop("_key", "_copy")
 

@@ -21,6 +21,12 @@ def id_order() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """A hash that only rows equal in every column share, whatever the columns' names and types."""
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    return F.xxhash64(*(column.cast("string") for column in columns), *(column.isNull() for column in columns))
+
+
 def settle(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and let Spark free the shuffles behind them at once.
 
