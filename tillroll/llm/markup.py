@@ -29,6 +29,8 @@ _FURNITURE_NAMES = frozenset(
 # A name such as has-sidebar, or a topic such as tag-cookies, describes the article and not furniture.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A tag or comment that the page ends in is not text.
+_OPEN_MARKUP = re.compile("<[A-Za-z/!?]")
 # Python refuses to read a number of thousands of digits; a browser takes it for an invalid character.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -44,10 +46,9 @@ class Line(NamedTuple):
 
 
 def strip_markup(html: str) -> list[Line]:
-    """The page's lines, with references decoded and white space collapsed. Unclosed and stray tags are tolerated."""
+    """The page's lines, with references decoded and white space collapsed. Broken markup is tolerated."""
     stripper = _Stripper()
     stripper.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    stripper.close()
     return stripper.finish()
 
 
@@ -106,8 +107,14 @@ class _Stripper(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where some versions of the parser raise."""
+        return self.parse_bogus_comment(start, report)
+
     def finish(self) -> list[Line]:
         """The lines, each in the innermost frame that holds more than one: a lone line's frame is its paragraph."""
+        if not _OPEN_MARKUP.match(self.rawdata):
+            self.close()
         self._end_line()
         sizes = Counter(line.frame for line in self._lines if line.text)
         for frame in range(len(self._outer_frames) - 1, 0, -1):
