@@ -1,11 +1,12 @@
 """Inspecting Spark results, and comparing them with DuckDB's."""
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def query(folder: Path | str, sql: str) -> pa.Table:
@@ -49,3 +50,21 @@ def executed_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action's stages write to shuffles, as the session's own listener has counted them."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+
+    spark.range(1).count()
+    last_before = stages().next().stageId()
+    action()
+    newest_first, rows = stages(), 0
+    while (stage := newest_first.next()).stageId() > last_before:
+        rows += stage.shuffleWriteRecords()
+    return rows

@@ -2,12 +2,13 @@
 
 import random
 import statistics
+from collections import Counter
 from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import executed_plan, rows_of
+from tests.comparing import executed_plan, rows_of, rows_shuffled
 from tillroll.operators import ordering
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup, salted_lookup, salts_in_use
@@ -52,6 +53,16 @@ def test_running_results_cross_bucket_borders(skewed, bucket, fold, plain):
     assert (len(found), set(found)) == (len(expected), expected)
 
 
+def test_repeats_of_one_kind_are_spread_over_tasks_however_far_apart_their_ids_lie(spark):
+    rows = spark.range(30_000).select(F.lit("hot").alias("kind"), (F.col("id") * 100_000).alias("serial"))
+    numbered = ordering.number_repeats(rows, ["kind"], "serial", "copy").withColumn("task", F.spark_partition_id())
+    found = []
+    # Beside the rows themselves, only one carry per range is shuffled.
+    assert rows_shuffled(spark, lambda: found.extend(numbered.collect())) < 30_100
+    assert all(row.copy == row.serial // 100_000 + 1 for row in found)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
 def test_medians_are_exact_and_skip_nulls(spark):
     groups = {"odd": [3, 1, 2], "even": [1, 1, 2, 9], "gaps": [None, None, 4], "wide": list(range(0, 900, 3))}
     rows = [(key, value) for key, values in (groups | {"none": [None]}).items() for value in values]

@@ -83,8 +83,8 @@ def running(
 
 
 def number_repeats(rows: DataFrame, keys: Sequence[str], serial: str, name: str, totals: bool = False) -> DataFrame:
-    """Number each key's rows from 1 along ``serial``, a unique integer column."""
-    return running(rows, keys, [serial], {name: F.lit(1)}, bucket=F.shiftright(serial, 16), totals=totals)
+    """Number each key's rows from 1 along ``serial``, a unique column whose values may lie far apart."""
+    return running(rows, keys, [serial], {name: F.lit(1)}, totals=totals)
 
 
 def mark_middle(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
