@@ -1,47 +1,45 @@
 """One demand model for all products.
 
 Most products sell too rarely to show a season or a best length of history by themselves. So one
-regression learns how to blend a product's recent levels, each scaled by how the whole store's
-units moved over the same weeks a year before. Bounds come from its errors on the latest weeks,
-which a first fit holds out.
+regression learns, from every earlier week, how to blend a product's recent levels and how far to follow
+the swing that the whole store's units made over the same weeks a year before. Bounds come from its
+errors on the latest weeks, which a first fit holds out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import accumulate
 from statistics import fmean
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.models.forecasting import HISTORY_WEEKS, SPREAD, fill_weeks, whole_units
 from tillroll.models.registry import Run, log_runs, model_location
+from tillroll.models.regression import blend, fit_blend
 from tillroll.runtime.frames import small_frame
 from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint
 from tillroll.warehouse.store import Warehouse
 
 SPANS = (2, HISTORY_WEEKS, 26)
-INPUTS = (f"level_{HISTORY_WEEKS}", *(f"seasonal_{span}" for span in SPANS))
-# Until there is enough history to learn from, the forecast is the first input alone.
-_PLAIN_MEAN = (1.0,) + (0.0,) * len(SPANS)
-_LEAST_EXAMPLES = 100
-# One mistyped quantity should not steer every product, so targets count up to this multiple of the level.
-_MOST_SURPRISE = 50
+# The fit is shrunk towards the plain eight-week mean.
+PRIOR = {"baseline_units": 1.0} | {f"{kind}_{span}": 0.0 for kind in ("level", "swing") for span in SPANS}
+# A miss of more than this many error scales counts as an outlier.
+_TOLERANCE = 20
+# The largest value that the mart's columns hold.
 _MOST_UNITS = 2**31 - 1
-_SAVED = "weights ARRAY<DOUBLE>, lower_error DOUBLE, upper_error DOUBLE"
+_SAVED = "weights MAP<STRING, DOUBLE>, lower_error DOUBLE, upper_error DOUBLE"
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A weight for each of the ``INPUTS``, and the scaled errors at which the bounds lie."""
+    """A weight for each input of the ``PRIOR``, and the scaled errors at which the bounds lie."""
 
-    weights: Sequence[float]
+    weights: Mapping[str, float]
     lower_error: float
     upper_error: float
 
@@ -55,7 +53,7 @@ class DemandModel:
         ]
 
     def save(self, spark: SparkSession, location: str) -> None:
-        small_frame(spark, [astuple(self)], _SAVED).write.json(location)
+        small_frame(spark, [(self.weights, self.lower_error, self.upper_error)], _SAVED).write.json(location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> DemandModel:
@@ -67,29 +65,30 @@ def forecast(
     weekly: DataFrame,
     first_week: date,
     horizon: int = 4,
-    training_weeks: int = 26,
+    half_life_weeks: float = 52,
     coverage: float = 0.95,
 ) -> DataFrame:
-    """Forecast ``horizon`` weeks from the Monday ``first_week``, using only the weeks before it.
+    """Forecast ``horizon`` weeks from the Monday ``first_week``, learning from all the weeks before it.
 
-    The model is saved and logged, and the forecasts are merged into ``demand_weekly`` and returned.
+    A case counts half as much for each ``half_life_weeks`` of its age. The model is saved and logged,
+    and the forecasts are merged into ``demand_weekly`` and returned.
     """
     if first_week.weekday():
         raise ValueError(f"Weeks start on Monday, which {first_week} is not")
     spark = warehouse.spark
     last_known = first_week - timedelta(weeks=1)
     weekly = weekly.filter(F.col("week_start") < first_week).select("stock_code", "week_start", "units_sold")
-    origins = [last_known - timedelta(weeks=back) for back in range(training_weeks + 1)]
-    cases = _cases(checkpoint(weekly), origins, horizon)
-    known = cases.filter(F.col("week_start") < first_week)
+    cases = _cases(checkpoint(weekly), last_known, horizon)
+    freshness = F.pow(0.5, F.datediff(F.lit(last_known), "week_start") / (7 * half_life_weeks))
+    known = cases.filter(F.col("week_start") < first_week).withColumn("freshness", freshness)
     is_held_out = F.col("week_start") >= first_week - timedelta(weeks=horizon)
 
     weights, (bounds, metrics) = in_parallel(
         spark,
         [lambda: _fit(known), lambda: _validate(known.filter(is_held_out), _fit(known.filter(~is_held_out)), coverage)],
     )
-    settings = {"first_week": first_week, "horizon": horizon, "training_weeks": training_weeks, "coverage": coverage}
-    run = Run("demand_pooled", metrics, settings | {"weights": dict(zip(INPUTS, weights, strict=True))})
+    settings = {"first_week": first_week, "horizon": horizon, "half_life_weeks": half_life_weeks, "coverage": coverage}
+    run = Run("demand_pooled", metrics, settings | {"weights": weights})
     location = model_location(warehouse, run.run_id)
     DemandModel(weights, *bounds).save(spark, location)
 
@@ -101,79 +100,79 @@ def forecast(
     return forecasts
 
 
-def _cases(weekly: DataFrame, origins: list[date], horizon: int) -> DataFrame:
+def _cases(weekly: DataFrame, last_known: date, horizon: int) -> DataFrame:
     """One row per product, ``origin`` and week ahead: the inputs as of the origin, and the ``actual`` units."""
     by_week = Window.partitionBy("stock_code").orderBy("week_start")
 
     def last(weeks: int) -> Window:
         return by_week.rowsBetween(1 - weeks, Window.currentRow)
 
-    levels = fill_weeks(weekly, max(origins)).select(
-        "stock_code",
-        F.col("week_start").alias("origin"),
-        (F.sum("units_sold").over(last(HISTORY_WEEKS)) / HISTORY_WEEKS).alias("baseline_units"),
-        *(F.greatest(F.avg("units_sold").over(last(span)), F.lit(0.0)).alias(f"level_{span}") for span in SPANS),
-        F.array(*(F.lead("units_sold", ahead).over(by_week) for ahead in range(1, horizon + 1))).alias("future"),
+    levels = checkpoint(
+        fill_weeks(weekly, last_known).select(
+            "stock_code",
+            F.col("week_start").alias("origin"),
+            (F.sum("units_sold").over(last(HISTORY_WEEKS)) / HISTORY_WEEKS).alias("baseline_units"),
+            *(F.avg("units_sold").over(last(span)).alias(f"level_{span}") for span in SPANS),
+            F.array(*(F.lead("units_sold", ahead).over(by_week) for ahead in range(1, horizon + 1))).alias("future"),
+        )
     )
-    levels = checkpoint(levels.filter(F.col("origin") >= min(origins)))
 
-    store = dict(weekly.groupBy("week_start").agg(F.sum("units_sold")).collect())
-    seasons = small_frame(
+    sold = dict(weekly.groupBy("week_start").agg(F.sum(F.abs("units_sold"))).collect())
+    weeks = (last_known - min(sold, default=last_known)).days // 7 + 1
+    store = {week: sold.get(week, 0) for week in (last_known - timedelta(weeks=back) for back in range(weeks))}
+    swings = small_frame(
         weekly.sparkSession,
         [
-            (origin, ahead, [_season(store, origin, ahead, span) for span in SPANS])
-            for origin in origins
+            (origin, ahead, [_swing(store, origin, ahead, span) for span in SPANS])
+            for origin in store
             for ahead in range(1, horizon + 1)
         ],
-        "origin DATE, ahead INT, seasons ARRAY<DOUBLE>",
+        "origin DATE, ahead INT, swings ARRAY<DOUBLE>",
     )
-    # The settings alone fix the size of seasons: origins times horizon rows.
-    return levels.join(F.broadcast(seasons), "origin").withColumns(
+    # The calendar fixes the size of swings: weeks times horizon rows.
+    return levels.join(F.broadcast(swings), "origin").withColumns(
         {
             "week_start": F.date_add("origin", F.col("ahead") * 7),
             "actual": F.element_at("future", F.col("ahead")),
-            **{f"seasonal_{span}": F.col(f"level_{span}") * F.col("seasons")[slot] for slot, span in enumerate(SPANS)},
+            **{f"swing_{span}": F.col(f"level_{span}") * F.col("swings")[slot] for slot, span in enumerate(SPANS)},
         }
     )
 
 
-def _season(store: Mapping[date, int], origin: date, ahead: int, span: int) -> float:
-    """A year earlier: the store's units around the target week, relative to the ``span`` weeks up to the origin."""
-    then = origin - timedelta(weeks=52)
-    before = [store.get(then - timedelta(weeks=back), 0) for back in range(span)]
-    around = [store.get(then + timedelta(weeks=ahead + shift), 0) for shift in (-1, 0, 1)]
-    if min(before + around) <= 0:
-        return 1.0
-    return min(max(fmean(around) / fmean(before), 0.5), 2.0)
-
-
-def _fit(cases: DataFrame) -> tuple[float, ...]:
-    """Least squares in one pass. Counts vary more the larger they are, so large products weigh less."""
-    if cases.filter(F.col("actual") > 0).limit(_LEAST_EXAMPLES).count() < _LEAST_EXAMPLES:
-        return _PLAIN_MEAN
-    size = F.greatest(*INPUTS) + 1
-    examples = cases.select(
-        array_to_vector(F.array(*INPUTS)).alias("features"),
-        F.least(F.greatest("actual", F.lit(0)), size * _MOST_SURPRISE).alias("label"),
-        (1 / size).alias("weight"),
-    )
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal")
-    return tuple(round(float(weight), 8) for weight in regression.fit(examples).coefficients)
+def _swing(store: Mapping[date, int], origin: date, ahead: int, span: int) -> float:
+    """A year earlier: how the store's units around the target week differed from the ``span`` weeks up to the origin.
+
+    The difference is relative to the sum of both, so it lies from -1 to 1. It is 0 where that year is unknown.
+    """
+
+    def known_units(shifts: Iterable[int]) -> list[int]:
+        return [store[week] for shift in shifts if (week := origin + timedelta(weeks=shift - 52)) in store]
+
+    before, around = known_units(range(1 - span, 1)), known_units(range(ahead - 1, ahead + 2))
+    if not before or not around or not any(before + around):
+        return 0.0
+    return (fmean(around) - fmean(before)) / (fmean(around) + fmean(before))
+
+
+def _fit(cases: DataFrame) -> dict[str, float]:
+    """Counts vary more the larger they are, so large products weigh less and may miss by more."""
+    scale = _error_scale(F.greatest(*(F.abs(f"level_{span}") for span in SPANS)))
+    return fit_blend(cases, F.col("actual"), PRIOR, F.col("freshness") / (scale * scale), _TOLERANCE * scale)
 
 
-def _expected(weights: Sequence[float]) -> Column:
-    return F.greatest(sum(weight * F.col(name) for weight, name in zip(weights, INPUTS, strict=True)), F.lit(0.0))
+def _expected(weights: Mapping[str, float]) -> Column:
+    return F.greatest(blend({name: weights[name] for name in PRIOR}), F.lit(0.0))
 
 
 def _error_scale(expected: Column) -> Column:
     return F.sqrt(expected + 1)
 
 
-def _validate(cases: DataFrame, weights: tuple[float, ...], coverage: float) -> tuple[tuple[float, float], dict]:
+def _validate(cases: DataFrame, weights: Mapping[str, float], coverage: float) -> tuple[tuple[float, float], dict]:
     """The scaled errors between which ``coverage`` of the cases lie, and their mean absolute errors."""
     expected, actual = _expected(weights), F.col("actual")
-    # Tenths from -100 to 100 make a histogram of at most 2,001 rows.
-    error = F.round(F.least(F.greatest((actual - expected) / _error_scale(expected), F.lit(-100)), F.lit(100)), 1)
+    # Bins that widen by a hundredth each hold any error in a few thousand rows, whatever the partitioning.
+    error = F.sinh(F.round(F.asinh((actual - expected) / _error_scale(expected)), 2))
     misses = F.sum(F.abs(actual - expected)), F.sum(F.abs(actual - F.col("baseline_units")))
     histogram = sorted(cases.groupBy(error).agg(F.count("*"), *misses).collect())
     if not histogram:
