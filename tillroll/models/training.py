@@ -5,16 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillroll.runtime.scratch import checkpoint
-from tillroll.runtime.session import shuffle_partitions
 
-# Below this many rows a task costs more to start than to run.
-_LEAST_TASK_ROWS = 2_000
+TASK_ROWS = 100_000
 
 
 def repeatable(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
-    """The ``count`` rows in partitions and an order that depend on their unique ``key`` alone.
+    """The ``count`` rows in partitions and an order that follow from the set of their unique ``key`` values.
 
-    Seeded algorithms sample by partition, so they repeat their results only if the layout repeats.
+    Seeded algorithms sample by partition, so they repeat their results only if the layout repeats. It
+    therefore ignores the session's settings and the size of the cluster.
     """
-    tasks = min(shuffle_partitions(rows.sparkSession), count // _LEAST_TASK_ROWS + 1)
-    return checkpoint(rows.repartition(tasks, *key).sortWithinPartitions(*key))
+    return checkpoint(rows.repartition(count // TASK_ROWS + 1, *key).sortWithinPartitions(*key))
