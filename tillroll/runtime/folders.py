@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from copy import copy
+from functools import cache
 
+from py4j.java_gateway import JavaMember, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -39,8 +41,11 @@ class Folder:
         """Sorted names of the entries that Spark would read; none if the folder is missing."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._as_path(self.uri)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        paths = _static(self.spark._jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")
+        listed = as_sequence(self.spark, paths(self._files.listStatus(self._as_path(self.uri))))
+        # One text crosses from the JVM, where asking for each name would take three calls per entry.
+        names = (path.rpartition("/")[2] for path in listed.mkString("\0").split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def create(self) -> Folder:
         self._files.mkdirs(self._as_path(self.uri))
@@ -50,3 +55,13 @@ class Folder:
         """Give this folder a name that is not in use."""
         if target.exists() or not self._files.rename(self._as_path(self.uri), self._as_path(target.uri)):
             raise FileExistsError(f"Could not publish {target.uri}; is another job writing there?")
+
+
+def as_sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """A Java array as a Scala sequence, without its entries passing through Python."""
+    return _static(spark._jvm, "scala.collection.immutable.ArraySeq", "unsafeWrapArray")(array)
+
+
+@cache
+def _static(jvm: JVMView, owner: str, method: str) -> JavaMember:
+    return getattr(getattr(jvm, owner), method)

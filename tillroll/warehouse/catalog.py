@@ -34,8 +34,8 @@ def drop_table(table: Table, database: str) -> None:
     table.spark.sql(f"DROP TABLE IF EXISTS {_name(database, table.spec.name)}")
 
 
-def declare_table(table: Table, database: str) -> None:
-    """Create the table if it is unknown, and point it at its current files."""
+def declare_table(table: Table, database: str, changed: list[str] | None = None) -> None:
+    """Create the table if it is unknown, and point it, or only its ``changed`` partitions, at the current files."""
     spark, spec = table.spark, table.spec
     name = _name(database, spec.name)
     location = _text(table.current_version().create().uri)
@@ -48,18 +48,21 @@ def declare_table(table: Table, database: str) -> None:
             f"CREATE TABLE {name} ({columns}) USING parquet {layout} "
             f"COMMENT {_text(spec.comment)} LOCATION {location}"
         )
+        changed = None
     if spec.partition_by:
-        _declare_partitions(table, name)
+        _declare_partitions(table, name, changed)
     spark.catalog.refreshTable(name)
 
 
-def _declare_partitions(table: Table, name: str) -> None:
+def _declare_partitions(table: Table, name: str, changed: list[str] | None) -> None:
     def partition(path: str) -> str:
         return f"PARTITION ({table.spec.partition_by} = {_text(path.rpartition('=')[2])})"
 
-    known = [partition(path) for (path,) in table.spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    live = [f"{partition(path)} LOCATION {_text(path)}" for path in table.live_partitions()]
-    if known:
-        table.spark.sql(f"ALTER TABLE {name} DROP {', '.join(known)}")
+    outdated = changed
+    if changed is None:
+        outdated = [path for (path,) in table.spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    live = [f"{partition(path)} LOCATION {_text(path)}" for path in table.live_partitions(only=changed)]
+    if outdated:
+        table.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(partition, outdated))}")
     if live:
         table.spark.sql(f"ALTER TABLE {name} ADD {' '.join(live)}")

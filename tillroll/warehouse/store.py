@@ -78,6 +78,6 @@ class Warehouse:
         rows = refused.select(F.lit(table_name).alias("table_name"), "reason", record.alias("record"))
         self.rejected_rows.append(rows, f"{table_name}-{fingerprint}")
 
-    def _declare(self, table: Table) -> None:
+    def _declare(self, table: Table, changed: list[str] | None = None) -> None:
         catalog.create_database(self.spark, self.database, self.folder.uri)
-        catalog.declare_table(table, self.database)
+        catalog.declare_table(table, self.database, changed)

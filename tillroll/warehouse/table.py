@@ -31,6 +31,8 @@ from tillroll.runtime.tally import Tally, row_count
 from tillroll.warehouse.schema import TableSpec, ddl
 
 Combine = Callable[[Column, Column], Column]
+# Told of the table, and of the partition values that changed, or of None if any may have.
+OnWrite = Callable[["Table", list[str] | None], None]
 
 
 class Table:
@@ -40,11 +42,12 @@ class Table:
     A write may carry a ``tag``, such as a batch number. Repeating a tagged write does nothing.
     """
 
-    def __init__(self, folder: Folder, spec: TableSpec, on_write: Callable[[Table], None] | None = None):
+    def __init__(self, folder: Folder, spec: TableSpec, on_write: OnWrite | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.spec = spec
         self._on_write = on_write
+        self._listings: dict[str, list[str]] = {}
 
     def current_version(self) -> Folder:
         return self.folder / max(self.folder.names(), default="v000000")
@@ -57,14 +60,22 @@ class Table:
         """Whether a write with this tag has been published."""
         return tag is not None and tag in self.tags()
 
-    def live_partitions(self, without: str | None = None) -> list[str]:
-        """The partition folders that no later write has replaced."""
-        live: dict[str, list[str]] = {}
-        for write in self._writes(without):
-            replaces = _kind_of(write) == "set"
-            for partition in write.names():
-                live[partition] = [*([] if replaces else live.get(partition, [])), (write / partition).uri]
-        return [path for paths in live.values() for path in paths]
+    def live_partitions(self, without: str | None = None, only: Iterable[date | str] | None = None) -> list[str]:
+        """The partition folders that no later write has replaced, or ``only`` those of some values.
+
+        Writes are searched from the latest back, until each wanted partition has been found replaced.
+        """
+        wanted = None if only is None else {f"{self.spec.partition_by}={value}" for value in only}
+        live, replaced = [], set()
+        for write in reversed(self._writes(without)):
+            if replaced == wanted:
+                break
+            if write.uri not in self._listings:
+                self._listings[write.uri] = write.names()
+            names = [name for name in self._listings[write.uri] if wanted is None or name in wanted]
+            live += [(write / name).uri for name in names if name not in replaced]
+            replaced.update(names if _kind_of(write) == "set" else ())
+        return live
 
     def read(self, without: str | None = None, partitions: Iterable[date | str] | None = None) -> DataFrame:
         """The table as it is now, or only some of its ``partitions``.
@@ -72,11 +83,8 @@ class Table:
         A batch that is run again reads ``without`` its own tag, and so sees what it saw the first time.
         """
         types, writes = self.spec.file_types, self._writes(without)
-        if partitions is not None:
-            wanted = tuple(f"/{self.spec.partition_by}={value}" for value in partitions)
-            paths = [path for path in self.live_partitions(without) if path.endswith(wanted)]
-        elif "set" in map(_kind_of, writes[1:]):
-            paths = self.live_partitions(without)
+        if partitions is not None or "set" in map(_kind_of, writes[1:]):
+            paths = self.live_partitions(without, partitions)
         else:
             paths = [write.uri for write in writes]
         if paths:
@@ -155,7 +163,8 @@ class Table:
     def _publish(self, staged: Folder, target: Folder) -> None:
         staged.rename_to(target)
         if self._on_write:
-            self._on_write(self)
+            changed = [name.partition("=")[2] for name in target.names()] if _kind_of(target) == "set" else None
+            self._on_write(self, changed)
 
     def _save(self, rows: DataFrame, folder: Folder) -> None:
         spec = self.spec
