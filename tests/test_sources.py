@@ -10,10 +10,11 @@ import pytest
 from tests.building import RawCell, lines, workbook
 from tests.comparing import rows_of
 from tillroll.plans.profiling import validate_columns
+from tillroll.runtime.frames import small_frame
 from tillroll.sources import exports
 from tillroll.sources.lines import LINE_COLUMNS, TITLES, union_inputs
 from tillroll.sources.parquet import read_parquet_lines
-from tillroll.sources.workbooks import read_workbooks
+from tillroll.sources.workbooks import check_workbooks, read_workbooks
 from tillroll.warehouse import intake
 from tillroll.warehouse.schema import MALFORMED_RECORDS
 
@@ -112,6 +113,30 @@ def test_bad_workbooks_are_reported_and_give_no_raw_lines(spark, tmp_path, caplo
     assert "4 workbook(s) have status unreadable" in caplog.text
 
 
+def test_no_damage_to_a_workbook_stops_the_job(spark):
+    good = workbook([TITLES, CELLS])
+    changes = [(place, byte) for place, old in enumerate(good) for byte in {12, 14, old ^ 0xFF}]
+    files = [(f"{place}-{byte}", good[:place] + bytes([byte]) + good[place + 1 :]) for place, byte in changes]
+    files.append(("far", workbook([TITLES], sheet_end='<row r="4294967296"/></sheetData></worksheet>')))
+    checked = check_workbooks(small_frame(spark, files, "path STRING, content BINARY"))
+    verdicts = dict(rows_of(checked, "path", "status"))
+    assert len(verdicts) == len(files) and verdicts["far"] == "unreadable"
+
+
+def test_files_are_read_whatever_their_names(spark, tmp_path, caplog):
+    names = [".c", "_a", "_b=1", "_x+y%41 [1]", "export 10:30", "plain"]
+    for kind, content in (("xlsx", workbook([TITLES, CELLS])), ("csv", f"{HEADER}\n,,,,,,,")):
+        (tmp_path / kind).mkdir()
+        folder_of(tmp_path / kind, {f"{name}.{kind}": content for name in names} | {"_SUCCESS": "", "_zero": ""})
+        (tmp_path / kind / "input" / "_temporary").mkdir()
+    expected = sorted([("_zero", "unreadable"), *((f"{name}.xlsx", "passed") for name in names)])
+    assert rows_of(read_workbooks(spark, str(tmp_path / "xlsx")).files, "file_name", "status") == expected
+    records = exports.read_exports(spark, str(tmp_path / "csv" / "input"))
+    assert rows_of(records, "file_name", "record_no") == [(f"{name}.csv", 1) for name in names]
+    assert exports.read_exports(spark, str(tmp_path / "csv" / "input" / "_a.csv")).count() == 1
+    assert "Left out the hidden folder" in caplog.text
+
+
 def test_validating_one_failing_workbook_names_its_missing_titles(spark, tmp_path):
     folder = folder_of(tmp_path, {"a.xlsx": workbook([TITLES[1:-1]])})
     with pytest.raises(ValueError, match="a.xlsx is missing expected columns: Country, Invoice"):
@@ -143,7 +168,7 @@ def test_exports_round_trip_across_splits(spark, tmp_path, configure):
             expected.append((name, number, *record, "ok", None))
         files[name] = content.getvalue().rstrip("\r\n")
     records = exports.read_exports(spark, folder_of(tmp_path, files | {"header.csv": HEADER, "zero.csv": ""}))
-    assert rows_of(records) == expected
+    assert rows_of(records.drop("path")) == expected
     positions = rows_of(exports.raw_lines(records), "file_name", "record_no", "src_pos")
     assert [row[-1] for row in positions] == list(range(1, 601))
 
@@ -157,12 +182,12 @@ def test_malformed_records_are_flagged_and_quarantined_once(warehouse, tmp_path)
         *(record(time=value) for value in ("2023-02-29 00:00:00", "2024-01-01", "2024-01-01 24:00:00")),
         *(record(price=value) for value in ('"1,5"', "NaN", "1.5d")),
     ]
-    bad_shapes = ["1,2", record() + ",", " ", ",,,,,,"]
+    bad_shapes = ["1,2", record() + ",", " ", ",,,,,,", "," * 30_000, '"",' * 30_000]
     folder = folder_of(tmp_path, {"a.csv": "\n".join([HEADER, record(), ",,,,,,,", *bad_values, *bad_shapes])})
     for _ in range(2):
         found = rows_of(intake.scan_exports(warehouse, folder), "record_no", "status", *LINE_COLUMNS)
     statuses_and_nulls = [(row[1], row.count(None)) for row in found]
-    assert statuses_and_nulls == [("ok", 0), ("ok", 8)] + [("bad_value", 1)] * 10 + [("bad_shape", 8)] * 4
+    assert statuses_and_nulls == [("ok", 0), ("ok", 8)] + [("bad_value", 1)] * 10 + [("bad_shape", 8)] * 6
     quarantined = rows_of(warehouse.table(MALFORMED_RECORDS).read(), "record_no", "raw_text")
     assert quarantined == list(enumerate(bad_values + bad_shapes, 3))
     with pytest.raises(ValueError, match="Record 3 of a.csv"):

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup
-from tillroll.runtime.folders import Folder
 from tillroll.runtime.scratch import materialize
-from tillroll.sources.lines import LINE_COLUMNS, LINE_TYPES, source_file_name, with_positions
+from tillroll.sources.files import ANY_NAME, file_name, plain_path, read_all
+from tillroll.sources.lines import LINE_COLUMNS, LINE_TYPES, with_positions
 
 OK, BAD_VALUE, BAD_SHAPE = "ok", "bad_value", "bad_shape"
 
@@ -16,39 +16,45 @@ VALUE_FORMS = {
     "invoice_date": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
     "unit_price": r"[+-]?(\d+\.?\d*|\.\d+)",
 }
+# The CSV parser aborts on a line of very many fields, so it only sees lines that have eight.
+_FIELD = '(?>"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+_EIGHT_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LINE_COLUMNS) - 1}}}\z"
 _FIELDS = ", ".join(f"{name} STRING" for name in (*LINE_COLUMNS, "misshapen"))
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "misshapen"}
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
-    """One row per record of a file or folder: ``file_name``, ``record_no``, the line and its ``status``.
+    """One row per record at or below ``location``: ``file_name``, ``record_no``, the line, ``status`` and ``path``.
 
     Malformed records also have their ``raw_text``. Large files are read in splits, and each split's
     records are numbered on from the counts of the splits before it.
     """
-    text = spark.read.schema("value STRING").text(Folder(spark, location).require().uri, lineSep="\n")
     line = F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
-    records = text.filter(line != "").select(
-        source_file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        line.alias("raw_text"),
-        F.from_csv(line, _FIELDS, _DIALECT).alias("fields"),
-    )
-    typed = materialize(_with_types(records))
 
-    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    def read(folder: str) -> DataFrame:
+        text = spark.read.load(folder, "text", "value STRING", lineSep="\n", recursiveFileLookup=True, **ANY_NAME)
+        return text.filter(line != "").select(
+            plain_path(F.col("_metadata.file_path")).alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            line.alias("raw_text"),
+            F.from_csv(F.when(line.rlike(_EIGHT_FIELDS), line), _FIELDS, _DIALECT).alias("fields"),
+        )
+
+    typed = materialize(_with_types(read_all(spark, location, read)))
+
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        typed.groupBy("file_name", "split")
+        typed.groupBy("path", "split")
         .agg(F.min("serial").alias("first"), F.count("*").alias("count"))
-        .select("file_name", "split", (F.zeroifnull(F.sum("count").over(earlier)) - F.col("first")).alias("shift"))
+        .select("path", "split", (F.zeroifnull(F.sum("count").over(earlier)) - F.col("first")).alias("shift"))
     )
     # The header comes out as record 0.
     return (
-        lookup(typed, splits, ["file_name", "split"], "inner")
+        lookup(typed, splits, ["path", "split"], "inner")
         .withColumn("record_no", F.col("serial") + F.col("shift"))
         .filter(F.col("record_no") > 0)
-        .select("file_name", "record_no", *LINE_COLUMNS, "status", "raw_text")
+        .select(file_name().alias("file_name"), "record_no", *LINE_COLUMNS, "status", "raw_text", "path")
     )
 
 
@@ -59,11 +65,11 @@ def malformed(records: DataFrame) -> DataFrame:
 
 def raw_lines(records: DataFrame) -> DataFrame:
     """The sound records with a ``src_pos`` that follows file name and record number."""
-    return with_positions(records.filter(F.col("status") == OK), ["file_name"], "record_no")
+    return with_positions(records.filter(F.col("status") == OK), ["file_name", "path"], "record_no")
 
 
 def _with_types(records: DataFrame) -> DataFrame:
-    well_shaped = F.col("fields.misshapen").isNull()
+    well_shaped = F.col("fields").isNotNull() & F.col("fields.misshapen").isNull()
 
     def value(name: str) -> Column:
         field = F.when(well_shaped, F.nullif(F.col("fields")[name], F.lit("")))

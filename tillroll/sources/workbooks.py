@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from itertools import islice
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.functions.dates import clock_time
-from tillroll.runtime.folders import Folder
-from tillroll.runtime.frames import small_frame
 from tillroll.runtime.scratch import materialize
 from tillroll.sources import xlsx
+from tillroll.sources.files import binary_files, empty_files, file_name, read_all
 from tillroll.sources.lines import LINE_COLUMNS, TITLES, MissingColumnsError, with_positions
 
 log = logging.getLogger(__name__)
@@ -76,23 +74,14 @@ class Workbooks:
             raise MissingColumnsError(failed.file_name, failed.missing_titles.split(","))
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files at or below ``location``, except hidden ones, whose names start with ``_`` or ``.``."""
-    return spark.read.load(Folder(spark, location).require().uri, "binaryFile", recursiveFileLookup=True)
-
-
-def empty_files(files: DataFrame) -> DataFrame:
-    """The ``path`` and ``content`` of files without bytes, which Spark lists but passes over in silence."""
-    # The listing has escaped URIs, where the path column has plain text and no empty authority.
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    listed = small_frame(files.sparkSession, paths, "path STRING")
-    return listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
-
-
 def read_workbooks(spark: SparkSession, location: str) -> Workbooks:
     """Read one workbook or a folder of them, and log how many files did not pass."""
-    files = list_files(spark, location)
-    workbooks = parse_workbooks(files.select("path", "content").union(empty_files(files)))
+
+    def read(folder: str) -> DataFrame:
+        files = binary_files(spark, folder)
+        return files.union(empty_files(files))
+
+    workbooks = parse_workbooks(read_all(spark, location, read))
     failures = workbooks.failed_files().groupBy("status").agg(F.count("*"), F.min("file_name"))
     for status, count, example in failures.collect():
         log.warning("%d workbook(s) have status %s, the first being %s", count, status, example)
@@ -121,7 +110,7 @@ def _cells(files: DataFrame) -> DataFrame:
 def _verdicts(cells: DataFrame) -> DataFrame:
     missing = F.array_join(F.array_except(F.lit(sorted(TITLES)), "titles"), ",")
     return cells.filter(F.col("sheet_no").isNull()).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        file_name().alias("file_name"),
         F.when(missing == "", PASSED).when(missing != "", MISSING_COLUMNS).otherwise(UNREADABLE).alias("status"),
         missing.alias("missing_titles"),
         "sheet_count",
@@ -146,7 +135,10 @@ def _cell_reader(batch_rows: int = 10_000) -> Callable[[Iterator[pa.RecordBatch]
                     "counts_from_1904": book.counts_from_1904,
                 }
             yield {"path": path, "titles": list(book.titles_seen), "sheet_count": len(book.sheets)}
-        except xlsx.DAMAGE as error:
+        except MemoryError:
+            raise
+        except Exception as error:
+            # The bytes are in memory already, so whatever the zip and XML readers raise is about the bytes.
             yield {"path": path, "problem": repr(error)}
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

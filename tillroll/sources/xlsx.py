@@ -3,13 +3,9 @@
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
-# What a cut-off, encrypted or foreign file raises on its way through the zip and XML readers.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
-
 Cells = list[str | None]
 
 
@@ -37,6 +33,8 @@ class Workbook:
             row_no = 0
             for row in self._stream(member, "row"):
                 row_no = int(row.get("r", row_no + 1))
+                if not 0 < row_no < 2**31:
+                    raise ValueError(f"No sheet has a row {row_no}")
                 if row_no == 1:
                     leftmost = {text: column for column, text, _ in reversed(list(self._cells(row)))}
                     slots = {leftmost[title]: slot for slot, title in enumerate(titles) if title in leftmost}
