@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tests import building
 from tests.awkward_data import awkward_tables
-from tests.comparing import assert_same, query, rows_of
+from tests.comparing import assert_same, query, rows_of, rows_shuffled
 from tillroll.plans.cleaning_sql import CLEAN_LINES, REJECTED_LINES
 from tillroll.plans.normalize_sql import PRICED_LINES
 from tillroll.sources.dataset import Dataset
 from tillroll.sources.lines import TITLES
-from tillroll.streaming import batches, customers, inbox, lines
+from tillroll.streaming import customers, inbox, lines, state
 from tillroll.warehouse.schema import REJECTED_FILES
 from tillroll.warehouse.table import Table
 
@@ -24,7 +24,7 @@ from tillroll.warehouse.table import Table
 @pytest.fixture
 def play(monkeypatch):
     """Runs a job after each arrival. The second run fails just after writing one table, and is repeated."""
-    monkeypatch.setattr(batches, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(state, "COMPACT_EVERY", 1)
 
     def run(start, arrivals, fail_after: str) -> None:
         publish = Table._publish
@@ -142,17 +142,36 @@ def test_late_orders_lengthen_and_join_spells(spark, warehouse, awkward_dir, fol
             churned_on = days[-1] + timedelta(91) if (today - days[-1]).days >= 91 else None
             expected.append((customer, days[0], days[-1], len(days), churned_on, days is not spells[-1]))
     assert rows_of(customers.churn_events(warehouse)) == expected
-    assert warehouse.table(customers.CUSTOMER_SPELLS).tags() == ["customer_spells-2"]
+    versions = warehouse.table(customers.CUSTOMER_SPELLS).read()
+    compacted = versions.join(versions.filter("batch_no = 2").select("shard"), "shard", "left_semi")
+    earlier_versions = compacted.filter("batch_no < 2").groupBy("customer_id").agg(F.count_distinct("batch_no"))
+    assert {count for _, count in earlier_versions.collect()} == {1}
 
 
-def test_each_workbook_lands_once_and_bad_files_do_not_stop_the_inbox(warehouse, tmp_path, folder, play):
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("job", [lines.start_cleaning, lines.start_weekly_demand])
+def test_a_small_batch_does_not_shuffle_the_history_of_its_months(spark, warehouse, folder, job):
+    history = building.lines(spark, {}).withColumn("src_pos", F.explode(F.sequence(F.lit(1), F.lit(20_025))))
+    history = history.withColumns({"src_pos": F.col("src_pos").cast("long"), "invoice_no": F.hex("src_pos")})
+    bulk, few = arrivals_of(history, folder, "src_pos <= 20000", "src_pos > 20000")
+
+    def run() -> None:
+        job(lines.watch_lines(spark, folder), warehouse).awaitTermination()
+
+    bulk()
+    run()
+    few()
+    assert 25 <= rows_shuffled(spark, run) < 300
+
+
+def test_each_workbook_lands_once_and_bad_files_do_not_stop_the_inbox(warehouse, tmp_path, folder, play, caplog):
     # The two files that are no workbooks are made up for this test.
     one, two = building.workbook([TITLES, [1]]), building.workbook([TITLES, [2], [3]])
     waves = [
         {"a.xlsx": one, "b.xlsx": b"not a workbook"},
         {"c.xlsx": two, "d.xlsx": two, "e.xlsx": one, "f.xlsx": building.workbook([TITLES[1:], [4]])},
         {"g.xlsx": b"not a workbook", "h i.xlsx": b""},
-        {"j.xlsx": b""},
+        {"j.xlsx": b"", ".k.xlsx.part": one[:50]},
     ]
 
     def arrive(number: int) -> None:
@@ -174,3 +193,4 @@ def test_each_workbook_lands_once_and_bad_files_do_not_stop_the_inbox(warehouse,
         ("j.xlsx", "resent", "h i.xlsx", 0),
     ]
     assert rows_of(warehouse.table(REJECTED_FILES).read(), "file_name") == [("b.xlsx",), ("f.xlsx",), ("h i.xlsx",)]
+    assert "1 file(s) in" in caplog.text

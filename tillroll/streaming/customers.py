@@ -3,20 +3,19 @@
 A batch appends new versions for the customers that it touches instead of rewriting everyone's.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.money import total, worth
 from tillroll.marts.customer_features import CHURN_DAYS
-from tillroll.operators.joins import lookup
 from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint
 from tillroll.sources.dataset import SCHEMAS
-from tillroll.streaming.batches import BATCH_NO, Batch, latest_versions, start, watch
+from tillroll.streaming.batches import Batch, start, watch
+from tillroll.streaming.state import BATCH_NO, SHARD, State
 from tillroll.warehouse.schema import TableSpec
 from tillroll.warehouse.store import Warehouse
-from tillroll.warehouse.table import Table
 
 CUSTOMER_TOTALS = TableSpec(
     "customer_totals",
@@ -27,24 +26,34 @@ CUSTOMER_TOTALS = TableSpec(
         "frequency": "BIGINT",
         "monetary_value": "DECIMAL(28,2)",
         BATCH_NO: "BIGINT",
+        SHARD: "INT",
     },
-    key=("customer_id",),
+    partition_by=SHARD,
     comment="Each customer's totals after each batch that changed them",
 )
+COUNTED_INVOICES = TableSpec(
+    "customer_totals_invoices",
+    {"customer_id": "STRING", "invoice_no": "STRING", SHARD: "INT"},
+    partition_by=SHARD,
+    comment="The invoices in each customer's frequency",
+)
 ARRIVED_ORDERS = TableSpec(
     "customer_totals_orders",
-    {"order_id": "BIGINT", "customer_id": "STRING", "invoice_no": "STRING"},
-    comment="Orders that have arrived, for items that come after them",
-)
-EARLY_ITEMS = TableSpec(
-    "customer_totals_early_items",
-    {"order_id": "BIGINT", "monetary_value": "DECIMAL(28,2)"},
-    comment="The worth of items that came before their order",
+    {"order_id": "BIGINT", "customer_id": "STRING", "monetary_value": "DECIMAL(28,2)", SHARD: "INT"},
+    partition_by=SHARD,
+    comment="The customer of each order that has arrived, and the worth of items that came before their order",
 )
 CUSTOMER_SPELLS = TableSpec(
     "customer_spells",
-    {"customer_id": "STRING", "spell_start": "DATE", "spell_end": "DATE", "order_count": "BIGINT", BATCH_NO: "BIGINT"},
-    key=("customer_id",),
+    {
+        "customer_id": "STRING",
+        "spell_start": "DATE",
+        "spell_end": "DATE",
+        "order_count": "BIGINT",
+        BATCH_NO: "BIGINT",
+        SHARD: "INT",
+    },
+    partition_by=SHARD,
     comment="Each customer's spells of activity after each batch that changed them",
 )
 
@@ -61,39 +70,40 @@ def watch_items(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 def start_totals(orders: DataFrame, items: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``customer_totals`` current. An item counts once both it and its order are there, in either order."""
-    totals, arrived, early = map(warehouse.table, (CUSTOMER_TOTALS, ARRIVED_ORDERS, EARLY_ITEMS))
+    invoice = ["customer_id", "invoice_no"]
+    totals = _per_customer(warehouse, CUSTOMER_TOTALS)
+    counted = State(warehouse.table(COUNTED_INVOICES), invoice)
+    arrived = State(warehouse.table(ARRIVED_ORDERS), ["order_id"])
 
     def handle(batch: Batch) -> None:
-        is_item = F.col("item_id").isNotNull()
-        new_orders, old_orders = batch.rows.filter(~is_item), arrived.read(without=batch.tag)
-        near_id, near_invoice = _ranges_of(batch.rows, "order_id", "invoice_no")
+        is_item, is_worth = F.col("item_id").isNotNull(), F.col("monetary_value").isNotNull()
+        new_orders, earlier = batch.rows.filter(~is_item), arrived.touched_by(batch, batch.rows)
+        buyers = new_orders.select("order_id", "customer_id")
 
-        known = old_orders.filter(near_id).union(new_orders.select(old_orders.columns))
+        known = buyers.union(earlier.filter(~is_worth).select(buyers.columns))
         new_spend = batch.rows.filter(is_item).groupBy("order_id").agg(total(worth()).alias("monetary_value"))
         new_spend = checkpoint(new_spend.join(known.withColumn("has_order", F.lit(True)), "order_id", "left"))
-        waiting_spend = early.read(without=batch.tag).filter(near_id).join(new_orders, "order_id")
+        early_spend = new_spend.filter(F.col("has_order").isNull())
+        waiting_spend = earlier.filter(is_worth).drop("customer_id").join(buyers, "order_id")
 
-        invoice = ["customer_id", "invoice_no"]
-        old_invoices = old_orders.filter(near_invoice).select(invoice).distinct()
-        new_invoices = new_orders.select(invoice).subtract(old_invoices).withColumn("frequency", F.lit(1))
+        new_invoices = checkpoint(new_orders.select(invoice).subtract(counted.touched_by(batch, new_orders)))
+        frequencies = new_invoices.withColumn("frequency", F.lit(1))
         times = new_orders.selectExpr("customer_id", "invoice_date AS first_order", "invoice_date AS last_order")
 
-        changes = checkpoint(_sum_totals(times, new_invoices, new_spend, waiting_spend))
-        updated = _sum_totals(changes, _current_rows_of(changes, totals, batch))
+        changes = checkpoint(_sum_totals(times, frequencies, new_spend, waiting_spend))
         writes = [
-            lambda: totals.append(batch.as_versions(updated), batch.tag),
-            lambda: arrived.append(new_orders, batch.tag),
-            lambda: early.append(new_spend.filter(F.col("has_order").isNull()), batch.tag),
+            lambda: totals.append(batch, _sum_totals(changes, totals.touched_by(batch, changes))),
+            lambda: counted.append(batch, new_invoices),
+            lambda: arrived.append(batch, buyers.unionByName(early_spend, allowMissingColumns=True)),
         ]
         in_parallel(warehouse.spark, writes)
 
-    arrivals = orders.unionByName(items, allowMissingColumns=True)
-    return start(arrivals, warehouse, CUSTOMER_TOTALS.name, handle, every, state=[totals, arrived, early])
+    return start(orders.unionByName(items, allowMissingColumns=True), warehouse, CUSTOMER_TOTALS.name, handle, every)
 
 
 def current_totals(warehouse: Warehouse) -> DataFrame:
     """Each customer's first and last order time, distinct invoices and spend so far."""
-    return latest_versions(warehouse.table(CUSTOMER_TOTALS).read(), ["customer_id"]).drop(BATCH_NO)
+    return _per_customer(warehouse, CUSTOMER_TOTALS).current()
 
 
 def start_spells(
@@ -104,7 +114,7 @@ def start_spells(
     A new order day is a spell of one day that is merged with the stored ones, so a late order can
     lengthen a spell or join two. Orders without a customer are kept too, as they show how far time has come.
     """
-    spells = warehouse.table(CUSTOMER_SPELLS)
+    spells = _per_customer(warehouse, CUSTOMER_SPELLS)
     in_order = Window.partitionBy("customer_id").orderBy("spell_start", "spell_end")
     reached = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -114,7 +124,7 @@ def start_spells(
             F.count("*").alias("order_count")
         )
         merged = (
-            days.unionByName(_current_rows_of(days, spells, batch))
+            days.unionByName(spells.touched_by(batch, batch.rows))
             .withColumn("after_silence", F.datediff("spell_start", reached) > churn_days)
             .withColumn("spell_no", F.count_if("after_silence").over(in_order))
             .groupBy("customer_id", "spell_no")
@@ -124,33 +134,23 @@ def start_spells(
                 F.sum("order_count").alias("order_count"),
             )
         )
-        spells.append(batch.as_versions(merged), batch.tag)
+        spells.append(batch, merged)
 
-    return start(orders, warehouse, CUSTOMER_SPELLS.name, handle, every, state=[spells])
+    return start(orders, warehouse, CUSTOMER_SPELLS.name, handle, every)
 
 
 def churn_events(warehouse: Warehouse, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Each spell, the day on which the silence after it became churn, and whether the customer came back."""
-    versions = warehouse.table(CUSTOMER_SPELLS).read()
-    today = versions.agg(F.max("spell_end")).scalar()
+    spells = _per_customer(warehouse, CUSTOMER_SPELLS)
+    today = spells.table.read().agg(F.max("spell_end")).scalar()
     silent_on = F.date_add("spell_end", churn_days + 1)
     next_spell = F.lead("spell_start").over(Window.partitionBy("customer_id").orderBy("spell_start"))
-    current = latest_versions(versions.filter(F.col("customer_id").isNotNull()), ["customer_id"]).drop(BATCH_NO)
-    return current.withColumns(
-        {"churned_on": F.when(silent_on <= today, silent_on), "came_back": next_spell.isNotNull()}
-    )
-
-
-def _ranges_of(rows: DataFrame, *columns: str) -> list[Column]:
-    """Per column, the test for lying within its values in ``rows``, by which Parquet skips older state."""
-    ends = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
-    return [F.col(name).between(*pair) for name, pair in zip(columns, ends, strict=True)]
+    events = {"churned_on": F.when(silent_on <= today, silent_on), "came_back": next_spell.isNotNull()}
+    return spells.current().filter(F.col("customer_id").isNotNull()).withColumns(events)
 
 
-def _current_rows_of(touched: DataFrame, table: Table, batch: Batch) -> DataFrame:
-    customers = touched.select("customer_id").distinct()
-    versions = lookup(table.read(without=batch.tag), customers, ["customer_id"], "left_semi", match_nulls=True)
-    return latest_versions(versions, ["customer_id"]).drop(BATCH_NO)
+def _per_customer(warehouse: Warehouse, spec: TableSpec) -> State:
+    return State(warehouse.table(spec), ["customer_id"])
 
 
 def _sum_totals(first: DataFrame, *others: DataFrame) -> DataFrame:

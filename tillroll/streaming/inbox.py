@@ -1,5 +1,7 @@
 """Watching a folder for workbooks and landing each one's lines exactly once."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,15 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.joins import lookup
 from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint, materialize
+from tillroll.sources.files import ANY_NAME, binary_files, empty_files, file_name, unlisted_count
 from tillroll.sources.lines import LINE_TYPES
-from tillroll.sources.workbooks import empty_files, list_files, parse_workbooks
+from tillroll.sources.workbooks import parse_workbooks
 from tillroll.streaming.batches import BINARY_FILE, Batch, start, watch
+from tillroll.streaming.state import SHARD, State
 from tillroll.warehouse.schema import REJECTED_FILES, TableSpec
 from tillroll.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 INBOX_LEDGER = TableSpec(
     "inbox_ledger",
-    {"file_name": "STRING", "status": "STRING", "original_name": "STRING", "digest": "STRING", "path": "STRING"},
+    dict.fromkeys(("file_name", "status", "original_name", "digest", "path"), "STRING") | {SHARD: "INT"},
+    partition_by=SHARD,
     comment="Every file that has arrived, with the SHA-256 of its bytes",
 )
 LANDED_LINES = TableSpec(
@@ -26,15 +33,22 @@ LANDED_LINES = TableSpec(
 
 
 def start_inbox(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Land valid workbooks and quarantine the others. A file whose bytes came before is noted, but not parsed."""
-    spark, ledger = warehouse.spark, warehouse.table(INBOX_LEDGER)
+    """Land valid workbooks and quarantine the others. A file whose bytes came before is noted, but not parsed.
+
+    A name that starts with ``_`` or ``.`` marks an upload in progress. Such files wait until they are renamed,
+    and each batch logs how many there are.
+    """
+    spark, ledger = warehouse.spark, State(warehouse.table(INBOX_LEDGER), ["digest"])
 
     def handle(batch: Batch) -> None:
-        noted = ledger.read(without=batch.tag)
-        new_and_empty = materialize(empty_files(list_files(spark, folder)).join(noted, "path", "left_anti"))
-        files = batch.rows.select("path", "content").union(new_and_empty)
-        name = F.substring_index("path", "/", -1).alias("file_name")
-        arrivals = checkpoint(files.select("path", name, F.sha2("content", 256).alias("digest")))
+        listed = binary_files(spark, folder)
+        if waiting := unlisted_count(listed, folder):
+            log.warning("%d file(s) in %s have hidden names, and wait to be renamed", waiting, folder)
+        files = batch.rows.select("path", "content").union(empty_files(listed))
+        digest = F.sha2("content", 256).alias("digest")
+        offered = checkpoint(files.select("path", file_name().alias("file_name"), digest))
+        noted = materialize(ledger.touched_by(batch, offered))
+        arrivals = checkpoint(offered.join(noted, "path", "left_anti"))
         earlier = noted.select(*arrivals.columns, F.lit(False).alias("is_new"))
         originals = (
             earlier.union(arrivals.withColumn("is_new", F.lit(True)))
@@ -46,16 +60,16 @@ def start_inbox(folder: str, warehouse: Warehouse, every: str | None = None) ->
             .filter(F.col("path") != F.col("original.path"))
             .select("path", F.lit("resent").alias("status"), F.col("original.file_name").alias("original_name"))
         )
-        workbooks = parse_workbooks(files.join(resent, "path", "left_anti"))
+        workbooks = parse_workbooks(files.join(resent, "path", "left_anti").join(noted, "path", "left_anti"))
         verdicts = resent.unionByName(workbooks.files.select("path", "status"), allowMissingColumns=True)
         writes = [
             lambda: warehouse.table(LANDED_LINES).append(workbooks.accepted_lines(), batch.tag),
             lambda: warehouse.table(REJECTED_FILES).append(workbooks.failed_files(), batch.tag),
-            lambda: ledger.append(arrivals.join(verdicts, "path"), batch.tag),
+            lambda: ledger.append(batch, arrivals.join(verdicts, "path")),
         ]
         in_parallel(warehouse.spark, writes)
 
-    return start(watch(spark, folder, BINARY_FILE, "binaryFile"), warehouse, "inbox", handle, every, state=[ledger])
+    return start(watch(spark, folder, BINARY_FILE, "binaryFile", **ANY_NAME), warehouse, "inbox", handle, every)
 
 
 def inbox_report(warehouse: Warehouse) -> DataFrame:

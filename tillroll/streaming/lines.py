@@ -17,6 +17,7 @@ from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint, materialize
 from tillroll.sources.lines import LINE_COLUMNS, LINE_TYPES, validate
 from tillroll.streaming.batches import Batch, start, watch
+from tillroll.streaming.state import State
 from tillroll.warehouse.ingestion import ingest
 from tillroll.warehouse.schema import TableSpec, ddl
 from tillroll.warehouse.store import Warehouse
@@ -55,22 +56,11 @@ def watch_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return watch(spark, folder, RAW_LINES, **options)
 
 
-class _SeenLines:
+def _seen_lines(warehouse: Warehouse, job: str) -> State:
     """The keys of the lines that a job has kept. Copies share their date, so a batch reads only its own months."""
-
-    def __init__(self, warehouse: Warehouse, job: str):
-        columns = {"month": "DATE", "src_pos": "BIGINT", **{name: LINE_TYPES[name] for name in cleaning.DUPLICATE_KEY}}
-        self.table = warehouse.table(TableSpec(f"{job}_keys", columns, partition_by="month"))
-        self.month = F.coalesce(month_start("invoice_date"), F.lit(date(1970, 1, 1)))
-
-    def before(self, batch: Batch) -> DataFrame:
-        """The lines of earlier batches that this one may repeat."""
-        months = [month for (month,) in batch.rows.select(self.month).distinct().collect()]
-        return self.table.read(without=batch.tag, partitions=months)
-
-    def remember(self, batch: Batch, kept: DataFrame) -> None:
-        keys = kept.withColumn("month", self.month).select(*self.table.spec.columns)
-        self.table.append(keys.hint("rebalance", "month"), batch.tag)
+    columns = {"month": "DATE", "src_pos": "BIGINT", **{name: LINE_TYPES[name] for name in cleaning.DUPLICATE_KEY}}
+    table = warehouse.table(TableSpec(f"{job}_keys", columns, partition_by="month"))
+    return State(table, cleaning.DUPLICATE_KEY, F.coalesce(month_start("invoice_date"), F.lit(date(1970, 1, 1))))
 
 
 def start_cleaning(
@@ -80,20 +70,20 @@ def start_cleaning(
     rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES,
 ) -> StreamingQuery:
     """Append kept lines to ``clean_lines`` and the others to ``removed_lines``. A copy is caught however late."""
-    seen = _SeenLines(warehouse, CLEAN_LINES.name)
+    seen = _seen_lines(warehouse, CLEAN_LINES.name)
 
     def handle(batch: Batch) -> None:
         raw = batch.rows.select("src_pos", *LINE_COLUMNS)
-        classified = materialize(cleaning.classify(raw, rules, seen=seen.before(batch)))
+        classified = materialize(cleaning.classify(raw, rules, seen=seen.touched_by(batch, raw)))
         kept = cleaning.recase_descriptions(cleaning.kept_lines(classified))
         writes = [
             lambda: warehouse.table(CLEAN_LINES).append(kept, batch.tag),
             lambda: warehouse.removed_lines.append(cleaning.removed_lines(classified), batch.tag),
-            lambda: seen.remember(batch, classified.filter(F.col("reason").isNull())),
+            lambda: seen.append(batch, classified.filter(F.col("reason").isNull())),
         ]
         in_parallel(warehouse.spark, writes)
 
-    return start(validate(lines), warehouse, CLEAN_LINES.name, handle, every, state=[seen.table])
+    return start(validate(lines), warehouse, CLEAN_LINES.name, handle, every)
 
 
 def start_weekly_demand(
@@ -103,14 +93,14 @@ def start_weekly_demand(
     rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES,
 ) -> StreamingQuery:
     """Add cleaned lines to ``live_demand`` by their own date, rewriting only the weeks that a batch touches."""
-    mart, seen = warehouse.table(LIVE_DEMAND), _SeenLines(warehouse, LIVE_DEMAND.name)
+    mart, seen = warehouse.table(LIVE_DEMAND), _seen_lines(warehouse, LIVE_DEMAND.name)
     add_up = dict.fromkeys(("line_count", "units_sold", "revenue"), add)
 
     def handle(batch: Batch) -> None:
         # Demand needs only the columns in which copies agree, so it does not matter which copy is kept.
+        valid = cleaning.drop_invalid(batch.rows, rules)
         unseen = checkpoint(
-            cleaning.drop_invalid(batch.rows, rules)
-            .unionByName(seen.before(batch).withColumn("is_old", F.lit(True)), allowMissingColumns=True)
+            valid.unionByName(seen.touched_by(batch, valid).withColumn("is_old", F.lit(True)), allowMissingColumns=True)
             .groupBy(*cleaning.DUPLICATE_KEY)
             .agg(F.min("src_pos").alias("src_pos"), F.count("is_old").alias("old_copies"))
             .filter(F.col("old_copies") == 0)
@@ -118,10 +108,10 @@ def start_weekly_demand(
         priced = price_lines(unseen.withColumn("stock_code", strip("stock_code")))
         sold = priced.dropna(subset=["stock_code", "invoice_date", "line_total"])
         changes = weekly_totals(sold, F.count("*").alias("line_count"))
-        writes = [lambda: mart.merge(changes, add_up, batch.tag), lambda: seen.remember(batch, unseen)]
+        writes = [lambda: mart.merge(changes, add_up, batch.tag), lambda: seen.append(batch, unseen)]
         in_parallel(warehouse.spark, writes)
 
-    return start(validate(lines), warehouse, LIVE_DEMAND.name, handle, every, state=[mart, seen.table])
+    return start(validate(lines), warehouse, LIVE_DEMAND.name, handle, every)
 
 
 def start_ingestion(
