@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import NOON, items, orders, table
-from tests.comparing import query, rows_of
+from tests.comparing import query, rows_of, rows_shuffled
 from tillroll.analytics import baskets, customers, returns
 from tillroll.plans import products, profiling, sales
 from tillroll.plans.cleaning_sql import RAW_LINES
@@ -49,6 +49,16 @@ def test_a_basket_with_the_whole_catalogue_counts_without_being_expanded(spark):
     assert rows_of(baskets.basket_pairs(held).groupBy("together").count()) == [(5, 20_000)]
 
 
+def test_large_baskets_of_rare_codes_shuffle_far_fewer_rows_than_their_pairs(spark):
+    """The 60 baskets hold over 20 million pairs. Only codes that are in the same five baskets are frequent ones."""
+    dice = random.Random(6)
+    homes = [tuple(sorted(dice.sample(range(60), 5))) for _ in range(10_000)]
+    held = items(spark, *({"order_id": home, "stock_code": str(n)} for n in range(10_000) for home in homes[n]))
+    found = []
+    assert rows_shuffled(spark, lambda: found.extend(baskets.basket_pairs(held).collect())) < 1_000_000
+    assert len(found) == sum(count * (count - 1) // 2 for count in Counter(homes).values()) > 0
+
+
 @pytest.mark.usefixtures("spread_out")
 def test_itemsets_equal_brute_force(spark):
     found = baskets.frequent_itemsets(as_items(spark, random_baskets()), min_baskets=4, block=8)

@@ -8,7 +8,7 @@ from fractions import Fraction
 from functools import cached_property, reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import connected_components
@@ -19,8 +19,9 @@ from tillroll.runtime.scratch import checkpoint, materialize
 from tillroll.runtime.session import shuffle_partitions
 from tillroll.runtime.tally import Tally
 
-# A basket with more codes than this is wide.
+# The most codes of one basket that a row holds, and the size above which a basket is wide.
 BLOCK = 1_024
+WIDE = 64
 # Spark thins out each task's rows before a top-k shuffle only for k up to this.
 _MOST_DEFERRED = 1_000
 
@@ -28,40 +29,78 @@ _MOST_DEFERRED = 1_000
 class Baskets:
     """The baskets of ``items``, ready for counting sets that share at least ``min_baskets`` of them.
 
-    ``min_share`` raises that threshold to a share of all baskets. No row ever holds much more than
-    ``block`` codes of a basket.
+    ``min_share`` raises that threshold to a share of all baskets, and pairs must also share ``min_overlap``
+    of the baskets that hold either code. No row ever holds much more than ``block`` codes of a basket.
+
+    While pairs are counted, a code goes by an integer and carries a signature with one of 64 bits set for each
+    of its baskets. A bit that only one of two codes has stands for a basket that they do not share, which rules
+    out most pairs of rare codes before any shuffle (Sandes, Teodoro and Melo, Information Systems 2020).
     """
 
-    def __init__(self, items: DataFrame, min_baskets: int, min_share: Fraction = Fraction(0), block: int = BLOCK):
-        self.block = block
+    def __init__(
+        self,
+        items: DataFrame,
+        min_baskets: int,
+        min_share: Fraction = Fraction(0),
+        block: int = BLOCK,
+        min_overlap: Fraction = Fraction(0),
+    ):
+        self.block, self.wide, self.min_overlap = block, min(block, WIDE), min_overlap
         members = materialize(items.select("order_id", F.col("stock_code").alias("code")).dropna().distinct())
         sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-        supports = members.groupBy("code").agg(F.count("*").alias("support"))
-        found = Tally(baskets=F.count("*"), wide=F.count_if(F.col("size") > block))
-        self.sizes, self.supports = in_parallel(
-            items.sparkSession, [lambda: checkpoint(sizes, found), lambda: materialize(supports)]
+        signature = F.expr("bit_or(shiftleft(1L, hash(order_id) & 63)) AS signature")
+        codes = members.groupBy("code").agg(F.count("*").alias("support"), signature)
+        codes = codes.withColumn("id", F.monotonically_increasing_id())
+        found = Tally(baskets=F.count("*"), wide=F.count_if(F.col("size") > self.wide))
+        self.sizes, self._codes = in_parallel(
+            items.sparkSession, [lambda: checkpoint(sizes, found), lambda: materialize(codes)]
         )
+        self.supports = self._codes.select("code", "support")
         self.count, self.has_wide = found["baskets"], found["wide"] > 0
         self.threshold = max(min_baskets, ceil(self.count * min_share))
-        self.members = members.join(self.supports.filter(F.col("support") >= self.threshold), "code", "left_semi")
+        frequent = members.join(self._codes.filter(F.col("support") >= self.threshold), "code")
+        self.members = frequent.select("order_id", "code")
+        entry = F.struct(F.col("id").alias("code"), "support", "signature")
+        self._entries = frequent.select("order_id", F.col("id").alias("code"), entry.alias("entry"))
 
     @cached_property
     def pairs(self) -> DataFrame:
         """Frequent pairs: ``code_a`` before ``code_b``, ``together``, ``support_a`` and ``support_b``."""
-        counted = self._count_with_deferral() if self.has_wide else _count_pairs(_pairs_within(self._narrow_blocks()))
+        counted = self._count_with_deferral() if self.has_wide else self._count(_pairs_within(self._narrow_blocks()))
+        named = self._codes.select("id", F.struct("code", "support"))
+        first, second = F.least("one", "other"), F.greatest("one", "other")
         return (
             counted.filter(F.col("together") >= self.threshold)
-            .join(self.supports.toDF("code_a", "support_a"), "code_a")
-            .join(self.supports.toDF("code_b", "support_b"), "code_b")
+            .join(named.toDF("code_a", "one"), "code_a")
+            .join(named.toDF("code_b", "other"), "code_b")
+            .filter(self._is_enough(F.col("together")))
+            .select(first["code"], second["code"], "together", first["support"], second["support"])
+            .toDF("code_a", "code_b", "together", "support_a", "support_b")
         )
 
+    def _is_enough(self, together: Column) -> Column:
+        """Whether ``one`` and ``other`` are a wanted pair if they share so many baskets."""
+        either, overlap = F.col("one.support") + F.col("other.support") - together, self.min_overlap
+        return (together >= self.threshold) & (together * overlap.denominator >= either * overlap.numerator)
+
+    def _count(self, sightings: DataFrame) -> DataFrame:
+        """How often each pair is sighted, leaving out pairs whose signatures show that they share too little."""
+
+        def reach(code: Column, partner: Column) -> Column:
+            return code["support"] - F.bit_count(code["signature"].bitwiseAND(F.bitwise_not(partner["signature"])))
+
+        one, other = F.col("one"), F.col("other")
+        possible = sightings.filter(self._is_enough(F.least(reach(one, other), reach(other, one))))
+        ends = F.least("one.code", "other.code").alias("code_a"), F.greatest("one.code", "other.code").alias("code_b")
+        return possible.groupBy(*ends).agg(F.count("*").alias("together"))
+
     @cached_property
     def _wide_sizes(self) -> DataFrame:
-        return materialize(self.sizes.filter(F.col("size") > self.block))
+        return materialize(self.sizes.filter(F.col("size") > self.wide))
 
     def _narrow_blocks(self) -> DataFrame:
-        narrow = self.members.join(self._wide_sizes, "order_id", "left_anti") if self.has_wide else self.members
-        return _spread(narrow, "order_id").groupBy("order_id").agg(F.collect_list("code").alias("codes"))
+        narrow = self._entries.join(self._wide_sizes, "order_id", "left_anti") if self.has_wide else self._entries
+        return _spread(narrow, "order_id").groupBy("order_id").agg(F.collect_list("entry").alias("codes"))
 
     def _count_with_deferral(self) -> DataFrame:
         """Count pairs with a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006).
@@ -70,15 +109,15 @@ class Baskets:
         that a frequent pair shares is then deferred by neither code, so the pair still turns up. The
         deferred baskets are checked only for the pairs that did.
         """
-        wide = materialize(self.members.join(self._wide_sizes, "order_id"))
+        wide = materialize(self._entries.join(self._wide_sizes, "order_id"))
         widest = top_per_group(wide, ["code"], [F.desc("size"), "order_id"], min(self.threshold - 1, _MOST_DEFERRED))
         deferred = checkpoint(widest.select("order_id", "code"))
         eager = materialize(wide.join(deferred, ["order_id", "code"], "left_anti"))
 
         block_no = F.pmod(F.xxhash64("code"), F.ceil(F.col("size") / self.block)).alias("block_no")
-        blocks = eager.groupBy("order_id", "size", block_no).agg(F.collect_list("code").alias("codes"))
+        blocks = eager.groupBy("order_id", "size", block_no).agg(F.collect_list("entry").alias("codes"))
         within = _pairs_within(self._narrow_blocks().select("codes").union(blocks.select("codes")))
-        seen = _count_pairs(within.union(self._pairs_across(blocks)))
+        seen = self._count(within.union(self._pairs_across(blocks)))
 
         deferred_by_code = deferred.groupBy("code").agg(F.collect_list("order_id").alias("pending"))
         pending = materialize(deferred_by_code.join(wide.groupBy("code").count(), "code"))
@@ -131,11 +170,6 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
     return each.select("one", F.explode(F.slice("codes", 1, F.col("place"))).alias("other"))
 
 
-def _count_pairs(sightings: DataFrame) -> DataFrame:
-    ordered = F.least("one", "other").alias("code_a"), F.greatest("one", "other").alias("code_b")
-    return sightings.groupBy(*ordered).agg(F.count("*").alias("together"))
-
-
 def basket_pairs(items: DataFrame, min_baskets: int = 5, block: int = BLOCK) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
     baskets = Baskets(items, min_baskets, block=block)
@@ -187,7 +221,9 @@ def frequent_itemsets(
             .join(frequent, ["prefix", "code"], "left_semi")
             .select(F.array_append("prefix", F.col("last")).alias("prefix"), "code")
         )
-        holding = materialize(probe(holding.select("order_id", grown), candidates))
+        holding = probe(holding.select("order_id", grown), candidates)
+        if len(levels) + 2 < max_size:
+            holding = materialize(holding)
         counts = holding.groupBy("prefix", "code").agg(F.count("*").alias("together"))
         levels.append(materialize(counts.filter(F.col("together") >= baskets.threshold)))
 
@@ -201,10 +237,8 @@ def frequent_itemsets(
 
 def product_families(items: DataFrame, min_baskets: int = 5, min_overlap: Fraction = Fraction(1, 10)) -> DataFrame:
     """Group products that are linked, directly or not, by sharing ``min_overlap`` of their baskets."""
-    baskets = Baskets(items, min_baskets)
-    either = F.col("support_a") + F.col("support_b") - F.col("together")
-    close = baskets.pairs.filter(F.col("together") * min_overlap.denominator >= either * min_overlap.numerator)
-    links = checkpoint(close.select(F.col("code_a").alias("a"), F.col("code_b").alias("b")))
+    baskets = Baskets(items, min_baskets, min_overlap=min_overlap)
+    links = checkpoint(baskets.pairs.select(F.col("code_a").alias("a"), F.col("code_b").alias("b")))
     degrees = links.select(F.explode(F.array("a", "b")).alias("code")).groupBy("code").count()
     codes = checkpoint(
         baskets.supports.join(connected_components(links).toDF("code", "component"), "code", "left")
