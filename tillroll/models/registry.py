@@ -4,6 +4,8 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import getitem
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,8 @@ from tillroll.operators.ordering import top_per_group
 from tillroll.runtime.frames import small_frame
 from tillroll.warehouse.store import Warehouse
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -54,20 +58,19 @@ def log_evaluations(warehouse: Warehouse, metrics: DataFrame, model_name: str, p
 
 def best_runs(model_runs: DataFrame, count: int = 3) -> DataFrame:
     """Each model's finished runs with the least validation loss. JSON values of the wrong type count as absent."""
-    metrics, parameters = F.col("metrics"), F.col("parameters")
-    folds = F.array_compact(F.transform(F.try_variant_get(metrics, "$.fold_losses", "array<variant>"), _number))
+    folds = F.array_compact(F.transform(_member("metrics", "fold_losses").try_cast("array<variant>"), _number))
     mean_fold_loss = F.try_divide(F.aggregate(folds, F.lit(0.0), lambda a, b: a + b), F.array_size(folds))
     runs = (
         finished_runs(model_runs)
-        .withColumns({"metrics": F.try_parse_json(metrics), "parameters": F.try_parse_json(parameters)})
+        .withColumns({name: _if_valid_json(F.col(name)) for name in ("metrics", "parameters")})
         .select(
             "model_name",
             "run_id",
             "run_date",
-            _number(F.try_variant_get(metrics, "$.val_loss", "variant")).alias("val_loss"),
+            _number(_member("metrics", "val_loss")).alias("val_loss"),
             mean_fold_loss.alias("mean_fold_loss"),
-            _integer(F.try_variant_get(parameters, "$.max_depth", "variant")).alias("max_depth"),
-            _integer(F.try_variant_get(parameters, "$.history.weeks", "variant")).alias("history_weeks"),
+            _integer(_member("parameters", "max_depth")).alias("max_depth"),
+            _integer(_member("parameters", "history", "weeks")).alias("history_weeks"),
         )
         .dropna(subset=["model_name", "val_loss"])
     )
@@ -84,6 +87,23 @@ def _merge_json(stored: Column, new: Column) -> Column:
     return F.coalesce(F.to_json(F.map_zip_with(*entries, lambda _, old, fresh: F.coalesce(fresh, old))), new)
 
 
+def _if_valid_json(text: Column) -> Column:
+    """The text if all of it is one JSON value.
+
+    Spark's parsers stop after the first value. So the text goes into a list before its own digest, which is
+    reached as the second entry only if nothing else stands between them.
+    """
+    seal = F.sha2(text, 256)
+    entries = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.when(F.get(entries, 1) == seal, text)
+
+
+def _member(column: str, *path: str) -> Column:
+    """The variant under a path of keys in a JSON object. Where a key is repeated, the last counts."""
+    shape = reduce(lambda inner, key: f"struct<{key}: {inner}>", reversed(path), "variant")
+    return reduce(getitem, path, F.from_json(column, shape, _STRICT_JSON))
+
+
 def _number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
 
