@@ -32,10 +32,10 @@ RUNNING_DEMAND = TableSpec(
     partition_by="week_start",
     comment="Weekly demand that is added to rather than rebuilt, with the merges that touched each row",
 )
-COUNTED_ORDERS = TableSpec(
-    "running_demand_orders",
-    {"order_id": "BIGINT", "merge_id": "STRING"},
-    comment="The merge that added each order to running_demand",
+COUNTED_ITEMS = TableSpec(
+    "running_demand_items",
+    {"order_id": "BIGINT", "item_id": "BIGINT", "merge_id": "STRING"},
+    comment="The merge that added each item to running_demand",
 )
 
 
@@ -74,19 +74,21 @@ def build_demand_mart(warehouse: Warehouse, orders: DataFrame, items: DataFrame)
 
 
 def merge_new_orders(warehouse: Warehouse, orders: DataFrame, items: DataFrame) -> str:
-    """Add the orders that are not counted yet to ``running_demand``, and return the merge's id.
+    """Add to ``running_demand`` those items of ``orders`` that are not counted yet, and return the merge's id.
 
-    Only the weeks that they fall in are rewritten. Their ids are logged before the sums change, and
-    count only once that merge is in the mart, so a job that stopped in between can simply run again.
+    An item counts once, also if it comes long after its order. Only the weeks that new items fall in are
+    rewritten. Their ids are logged before the sums change, and count only once that merge is in the mart,
+    so a job that stopped in between can simply run again.
     """
-    mart, log = warehouse.table(RUNNING_DEMAND), warehouse.table(COUNTED_ORDERS)
+    mart, log = warehouse.table(RUNNING_DEMAND), warehouse.table(COUNTED_ITEMS)
     counted = log.read().filter(F.col("merge_id").isin(mart.tags()))
     merge_id, found = uuid.uuid4().hex, row_count()
-    fresh = checkpoint(orders.select("order_id", "invoice_date").join(counted, "order_id", "left_anti"), found)
+    uncounted = items.join(counted, ["order_id", "item_id"], "left_anti")
+    fresh = checkpoint(sales(orders.select("order_id", "invoice_date"), uncounted), found)
     if found["rows"]:
         this_merge = F.lit(merge_id)
         log.append(fresh.withColumn("merge_id", this_merge))
-        changes = weekly_sales(fresh, items).withColumns({"first_merge": this_merge, "last_merge": this_merge})
+        changes = weekly_totals(fresh).withColumns({"first_merge": this_merge, "last_merge": this_merge})
         mart.merge(changes, {"units_sold": add, "revenue": add, "first_merge": F.coalesce}, tag=merge_id)
     return merge_id
 
