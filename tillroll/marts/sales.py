@@ -27,7 +27,6 @@ ORDER_FACTS = TableSpec(
         "unit_price": "DECIMAL(10,2)",
         "line_total": "DECIMAL(12,2)",
     },
-    key=("month_start", "item_id"),
     partition_by="month_start",
     comment="Order lines with their customer and product, by month",
 )
@@ -55,8 +54,23 @@ def order_facts(customers: DataFrame, products: DataFrame, orders: DataFrame, or
     )
 
 
+def item_details(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Each stored item with all that the other three tables say about it, for checking a load."""
+    headers = orders.join(customers.select("customer_id", "first_purchase"), "customer_id", "left")
+    catalogue = products.select("stock_code", "description", F.col("unit_price").alias("list_price"), "is_active")
+    return (
+        order_items.join(headers, "order_id")
+        .join(catalogue, "stock_code", "left")
+        .select(
+            *("item_id", "order_id", "invoice_no", "invoice_date", "customer_id", "country", "first_purchase"),
+            *("stock_code", "description", "list_price", "is_active", "quantity", "unit_price", "line_total"),
+        )
+    )
+
+
 def publish_order_facts(warehouse: Warehouse, facts: DataFrame, months: Sequence[date] = ()) -> DataFrame:
     """Write the given ``months``, or all that have facts, leaving other months alone. Returns the table."""
     table = warehouse.table(ORDER_FACTS)
-    table.replace_partitions(facts.filter(F.col("month_start").isin(*months)) if months else facts, also=months)
+    wanted = facts.filter(F.col("month_start").isin(*months)) if months else facts
+    table.replace_partitions(wanted.hint("rebalance", "month_start"), also=months)
     return table.read()

@@ -172,9 +172,10 @@ DRIFT_REPORTS = TableSpec(
     comment="How far features and scores have moved from their baseline",
 )
 
-# Both lists have parents before children.
+# These lists have parents before children.
 SALES_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
-TABLES = (*SALES_TABLES, CUSTOMER_FEATURES, DEMAND_WEEKLY, MODEL_RUNS, DRIFT_REPORTS)
+MARTS = (CUSTOMER_FEATURES, DEMAND_WEEKLY, MODEL_RUNS, DRIFT_REPORTS)
+TABLES = (*SALES_TABLES, *MARTS)
 
 REMOVED_LINES = TableSpec(
     "removed_lines",
