@@ -55,7 +55,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
-    return tables
+    return tables | {"quarantined_items": _quarantined_items(dice, sold)}
 
 
 def _customers(dice: _Dice) -> list[dict]:
@@ -213,3 +213,10 @@ def _demand_predictions(dice: _Dice) -> list[dict]:
         }
         for prediction_id in range(900)
     ]
+
+
+def _quarantined_items(dice: _Dice, sold: list[dict]) -> list[dict]:
+    faults = [{"invoice_no": None}, {"invoice_no": "never"}, {"stock_code": "unlisted"}, {"stock_code": None}]
+    faults += [{"quantity": 77}, {"quantity": 77}, {"quantity": INT_MAX}, {"unit_price": None}]
+    kinds = [sale | dice.mostly([{}], faults, 0.6) for sale in dice.sample(sold, 80)]
+    return [dice.choice(kinds) | {"reject_id": row * 100_000, "load_no": dice.randrange(4)} for row in range(500)]

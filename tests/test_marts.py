@@ -6,9 +6,9 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import orders, table
+from tests.building import items, lines, orders, table
 from tests.comparing import assert_same, executed_plan, rows_of
-from tillroll.marts import customer_features, demand, predictions, sales
+from tillroll.marts import customer_features, demand, predictions, refresh, sales
 from tillroll.models import drift, registry
 from tillroll.runtime.frames import small_frame
 from tillroll.sources.dataset import Dataset
@@ -77,6 +77,34 @@ def test_orders_are_merged_once_despite_a_failure_and_a_rerun(warehouse, data, m
     assert_same(mart, demand.weekly_sales(data.orders, data.items))
 
 
+def test_items_that_come_after_their_order_was_merged_still_count(warehouse, data):
+    demand.merge_new_orders(warehouse, data.orders, data.items.filter("item_id % 10 != 0"))
+    demand.merge_new_orders(warehouse, data.orders, data.items)
+    mart = warehouse.table(demand.RUNNING_DEMAND).read().drop("first_merge", "last_merge")
+    assert_same(mart, demand.weekly_sales(data.orders, data.items))
+
+
+def test_a_refresh_corrects_old_rows_keeps_ids_and_scores_and_then_settles(spark, warehouse):
+    december, week = datetime(2022, 12, 5), date(2022, 12, 5)
+    warehouse.restore(orders=orders(spark, {"invoice_date": december}), order_items=items(spark, {}))
+    refresh.refresh_marts(warehouse, [JANUARY])
+    features, weekly = warehouse.customer_features, warehouse.demand_weekly
+    features.merge(features.read().withColumn("churn_score", F.lit(0.5)))
+    weekly.merge(weekly.read().withColumn("forecast_units", F.lit(7)))
+    ((feature_id,),), ((demand_id,),) = rows_of(features.read(), "feature_id"), rows_of(weekly.read(), "demand_id")
+
+    late = {"invoice_date": december, "quantity": 4}
+    raw = lines(spark, late, late | {"invoice_no": "C9"}, {"invoice_no": "101", "customer_id": "2"})
+    changes = refresh.ingest_and_refresh(raw, warehouse, [FEBRUARY])["customer_features"]
+    assert rows_of(changes, "snapshot_date", "outcome") == [(JANUARY, "updated"), (FEBRUARY, "inserted")]
+    assert rows_of(features.read())[0] == (feature_id, "1", JANUARY, 27, 1, 9, 9, 0.5, 0, 0.5, True)
+    assert rows_of(weekly.read())[0] == (demand_id, "007", week, 6, 9, 7, None, None)
+
+    files = features.live_partitions(), weekly.live_partitions()
+    assert not any(changed.count() for changed in refresh.refresh_marts(warehouse, [FEBRUARY]).values())
+    assert (features.live_partitions(), weekly.live_partitions()) == files
+
+
 def test_applying_prediction_logs_again_changes_nothing(warehouse, data):
     features = customer_features.build_feature_mart(warehouse, data.orders, data.items, data.cancellations, [JANUARY])
     demand.build_demand_mart(warehouse, data.orders, data.items)

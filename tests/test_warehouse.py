@@ -14,8 +14,9 @@ from tillroll.runtime.folders import Folder
 from tillroll.runtime.frames import small_frame
 from tillroll.runtime.parallel import in_parallel
 from tillroll.sources.dataset import Dataset
-from tillroll.warehouse import Warehouse, upkeep
+from tillroll.warehouse import Warehouse, quarantine, upkeep
 from tillroll.warehouse.database import Database, export
+from tillroll.warehouse.table import Table
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 8)
 DEMAND = ("stock_code", "week_start", "units_sold")
@@ -150,6 +151,26 @@ def test_duplicate_orders_hand_their_items_to_the_first_of_the_same_customer(spa
     assert rows_of(warehouse.order_items.read(), "item_id", "order_id") == [(1, 1), (2, 1), (3, 3), (4, None)]
 
 
+def test_quarantined_lines_are_loaded_once_when_their_product_comes(spark, warehouse, monkeypatch):
+    line = {"load_no": 1, "invoice_no": "100", "stock_code": "007", "quantity": 2, "unit_price": Decimal("1.50")}
+    refused = table(spark, "quarantined_items", line, line, line | {"load_no": 2}, line | {"invoice_no": "lost"})
+    warehouse.restore(orders=orders(spark, {}), order_items=items(spark, {}))
+    quarantine.hold_items(warehouse, refused)
+    outcomes = rows_of(quarantine.reload_items(warehouse), "reject_id", "outcome")
+    assert outcomes == [(1, "replay"), (2, "no_product"), (3, "replay"), (4, "no_order")]
+
+    def fail(*_):
+        raise OSError("power cut")
+
+    warehouse.restore(products=table(spark, "stored_products", {"stock_code": "007"}))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Table, "replace", fail)
+        quarantine.reload_items(warehouse)
+    quarantine.reload_items(warehouse)
+    assert rows_of(warehouse.order_items.read(), "item_id") == [(1,), (2,)]
+    assert rows_of(warehouse.table(quarantine.QUARANTINED_ITEMS).read(), "reject_id", "reason") == [(4, "no_order")]
+
+
 def test_first_purchases_only_move_back_and_then_stay(spark, warehouse):
     dates = {"1": date(2025, 1, 1), "2": FIRST, "no orders": None}
     stored = table(spark, "stored_customers", *({"customer_id": name, "first_purchase": dates[name]} for name in dates))

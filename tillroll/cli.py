@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.marts import customer_features, demand, predictions
+from tillroll.marts import customer_features, demand, predictions, refresh
 from tillroll.models import cycle, forecasting, pooled_demand
 from tillroll.operators import cleaning, profiling
 from tillroll.plans import jobs
@@ -16,7 +16,7 @@ from tillroll.runtime.session import session_builder
 from tillroll.sources.dataset import Dataset
 from tillroll.sources.lines import union_inputs
 from tillroll.streaming import inbox, lines
-from tillroll.warehouse import Warehouse, database, intake, upkeep
+from tillroll.warehouse import Warehouse, database, intake, publishing, quarantine, upkeep
 from tillroll.warehouse.ingestion import ingest
 
 LINE_STREAMS = {"deliveries": lines.start_ingestion, "lines": lines.start_cleaning, "demand": lines.start_weekly_demand}
@@ -30,8 +30,24 @@ REPAIRS = {
 def _ingest(spark: SparkSession, given: Namespace) -> None:
     """Clean raw invoice lines and load them into a warehouse. Safe to run again."""
     warehouse = _warehouse(spark, given)
-    raw = union_inputs([intake.from_files(warehouse, path, given.format, given.strict) for path in given.inputs])
-    ingest(raw, warehouse, given.load_time).to_frame(spark).show()
+    ingest(_raw_lines(warehouse, given), warehouse, given.load_time).to_frame(spark).show()
+    if given.refresh_marts is not None:
+        refresh.refresh_marts(warehouse, given.refresh_marts)
+
+
+def _load(spark: SparkSession, given: Namespace) -> None:
+    """Load raw invoice lines into the database in TILLROLL_JDBC_URL. The warehouse keeps what is left out."""
+    target, warehouse = _target(), Warehouse(spark, given.warehouse)
+    target.execute(spark)
+    publishing.ingest_into(target, _raw_lines(warehouse, given), warehouse)
+
+
+def _reload(spark: SparkSession, given: Namespace) -> None:
+    """Offer quarantined order lines again, and load those whose order and product have arrived."""
+    warehouse = _warehouse(spark, given)
+    if given.refused:
+        quarantine.hold_items(warehouse, spark.read.parquet(given.refused))
+    quarantine.reload_items(warehouse).groupBy("outcome").count().show()
 
 
 def _profile(spark: SparkSession, given: Namespace) -> None:
@@ -105,10 +121,13 @@ def _repair(spark: SparkSession, given: Namespace) -> None:
 
 def _export(spark: SparkSession, given: Namespace) -> None:
     """Copy the four sales tables to the database in TILLROLL_JDBC_URL."""
-    target = database.Database.from_environment()
-    if not target:
-        raise SystemExit("Set TILLROLL_JDBC_URL, and if needed TILLROLL_JDBC_USER and TILLROLL_JDBC_PASSWORD")
-    database.export(Dataset(spark, given.warehouse).sales_tables(), target)
+    target = _target()
+    database.export(Dataset(spark, given.warehouse).sales_tables(), target, given.declared)
+
+
+def _publish(spark: SparkSession, given: Namespace) -> None:
+    """Send new and changed features, demand, model runs and drift reports to the database in TILLROLL_JDBC_URL."""
+    publishing.publish_marts(Warehouse(spark, given.warehouse), _target())
 
 
 def _watch(spark: SparkSession, given: Namespace) -> None:
@@ -138,6 +157,17 @@ def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
     return Warehouse(spark, given.warehouse, given.database)
 
 
+def _raw_lines(warehouse: Warehouse, given: Namespace) -> DataFrame:
+    return union_inputs([intake.from_files(warehouse, path, given.format, given.strict) for path in given.inputs])
+
+
+def _target() -> database.Database:
+    target = database.Database.from_environment()
+    if not target:
+        raise SystemExit("Set TILLROLL_JDBC_URL, and if needed TILLROLL_JDBC_USER and TILLROLL_JDBC_PASSWORD")
+    return target
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -167,6 +197,14 @@ def parser() -> ArgumentParser:
         "--format": {"choices": ("xlsx", "csv", "parquet"), "default": "xlsx"},
         "--strict": {"action": "store_true", "help": "fail on a bad file or record instead of setting it aside"},
         "--load-time": {"type": datetime.fromisoformat, "help": "created_at of new rows, in UTC; by default now"},
+        "--refresh-marts": {
+            "nargs": "*",
+            "type": date.fromisoformat,
+            "metavar": "SNAPSHOT",
+            "help": "then bring both marts up to date, adding any snapshots given",
+        },
+        "--refused": {"metavar": "LINES", "help": "a Parquet table of refused lines to add to the quarantine first"},
+        "--declared": {"action": "store_true", "help": "create missing tables with keys, references and defaults"},
         "--restore": {"metavar": "DATA", "help": "a data folder whose saved rows to put back"},
         "--moving-mean": {"action": "store_true", "help": "add weeks without sales, and eight-week forecasts"},
         "--retrain-above": {"type": float, "default": 0.5, "help": "the PSI that leads to retraining"},
@@ -175,7 +213,9 @@ def parser() -> ArgumentParser:
         "--database": {"help": "keep the tables declared in Spark's catalog under this name"},
     }
     usages = {
-        _ingest: "inputs warehouse --format --strict --load-time --database",
+        _ingest: "inputs warehouse --format --strict --load-time --refresh-marts --database",
+        _load: "inputs warehouse --format --strict",
+        _reload: "warehouse --refused --database",
         _profile: "input --format",
         _reset: "warehouse --restore --database",
         _features: "warehouse snapshots --database",
@@ -185,7 +225,8 @@ def parser() -> ArgumentParser:
         _apply: "subject log warehouse --database",
         _refresh: "input warehouse active_since --format --database",
         _repair: "fault warehouse --database",
-        _export: "warehouse",
+        _export: "warehouse --declared",
+        _publish: "warehouse",
         _watch: "kind folder warehouse --every --database",
         _sql: "warehouse query --output --database",
         _run: "job data --output",

@@ -1,22 +1,29 @@
 """Jobs that create, load, repair and export a warehouse. Each works on its own copy of the stored tables."""
 
 import uuid
-from contextlib import nullcontext, suppress
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext, suppress
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_starts
+from tillroll.marts import predictions, refresh
+from tillroll.marts.sales import item_details
+from tillroll.models import drift
 from tillroll.operators.cleaning import clean
 from tillroll.operators.joins import lookup
 from tillroll.operators.normalize import build_order_items
-from tillroll.plans.settings import LOAD_TIME
+from tillroll.plans.settings import LOAD_TIME, SNAPSHOTS
 from tillroll.runtime.scratch import checkpoint, materialize, new_location
 from tillroll.sources.dataset import Dataset
-from tillroll.warehouse import Warehouse, database, loading, upkeep
+from tillroll.warehouse import Warehouse, database, loading, publishing, quarantine, upkeep
 from tillroll.warehouse.ingestion import Loader, TableLoad, ingest
-from tillroll.warehouse.schema import TABLES
+from tillroll.warehouse.schema import MARTS, TABLES
+
+NEW_SNAPSHOTS = tuple(month_starts(date(2024, 1, 1), date(2025, 12, 1)))
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,13 +176,84 @@ def export_to_database(spark: SparkSession, data_dir: str, target: database.Data
     Without a ``target``, here or in the environment, an embedded database stands in.
     """
     tables = Dataset(spark, data_dir).sales_tables()
-    target = target or database.Database.from_environment()
-    with nullcontext(target) if target else database.Database.embedded(spark) as connected:
+    with _connect(spark, target) as connected:
         database.export(tables, connected)
         database.export(tables, connected)
         return checkpoint(reduce(DataFrame.union, (database.summarize(spark, connected, name) for name in tables)))
 
 
+def ingest_to_database(
+    spark: SparkSession, data_dir: str, target: database.Database | None = None, first_deliveries: int = 12
+) -> DataFrame:
+    """Load the raw lines into a database that enforces the schema, in two loads, and return its items in full.
+
+    The second load is then repeated, which must add nothing. The target is that of ``export_to_database``.
+    """
+    lines, records = Dataset(spark, data_dir).lines, Warehouse.scratch(spark)
+    is_early = F.col("delivery_no") <= first_deliveries
+    with _connect(spark, target) as connected:
+        for load in (is_early, ~is_early, ~is_early):
+            report = publishing.ingest_into(connected, lines.filter(load), records)
+        if any(load.inserted for load in report.loads):
+            raise RuntimeError("Repeating a finished load inserted rows")
+        return checkpoint(item_details(*(connected.read(spark, load.table_name) for load in report.loads)))
+
+
+def publish_marts_to_database(spark: SparkSession, data_dir: str, target: database.Database | None = None) -> DataFrame:
+    """Publish the marts, again once scores and forecasts are in, and once more; return the target's control totals."""
+    data = Dataset(spark, data_dir)
+    with _connect(spark, target) as connected:
+        database.export({"customers": data.customers, "products": data.products}, connected, declared=True)
+        warehouse = _with_marts(data, model_runs=data.model_runs)
+        drift.file_reports(warehouse, drift.score_drift(data.churn_predictions, data.model_runs), F.col("model_name"))
+        publishing.publish_marts(warehouse, connected)
+
+        predictions.apply_churn_scores(warehouse, data.churn_predictions, data.model_runs)
+        predictions.apply_demand_forecasts(warehouse, data.demand_predictions, data.model_runs, data.products)
+        publishing.publish_marts(warehouse, connected)
+        if any(sent["inserted"] or sent["updated"] for sent in publishing.publish_marts(warehouse, connected).values()):
+            raise RuntimeError("Repeating a finished publication changed rows")
+
+        def totals(name: str, serial: str | None) -> DataFrame:
+            rows = connected.read(spark, name).drop("details", *filter(None, [serial]))
+            return database.summarize_columns(rows).select(F.lit(name).alias("table_name"), "*")
+
+        return checkpoint(reduce(DataFrame.union, (totals(spec.name, spec.serial) for spec in MARTS)))
+
+
+def ingest_and_refresh_marts(
+    spark: SparkSession, data_dir: str, new_snapshots: Sequence[date] = NEW_SNAPSHOTS
+) -> DataFrame:
+    """The feature mart after a load and a refresh of both marts, with what that did to each row."""
+    data = Dataset(spark, data_dir)
+    warehouse = _with_marts(data, customers=data.customers, products=data.products)
+    changes = refresh.ingest_and_refresh(data.lines, warehouse, new_snapshots, LOAD_TIME)["customer_features"]
+    key = ["customer_id", "snapshot_date"]
+    mart = warehouse.customer_features.read().drop("feature_id", "churn_score")
+    return mart.join(changes.select(*key, "outcome"), key, "left").fillna({"outcome": "unchanged"})
+
+
+def reload_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each quarantined line when it is offered again to the warehouse as it is now."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark, products=data.products, orders=data.orders, order_items=data.items)
+    quarantine.hold_items(warehouse, data.table("quarantined_items"))
+    return quarantine.reload_items(warehouse)
+
+
+def _connect(spark: SparkSession, target: database.Database | None) -> AbstractContextManager[database.Database]:
+    target = target or database.Database.from_environment()
+    return nullcontext(target) if target else database.Database.embedded(spark)
+
+
+def _with_marts(data: Dataset, **more: DataFrame) -> Warehouse:
+    """A copy of the stored orders, items, cancellations and ``more`` tables, with both marts built on them."""
+    warehouse = Warehouse.scratch(data.spark, orders=data.orders, order_items=data.items, **more)
+    warehouse.removed_lines.append(data.cancellations.withColumn("reason", F.lit("cancellation")))
+    refresh.refresh_marts(warehouse, SNAPSHOTS)
+    return warehouse
+
+
 def _lines_for_orders(data: Dataset) -> DataFrame:
     return materialize(clean(data.lines).drop("description"))
 

@@ -168,3 +168,31 @@ EXPORT_TO_DATABASE = " UNION ALL ".join(
         ("order_items", "stock_code", "unit_price"),
     ]
 )
+
+RELOAD_REJECTED_ROWS = f"""
+WITH offered AS (
+    SELECT *, {LINE_TOTAL} AS line_total,
+           row_number() OVER (PARTITION BY load_no, order_id, stock_code, quantity, unit_price
+                              ORDER BY reject_id) AS nth
+    FROM quarantined_items LEFT JOIN ({SCAN_ORDER_KEYS}) USING (invoice_no)),
+checked AS (
+    SELECT *, CASE WHEN line_total IS NULL THEN 'bad_value'
+                   WHEN stock_code IS NULL OR stock_code IN (SELECT stock_code FROM stored_products) THEN 'inserted'
+                   ELSE 'no_product' END AS verdict,
+           min(load_no) OVER (PARTITION BY order_id, stock_code, quantity, unit_price, nth) AS first_load
+    FROM offered),
+decided AS (
+    SELECT *, CASE WHEN order_id IS NULL THEN 'no_order'
+                   WHEN verdict = 'inserted' AND first_load < load_no THEN 'replay'
+                   WHEN nth <= (SELECT count(*) FROM stored_order_items AS held
+                                WHERE held.order_id = checked.order_id AND held.quantity = checked.quantity
+                                  AND held.unit_price = checked.unit_price
+                                  AND held.stock_code IS NOT DISTINCT FROM checked.stock_code) THEN 'replay'
+                   ELSE verdict END AS outcome
+    FROM checked)
+SELECT reject_id, outcome, order_id,
+       CASE outcome WHEN 'inserted' THEN (SELECT coalesce(max(item_id), 0) FROM stored_order_items)
+            + row_number() OVER (PARTITION BY outcome ORDER BY load_no, reject_id) END AS item_id,
+       line_total
+FROM decided
+"""

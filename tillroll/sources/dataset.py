@@ -35,6 +35,9 @@ SCHEMAS = {
         "prediction_id BIGINT, run_id STRING, stock_code STRING, week_start DATE, predicted_units INT, "
         "predicted_lower INT, predicted_upper INT"
     ),
+    "quarantined_items": (
+        "reject_id BIGINT, load_no INT, invoice_no STRING, stock_code STRING, quantity INT, unit_price DECIMAL(10,2)"
+    ),
 }
 _IN_WAREHOUSE = {f"stored_{spec.name}": spec for spec in SALES_TABLES} | {
     "model_runs": MODEL_RUNS,
