@@ -1,6 +1,7 @@
 """Learned models: accuracy on held-out data, no look-ahead, repeatability, and inputs too poor to learn from."""
 
 import json
+from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import permutations
@@ -10,14 +11,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import items, orders
 from tests.comparing import assert_same, query, rows_of
 from tillroll.functions.dates import month_starts
 from tillroll.marts import customer_features
 from tillroll.marts.demand import weekly_sales
-from tillroll.models import churn, cycle, explain, pooled_demand, registry, segments
+from tillroll.models import churn, cycle, explain, pooled_demand, recommending, registry, segments, training
 from tillroll.plans import demand, models, models_sql
 from tillroll.plans.customers_sql import SNAPSHOT_FEATURES
 from tillroll.plans.demand_sql import WEEKLY_SALES
+from tillroll.plans.sales_sql import SALES
 from tillroll.runtime.frames import small_frame
 from tillroll.runtime.scratch import checkpoint
 from tillroll.runtime.tally import row_count
@@ -157,7 +160,65 @@ def test_one_week_of_sales_is_enough_for_a_forecast(spark, warehouse):
     rows = [("a", FIRST_WEEK - timedelta(7), 8)]
     weekly = small_frame(spark, rows, "stock_code STRING, week_start DATE, units_sold LONG")
     forecasts = pooled_demand.forecast(warehouse, weekly, FIRST_WEEK).drop("stock_code", "week_start")
-    assert rows_of(forecasts) == [(1.0, 8, 2, 14)] * 4
+    assert rows_of(forecasts) == [(1.0, 1, 0, 4)] * 4
+
+
+def test_the_fit_takes_no_jump_with_more_cases_and_heeds_the_oldest_weeks(spark, warehouse):
+    def fitted(series: list[int], codes: str) -> tuple[int, dict]:
+        rows = [(code, FIRST_WEEK - timedelta(weeks=age), n) for code in codes for age, n in enumerate(series[::-1], 1)]
+        weekly = small_frame(spark, rows, "stock_code STRING, week_start DATE, units_sold LONG")
+        warehouse.model_runs.replace(None)
+        units = rows_of(pooled_demand.forecast(warehouse, weekly, FIRST_WEEK), "week_start", "forecast_units")[0][1]
+        return units, json.loads(warehouse.model_runs.read().first().parameters)["weights"]
+
+    rising, long = list(range(5, 105, 5)), [10 + week % 7 for week in range(100)]
+    assert fitted(rising, "a")[0] == pytest.approx(fitted(rising, "ab")[0], abs=2)
+    assert fitted(long, "a")[1] != fitted([90, *long[1:]], "a")[1]
+
+
+def test_seeded_models_ignore_the_number_of_shuffle_partitions(spark, warehouse, configure, monkeypatch):
+    monkeypatch.setattr(training, "TASK_ROWS", 1_500)
+    measures = {name: F.abs(F.hash("id", F.lit(name))) % 300 for name in segments.MEASURES}
+    rows = spark.range(4_200).withColumns({"customer_id": F.hex("id"), "snapshot_date": F.lit(APRIL), **measures})
+    rows = rows.withColumn("churn_label", F.col("recency_days") + F.hash("id") % 100 > 150)
+    results = []
+    for partitions in ("2", "8"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        warehouse.customer_features.replace(rows)
+        forest = churn.load_model(warehouse, churn.train(warehouse, APRIL, churn.FOREST))
+        scores = rows_of(forest.score(warehouse.customer_features.read()), "customer_id", "score")
+        clusters = rows_of(segments.cluster_customers(warehouse, rows, starts=2), "customer_id", "cluster_no")
+        results.append((scores, clusters))
+    assert results[0] == results[1]
+
+
+def test_customer_value_beats_repeating_the_last_quarter(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    sql = f"""SELECT customer_id, count(DISTINCT invoice_no) AS orders, sum(worth)::DOUBLE AS spend FROM ({SALES})
+              WHERE invoice_date >= '2023-10-01' AND invoice_date < '2023-12-30' GROUP BY ALL"""
+    found = models.forecast_customer_value(spark, data_dir).toPandas().astype({"baseline_spend": float})
+    both = found.merge(query(data_dir, sql).to_pandas(), how="left").fillna(0)
+    assert 0.6 <= both.expected_orders.sum() / both.orders.sum() <= 1.5
+    assert 0.6 <= both.expected_spend.sum() / both.spend.sum() <= 1.5
+    missed, missed_by_baseline = both[["expected_spend", "baseline_spend"]].sub(both.spend, axis=0).abs().mean()
+    assert missed <= 1.1 * missed_by_baseline
+    top, top_by_baseline = (both.nlargest(len(both) // 5, name) for name in ("expected_spend", "baseline_spend"))
+    assert top.spend.sum() >= top_by_baseline.spend.sum()
+
+
+@pytest.mark.parametrize("job", [models.forecast_customer_value, models.recommend_products])
+def test_value_and_recommendations_ignore_later_orders_and_the_layout(spark, medium_dir, before_october, job):
+    assert rows_of(job(spark, medium_dir)) == rows_of(job(spark, before_october))
+
+
+def test_neighbours_come_first_and_popular_products_fill_the_list(spark, warehouse):
+    bought = {"1": "ab", "2": "ab", "3": "ab", "4": "a", "5": "y", "6": "y", "7": "y", "8": "y", "9": "z"}
+    headers = orders(spark, *({"customer_id": who} for who in bought))
+    held = items(spark, *({"order_id": int(who), "stock_code": code} for who in bought for code in bought[who]))
+    lists = defaultdict(str)
+    for who, _, code, _ in rows_of(recommending.recommend(warehouse, headers, held, date(2030, 1, 1), count=3)):
+        lists[who] += code
+    assert (lists["1"], lists["4"], lists["5"], lists["9"]) == ("yz", "byz", "abz", "ayb")
 
 
 def least_cost_of_ten_runs(points: np.ndarray) -> float:

@@ -126,7 +126,7 @@ def smooth(weekly: DataFrame, alphas: tuple[float, ...] = ALPHAS, min_weeks: int
             "stock_code",
             weeks.alias("weeks"),
             "best.alpha",
-            F.sqrt(F.col("best.squares") / (weeks - 1)).alias("rmse"),
+            F.sqrt(F.try_divide(F.col("best.squares"), weeks - 1)).alias("rmse"),
             F.col("best.level").alias("next_units"),
         )
     )

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.analytics.baskets import product_families
 from tillroll.functions.dates import clock_time
 from tillroll.marts import demand, predictions
-from tillroll.models import forecasting, pooled_demand
+from tillroll.models import forecasting, hierarchy, pooled_demand
 from tillroll.sources.dataset import Dataset
 from tillroll.warehouse import Warehouse
 
@@ -72,6 +73,11 @@ def demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.smooth(_weekly_sales(spark, data_dir))
 
 
+def reconcile_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's units for products, product families and the store, made to add up."""
+    return hierarchy.reconcile(_weekly_sales(spark, data_dir), product_families(Dataset(spark, data_dir).items))
+
+
 def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each product's demand is smooth, erratic, intermittent or lumpy."""
     return forecasting.demand_patterns(_weekly_sales(spark, data_dir))

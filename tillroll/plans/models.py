@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_starts
 from tillroll.marts import customer_features
-from tillroll.models import churn, cycle, drift, evaluation, explain, registry, segments
+from tillroll.models import churn, customer_value, cycle, drift, evaluation, explain, recommending, registry, segments
 from tillroll.plans.settings import APRIL, JULY, SNAPSHOT, SNAPSHOTS
 from tillroll.runtime.scratch import checkpoint
 from tillroll.sources.dataset import Dataset
@@ -65,6 +65,18 @@ def customer_clusters(spark: SparkSession, data_dir: str, snapshot: date = SNAPS
     return segments.cluster_customers(Warehouse.scratch(spark), rfm)
 
 
+def forecast_customer_value(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
+    """How often and for how much each customer is expected to buy in the 90 days from the snapshot."""
+    data = Dataset(spark, data_dir)
+    return customer_value.forecast_value(Warehouse.scratch(spark), data.orders, data.items, snapshot)
+
+
+def recommend_products(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
+    """Ten products to offer each customer, none of which they had bought before the snapshot."""
+    data = Dataset(spark, data_dir)
+    return recommending.recommend(Warehouse.scratch(spark), data.orders, data.items, snapshot)
+
+
 def churn_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and AUC of each logged churn run; they are also recorded in the run log."""
     data = Dataset(spark, data_dir)
