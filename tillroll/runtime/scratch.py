@@ -40,13 +40,13 @@ def checkpoint(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
     return (tally.watch(rows) if tally else rows).checkpoint()
 
 
-def materialize(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
-    """Like ``checkpoint``, but into Parquet.
+def materialize(rows: DataFrame, tally: Tally | None = None, location: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but into Parquet, by default at a new ``location``.
 
     Readers can then prune columns. Spark also knows the true size, and so broadcasts the rows in a join
     if they are few and shuffles them if not.
     """
-    location = new_location(rows.sparkSession, "rows")
+    location = location or new_location(rows.sparkSession, "rows")
     (tally.watch(rows) if tally else rows).write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
