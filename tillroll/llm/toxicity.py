@@ -5,6 +5,7 @@ Read as a probability, that is a noisy OR of the matches, which is the model tha
 """
 
 from collections import Counter
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from tillroll.llm.lexicon import ENGLISH_INSULTS, Lexicon, Matcher, fold
 
 _STEM_LENGTHS = range(4, 9)
 # The log likelihood ratio by which a term's texts must be more toxic than all texts.
-_MIN_EVIDENCE = 8.0
+_MIN_EVIDENCE = 4.0
 # The density of a text without matches, which accounts for toxic texts that no term explains.
 _UNEXPLAINED = 0.01
-_RIDGE = 0.1
+_RIDGE = 1.0
 _FITTING_STEPS = 300
 _MIN_WEIGHT = 0.1
 
@@ -80,7 +81,10 @@ def learn_lexicon(
 
 
 def _marking_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose texts are mostly toxic, and more often so than chance explains, surest first."""
+    """The terms whose texts are mostly toxic, and more often so than chance explains, surest first.
+
+    A stem must find more toxic texts than any longer term that it starts, or ``loser`` would bring in ``lose*``.
+    """
     usual = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
     counted = map_batches(sample.select("text", "label"), "term STRING, texts BIGINT, toxic BIGINT", _count_terms)
     terms = counted.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
@@ -90,14 +94,22 @@ def _marking_terms(sample: DataFrame, max_terms: int) -> list[str]:
 
     evidence = surprise(F.col("toxic"), usual) + surprise(F.col("texts") - F.col("toxic"), 1 - usual)
     marking = terms.filter((F.col("toxic") / F.col("texts") >= (1 + usual) / 2) & (evidence >= _MIN_EVIDENCE))
-    return [row.term for row in marking.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    found = dict(marking.orderBy(evidence.desc(), "term").limit(max_terms).select("term", "toxic").collect())
+    needless = {
+        stem for term in found for stem in _stems([term.rstrip("*")]) - {term} if found.get(stem) == found[term]
+    }
+    return [term for term in found if term not in needless]
+
+
+def _stems(words: Collection[str]) -> set[str]:
+    return {f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size}
 
 
 def _count_terms(texts: pa.Array, labels: pa.Array) -> tuple:
     in_all, in_toxic = Counter(), Counter()
     for text, label in zip(texts.to_pylist(), labels.to_pylist(), strict=True):
         words = set(fold(text.decode(errors="replace")))
-        terms = words | {f"{word[:size]}*" for size in _STEM_LENGTHS for word in words if len(word) >= size}
+        terms = words | _stems(words)
         in_all.update(terms)
         in_toxic.update(terms if label else ())
     return list(in_all), list(in_all.values()), [in_toxic.get(term, 0) for term in in_all]
