@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import arrays
 from tillroll.llm.batches import add_columns, utf8
 from tillroll.llm.occurrences import Entries, counted_entries
-from tillroll.llm.steps import id_order, row_key, settle, whole_row
+from tillroll.llm.steps import id_order, row_key, settle, settle_only, whole_row
 from tillroll.llm.weighted_minhash import band_keys, link_similar
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
@@ -96,9 +96,12 @@ def _members(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, ``key`` and ``component``."""
     counted = row_count()
     rows = settle(documents.select("doc_id", row_key().alias("key"), _node().alias("node")), counted)
-    vectors = _vectors(documents, counted["rows"], similarity)
-    components = connected_components(_links(vectors, similarity))
-    return settle(lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node")))
+
+    def label() -> DataFrame:
+        components = connected_components(_links(_vectors(documents, counted["rows"], similarity), similarity))
+        return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+
+    return settle_only(documents.sparkSession, label)
 
 
 def _vectors(documents: DataFrame, count: int, similarity: Similarity) -> DataFrame:

@@ -1,10 +1,12 @@
 """What operators of several passes share: naming a row across passes, and ending a pass."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import utf8
-from tillroll.runtime.scratch import materialize
+from tillroll.runtime.scratch import materialize, new_location, scope
 from tillroll.runtime.tally import Tally
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,7 +29,7 @@ def whole_row(rows: DataFrame) -> Column:
     return F.xxhash64(*(column.cast("string") for column in columns), *(column.isNull() for column in columns))
 
 
-def settle(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
+def settle(rows: DataFrame, tally: Tally | None = None, location: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and let Spark free the shuffles behind them at once.
 
     Disk use then peaks at an operator's largest pass, and not at the sum of its passes.
@@ -36,6 +38,13 @@ def settle(rows: DataFrame, tally: Tally | None = None) -> DataFrame:
     earlier = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows, tally)
+        return materialize(rows, tally, location)
     finally:
         settings.set(_FREE_SHUFFLES, earlier)
+
+
+def settle_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the result of ``compute``, and free the tables that it settled on the way."""
+    location = new_location(spark, "rows")
+    with scope(spark):
+        return settle(compute(), location=location)

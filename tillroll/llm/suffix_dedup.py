@@ -27,7 +27,7 @@ from tillroll.llm import arrays
 from tillroll.llm.batches import add_columns, map_partitions, utf8
 from tillroll.llm.bwt import first_occurrences
 from tillroll.llm.occurrences import Entries, repeated_entries
-from tillroll.llm.steps import id_order, row_key, settle
+from tillroll.llm.steps import id_order, row_key, settle, settle_only
 from tillroll.runtime.session import shuffle_partitions
 from tillroll.runtime.tally import row_count
 
@@ -56,22 +56,25 @@ def remove_repeated_bytes(
     """
     if not 1 <= min_length <= _FIELD_MASK:
         raise ValueError(f"min_length must be between 1 and {_FIELD_MASK}")
-    anchored = repeated_entries(documents, row_key(), partial(_find_pieces, min_length), "run BIGINT")
-    suspects = settle(anchored.groupBy("key").agg(F.collect_set("run").alias("_suspects")))
-
-    routed = _route(_cut_pieces(documents, suspects, min_length), min_length, route_pieces)
-    shards = routed.repartition(shuffle_partitions(documents.sparkSession), "route")
-    in_order = shards.sortWithinPartitions("route", "rank", "key", "start").select("route", "key", "start", "piece")
-    firsts = map_partitions(in_order, "key BIGINT, run BIGINT", partial(_find_firsts, min_length))
-    per_document = firsts.groupBy("key").agg(F.collect_list("run").alias("_firsts"))
-    verdicts = settle(suspects.join(per_document, "key", "left").withColumnRenamed("key", "_key"))
-
+    verdicts = settle_only(documents.sparkSession, lambda: _judge(documents, min_length, route_pieces))
     marked = documents.drop(*verdicts.columns).withColumn("_key", row_key()).join(verdicts, "_key", "left")
     remove = partial(_remove, min_length, whole_characters)
     cut = add_columns(marked, _RESULT, lambda: remove, utf8(), F.col("_suspects"), F.col("_firsts"))
     return cut.drop(*verdicts.columns)
 
 
+def _judge(documents: DataFrame, length: int, route_pieces: int) -> DataFrame:
+    """By a document's ``_key``, the runs of windows that are ``_suspects``, and those of them that are ``_firsts``."""
+    anchored = repeated_entries(documents, row_key(), partial(_find_pieces, length), "run BIGINT")
+    suspects = settle(anchored.groupBy("key").agg(F.collect_set("run").alias("_suspects")))
+    routed = _route(_cut_pieces(documents, suspects, length), length, route_pieces)
+    shards = routed.repartition(shuffle_partitions(documents.sparkSession), "route")
+    in_order = shards.sortWithinPartitions("route", "rank", "key", "start").select("route", "key", "start", "piece")
+    firsts = map_partitions(in_order, "key BIGINT, run BIGINT", partial(_find_firsts, length))
+    per_document = firsts.groupBy("key").agg(F.collect_list("run").alias("_firsts"))
+    return suspects.join(per_document, "key", "left").withColumnRenamed("key", "_key")
+
+
 def _anchor_length(length: int) -> int:
     """The greatest power of two up to half a window. Longer anchors repeat less by chance, but give more pieces."""
     return 1 << max(length.bit_length() - 2, 0)
