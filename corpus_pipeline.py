@@ -8,6 +8,7 @@ through, even if an operator has a result of the same name; only the last stage'
 """
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,13 @@ from tillroll.runtime.session import session_builder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a lexicon learned from the labelled documents rejects. Empty texts stay, and ids play no part."""
-    return score_toxicity(_wrap(docs), jobs.toxic_lexicon(spark, sf_dir)).filter("predicted = 0").select("row.*")
+    lexicon = jobs.toxic_lexicon(spark, sf_dir)
+    return _keeping_columns(docs, lambda rows: score_toxicity(rows, lexicon).filter("predicted = 0"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact or near copies: the least id, null last. Empty texts are one group."""
-    return drop_near_duplicates(_wrap(docs)).select("row.*")
+    return _keeping_columns(docs, drop_near_duplicates)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,20 +40,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A shortened text gets a new ``n_chars``. Rows that lose nothing, such as null texts, stay as they are.
     """
-    cut = remove_repeated_bytes(_wrap(docs), whole_characters=True)
-    text = F.col("kept_bytes").cast("string")
-    shortened = F.col("row").withField("text", text)
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    # A filter would be pushed below the cutting and repeat it; exploding no row or one does not.
-    rows = F.when(F.col("n_removed") == 0, F.array("row")).when(F.length("kept_bytes") > 0, F.array(shortened))
-    return cut.select(F.inline(rows))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        is_cut, rest = F.col("n_removed") > 0, F.col("kept_bytes").cast("string")
+        changes = {"text": rest, "n_chars": F.length(rest)}
+        left = remove_repeated_bytes(rows, whole_characters=True).filter(~is_cut | (rest != ""))
+        return left.withColumns(
+            {name: F.when(is_cut, changes[name]).otherwise(F.col(name)) for name in changes if name in rows.columns}
+        )
+
+    return _keeping_columns(docs, cut)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text. Empty texts stay, and ids play no part."""
-    found = find_contamination(_wrap(docs), jobs.read_table(spark, sf_dir, "benchmark"))
-    return found.filter("NOT contaminated").select("row.*")
+    benchmark = jobs.read_table(spark, sf_dir, "benchmark")
+    return _keeping_columns(docs, lambda rows: find_contamination(rows, benchmark).filter("NOT contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,9 +80,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrap(docs: DataFrame) -> DataFrame:
-    """What operators read, beside the whole ``row``, which their results then cannot overwrite."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``step`` in the columns of ``docs``. Extra ones pass through under names that nothing uses."""
+    names = [name if name in ("doc_id", "text", "n_chars") else f"extra_{n}" for n, name in enumerate(docs.columns)]
+    return step(docs.toDF(*names)).select(names).toDF(*docs.columns)
 
 
 if __name__ == "__main__":
