@@ -27,6 +27,7 @@ LAYOUTS = {
     "wrapped paragraphs": f"{MENU}<div>{''.join(f'<div><p>{block}</p></div>' for block in BLOCKS)}</div><p>{NOISE}",
     "headline apart": f"{MENU}<div><h1>{BLOCKS[0]}</h1><div><p>{'<p>'.join(BLOCKS[1:])}</div></div><p>{NOISE}",
     "interrupted": f"<div>{ARTICLE.replace('<p>Short', MENU + '<p>Short')}</div><div><p>{NOISE}<p>{NOISE}</div>",
+    "teasers": f"<div>{ARTICLE}</div><article>{NOISE}</article><article>{NOISE}</article>",
     "own header": f"<article>{ARTICLE.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
 }
 

@@ -15,8 +15,9 @@ from tillroll.llm.markup import Line, strip_markup
 
 # A line with a greater share of its characters in links is a menu entry.
 _MAX_LINK_SHARE = 0.6
-# How many times its length a stretch with a headline counts when the main one is chosen.
+# How many times its length a stretch counts, when the main one is chosen, for a headline or an article element.
 _HEADLINE_FACTOR = 4
+_ARTICLE_FACTOR = 10
 _BLANK = Line("", 0, -1, False, False)
 
 
@@ -43,7 +44,7 @@ def extract_main_text(pages: DataFrame, block_lines: int = 3, surge_chars: int =
 def main_text(html: str, block_lines: int = 3, surge_chars: int = 60) -> str:
     """One page's main text.
 
-    The main stretch is the longest, preferring a declared article. Pictures and adverts may interrupt it,
+    The main stretch is the longest, favouring headlines and articles. Pictures and adverts may interrupt it,
     so the text runs from the first surge to the last dive among the stretches in the same frame.
     """
     lines = list(_lay_out(strip_markup(html), block_lines))
@@ -53,10 +54,9 @@ def main_text(html: str, block_lines: int = 3, surge_chars: int = 60) -> str:
     if not stretches:
         return ""
 
-    def merit(stretch: slice) -> tuple[bool, int]:
-        filled = [line for line in lines[stretch] if line.text]
-        factor = _HEADLINE_FACTOR if any(line.is_headline for line in filled) else 1
-        return any(line.in_article for line in filled), factor * sum(len(line.text) for line in filled)
+    def merit(stretch: slice) -> int:
+        factor = _HEADLINE_FACTOR if any(line.is_headline for line in lines[stretch]) else 1
+        return factor * sum(len(line.text) * (_ARTICLE_FACTOR if line.in_article else 1) for line in lines[stretch])
 
     def frame(stretch: slice) -> int:
         return lines[stretch.stop - 1].frame
