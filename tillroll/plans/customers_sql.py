@@ -11,11 +11,15 @@ FROM stored_orders AS o WHERE customer_id IS NOT NULL
 """
 LAST_DAY = "(SELECT max(invoice_date)::DATE FROM stored_orders)"
 
-SNAPSHOT_FEATURES = f"""
-WITH history AS (
+
+def snapshot_features(months: int) -> str:
+    """The features at the start of so many months from January 2023 on."""
+    return f"""
+WITH snapshots AS (SELECT make_date(2023 + range // 12, range % 12 + 1, 1) AS snapshot_date FROM range({months})),
+history AS (
     SELECT customer_id, snapshot_date, min(day) AS first_day, max(day) AS last_day,
            count(DISTINCT invoice_no) AS purchases, sum(worth) AS spend
-    FROM ({_ORDERS}) JOIN (SELECT make_date(2023, range, 1) AS snapshot_date FROM range(1, 13)) ON day < snapshot_date
+    FROM ({_ORDERS}) JOIN snapshots ON day < snapshot_date
     GROUP BY ALL),
 counted AS (
     SELECT *, (SELECT count(DISTINCT invoice_no) FROM cancelled_lines AS c
@@ -32,6 +36,9 @@ SELECT customer_id, snapshot_date, purchases, cancellations, (snapshot_date - la
 FROM counted
 """
 
+
+SNAPSHOT_FEATURES = snapshot_features(12)
+
 CUSTOMER_RFM = f"""
 SELECT customer_id, recency_days, frequency, monetary_value, avg_order_value, days_active
 FROM ({SNAPSHOT_FEATURES}) WHERE snapshot_date = DATE '2023-10-01'
