@@ -7,7 +7,7 @@ from tests.comparing import rows_of
 from tests.llm import brute_force
 from tests.llm.building import by_id, documents, edited, prose, with_clashes
 from tillroll.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
-from tillroll.llm.weighted_minhash import sample
+from tillroll.llm.weighted_minhash import Sampler
 
 
 @pytest.mark.parametrize("size, stretch", [(5, 1.0), (5, 3.0), (900, 1.25)])
@@ -16,7 +16,8 @@ def test_samples_agree_at_the_rate_of_the_weighted_similarity(size, stretch):
     shingles, weights = draw.integers(0, 2**63, size).astype(np.uint64), draw.uniform(0.2, 9, size)
     others = weights * stretch * draw.choice([1, 1, 1, 0.1], size)
     similarity = np.minimum(weights, others).sum() / np.maximum(weights, others).sum()
-    agreement = np.mean(sample(shingles, weights, 4_000) == sample(shingles[::-1], others[::-1], 4_000))
+    sample = Sampler(4_000).sample
+    agreement = np.mean(sample(shingles, weights) == sample(shingles[::-1], others[::-1]))
     assert agreement == pytest.approx(similarity, abs=0.03)
 
 

@@ -9,39 +9,41 @@ import pyarrow as pa
 
 from tillroll.llm import arrays
 
-_SHINGLES_AT_ONCE = 256
-_UNIFORM_BITS = 21
+_SHINGLES_AT_ONCE = 128
+# A hash is cut into fields of 16 bits, each of which picks one of so many equally likely values.
+_LEVELS = 1 << 16
 
 
-def sample(shingles: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """``count`` improved consistent weighted samples of a vector, each a hash of a shingle and a weight step.
+class Sampler:
+    """Draws ``count`` improved consistent weighted samples of a vector.
 
     The random numbers are hashes of the shingle and the sample's number, so all vectors use the same.
+    Those that follow Gamma(2, 1) are looked up among its quantiles, which spares three logarithms each.
     """
-    seeds = np.arange(1, count + 1, dtype=np.uint64) * arrays.BASES[0]
-    samples, least, each = np.zeros(count, np.uint64), np.full(count, np.inf), np.arange(count)
-    for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-        part = slice(first, first + _SHINGLES_AT_ONCE)
-        noise = arrays.scramble(shingles[part, None] + seeds)
-        more_noise = arrays.scramble(noise)
-        r, c, beta = _gamma(noise), _gamma(more_noise), _uniform(noise, 2)
-        steps = np.floor(np.log(weights[part, None], dtype=np.float32) / r + beta)
-        log_costs = np.log(c) - r * (steps - beta + 1)
-        best = log_costs.argmin(axis=0), each
-        chosen = noise[best] + steps[best].astype(np.int64).view(np.uint64)
-        samples = np.where(log_costs[best] < least, chosen, samples)
-        least = np.minimum(log_costs[best], least)
-    return samples
 
-
-def _uniform(noise: np.ndarray, field: int) -> np.ndarray:
-    bits = (noise >> field * _UNIFORM_BITS).astype(np.int32) & ((1 << _UNIFORM_BITS) - 1)
-    return (bits.astype(np.float32) + 0.5) / (1 << _UNIFORM_BITS)
-
-
-def _gamma(noise: np.ndarray) -> np.ndarray:
-    """Gamma(2, 1): the sum of two exponentials."""
-    return -np.log(_uniform(noise, 0) * _uniform(noise, 1))
+    def __init__(self, count: int):
+        self._seeds = np.arange(1, count + 1, dtype=np.uint64) * arrays.BASES[0]
+        values = np.geomspace(1e-3, 20, 2_000)
+        gamma = np.interp((np.arange(_LEVELS) + 0.5) / _LEVELS, 1 - (1 + values) * np.exp(-values), values)
+        self._gamma, self._log_gamma = gamma.astype(np.float32), np.log(gamma, dtype=np.float32)
+
+    def sample(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Each sample as a hash of the chosen shingle and the step that its weight reaches."""
+        samples, least = np.zeros_like(self._seeds), np.full(len(self._seeds), np.inf)
+        log_weights, each = np.log(weights, dtype=np.float32), np.arange(len(self._seeds))
+        for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
+            part = slice(first, first + _SHINGLES_AT_ONCE)
+            noise = arrays.scramble(self._seeds[:, None] + shingles[part])
+            fields = noise.view(np.uint16)
+            r, log_c = self._gamma.take(fields[:, 0::4]), self._log_gamma.take(fields[:, 1::4])
+            beta = fields[:, 2::4] * np.float32(1 / _LEVELS)
+            steps = np.floor(log_weights[part] / r + beta)
+            log_costs = log_c - r * (steps - beta + 1)
+            best = each, log_costs.argmin(axis=1)
+            chosen = noise[best] + steps[best].astype(np.int64).view(np.uint64)
+            samples = np.where(log_costs[best] < least, chosen, samples)
+            least = np.minimum(log_costs[best], least)
+        return samples
 
 
 def band_keys(
@@ -51,11 +53,11 @@ def band_keys(
 
     A vector's own shingles can match nothing, so one shingle of their total weight stands in for them.
     """
-    signatures = []
+    sampler, signatures = Sampler(bands * band_samples), []
     for node, shingles, weights, own_weight in zip(nodes, shingle_lists, weight_lists, own, strict=True):
         shingles = np.append(shingles.values.to_numpy(), node.as_py()).view(np.uint64)
         weights = np.append(weights.values.to_numpy(), own_weight.as_py())
-        signatures.append(sample(shingles[weights > 0], weights[weights > 0], bands * band_samples))
+        signatures.append(sampler.sample(shingles[weights > 0], weights[weights > 0]))
     starts = np.arange(len(nodes) * bands) * band_samples
     keys = arrays.rabin_karp(np.concatenate(signatures), starts, starts + band_samples)
     return [arrays.list_array(keys.view(np.int64), np.arange(len(nodes) + 1) * bands)]
