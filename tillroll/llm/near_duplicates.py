@@ -52,7 +52,7 @@ class Similarity:
     smoothing: float = 0.05
     bands: int = 20
     band_samples: int = 5
-    tile_shingles: int = 100_000
+    tile_shingles: int = 25_000
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples) < 1:
