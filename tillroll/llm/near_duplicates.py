@@ -174,7 +174,7 @@ def _compare(seats: DataFrame, vectors: DataFrame, similarity: Similarity) -> Da
     """
 
     def blocks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.col("size"))) / similarity.tile_shingles)
+        return F.least(F.ceil(F.sum(F.when(side, F.col("size"))) / similarity.tile_shingles), F.count_if(side))
 
     seats = settle(seats.select("bucket", "node", "size", "group", "probes"))
     probes, probing, resting = F.col("probes"), F.col("probing"), F.col("resting")
