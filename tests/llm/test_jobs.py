@@ -1,6 +1,8 @@
 """The ready-made jobs on whole tables, against SQL, brute force and withheld labels."""
 
 import hashlib
+import html
+import re
 import zlib
 
 import pyarrow.parquet as pq
@@ -10,6 +12,7 @@ from tests.comparing import assert_same, query
 from tests.llm import brute_force
 from tests.llm.building import by_id
 from tillroll.llm import jobs, jobs_sql
+from tillroll.llm.__main__ import main
 from tillroll.llm.labelled import is_held_out
 
 
@@ -45,3 +48,14 @@ def test_quality_is_accurate_on_withheld_labels(spark, data_root):
     withheld = jobs.read_table(spark, folder, "labels").filter(is_held_out())
     judged = jobs.quality(spark, folder).join(withheld, "doc_id").collect()
     assert sum((row.probability >= 0.5) == row.quality for row in judged) / len(judged) > 0.97
+
+
+def test_the_command_line_writes_each_page_article(spark, small_dir, tmp_path):
+    def article(page: str) -> str:
+        markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+    main(["page_texts", small_dir, str(tmp_path / "texts")], spark)
+    pages = pq.read_table(f"{small_dir}/pages.parquet").sort_by("page_id")
+    texts = pq.read_table(tmp_path / "texts").sort_by("page_id")
+    assert texts["text"].to_pylist() == list(map(article, pages["html"].to_pylist()))

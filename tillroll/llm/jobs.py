@@ -113,3 +113,17 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(read_table(spark, data_dir, "pages"), location)
     index = warc.index_records(warc.read_archives(spark, location))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+JOBS = (
+    toxicity,
+    source_mix,
+    near_duplicates,
+    decontamination,
+    token_counts,
+    quality,
+    suffix_dedup,
+    substring_dedup,
+    page_texts,
+    page_archives,
+)
