@@ -1,13 +1,13 @@
 """Finding passages of benchmark questions and answers in a corpus.
 
-Every window of benchmark words goes into one Aho-Corasick automaton, whose symbols are whole words.
+Every window of benchmark words goes into one Aho-Corasick automaton, which reads coded words.
 Each text is scanned once, without a shuffle, and the hits are mapped back to offsets in the original.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import repeat
+from itertools import product, repeat
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ _RESULT = f"n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, passages {_PAS
 # Words are ASCII letters and digits and everything beyond ASCII. Only A to Z change case.
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
+_DIGITS = 3
 
 
 def find_contamination(
@@ -42,7 +43,7 @@ def find_contamination(
     characters, and ``contaminated``: whether there are hits in ``min_percent`` of the words or more.
     These replace columns of the same names.
 
-    ``automaton_bytes`` bounds the benchmark text that is broadcast at once; a task needs about 200 times
+    ``automaton_bytes`` bounds the benchmark text that is broadcast at once; a task needs about 300 times
     as much memory. A larger benchmark takes one scan per part and gives the same result.
 
     Null texts and fields have no words, and texts are taken whole. Document ids are not read. A repeated item
@@ -80,32 +81,44 @@ def _scan(documents: DataFrame, items: list[Item], window: int) -> DataFrame:
 
 
 class _Scanner:
-    """The automaton. Benchmark words are numbered from 1, and 0 stands for every other word."""
+    """The automaton, over a short code for each benchmark word and one blank code for all other words.
+
+    A node searches its edges one by one, so codes have several digits from a small alphabet. Only a first digit
+    comes from the upper half of that alphabet, which makes every match start at a word.
+    """
 
     def __init__(self, items: Sequence[Item], window: int):
-        self._symbols: dict[bytes, int] = {}
+        vocabulary = dict.fromkeys(word for _, text in items for word in _words(text))
+        base = int(len(vocabulary) ** (1 / _DIGITS)) + 1
+        alphabet = [chr(ord("A") + digit) for digit in range(2 * base)]
+        codes = map("".join, product(alphabet[base:], *[alphabet[:base]] * (_DIGITS - 1)))
+        self._codes = dict(zip(vocabulary, codes, strict=False))
         owners = defaultdict(set)
         for item_id, text in items:
-            symbols = tuple(self._symbols.setdefault(word, len(self._symbols) + 1) for word in _words(text))
-            for start in range(max(len(symbols) - window + 1, bool(symbols))):
-                owners[symbols[start : start + window]].add(item_id)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for symbols, item_ids in owners.items():
-            self._automaton.add_word(symbols, (len(symbols), frozenset(item_ids - {None})))
+            coded = self._encode(text)
+            for start in range(0, max(len(coded) - _DIGITS * window + 1, bool(coded)), _DIGITS):
+                owners[coded[start : start + _DIGITS * window]].add(item_id)
+        self._automaton = ahocorasick.Automaton()
+        for coded, item_ids in owners.items():
+            self._automaton.add_word(coded, (len(coded) // _DIGITS, frozenset(item_ids - {None})))
         self._automaton.make_automaton()
 
+    def _encode(self, text: bytes) -> str:
+        return "".join(map(self._codes.get, _words(text), repeat(" " * _DIGITS)))
+
     def scan(self, text: bytes, earlier_ids: list[str], earlier_passages: list[dict]) -> tuple:
         """The text's result, including what earlier parts of the benchmark have found."""
-        symbols = tuple(map(self._symbols.get, _words(text), repeat(0)))
+        coded = self._encode(text)
         hits, owners = [(passage["first_word"], passage["end_word"]) for passage in earlier_passages], set()
-        for last, (length, item_ids) in self._automaton.iter(symbols) if self._symbols and symbols else ():
-            hits.append((last + 1 - length, last + 1))
+        for last, (length, item_ids) in self._automaton.iter(coded) if self._codes else ():
+            end = last // _DIGITS + 1
+            hits.append((end - length, end))
             owners.add(item_ids)
         merged = _merge(hits)
         places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if merged else []
         passages = [(first, end, places[first][0], places[end - 1][1]) for first, end in merged]
         n_hit = sum(end - first for first, end in merged)
-        return len(symbols), n_hit, sorted(set(earlier_ids).union(*owners)), passages
+        return len(coded) // _DIGITS, n_hit, sorted(set(earlier_ids).union(*owners)), passages
 
 
 def _words(text: bytes) -> list[bytes]:
