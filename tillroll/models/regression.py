@@ -25,12 +25,14 @@ def fit_blend(
     mistyped quantity cannot steer the fit. Each pass reweighs the cases by the misses of the pass before.
     Without cases the result is the prior. Rounding hides the noise of summing in another order.
     """
-    inputs, centre, fitted = [F.col(name) for name in prior], np.array(list(prior.values())), dict(prior)
+    columns, centre, fitted = [*map(F.col, prior), target], np.array(list(prior.values())), dict(prior)
+    rows, others = np.triu_indices(len(prior), m=len(columns))
+    products = [F.sum(F.col("_pull") * columns[row] * columns[other]) for row, other in zip(rows, others, strict=True)]
+    sums = np.zeros((len(columns), len(columns)))
     for _ in range(passes):
         pulled = cases.withColumn("_pull", weight * tolerance / F.greatest(tolerance, F.abs(target - blend(fitted))))
-        products = (F.sum(F.col("_pull") * left * right) for left in inputs for right in (*inputs, target))
-        sums = np.array(pulled.agg(F.array(*map(F.zeroifnull, products))).first()[0]).reshape(len(inputs), -1)
-        ridge = _RIDGE_SHARE * sums.diagonal() + _RIDGE
-        solved = np.linalg.solve(sums[:, :-1] + np.diag(ridge), sums[:, -1] + ridge * centre)
+        sums[rows, others] = sums[others, rows] = [total or 0 for total in pulled.agg(*products).first()]
+        ridge = _RIDGE_SHARE * sums.diagonal()[:-1] + _RIDGE
+        solved = np.linalg.solve(sums[:-1, :-1] + np.diag(ridge), sums[:-1, -1] + ridge * centre)
         fitted = dict(zip(prior, solved.round(6).tolist(), strict=True))
     return fitted
