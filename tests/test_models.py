@@ -22,6 +22,7 @@ from tillroll.plans.customers_sql import SNAPSHOT_FEATURES
 from tillroll.plans.demand_sql import WEEKLY_SALES
 from tillroll.plans.sales_sql import SALES
 from tillroll.runtime.frames import small_frame
+from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint
 from tillroll.runtime.tally import row_count
 from tillroll.sources.dataset import Dataset
@@ -211,6 +212,14 @@ def test_value_and_recommendations_ignore_later_orders_and_the_layout(spark, med
     assert rows_of(job(spark, medium_dir)) == rows_of(job(spark, before_october))
 
 
+@pytest.mark.parametrize("job", [models.forecast_customer_value, models.recommend_products, demand.reconcile_forecasts])
+def test_extreme_values_give_finite_results_and_no_sales_give_none(spark, awkward_dir, empty_dir, job):
+    found, nothing = in_parallel(spark, [lambda: job(spark, awkward_dir).toPandas(), lambda: job(spark, empty_dir)])
+    figures = found.select_dtypes(float)
+    assert len(found) and found.notna().all(axis=None) and (np.isfinite(figures) & (figures >= 0)).all(axis=None)
+    assert nothing.isEmpty()
+
+
 def test_neighbours_come_first_and_popular_products_fill_the_list(spark, warehouse):
     bought = {"1": "ab", "2": "ab", "3": "ab", "4": "a", "5": "y", "6": "y", "7": "y", "8": "y", "9": "z"}
     headers = orders(spark, *({"customer_id": who} for who in bought))

@@ -21,7 +21,9 @@ LOOK_BACKS = (1, 2, 4, 8)
 MEASURES = ("orders", "spend")
 # A miss of more than this many error scales counts as an outlier.
 _TOLERANCE = 4
-_SAVED = "orders MAP<STRING, DOUBLE>, spend MAP<STRING, DOUBLE>, usual_order DOUBLE"
+# Added to both sides of the seasonal ratio, which pulls it towards 1 where orders are few.
+_PRIOR_ORDERS = 100
+_SAVED = "orders MAP<STRING, DOUBLE>, spend MAP<STRING, DOUBLE>, usual_order DOUBLE, season DOUBLE"
 
 
 def forecast_value(
@@ -31,7 +33,8 @@ def forecast_value(
 
     History is cut into such periods, counted back from the snapshot. Every period of every customer is a case
     for two regressions on the customer's rates over the periods before it. Both are shrunk towards repeating
-    the last period, whose spend is the ``baseline_spend``. The model is saved and logged.
+    the last period, whose spend is the ``baseline_spend``. For the season, both are scaled by how far orders
+    exceeded the model's expectation a year earlier. The model is saved and logged.
     """
     earlier = orders.filter(F.col("customer_id").isNotNull() & (F.col("invoice_date") < clock_time(snapshot)))
     age = F.floor((F.datediff(F.lit(snapshot), F.to_date("invoice_date")) - 1) / period_days) + 1
@@ -44,15 +47,18 @@ def forecast_value(
     known = cases.filter("origin > 0")
     weights = in_parallel(warehouse.spark, [lambda name=name: _fit(known, name) for name in MEASURES])
     misses = (F.avg(F.abs(F.col("spend") - guess)) * usual_order for guess in (_expected(weights[1]), F.col("spend_1")))
-    metrics = known.agg(F.count("*"), *misses).toDF("train_rows", "spend_mae", "baseline_mae").first().asDict()
+    summary = known.agg(_season(weights[0], round(365 / period_days)), F.count("*"), *misses)
+    metrics = summary.toDF("season", "train_rows", "spend_mae", "baseline_mae").first().asDict()
+    season = metrics["season"]
     run = Run("customer_value", metrics, {"snapshot": snapshot, "period_days": period_days, "weights": weights})
-    small_frame(warehouse.spark, [(*weights, usual_order)], _SAVED).write.json(model_location(warehouse, run.run_id))
+    model = small_frame(warehouse.spark, [(*weights, usual_order, season)], _SAVED)
+    model.write.json(model_location(warehouse, run.run_id))
     log_runs(warehouse, [run])
     return cases.filter("origin = 0").select(
         "customer_id",
         "baseline_spend",
-        _expected(weights[0]).alias("expected_orders"),
-        (_expected(weights[1]) * usual_order).alias("expected_spend"),
+        (_expected(weights[0]) * season).alias("expected_orders"),
+        (_expected(weights[1]) * season * usual_order).alias("expected_spend"),
     )
 
 
@@ -93,5 +99,11 @@ def _fit(cases: DataFrame, measure: str) -> dict[str, float]:
     return fit_blend(cases, F.col(measure), prior, 1 / (scale * scale), _TOLERANCE * scale)
 
 
+def _season(weights: dict[str, float], origin: int) -> Column:
+    """Aggregate: the orders of one period, relative to those that the ``weights`` expect."""
+    actual, expected = (F.when(F.col("origin") == origin, orders) for orders in (F.col("orders"), _expected(weights)))
+    return F.round((F.zeroifnull(F.sum(actual)) + _PRIOR_ORDERS) / (F.zeroifnull(F.sum(expected)) + _PRIOR_ORDERS), 6)
+
+
 def _expected(weights: dict[str, float]) -> Column:
     return F.greatest(blend(weights), F.lit(0.0))
