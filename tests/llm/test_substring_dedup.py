@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import rows_of
@@ -23,6 +24,15 @@ def assert_as_brute_force(spark, texts: list, window: int) -> None:
     assert by_id(cut, "removed", "kept_text", "n_words", "n_removed") == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([b"a", b"\0", b"a" * 7, b"a" * 41, b" ", b"\n"])).map(b"".join)))
+def test_words_hash_alike_exactly_when_they_are_equal(texts):
+    hashes = arrays.split_words(*arrays.flat_bytes(pa.array(texts, pa.binary()))).hashes()
+    words = [word for text in texts for word in text.split()]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 3), min_size=4, max_size=40))
 def test_windows_hash_alike_exactly_when_they_are_equal(symbols):
     starts = np.arange(len(symbols) - 3)

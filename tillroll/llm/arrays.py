@@ -6,11 +6,13 @@
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 
 # Odd, and so invertible modulo 2**64. The two give independent polynomial hashes.
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+_ORDINARY_WORD_BYTES = 48
 
 
 class Words(NamedTuple):
@@ -26,10 +28,17 @@ class Words(NamedTuple):
         return binary_array(self.data[~is_space(self.data)], bounds_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
-        """Each word's 64-bit hash. A batch hashes each distinct word once."""
-        encoded = self.spelled().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
+        """Each word's 64-bit hash. Ordinary words are hashed all at once, eight bytes at a time."""
+        sizes = self.ends - self.starts
+        eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+        hashes, unfinished = sizes.astype(np.uint64) * BASES[0], np.arange(len(sizes))
+        for done in range(0, _ORDINARY_WORD_BYTES, 8):
+            unfinished = unfinished[sizes[unfinished] > done]
+            bits_beyond = (8 * np.maximum(done + 8 - sizes[unfinished], 0)).astype(np.uint64)
+            hashes[unfinished] = scramble(hashes[unfinished] ^ (eights[self.starts[unfinished] + done] << bits_beyond))
+        for word in np.flatnonzero(sizes > _ORDINARY_WORD_BYTES):
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +146,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def group_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values in order of appearance: each value's number, and each number's first place."""
-    numbers = pa.array(values).dictionary_encode().indices.to_numpy()
+    numbers, _ = pd.factorize(values)
     return numbers, np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
 
 
