@@ -59,7 +59,7 @@ class Lexicon:
     exceptions: Sequence[str] = ()
 
 
-# Common English insults and harmless phrases around them: a start for corpora with few labels or none.
+# A start for corpora with few labels or none: common English insults, and harmless uses of insulting words.
 ENGLISH_INSULTS = Lexicon(
     {
         "asshole*": 2.0,
