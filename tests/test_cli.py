@@ -5,11 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.building import workbook
+from tests.building import table, workbook
 from tests.comparing import rows_of
 from tillroll.cli import main
 from tillroll.sources.lines import TITLES
 from tillroll.streaming.inbox import inbox_report
+from tillroll.warehouse.database import Database
 
 HEADER = ",".join(TITLES)
 
@@ -69,6 +70,23 @@ def test_watching_stops_when_what_has_arrived_is_done(run, warehouse, tmp_path):
     assert rows_of(inbox_report(warehouse)) == [("a.xlsx", "passed", None, 1)]
 
 
+def test_from_an_export_to_marts_in_a_database(spark, run, warehouse, tmp_path, monkeypatch):
+    first, second, location = tmp_path / "a.csv", tmp_path / "b.csv", warehouse.folder.uri
+    first.write_text(f"{HEADER}\n1,007,MUG,4,2024-01-03 10:00:00,2.5,17,Norland\n")
+    second.write_text(f"{HEADER}\n2,007,MUG,1,2024-01-04 10:00:00,2.5,17,Norland\n")
+    refused = {"load_no": 1, "invoice_no": "1", "stock_code": "007", "quantity": 2, "unit_price": Decimal(3)}
+    table(spark, "quarantined_items", refused).write.parquet(f"{tmp_path}/refused")
+    run("ingest", first, location, "--format", "csv", "--refresh-marts", "2024-02-01")
+    run("reload", location, "--refused", tmp_path / "refused")
+    with Database.embedded(spark) as database:
+        monkeypatch.setenv("TILLROLL_JDBC_URL", database.url)
+        run("export", location, "--declared")
+        run("publish", location)
+        run("load", second, location, "--format", "csv")
+        assert rows_of(database.read(spark, "order_items"), "item_id", "line_total") == [(1, 10), (2, 6), (3, 2.5)]
+        assert rows_of(database.read(spark, "customer_features"), "customer_id", "monetary_value") == [("17", 10)]
+
+
 def test_export_needs_a_target(run, warehouse, monkeypatch):
     monkeypatch.delenv("TILLROLL_JDBC_URL", raising=False)
     with pytest.raises(SystemExit, match="TILLROLL_JDBC_URL"):
