@@ -29,6 +29,11 @@ LAYOUTS = {
     "interrupted": f"<div>{ARTICLE.replace('<p>Short', MENU + '<p>Short')}</div><div><p>{NOISE}<p>{NOISE}</div>",
     "teasers": f"<div>{ARTICLE}</div><article>{NOISE}</article><article>{NOISE}</article>",
     "own header": f"<article>{ARTICLE.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
+    "named own header": f"""<header><h1>{NOISE}</h1></header><div><header class="entry-header"><h1>{BLOCKS[0]}</h1>
+        </header><p>{"<p>".join(BLOCKS[1:])}</div>""",
+    "one large form": f"<form><div>{MENU}</div><div>{ARTICLE}</div><div id=footer>{NOISE}</div></form><p>{NOISE}",
+    "misleading wrappers": f"""<div class="page sticky-header"><div class="sidebar-right"><div class="side">{NOISE}
+        </div><article class="comments-open">{ARTICLE}<div class="comment">{LONG_NOISE}</div></article></div></div>""",
 }
 
 
@@ -44,6 +49,10 @@ def test_only_the_article_is_kept_however_the_source_is_indented(layout):
         ("<article><p>a &amp;lt; b&#33; &copy;\n\t<b>bo</b>ld<p>next<br>line</article>", "a &lt; b! © bold next line"),
         ("<article><p>a<p>b<p>c<p>d<p><a href='>'>link</a></article>", "a b c d link"),
         ("<article><p class=notice>gone<p>1 < 2<span hidden>gone</span></div></article>", "1 < 2"),
+        ("<pre>x = 1 <span class=comment># one</span></pre><span class=comment>gone</span>", "x = 1 # one"),
+        (f"<div id=header><h1>A site</h1>{NOISE}</div><div id=comments>{LONG_NOISE}</div>", ""),
+        (f"<div id=header><h1>A site</h1>{LONG_NOISE}</div><article>Brief.</article>", "Brief."),
+        (f"<div hidden>{ARTICLE}</div>", ""),
         ("plain words &amp", "plain words &"),
         ("<p>cut <![odd]>off<a href='http://", "cut off"),
         (f"<nav>{NOISE}</nav><script>never closed", ""),

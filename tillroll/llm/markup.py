@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -16,8 +17,7 @@ _BLOCKS = _FRAMES | frozenset(
 )
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _FURNITURE = frozenset(
-    "aside button dialog footer form header iframe menu nav noscript script select style svg template "
-    "textarea title".split()
+    "aside button dialog footer iframe menu nav noscript script select style svg template textarea title".split()
 )
 # Words by which classes, ids and roles name what is not the article.
 _FURNITURE_NAMES = frozenset(
@@ -28,6 +28,10 @@ _FURNITURE_NAMES = frozenset(
 )
 # A name such as has-sidebar, or a topic such as tag-cookies, describes the article and not furniture.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# Words by which a name such as entry-header tells the article's own header from the site's.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+# More running text than a site's name and motto have.
+_MIN_WRAPPED_CHARS = 200
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A tag or comment that the page ends in is not text.
 _OPEN_MARKUP = re.compile("<[A-Za-z/!?]")
@@ -46,26 +50,44 @@ class Line(NamedTuple):
 
 
 def strip_markup(html: str) -> list[Line]:
-    """The page's lines, with references decoded and white space collapsed. Broken markup is tolerated."""
+    """The page's lines, with references decoded and white space collapsed. Broken markup is tolerated.
+
+    Some sites wrap the whole page in a form, or in an element with a name such as ``sidebar-right``.
+    If that leaves neither a headline nor an article, the page is read again with its wrappers opened.
+    """
+    html = _HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     stripper = _Stripper()
-    stripper.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    return stripper.finish()
+    lines = stripper.strip(html)
+    if any(line.text and (line.is_headline or line.in_article) for line in lines):
+        return lines
+    wrappers = stripper.wrappers()
+    return _Stripper(wrappers).strip(html) if wrappers else lines
 
 
 class _Element(NamedTuple):
-    """An open element, and what it and those around it mean for the text inside."""
+    """An open element, and what it and those around it mean for the text inside.
+
+    Tags and styles show for sure that it ``is_furniture``; a name, a form or a header only ``seems_furniture``.
+    """
 
+    number: int
     tag: str
     block: str
     frame: int
     in_article: bool
     is_furniture: bool
+    seems_furniture: bool
 
 
 class _Stripper(HTMLParser):
-    def __init__(self):
+    """Reads one page. Elements are numbered as they open; those in ``wrappers`` never seem furniture."""
+
+    def __init__(self, wrappers: Collection[int] = ()):
         super().__init__()
-        self._open = [_Element("", "", 0, False, False)]
+        self._wrappers = wrappers
+        self._open = [_Element(0, "", "", 0, False, False, False)]
+        self._parents = [0]
+        self._running_chars, self._headline_chars = Counter(), Counter()
         self._open_tags = Counter()
         self._outer_frames = [0]
         self._lines: list[Line] = []
@@ -86,11 +108,19 @@ class _Stripper(HTMLParser):
         if tag in _FRAMES and not outer.in_article:
             frame = len(self._outer_frames)
             self._outer_frames.append(outer.frame)
-        hidden = tag not in ("html", "body", "main") and (outer.is_furniture or _is_furniture(tag, attributes, outer))
-        if hidden and not outer.is_furniture and tag in _BLOCKS:
+        number = len(self._parents)
+        self._parents.append(outer.number)
+        surely = seemingly = False
+        if tag not in ("html", "body", "main"):
+            surely = outer.is_furniture or _is_furniture(tag, attributes)
+            # In highlighted source code, a name such as comment describes the code.
+            is_code = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
+            exempt = is_code or number in self._wrappers
+            seemingly = surely or outer.seems_furniture or (not exempt and _seems_furniture(tag, attributes, outer))
+        if seemingly and not outer.seems_furniture and tag in _BLOCKS:
             self._lines.append(Line("", 0, outer.frame, outer.in_article, False))
         block = tag if tag in _BLOCKS else outer.block
-        self._open.append(_Element(tag, block, frame, outer.in_article or tag == "article", hidden))
+        self._open.append(_Element(number, tag, block, frame, outer.in_article or tag == "article", surely, seemingly))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -103,7 +133,14 @@ class _Stripper(HTMLParser):
             self._open_tags[self._open.pop().tag] -= 1
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_furniture:
+        element = self._open[-1]
+        if element.is_furniture:
+            return
+        if element.block == "h1":
+            self._headline_chars[element.number] += len(data.strip())
+        elif not self._open_tags["a"]:
+            self._running_chars[element.number] += len(data.strip())
+        if not element.seems_furniture:
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
@@ -111,8 +148,17 @@ class _Stripper(HTMLParser):
         """Browsers take ``<![...>`` for a comment, where some versions of the parser raise."""
         return self.parse_bogus_comment(start, report)
 
-    def finish(self) -> list[Line]:
+    def wrappers(self) -> set[int]:
+        """The elements of the stripped page that hold a headline and most of the running text."""
+        running, headlines = self._running_chars.copy(), self._headline_chars.copy()
+        for number in range(len(self._parents) - 1, 0, -1):
+            running[self._parents[number]] += running[number]
+            headlines[self._parents[number]] += headlines[number]
+        return {number for number in +headlines if running[number] > max(running[0] / 2, _MIN_WRAPPED_CHARS)}
+
+    def strip(self, html: str) -> list[Line]:
         """The lines, each in the innermost frame that holds more than one: a lone line's frame is its paragraph."""
+        self.feed(html)
         if not _OPEN_MARKUP.match(self.rawdata):
             self.close()
         self._end_line()
@@ -131,16 +177,23 @@ class _Stripper(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _is_furniture(tag: str, attributes: list, outer: _Element) -> bool:
+def _is_furniture(tag: str, attributes: list) -> bool:
+    return tag in _FURNITURE or any(
+        attribute == "hidden" or (attribute == "style" and "display:none" in (value or "").replace(" ", ""))
+        for attribute, value in attributes
+    )
+
+
+def _seems_furniture(tag: str, attributes: list, outer: _Element) -> bool:
     """An article's own header holds its headline, so only other headers are furniture."""
-    allowed = {"header"} if outer.in_article else set()
-    if tag in _FURNITURE and tag not in allowed:
-        return True
-    for attribute, value in attributes:
-        if attribute == "hidden" or (attribute == "style" and "display:none" in (value or "").replace(" ", "")):
-            return True
-        for name in (value or "").split() if attribute in ("class", "id", "role") else ():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
-            if (words & _FURNITURE_NAMES) - allowed and not words & _QUALIFIERS:
-                return True
-    return False
+    names = [
+        {word.lower() for word in _NAME_WORD.findall(name)}
+        for attribute, value in attributes
+        if attribute in ("class", "id", "role")
+        for name in (value or "").split()
+    ]
+    signs = {tag} & {"form", "header"}
+    signs.update(*(words & _FURNITURE_NAMES for words in names if not words & _QUALIFIERS))
+    if outer.in_article or any(words & _ARTICLE_NAMES for words in names):
+        signs.discard("header")
+    return bool(signs)
