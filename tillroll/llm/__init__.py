@@ -1,7 +1,7 @@
 """Preparing text corpora for training language models: extraction, filters, deduplication and mixing.
 
 Documents have an integer ``doc_id`` and a ``text``; web pages a ``page_id``, a ``url`` and an ``html``.
-Column names that start with ``_`` are used on the way, so an input column of such a name may be dropped.
+An operator that returns its input's rows keeps their other columns, unless one has the name of a result.
 Nothing else in the library depends on this package.
 """
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.runtime.frames import spare_name
+
 BATCH_BYTES = 2 << 20
-_RESULT = "_computed"
 
 # Takes one Arrow array per input column and gives one list or array per output column.
 Compute = Callable[..., Sequence]
@@ -36,9 +37,10 @@ def add_columns(rows: DataFrame, returns: str, prepare: Callable[[], Compute], *
             yield _as_batch(results, arrow_schema).to_struct_array()
 
     _bound_batches(rows.sparkSession)
+    result = spare_name(rows, "_computed")
     # Otherwise Spark would copy the call into any later filter on its result, and read each text twice.
-    computed = rows.withColumn(_RESULT, F.arrow_udf(run, schema).asNondeterministic()(*inputs))
-    return computed.withColumns({name: F.col(_RESULT)[name] for name in schema.names}).drop(_RESULT)
+    computed = rows.withColumn(result, F.arrow_udf(run, schema).asNondeterministic()(*inputs))
+    return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
 def map_batches(rows: DataFrame, returns: str, compute: Compute) -> DataFrame:

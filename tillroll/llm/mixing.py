@@ -11,12 +11,13 @@ be any number of sources.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.steps import settle, whole_row
+from tillroll.llm.steps import first_per_key, settle, whole_row
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import running
+from tillroll.runtime.frames import spare_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -59,10 +60,10 @@ class Mix:
 
         These replace columns of the same names. Reading by ``position`` gives the mixed stream.
         """
-        copies = self.schedule.filter("admitted").select("_key", "size", "epoch", "position")
-        keyed = self.corpus.withColumn("_key", whole_row(self.corpus)).drop("size", "epoch", "position")
-        twin = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-        return keyed.withColumn("_twin", twin).filter("_twin = 1").join(copies, "_key").drop("_key", "_twin")
+        key = spare_name(self.corpus, "_key")
+        copies = self.schedule.filter("admitted").select(F.col("_key").alias(key), "size", "epoch", "position")
+        keyed = self.corpus.withColumn(key, whole_row(self.corpus)).drop("size", "epoch", "position")
+        return first_per_key(keyed, key, key).join(copies, key).drop(key)
 
 
 def mix_sources(documents: DataFrame, recipe: Recipe) -> Mix:

@@ -15,16 +15,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 from tillroll.llm.batches import add_columns, utf8
 from tillroll.llm.occurrences import Entries, counted_entries
-from tillroll.llm.steps import id_order, row_key, settle, settle_only, whole_row
+from tillroll.llm.steps import first_per_key, id_order, row_key, settle, settle_only, whole_row
 from tillroll.llm.weighted_minhash import band_keys, link_similar
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import lookup
+from tillroll.runtime.frames import spare_name
 from tillroll.runtime.session import shuffle_partitions
 from tillroll.runtime.tally import row_count
 
@@ -81,11 +82,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Different texts under that id are told apart by a hash.
     """
-    first = F.min(F.struct(id_order(), "key"))["key"].alias("_key")
-    keepers = settle(_members(documents, similarity).groupBy("component").agg(first).select("_key"))
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy(whole_row(documents)))
-    once = documents.withColumn("_key", row_key()).withColumn("_copy", copy).filter("_copy = 1")
-    return once.join(keepers, "_key", "left_semi").drop("_key", "_copy")
+    key = spare_name(documents, "_key")
+    first = F.min(F.struct(id_order(), "key"))["key"].alias(key)
+    keepers = settle(_members(documents, similarity).groupBy("component").agg(first).select(key))
+    once = first_per_key(documents.withColumn(key, row_key()), key, whole_row(documents))
+    return once.join(keepers, key, "left_semi").drop(key)
 
 
 def _node() -> Column:

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import utf8
+from tillroll.runtime.frames import spare_name
 from tillroll.runtime.scratch import materialize, new_location, scope
 from tillroll.runtime.tally import Tally
 
@@ -29,6 +30,13 @@ def whole_row(rows: DataFrame) -> Column:
     return F.xxhash64(*(column.cast("string") for column in columns), *(column.isNull() for column in columns))
 
 
+def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
+    """Each key's first row. Tasks keep only their own first before the shuffle."""
+    place = spare_name(rows, "_place")
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(order)))
+    return numbered.filter(F.col(place) == 1).drop(place)
+
+
 def settle(rows: DataFrame, tally: Tally | None = None, location: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and let Spark free the shuffles behind them at once.
 

@@ -17,6 +17,7 @@ from tillroll.llm import arrays
 from tillroll.llm.batches import add_columns, utf8
 from tillroll.llm.occurrences import Entries, repeated_entries
 from tillroll.llm.steps import row_key, settle
+from tillroll.runtime.frames import spare_name
 
 _RESULT = "n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>, kept_text BINARY"
 
@@ -35,10 +36,11 @@ def remove_repeated_windows(documents: DataFrame, window: int = 35) -> DataFrame
     if window < 1:
         raise ValueError("A window needs at least one word")
     repeats = repeated_entries(documents, row_key(), partial(_hash_windows, window), "start INT")
-    per_document = settle(repeats.groupBy("key").agg(F.collect_set("start")).toDF("_key", "_starts"))
-    marked = documents.drop("_starts").withColumn("_key", row_key()).join(per_document, "_key", "left")
-    cut = add_columns(marked, _RESULT, lambda: partial(_cut, window), utf8(), F.col("_starts"))
-    return cut.withColumn("kept_text", F.col("kept_text").cast("string")).drop("_key", "_starts")
+    key, starts = spare_name(documents, "_key"), spare_name(documents, "_starts")
+    per_document = settle(repeats.groupBy("key").agg(F.collect_set("start")).toDF(key, starts))
+    marked = documents.withColumn(key, row_key()).join(per_document, key, "left")
+    cut = add_columns(marked, _RESULT, lambda: partial(_cut, window), utf8(), F.col(starts))
+    return cut.withColumn("kept_text", F.col("kept_text").cast("string")).drop(key, starts)
 
 
 def _hash_windows(window: int, texts: pa.Array) -> Entries:

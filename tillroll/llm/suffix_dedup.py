@@ -28,6 +28,7 @@ from tillroll.llm.batches import add_columns, map_partitions, utf8
 from tillroll.llm.bwt import first_occurrences
 from tillroll.llm.occurrences import Entries, repeated_entries
 from tillroll.llm.steps import id_order, row_key, settle, settle_only
+from tillroll.runtime.frames import spare_name
 from tillroll.runtime.session import shuffle_partitions
 from tillroll.runtime.tally import row_count
 
@@ -57,10 +58,11 @@ def remove_repeated_bytes(
     if not 1 <= min_length <= _FIELD_MASK:
         raise ValueError(f"min_length must be between 1 and {_FIELD_MASK}")
     verdicts = settle_only(documents.sparkSession, lambda: _judge(documents, min_length, route_pieces))
-    marked = documents.drop(*verdicts.columns).withColumn("_key", row_key()).join(verdicts, "_key", "left")
+    key, suspects, firsts = (spare_name(documents, name) for name in verdicts.columns)
+    marked = documents.withColumn(key, row_key()).join(verdicts.toDF(key, suspects, firsts), key, "left")
     remove = partial(_remove, min_length, whole_characters)
-    cut = add_columns(marked, _RESULT, lambda: remove, utf8(), F.col("_suspects"), F.col("_firsts"))
-    return cut.drop(*verdicts.columns)
+    cut = add_columns(marked, _RESULT, lambda: remove, utf8(), F.col(suspects), F.col(firsts))
+    return cut.drop(key, suspects, firsts)
 
 
 def _judge(documents: DataFrame, length: int, route_pieces: int) -> DataFrame:
