@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_total, stored_price
 from tillroll.operators.ordering import mark_middle, median_of_middle
+from tillroll.runtime.scratch import checkpoint
 
 
 def first_known(name: str) -> Column:
@@ -30,13 +31,15 @@ def build_products(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per stock code: the latest description, undated lines being latest, and the median price."""
     key = ["stock_code", *per]
     naming = F.struct(F.col("invoice_date").isNull().alias("undated"), "invoice_date", "src_pos", "description")
-    prices = (
+    prices = checkpoint(
         lines.filter(F.col("stock_code").isNotNull())
         .groupBy(*key, "unit_price")
         .agg(F.count("*").alias("count"), F.max(F.when(F.col("description").isNotNull(), naming)).alias("naming"))
     )
+    middles = mark_middle(prices.drop("naming"), key, "unit_price")
     return (
-        mark_middle(prices, key, "unit_price")
+        middles.dropna(how="all", subset=["lower_middle", "upper_middle"])
+        .unionByName(prices, allowMissingColumns=True)
         .groupBy(*key)
         .agg(F.max("naming")["description"].alias("description"), median_of_middle().alias("unit_price"))
     )
