@@ -42,6 +42,24 @@ def test_a_tagged_write_happens_once_and_can_be_looked_past(spark, warehouse):
     assert rows_of(warehouse.customers.read(without="batch-1"), "customer_id") == [("1",), ("3",)]
 
 
+def test_the_highest_id_is_known_without_reading_rows(spark, warehouse, monkeypatch):
+    stored = warehouse.orders
+    monkeypatch.delattr(Table, "read")
+    assert stored.highest_id() == 0
+    for ids, tag in (([9, 10], None), ([], None), ([None], None), ([12], "late"), ([4], None)):
+        stored.append(small_frame(spark, zip(ids), "order_id BIGINT"), tag)
+    assert (stored.highest_id(), stored.highest_id(without="late")) == (12, 10)
+    stored.replace(small_frame(spark, [(-3,)], "order_id BIGINT"))
+    assert stored.highest_id() == -3
+
+
+def test_the_highest_id_of_a_write_without_a_note_is_read_from_its_rows(spark, warehouse):
+    stored = warehouse.orders
+    small_frame(spark, [(20,)], "order_id BIGINT").write.parquet((stored.current_version() / "000000-add").uri)
+    stored.append(small_frame(spark, [(7,)], "order_id BIGINT"))
+    assert stored.highest_id() == 20
+
+
 def test_replacing_partitions_spares_the_others_and_earlier_readers(spark, warehouse):
     mart = warehouse.demand_weekly
     mart.replace(demand(spark, ("a", FIRST, 1), ("a", SECOND, 2), ("b", SECOND, 3)))

@@ -68,7 +68,7 @@ def load_orders(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_T
     loader, lines, stored = Loader(warehouse, load_time), _lines_for_orders(data), warehouse.orders.read()
     customers = loading.decide_customers(lines, warehouse.customers.read())
     loader.commit(warehouse.customers, customers)
-    orders = loading.assign_order_ids(loading.decide_orders(lines, stored, customers), stored)
+    orders = loading.assign_order_ids(loading.decide_orders(lines, stored, customers), warehouse.orders.highest_id())
     return _with_new_ids_marked(loader.commit(warehouse.orders, orders), "order_id")
 
 
@@ -89,7 +89,8 @@ def resolve_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lines = _lines_for_orders(data)
     orders = loading.decide_orders(lines, data.orders, loading.decide_customers(lines, data.customers))
-    return loading.resolve_order_ids(build_order_items(lines), loading.assign_order_ids(orders, data.orders))
+    highest_id = data.orders.agg(F.max("order_id")).first()[0] or 0
+    return loading.resolve_order_ids(build_order_items(lines), loading.assign_order_ids(orders, highest_id))
 
 
 def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:

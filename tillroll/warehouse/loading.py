@@ -9,7 +9,7 @@ that offers it in good order.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,6 @@ from tillroll.operators import normalize
 from tillroll.operators.cleaning import recase_descriptions
 from tillroll.operators.joins import SALTS, broadcast_if_small, lookup, salted_lookup, salts_in_use
 from tillroll.operators.ordering import number_rows
-from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint
 from tillroll.runtime.tally import Tally, fingerprint, row_count
 from tillroll.sources.lines import DELIVERY, delivery_columns
@@ -95,12 +94,12 @@ def decide_orders(lines: DataFrame, stored: DataFrame, customers: Decision) -> D
     return _decide(_flag_rejected_parents(offers, customers, "customer_id"), known, "invoice_no", rules)
 
 
-def assign_order_ids(orders: Decision, stored: DataFrame) -> Decision:
-    """Give the inserted ``orders`` the next ids, in order of invoice number."""
+def assign_order_ids(orders: Decision, highest_id: int) -> Decision:
+    """Give the inserted ``orders`` the ids after the highest stored one, in order of invoice number."""
     if not orders.count(INSERTED):
         return orders
     order = [*delivery_columns(orders.rows), "invoice_no"]
-    numbered = _continue_serial(stored, "order_id", lambda: number_rows(orders.having(INSERTED), order, "order_id"))
+    numbered = number_rows(orders.having(INSERTED), order, "order_id", first=highest_id + 1)
     return Decision(numbered.unionByName(orders.having(SKIPPED, REJECTED)), orders.tally)
 
 
@@ -110,7 +109,9 @@ def resolve_order_ids(items: DataFrame, orders: Decision) -> DataFrame:
     return salted_lookup(items, ids, ["invoice_no", *delivery_columns(items)])
 
 
-def decide_items(lines: DataFrame, stored: DataFrame, orders: Decision, products: Decision) -> Decision:
+def decide_items(
+    lines: DataFrame, stored: DataFrame, highest_id: int, orders: Decision, products: Decision
+) -> Decision:
     """Decide on cleaned ``lines`` as items of the numbered ``orders``, and number the inserted ones.
 
     Replays are left out rather than marked as skipped, so that running a load again sorts none of its lines.
@@ -132,10 +133,10 @@ def decide_items(lines: DataFrame, stored: DataFrame, orders: Decision, products
     tally = _tally(decided, without_order=F.count_if(F.col("reason") == NO_ORDER))
     inserted_first = [F.when(F.col("outcome") == INSERTED, F.col(name)).asc_nulls_last() for name in (*per, "src_pos")]
     order = [*inserted_first, "src_pos"]
-    numbered = _continue_serial(stored, "item_id", lambda: number_rows(decided, order, "item_id", tally))
+    numbered = number_rows(decided, order, "item_id", tally, first=highest_id + 1)
     if tally["without_order"]:
         log.warning("Dropped %d lines that have no order", tally["without_order"])
-    return Decision(numbered, tally)
+    return Decision(numbered.withColumn("item_id", F.when(F.col("outcome") == INSERTED, F.col("item_id"))), tally)
 
 
 def orphan_items(lines: DataFrame, orders: Decision) -> DataFrame:
@@ -210,9 +211,3 @@ def _tally(decided: DataFrame, **more: Column) -> Tally:
     has = {outcome: F.col("outcome") == outcome for outcome in OUTCOMES}
     counts = {outcome: F.count_if(condition) for outcome, condition in has.items()}
     return Tally(**counts, **more, rejections=fingerprint(decided.columns, has[REJECTED]))
-
-
-def _continue_serial(stored: DataFrame, serial: str, number: Callable[[], DataFrame]) -> DataFrame:
-    """Shift the inserted rows, which ``number`` counts from 1, to follow the highest stored id."""
-    numbered, (highest,) = in_parallel(stored.sparkSession, [number, stored.agg(F.max(serial)).first])
-    return numbered.withColumn(serial, F.when(F.col("outcome") == INSERTED, F.col(serial) + (highest or 0)))

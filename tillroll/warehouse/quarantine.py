@@ -61,7 +61,7 @@ def reload_items(warehouse: Warehouse) -> DataFrame:
     is_new, found = F.col("outcome") == INSERTED, Tally(new=F.count_if(F.col("outcome") == INSERTED))
     decided = materialize(compared.withColumn("outcome", F.coalesce(outcome, "reason", F.lit(INSERTED))), found)
 
-    highest = stored.agg(F.max("item_id")).first()[0] or 0
+    highest = warehouse.order_items.highest_id()
     new_items = number_rows(decided.filter(is_new), ["load_no", "reject_id"], "item_id", first=highest + 1)
     if found["new"]:
         warehouse.order_items.append(new_items)

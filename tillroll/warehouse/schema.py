@@ -14,12 +14,16 @@ _VARCHAR = re.compile(r"VARCHAR\((\d+)\)")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds. Parquet enforces no rule, so loads and quality checks do."""
+    """What a table holds. Parquet enforces no rule, so loads and quality checks do.
+
+    A ``serial`` id is filled in as rows are written. A ``counter`` is an id that loads continue without gaps.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     serial: str | None = None
+    counter: str | None = None
     partition_by: str | None = None
     required: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
@@ -79,6 +83,7 @@ ORDERS = TableSpec(
         "created_at": "TIMESTAMP",
     },
     key=("order_id",),
+    counter="order_id",
     required=("order_id", "invoice_no", "invoice_date"),
     parents={"customer_id": "customers"},
     defaults={"created_at": "CURRENT_TIMESTAMP()"},
@@ -95,6 +100,7 @@ ORDER_ITEMS = TableSpec(
         "line_total": "DECIMAL(12,2)",
     },
     key=("item_id",),
+    counter="item_id",
     required=("item_id", "quantity", "unit_price"),
     parents={"order_id": "orders", "stock_code": "products"},
     generated={"line_total": line_total},

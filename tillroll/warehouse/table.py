@@ -34,6 +34,9 @@ Combine = Callable[[Column, Column], Column]
 # Told of the table, and of the partition values that changed, or of None if any may have.
 OnWrite = Callable[["Table", list[str] | None], None]
 
+# A hidden folder in each write, whose one entry is named after the write's highest id.
+_HIGHEST, _NO_ID = "_highest", "none"
+
 
 class Table:
     """One table in one folder.
@@ -70,9 +73,7 @@ class Table:
         for write in reversed(self._writes(without)):
             if replaced == wanted:
                 break
-            if write.uri not in self._listings:
-                self._listings[write.uri] = write.names()
-            names = [name for name in self._listings[write.uri] if wanted is None or name in wanted]
+            names = [name for name in self._names(write) if wanted is None or name in wanted]
             live += [(write / name).uri for name in names if name not in replaced]
             replaced.update(names if _kind_of(write) == "set" else ())
         return live
@@ -94,6 +95,13 @@ class Table:
             stored = small_frame(self.spark, [], ddl(types))
         return stored.withColumns(self._clock_times).selectExpr(*types)
 
+    def highest_id(self, without: str | None = None) -> int:
+        """The greatest value of the table's ``counter``, or 0. Rows are read only if a write has not noted its own."""
+        notes = [self._names(write / _HIGHEST) for write in self._writes(without)]
+        if not all(notes):
+            return self.read(without).agg(F.max(self.spec.counter)).first()[0] or 0
+        return max((int(note) for (note,) in notes if note != _NO_ID), default=0)
+
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows. Columns that they lack get their default, or null."""
         self._write(rows, "add", tag)
@@ -141,6 +149,11 @@ class Table:
     def _clock_times(self) -> dict[str, Column]:
         return {name: to_clock(F.col(name)) for name, kind in self.spec.columns.items() if kind == "TIMESTAMP"}
 
+    def _names(self, published: Folder) -> list[str]:
+        if published.uri not in self._listings:
+            self._listings[published.uri] = published.names()
+        return self._listings[published.uri]
+
     def _writes(self, without: str | None = None) -> list[Folder]:
         version = self.current_version()
         writes = [version / name for name in version.names()]
@@ -176,7 +189,10 @@ class Table:
             highest = self.read().agg(F.max(spec.serial)).first()[0] if self._writes() else None
             fresh = F.monotonically_increasing_id() + (highest or 0) + 1
             rows = rows.withColumn(spec.serial, F.coalesce(spec.serial, fresh))
-        rows.write.parquet(folder.uri, partitionBy=spec.partition_by)
+        ids = Tally(highest=F.max(spec.counter).cast("string")) if spec.counter else None
+        (ids.watch(rows) if ids else rows).write.parquet(folder.uri, partitionBy=spec.partition_by)
+        if ids:
+            (folder / _HIGHEST / (ids["highest"] or _NO_ID)).create()
 
 
 def _write_name(number: int, kind: str, tag: str | None) -> str:
