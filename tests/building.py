@@ -11,6 +11,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,6 +54,16 @@ def lines(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return table(spark, "invoice_lines", *rows)
 
 
+def wordy_lines(spark: SparkSession, folder: Path | str, count: int = 20_000) -> DataFrame:
+    """Lines without copies, ten to an invoice, in Parquet. Each has a made-up description of 1,024 hex digits."""
+    number = F.col("src_pos")
+    description = F.concat(*(F.sha2(F.concat_ws("-", number, F.lit(part)), 512) for part in range(8)))
+    values = {"invoice_no": F.expr("string(src_pos div 10)"), "stock_code": F.hex(number % 10)}
+    rows = spark.range(0, count, 1, 2).toDF("src_pos").crossJoin(F.broadcast(lines(spark, {}).drop("src_pos")))
+    rows.withColumns(values | {"description": description}).write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
 def orders(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return table(spark, "stored_orders", *rows)
 

@@ -53,7 +53,17 @@ def executed_plan(frame: DataFrame) -> str:
 
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the action's stages write to shuffles, as the session's own listener has counted them."""
+    """How many rows the action's stages write to shuffles."""
+    return sum(stage_figures(spark, action, "shuffleWriteRecords"))
+
+
+def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the action's stages shuffle, spill and write."""
+    return sum(stage_figures(spark, action, "shuffleWriteBytes", "diskBytesSpilled", "outputBytes"))
+
+
+def stage_figures(spark: SparkSession, action: Callable[[], object], *metrics: str) -> list[int]:
+    """The sum of ``metrics`` for each of the action's stages, as the session's own listener has counted them."""
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -64,7 +74,7 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     spark.range(1).count()
     last_before = stages().next().stageId()
     action()
-    newest_first, rows = stages(), 0
+    newest_first, figures = stages(), []
     while (stage := newest_first.next()).stageId() > last_before:
-        rows += stage.shuffleWriteRecords()
-    return rows
+        figures.append(sum(getattr(stage, metric)() for metric in metrics))
+    return figures

@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import pytest
 
-from tests.building import NOON, items, lines, orders, workbook
-from tests.comparing import assert_same, rows_of
+from tests.building import NOON, items, lines, orders, wordy_lines, workbook
+from tests.comparing import assert_same, bytes_moved, rows_of, rows_shuffled
+from tillroll.operators import joins
 from tillroll.sources.dataset import Dataset
 from tillroll.sources.lines import TITLES
 from tillroll.warehouse import Warehouse, intake
@@ -112,3 +113,23 @@ def test_a_backlog_loads_as_its_deliveries_would_one_by_one_even_after_a_restart
         assert_same(at_once.table(spec).read(), one_by_one.table(spec).read())
     assert_same(at_once.removed_lines.read(), one_by_one.removed_lines.read())
     assert_same(*(each.rejected_rows.read().select("table_name", "reason") for each in (at_once, one_by_one)))
+
+
+def test_a_load_leaves_lines_in_place_and_a_rerun_compares_whole_invoices(spark, warehouse, tmp_path):
+    raw = wordy_lines(spark, tmp_path / "raw")
+    assert bytes_moved(spark, lambda: ingest(raw, warehouse)) < 4_000_000
+    # One hash per line, and a few rows per invoice.
+    assert rows_shuffled(spark, lambda: ingest(raw, warehouse)) < 45_000
+    assert warehouse.order_items.read().count() == 20_000
+
+
+@pytest.mark.parametrize("limit", [-1, 200], ids=["shuffled", "stored invoices broadcast"])
+def test_an_invoice_is_a_whole_replay_only_if_all_its_items_are_held(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    held = items(spark, {}, {"order_id": 2, "quantity": 1}, {"order_id": 2, "quantity": 3}, {"order_id": 2})
+    warehouse.restore(orders=orders(spark, *({"invoice_no": name} for name in "abc")), order_items=held)
+    same_total = [{"invoice_no": "b", "invoice_date": NOON.replace(minute=minute)} for minute in range(3)]
+    offered = lines(spark, *same_total, *({"invoice_no": name} for name in ("a", "c", "d", "e", None)))
+    load = ingest(offered, warehouse).loads[-1]
+    assert (load.skipped, load.rejected) == (2, 1)
+    assert rows_of(load.new_rows, "src_pos", "order_id") == [(2, 2), (3, 2), (5, 3), (6, 4), (7, 5)]
