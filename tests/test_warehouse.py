@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import NOON, items, lines, orders, table
-from tests.comparing import assert_same, executed_plan, rows_of
+from tests.comparing import assert_same, executed_plan, rows_of, rows_shuffled
 from tillroll.runtime import scratch
 from tillroll.runtime.folders import Folder
 from tillroll.runtime.frames import small_frame
@@ -240,3 +240,15 @@ def test_export_fails_early_and_keeps_its_password_to_itself(spark, small_dir, m
     assert "made-up" not in repr(database)
     with pytest.raises(ConnectionError):
         export(Dataset(spark, small_dir).sales_tables(), database)
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_a_merge_joins_only_the_rows_of_stored_partitions(spark, warehouse):
+    mart = warehouse.demand_weekly
+    mart.replace(demand(spark, ("a", FIRST, 1), ("b", FIRST, 2)))
+    codes = F.explode(F.sequence(F.lit(1), F.lit(5_000)).cast("array<string>"))
+    changes = demand(spark, ("a", SECOND, 3)).withColumn("stock_code", codes).union(demand(spark, ("a", FIRST, 4)))
+    # The new week's rows are shuffled once, to be laid out in files.
+    assert rows_shuffled(spark, lambda: mart.merge(changes)) < 5_100
+    assert rows_of(mart.read(partitions=[FIRST]), *DEMAND) == [("a", FIRST, 4), ("b", FIRST, 2)]
+    assert mart.read(partitions=[SECOND]).count() == 5_000
