@@ -1,7 +1,7 @@
 """Products that are bought together: pairs, larger sets, and the families that pairs link up.
 
 A basket is the set of stock codes in one order. All counts are exact, and no basket is left out for
-its size, yet a basket with much of the catalogue in it is never expanded into all its pairs.
+its size, yet where wide baskets hold most of the pairs, they are not expanded into all of them.
 """
 
 from fractions import Fraction
@@ -24,6 +24,8 @@ BLOCK = 1_024
 WIDE = 64
 # Spark thins out each task's rows before a top-k shuffle only for k up to this.
 _MOST_DEFERRED = 1_000
+# Deferral shuffles every pair up to three more times, so wide baskets must hold this many times the others' pairs.
+_DEFERRAL_COST = 3
 
 
 class Baskets:
@@ -51,12 +53,15 @@ class Baskets:
         signature = F.expr("bit_or(shiftleft(1L, hash(order_id) & 63)) AS signature")
         codes = members.groupBy("code").agg(F.count("*").alias("support"), signature)
         codes = codes.withColumn("id", F.monotonically_increasing_id())
-        found = Tally(baskets=F.count("*"), wide=F.count_if(F.col("size") > self.wide))
+        is_wide, pairs = F.col("size") > self.wide, F.col("size") / 2 * (F.col("size") - 1)
+        saved = F.sum(F.when(is_wide, pairs).otherwise(-_DEFERRAL_COST * pairs))
+        found = Tally(baskets=F.count("*"), wide=F.count_if(is_wide), saved=F.zeroifnull(saved))
         self.sizes, self._codes = in_parallel(
             items.sparkSession, [lambda: checkpoint(sizes, found), lambda: materialize(codes)]
         )
         self.supports = self._codes.select("code", "support")
         self.count, self.has_wide = found["baskets"], found["wide"] > 0
+        self._deferral_pays = found["saved"] > 0
         self.threshold = max(min_baskets, ceil(self.count * min_share))
         frequent = members.join(self._codes.filter(F.col("support") >= self.threshold), "code")
         self.members = frequent.select("order_id", "code")
@@ -66,7 +71,7 @@ class Baskets:
     @cached_property
     def pairs(self) -> DataFrame:
         """Frequent pairs: ``code_a`` before ``code_b``, ``together``, ``support_a`` and ``support_b``."""
-        counted = self._count_with_deferral() if self.has_wide else self._count(_pairs_within(self._narrow_blocks()))
+        counted = self._count_with_deferral() if self._deferral_pays else self._count_all()
         named = self._codes.select("id", F.struct("code", "support"))
         first, second = F.least("one", "other"), F.greatest("one", "other")
         return (
@@ -102,6 +107,18 @@ class Baskets:
         narrow = self._entries.join(self._wide_sizes, "order_id", "left_anti") if self.has_wide else self._entries
         return _spread(narrow, "order_id").groupBy("order_id").agg(F.collect_list("entry").alias("codes"))
 
+    def _count_all(self) -> DataFrame:
+        if not self.has_wide:
+            return self._count(_pairs_within(self._narrow_blocks()))
+        return self._count_with_wide(materialize(self._entries.join(self._wide_sizes, "order_id")))
+
+    def _count_with_wide(self, wide: DataFrame) -> DataFrame:
+        """Count the pairs of all narrow baskets, and those among the given entries of ``wide`` ones."""
+        block_no = F.pmod(F.xxhash64("code"), F.ceil(F.col("size") / self.block)).alias("block_no")
+        blocks = wide.groupBy("order_id", "size", block_no).agg(F.collect_list("entry").alias("codes"))
+        within = _pairs_within(self._narrow_blocks().select("codes").union(blocks.select("codes")))
+        return self._count(within.union(self._pairs_across(blocks)))
+
     def _count_with_deferral(self) -> DataFrame:
         """Count pairs with a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006).
 
@@ -113,11 +130,7 @@ class Baskets:
         widest = top_per_group(wide, ["code"], [F.desc("size"), "order_id"], min(self.threshold - 1, _MOST_DEFERRED))
         deferred = checkpoint(widest.select("order_id", "code"))
         eager = materialize(wide.join(deferred, ["order_id", "code"], "left_anti"))
-
-        block_no = F.pmod(F.xxhash64("code"), F.ceil(F.col("size") / self.block)).alias("block_no")
-        blocks = eager.groupBy("order_id", "size", block_no).agg(F.collect_list("entry").alias("codes"))
-        within = _pairs_within(self._narrow_blocks().select("codes").union(blocks.select("codes")))
-        seen = self._count(within.union(self._pairs_across(blocks)))
+        seen = self._count_with_wide(eager)
 
         deferred_by_code = deferred.groupBy("code").agg(F.collect_list("order_id").alias("pending"))
         pending = materialize(deferred_by_code.join(wide.groupBy("code").count(), "code"))

@@ -6,7 +6,7 @@ candidates come from those alone, so no customer is ever scored against the whol
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.baskets import Baskets
@@ -15,9 +15,16 @@ from tillroll.marts.sales import sales
 from tillroll.models.registry import Run, log_runs, model_location
 from tillroll.operators.ordering import number_rows, top_per_group
 from tillroll.runtime.scratch import materialize
-from tillroll.runtime.tally import row_count
+from tillroll.runtime.session import shuffle_partitions
+from tillroll.runtime.tally import Tally, row_count
 from tillroll.warehouse.store import Warehouse
 
+# A vote is one bigint: a product's rank, a bit for owning it, and below that a share in millionths.
+_RANK_SHIFT = 21
+_OWNED = 1 << (_RANK_SHIFT - 1)
+_MILLION = 1_000_000
+_TASK_VOTES = 3_000_000
+
 
 def recommend(
     warehouse: Warehouse,
@@ -50,26 +57,49 @@ def recommend(
 
 
 def recommend_with(location: str, owned: DataFrame, count: int = 10) -> DataFrame:
-    """Apply a saved model to distinct rows of ``customer_id`` and ``stock_code``."""
-    neighbours = owned.sparkSession.read.parquet(f"{location}/neighbours")
-    popularity = owned.sparkSession.read.parquet(f"{location}/popularity")
-    related = owned.join(neighbours, "stock_code").selectExpr("customer_id", "neighbour AS stock_code", "share")
+    """Apply a saved model to distinct rows of ``customer_id`` and ``stock_code``.
+
+    Each purchase takes its product's votes to its customer's task as one row. They are unpacked, summed and
+    ranked there, so no candidate is shuffled unless it makes a list. No customer gets more than the whole model.
+    """
+    spark = owned.sparkSession
+    ranks = spark.read.parquet(f"{location}/popularity").select("stock_code", "rank")
+    found = Tally(products=F.count("*"), most_votes=F.zeroifnull(F.max(F.array_size("votes"))))
+    ballots = materialize(_ballots(spark.read.parquet(f"{location}/neighbours"), ranks), found)
+    # A merge join puts a product's rows side by side, so that the shuffle compresses their equal votes.
+    related = owned.join(ballots.hint("merge"), "stock_code").drop("stock_code")
     # Someone who owns n products lacks at least ``count`` of the n + ``count`` most popular.
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
-    popular = owned.groupBy("customer_id").count().select("customer_id", ranks).join(popularity, "rank")
+    popular = F.transform(F.sequence(F.lit(1), F.least(F.col("count") + count, F.lit(found["products"] or 1))), _vote)
+    tasks = max(shuffle_partitions(spark), owned.count() * (found["most_votes"] + 1) // _TASK_VOTES)
+    vote = F.col("vote")
     candidates = (
-        related.unionByName(popular.select("customer_id", "stock_code"), allowMissingColumns=True)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "stock_code")
-        .agg(F.zeroifnull(F.sum("share")).alias("shares"), F.count("is_owned").alias("owned"))
+        related.unionByName(owned.groupBy("customer_id").count(), allowMissingColumns=True)
+        .repartition(tasks, "customer_id")
+        .select("customer_id", F.explode(F.coalesce("votes", popular)).alias("vote"))
+        .groupBy("customer_id", F.shiftright(vote, _RANK_SHIFT).alias("rank"))
+        .agg(F.sum(vote.bitwiseAND(_OWNED - 1)).alias("shares"), F.max(vote.bitwiseAND(_OWNED)).alias("owned"))
         .filter("owned = 0")
-        .join(popularity, "stock_code")
-        .withColumn("score", F.col("shares").cast("double") + 1e-7 / F.col("rank"))
+        .select("customer_id", "rank", (F.col("shares") / _MILLION + 1e-7 / F.col("rank")).alias("score"))
     )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "stock_code"], count)
+    # Equal scores are ordered by code, so all that tie for the last place stay until they have theirs.
+    standing = F.rank().over(Window.partitionBy("customer_id").orderBy(F.desc("score")))
+    leading = candidates.withColumn("standing", standing).filter(F.col("standing") <= count).join(ranks, "rank")
+    best = top_per_group(leading, ["customer_id"], [F.desc("score"), "stock_code"], count)
     return best.select("customer_id", "place", "stock_code", "score")
 
 
+def _vote(rank: Column) -> Column:
+    return F.shiftleft(rank.cast("long"), _RANK_SHIFT)
+
+
+def _ballots(neighbours: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The ``votes`` that owning a product casts: one for each neighbour, and one that rules the product out."""
+    ranked = neighbours.join(ranks.toDF("neighbour", "rank"), "neighbour")
+    votes = ranked.select("stock_code", _vote(F.col("rank")) + (F.col("share") * _MILLION).cast("long"))
+    own = ranks.select("stock_code", (_vote(F.col("rank")) + _OWNED).alias("vote"))
+    return own.union(votes).groupBy("stock_code").agg(F.collect_list("vote").alias("votes"))
+
+
 def _neighbours(bought: DataFrame, count: int, min_baskets: int) -> DataFrame:
     """Shares are decimals, so that their sums do not depend on the order of adding."""
     pairs = Baskets(bought, min_baskets).pairs
