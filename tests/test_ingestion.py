@@ -133,3 +133,9 @@ def test_an_invoice_is_a_whole_replay_only_if_all_its_items_are_held(spark, ware
     load = ingest(offered, warehouse).loads[-1]
     assert (load.skipped, load.rejected) == (2, 1)
     assert rows_of(load.new_rows, "src_pos", "order_id") == [(2, 2), (3, 2), (5, 3), (6, 4), (7, 5)]
+
+
+def test_serial_ids_take_little_room_in_the_items_table(spark, warehouse):
+    many = spark.range(0, 100_000, 1, 1).selectExpr("id AS item_id", "1 AS order_id", "2 AS quantity", "3 unit_price")
+    assert bytes_moved(spark, lambda: warehouse.order_items.append(many)) < 200_000
+    assert warehouse.order_items.read().count() == 100_000

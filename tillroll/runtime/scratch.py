@@ -13,6 +13,9 @@ from tillroll.runtime.folders import Folder
 from tillroll.runtime.session import is_single_process
 from tillroll.runtime.tally import Tally
 
+# Spark's default, Snappy, leaves ids, codes and descriptions much larger.
+PARQUET_CODEC = "zstd"
+
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,7 +50,7 @@ def materialize(rows: DataFrame, tally: Tally | None = None, location: str | Non
     if they are few and shuffles them if not.
     """
     location = location or new_location(rows.sparkSession, "rows")
-    (tally.watch(rows) if tally else rows).write.parquet(location)
+    (tally.watch(rows) if tally else rows).write.parquet(location, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

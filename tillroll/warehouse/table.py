@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import to_clock, to_instant
 from tillroll.runtime.folders import Folder
 from tillroll.runtime.frames import small_frame
-from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.scratch import PARQUET_CODEC, checkpoint
 from tillroll.runtime.session import shuffle_partitions
 from tillroll.runtime.tally import Tally, row_count
 from tillroll.warehouse.schema import TableSpec, ddl
@@ -203,7 +203,8 @@ class Table:
             fresh = F.monotonically_increasing_id() + (highest or 0) + 1
             rows = rows.withColumn(spec.serial, F.coalesce(spec.serial, fresh))
         ids = Tally(highest=F.max(spec.counter).cast("string")) if spec.counter else None
-        (ids.watch(rows) if ids else rows).write.parquet(folder.uri, partitionBy=spec.partition_by)
+        writer = (ids.watch(rows) if ids else rows).write
+        writer.parquet(folder.uri, partitionBy=spec.partition_by, compression=PARQUET_CODEC)
         if ids:
             (folder / _HIGHEST / (ids["highest"] or _NO_ID)).create()
 
