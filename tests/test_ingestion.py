@@ -11,7 +11,7 @@ from tests.comparing import assert_same, bytes_moved, rows_of, rows_shuffled
 from tillroll.operators import joins
 from tillroll.sources.dataset import Dataset
 from tillroll.sources.lines import TITLES
-from tillroll.warehouse import Warehouse, intake
+from tillroll.warehouse import Warehouse, intake, loading
 from tillroll.warehouse.ingestion import ingest
 from tillroll.warehouse.schema import REJECTED_FILES, SALES_TABLES
 
@@ -139,3 +139,12 @@ def test_serial_ids_take_little_room_in_the_items_table(spark, warehouse):
     many = spark.range(0, 100_000, 1, 1).selectExpr("id AS item_id", "1 AS order_id", "2 AS quantity", "3 unit_price")
     assert bytes_moved(spark, lambda: warehouse.order_items.append(many)) < 200_000
     assert warehouse.order_items.read().count() == 100_000
+
+
+def test_stored_products_are_counted_without_shuffling_their_descriptions(spark, tmp_path):
+    raw = wordy_lines(spark, tmp_path / "raw", 5_000).drop("delivery_no")
+    raw = raw.withColumn("stock_code", raw["src_pos"].cast("string"))
+    stored, decided = raw.filter("src_pos > 0"), []
+    assert bytes_moved(spark, lambda: decided.append(loading.decide_products(raw, stored))) < 500_000
+    assert [decided[0].count(outcome) for outcome in loading.OUTCOMES] == [1, 4_999, 0]
+    assert rows_of(decided[0].having(loading.INSERTED), "stock_code", "unit_price") == [("0", Decimal("1.50"))]

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import catalogue_price
 from tillroll.operators import normalize
 from tillroll.operators.cleaning import recase_descriptions
-from tillroll.operators.joins import SALTS, broadcast_if_small, key_bytes, lookup, salted_lookup, salts_in_use
+from tillroll.operators.joins import SALTS, broadcast_if_small, is_small, key_bytes, lookup, salted_lookup, salts_in_use
 from tillroll.operators.ordering import number_rows
-from tillroll.runtime.scratch import checkpoint
+from tillroll.runtime.scratch import checkpoint, materialize
 from tillroll.runtime.tally import Tally, fingerprint, row_count
 from tillroll.sources.lines import DELIVERY, delivery_columns
 from tillroll.warehouse.replays import drop_replays
@@ -70,9 +70,22 @@ def product_limits() -> dict[str, Column]:
 
 
 def decide_products(lines: DataFrame, stored: DataFrame) -> Decision:
-    """Decide on the products of stripped ``lines``."""
+    """Decide on the products of stripped ``lines``. Skipped ones may come without description and price."""
     rules = product_limits() | {"description_missing": F.col("description").isNull()}
-    return _decide(offer_products(lines), stored.select("stock_code"), "stock_code", rules)
+    codes = stored.select("stock_code")
+    return _decide(_offer_unseen_products(lines, codes), codes, "stock_code", rules)
+
+
+def _offer_unseen_products(lines: DataFrame, stored_codes: DataFrame) -> DataFrame:
+    """Like ``offer_products``. If the unseen codes can be broadcast, only their lines are sorted and ranked."""
+    offered = lines.select("stock_code", *delivery_columns(lines)).dropna(subset="stock_code").distinct()
+    known, is_unseen = stored_codes.distinct().withColumn("known", F.lit(True)), F.col("known").isNull()
+    found = Tally(unseen=key_bytes("stock_code", is_unseen), known=F.count("known"))
+    codes = materialize(offered.join(known, "stock_code", "left"), found)
+    if not found["known"] or not is_small(found["unseen"]):
+        return offer_products(lines)
+    unseen = lines.join(F.broadcast(codes.filter(is_unseen).select("stock_code")), "stock_code", "left_semi")
+    return offer_products(unseen).unionByName(codes.filter(~is_unseen).drop("known"), allowMissingColumns=True)
 
 
 def order_keys(orders: DataFrame) -> DataFrame:
