@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import building
 from tests.awkward_data import awkward_tables
-from tests.comparing import assert_same, query, rows_of, rows_shuffled
+from tests.comparing import assert_same, bytes_moved, query, rows_of, rows_shuffled
 from tillroll.plans.cleaning_sql import CLEAN_LINES, REJECTED_LINES
 from tillroll.plans.normalize_sql import PRICED_LINES
 from tillroll.sources.dataset import Dataset
@@ -194,3 +194,11 @@ def test_each_workbook_lands_once_and_bad_files_do_not_stop_the_inbox(warehouse,
     ]
     assert rows_of(warehouse.table(REJECTED_FILES).read(), "file_name") == [("b.xlsx",), ("f.xlsx",), ("h i.xlsx",)]
     assert "1 file(s) in" in caplog.text
+
+
+def test_streamed_lines_are_written_only_once(spark, warehouse, folder):
+    building.wordy_lines(spark, folder)
+    arriving = lines.watch_lines(spark, folder)
+    # The descriptions take a little over 10 MB when compressed.
+    assert bytes_moved(spark, lambda: lines.start_cleaning(arriving, warehouse).awaitTermination()) < 16_000_000
+    assert warehouse.table(lines.CLEAN_LINES).read().count() == 20_000

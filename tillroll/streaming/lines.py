@@ -74,7 +74,8 @@ def start_cleaning(
 
     def handle(batch: Batch) -> None:
         raw = batch.rows.select("src_pos", *LINE_COLUMNS)
-        classified = materialize(cleaning.classify(raw, rules, seen=seen.touched_by(batch, raw)))
+        earlier = materialize(seen.touched_by(batch, cleaning.drop_invalid(raw, rules)))
+        classified = cleaning.classify(raw, rules, seen=earlier)
         kept = cleaning.recase_descriptions(cleaning.kept_lines(classified))
         writes = [
             lambda: warehouse.table(CLEAN_LINES).append(kept, batch.tag),
