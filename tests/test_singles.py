@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.building import lines
-from tests.comparing import rows_of
+from tests.building import lines, wordy_lines
+from tests.comparing import assert_same, bytes_moved, executed_plan, rows_of
 from tillroll.operators import cleaning, singles
+from tillroll.sources.lines import union_inputs
 
 
 @pytest.fixture(params=[singles.BITMAP_BYTES, -1], ids=["broadcast", "shuffled"])
@@ -30,3 +31,22 @@ def test_only_lines_without_a_copy_are_set_aside(spark, scattered, monkeypatch):
     alone, _ = singles.split_singles(scattered, cleaning.DUPLICATE_KEY, seen)
     assert rows_of(alone, "src_pos") == [(-1,), (63,), (64,), (4032,), (4095,)]
     assert rows_of(cleaning.classify(scattered, seen=seen)) == compared_in_full
+
+
+def test_the_same_copies_are_dropped_with_singles_set_aside(scattered, monkeypatch):
+    compared_in_full = rows_of(cleaning.drop_duplicates(scattered))
+    monkeypatch.setattr(singles, "SMALL_INPUT_BYTES", 0)
+    assert rows_of(cleaning.drop_duplicates(scattered)) == compared_in_full
+
+
+def test_dropping_copies_moves_no_line_that_has_none(spark, tmp_path):
+    raw, kept = wordy_lines(spark, tmp_path / "raw"), []
+    copies = raw.filter("src_pos < 50").withColumn("src_pos", raw["src_pos"] + 50_000)
+    assert bytes_moved(spark, lambda: kept.append(cleaning.drop_duplicates(raw.union(copies)).toArrow())) < 1_000_000
+    assert_same(kept[0], raw)
+
+
+def test_positioned_lines_are_read_again_without_their_join(spark):
+    stacked = union_inputs([lines(spark, {}), lines(spark, {}, {})])
+    assert "Join" not in executed_plan(stacked)
+    assert rows_of(stacked, "src_pos") == [(1,), (2,), (3,)]

@@ -4,7 +4,8 @@ The order of the steps shows in the result. Five filters come first, and a line
 first that it fails. Duplicates go next, so a guest's line never displaces an identified copy. Text
 is tidied last, so the earlier steps compare it as it was delivered.
 
-All functions take lines as ``sources.lines.validate`` returns them, with a unique ``src_pos``.
+All functions take lines as ``sources.lines.validate`` returns them, with a unique ``src_pos``. They read
+them several times, so lines that are dear to compute should be materialised first.
 """
 
 from collections.abc import Sequence
@@ -68,10 +69,14 @@ def drop_invalid(
 
 
 def drop_duplicates(lines: DataFrame) -> DataFrame:
-    """Keep the first of each set of copies. Tasks reduce their own copies to one before the shuffle."""
+    """Keep the first of each set of copies.
+
+    Only lines that may have a copy are sorted. Tasks reduce their own copies to one before the shuffle.
+    """
+    singles, suspects = split_singles(lines, DUPLICATE_KEY)
     others = [name for name in lines.columns if name not in (*DUPLICATE_KEY, "src_pos")]
     firsts = (F.min_by(name, "src_pos").alias(name) for name in others)
-    return lines.groupBy(*DUPLICATE_KEY).agg(F.min("src_pos").alias("src_pos"), *firsts).select(lines.columns)
+    return singles.unionByName(suspects.groupBy(*DUPLICATE_KEY).agg(F.min("src_pos").alias("src_pos"), *firsts))
 
 
 def strip_text(lines: DataFrame) -> DataFrame:

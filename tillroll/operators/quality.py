@@ -113,7 +113,7 @@ def reconcile_invoices(
     offered = cleaning.drop_invalid(raw_lines, rules).groupBy("invoice_no").agg(salts_in_use())
     revisited = materialize(lookup(orders.select("order_id", "invoice_no"), offered, ["invoice_no"], "inner"))
     resent = salted_lookup(raw_lines, revisited.drop("order_id").distinct(), ["invoice_no"], "left_semi")
-    delivered = normalize.build_order_items(cleaning.clean(resent, rules))
+    delivered = normalize.build_order_items(cleaning.clean(materialize(resent), rules))
     stored = stored_items.join(revisited, "order_id")
     sides = delivered.select(*kind, F.lit(True).alias("is_new")).union(stored.select(*kind, F.lit(False)))
     new, old = F.col("new"), F.col("old")

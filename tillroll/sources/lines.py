@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import SALTS, salted_lookup, salts_in_use
 from tillroll.operators.ordering import running
+from tillroll.runtime.scratch import materialize
 
 # Column titles in the source files, with the name and type that each gets here.
 SOURCE_COLUMNS = (
@@ -67,6 +68,7 @@ def with_positions(lines: DataFrame, parts: Sequence[str], number: str) -> DataF
     """Set ``src_pos`` from the part that a line is in, such as file and sheet, and its ``number`` there.
 
     Only the list of parts is sorted. Each part gets an offset, which its lines add to their number.
+    The result is materialised, because cleaning and loading read their input several times.
     """
     extents = lines.groupBy(*parts).agg(
         F.min(number).alias("_first"), F.max(number).alias("_last"), salts_in_use(number)
@@ -75,4 +77,4 @@ def with_positions(lines: DataFrame, parts: Sequence[str], number: str) -> DataF
     ends = running(extents, [], parts, {"_end": span})
     offsets = ends.select(*parts, SALTS, (F.col("_end") - F.col("_last")).alias("_offset"))
     placed = salted_lookup(lines, offsets, parts, "inner", serial=number)
-    return placed.withColumn("src_pos", F.col("_offset") + F.col(number)).drop("_offset")
+    return materialize(placed.withColumn("src_pos", F.col("_offset") + F.col(number)).drop("_offset"))
