@@ -64,6 +64,21 @@ def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> int:
 
 def stage_figures(spark: SparkSession, action: Callable[[], object], *metrics: str) -> list[int]:
     """The sum of ``metrics`` for each of the action's stages, as the session's own listener has counted them."""
+    return [sum(getattr(stage, metric)() for metric in metrics) for stage in _stages_of(spark, action)]
+
+
+def most_task_memory(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most bytes that one of the action's tasks holds for hashing and sorting."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _stages_of(spark, action):
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), max(stage.numTasks(), 1)).iterator()
+        while tasks.hasNext():
+            if (metrics := tasks.next().taskMetrics()).isDefined():
+                most = max(most, metrics.get().peakExecutionMemory())
+    return most
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -74,7 +89,7 @@ def stage_figures(spark: SparkSession, action: Callable[[], object], *metrics: s
     spark.range(1).count()
     last_before = stages().next().stageId()
     action()
-    newest_first, figures = stages(), []
+    newest_first, found = stages(), []
     while (stage := newest_first.next()).stageId() > last_before:
-        figures.append(sum(getattr(stage, metric)() for metric in metrics))
-    return figures
+        found.append(stage)
+    return found

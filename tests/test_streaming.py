@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import building
 from tests.awkward_data import awkward_tables
-from tests.comparing import assert_same, bytes_moved, query, rows_of, rows_shuffled
+from tests.comparing import assert_same, bytes_moved, most_task_memory, query, rows_of, rows_shuffled
 from tillroll.plans.cleaning_sql import CLEAN_LINES, REJECTED_LINES
 from tillroll.plans.normalize_sql import PRICED_LINES
 from tillroll.sources.dataset import Dataset
@@ -202,3 +202,16 @@ def test_streamed_lines_are_written_only_once(spark, warehouse, folder):
     # The descriptions take a little over 10 MB when compressed.
     assert bytes_moved(spark, lambda: lines.start_cleaning(arriving, warehouse).awaitTermination()) < 16_000_000
     assert warehouse.table(lines.CLEAN_LINES).read().count() == 20_000
+
+
+def test_no_task_holds_all_the_lines_of_a_large_file_or_of_its_resent_copy(spark, warehouse, folder):
+    many = spark.range(0, 2_000_010, 1, 1).toDF("src_pos").crossJoin(building.lines(spark, {}).drop("src_pos"))
+    many = many.withColumn("invoice_no", F.col("src_pos").cast("string"))
+
+    def run() -> None:
+        for arrive in arrivals_of(many, folder, "src_pos < 2000000", "src_pos >= 10"):
+            arrive()
+            lines.start_weekly_demand(lines.watch_lines(spark, folder), warehouse).awaitTermination()
+
+    assert 0 < most_task_memory(spark, run) < 200_000_000
+    assert rows_of(warehouse.table(lines.LIVE_DEMAND).read(), "line_count", "revenue") == [(2_000_010, 6_000_030)]

@@ -12,6 +12,7 @@ from tillroll.functions.money import total
 from tillroll.functions.text import strip
 from tillroll.marts.demand import weekly_totals
 from tillroll.operators import cleaning
+from tillroll.operators.grouping import aggregate_by_key
 from tillroll.operators.normalize import price_lines
 from tillroll.runtime.parallel import in_parallel
 from tillroll.runtime.scratch import checkpoint, materialize
@@ -87,6 +88,15 @@ def start_cleaning(
     return start(validate(lines), warehouse, CLEAN_LINES.name, handle, every)
 
 
+def _unseen_keys(sightings: DataFrame) -> DataFrame:
+    """One row for each set of copies of which none ``is_old``."""
+    return (
+        sightings.groupBy(*cleaning.DUPLICATE_KEY)
+        .agg(F.min("src_pos").alias("src_pos"), F.count("is_old").alias("old_copies"))
+        .filter(F.col("old_copies") == 0)
+    )
+
+
 def start_weekly_demand(
     lines: DataFrame,
     warehouse: Warehouse,
@@ -100,12 +110,9 @@ def start_weekly_demand(
     def handle(batch: Batch) -> None:
         # Demand needs only the columns in which copies agree, so it does not matter which copy is kept.
         valid = cleaning.drop_invalid(batch.rows, rules)
-        unseen = checkpoint(
-            valid.unionByName(seen.touched_by(batch, valid).withColumn("is_old", F.lit(True)), allowMissingColumns=True)
-            .groupBy(*cleaning.DUPLICATE_KEY)
-            .agg(F.min("src_pos").alias("src_pos"), F.count("is_old").alias("old_copies"))
-            .filter(F.col("old_copies") == 0)
-        )
+        earlier = materialize(seen.touched_by(batch, valid)).withColumn("is_old", F.lit(True))
+        sightings = valid.unionByName(earlier, allowMissingColumns=True)
+        unseen = checkpoint(aggregate_by_key(sightings, cleaning.DUPLICATE_KEY, _unseen_keys))
         priced = price_lines(unseen.withColumn("stock_code", strip("stock_code")))
         sold = priced.dropna(subset=["stock_code", "invoice_date", "line_total"])
         changes = weekly_totals(sold, F.count("*").alias("line_count"))

@@ -6,7 +6,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.grouping import ROWS_PER_TASK, aggregate_by_key, tasks_for
+from tillroll.operators.joins import is_small
 from tillroll.runtime.scratch import materialize
 from tillroll.runtime.tally import Tally
 from tillroll.streaming.batches import Batch
@@ -32,6 +33,7 @@ class State:
         self.table, self.key = table, key
         self._hash = F.xxhash64(*key)
         self._partition = F.pmod(self._hash, F.lit(SHARDS)) if partition is None else partition
+        self._keys_touched = 0
 
     def touched_by(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """What earlier batches left under the keys of ``rows``, and rarely under another key of the same hash.
@@ -39,20 +41,32 @@ class State:
         Only those keys' partitions are read, and unless the batch is large no other stored row is shuffled.
         """
         found = Tally(keys=F.count("*"), partitions=F.collect_set("_partition"))
-        touched = materialize(rows.select(self._hash, self._partition).toDF("_hash", "_partition").distinct(), found)
+        keys = rows.select(self._hash, self._partition).toDF("_hash", "_partition")
+        touched = materialize(aggregate_by_key(keys, keys.columns, lambda part: part.distinct()), found)
+        self._keys_touched = found["keys"]
         self._compact(batch, found["partitions"])
         stored = self.table.read(without=batch.tag, partitions=found["partitions"])
-        hashes = broadcast_if_small(touched, found["keys"] * _HASH_BYTES)
-        return self._as_current(stored.join(hashes, self._hash == F.col("_hash"), "left_semi"))
+        if is_small(found["keys"] * _HASH_BYTES):
+            touched = F.broadcast(touched)
+        else:
+            tasks = tasks_for(self.table.spark, found["keys"] + stored.count())
+            stored, touched = stored.repartition(tasks, self._hash), touched.repartition(tasks, "_hash")
+        return self._as_current(stored.join(touched, self._hash == F.col("_hash"), "left_semi"))
 
     def current(self) -> DataFrame:
         """The rows of all keys."""
         return self._as_current(self.table.read())
 
     def append(self, batch: Batch, rows: DataFrame) -> None:
+        """Store ``rows``. A task sorts all that it writes, so the more keys the batch looked up, the more tasks."""
         column = self.table.spec.partition_by
         placed = rows.withColumns({column: self._partition, BATCH_NO: F.lit(batch.number)})
-        self.table.append(placed.hint("rebalance", column), batch.tag)
+        if self._keys_touched <= ROWS_PER_TASK:
+            spread = placed.hint("rebalance", column)
+        else:
+            row_hash = F.xxhash64(*(name for name in placed.columns if name in self.table.spec.columns))
+            spread = placed.repartitionByRange(tasks_for(self.table.spark, self._keys_touched), column, row_hash)
+        self.table.append(spread, batch.tag)
 
     def _as_current(self, stored: DataFrame) -> DataFrame:
         return self._latest(stored).drop(BATCH_NO, self.table.spec.partition_by)
