@@ -52,6 +52,11 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action's stages read from files."""
+    return sum(stage_figures(spark, action, "inputRecords"))
+
+
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the action's stages write to shuffles."""
     return sum(stage_figures(spark, action, "shuffleWriteRecords"))

@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tests.building import NOON, items, lines, orders, wordy_lines, workbook
-from tests.comparing import assert_same, bytes_moved, rows_of, rows_shuffled
-from tillroll.operators import joins
+from tests.comparing import assert_same, bytes_moved, rows_of, rows_read, rows_shuffled
+from tillroll.operators import joins, singles
 from tillroll.sources.dataset import Dataset
 from tillroll.sources.lines import TITLES
 from tillroll.warehouse import Warehouse, intake, loading
@@ -123,6 +123,38 @@ def test_a_load_leaves_lines_in_place_and_a_rerun_compares_whole_invoices(spark,
     assert warehouse.order_items.read().count() == 20_000
 
 
+def test_a_load_and_its_rerun_make_few_passes_over_the_lines(spark, warehouse, tmp_path):
+    refused = lines(spark, {"src_pos": -1, "invoice_no": None}, {"src_pos": -2, "quantity": None})
+    raw = wordy_lines(spark, tmp_path / "raw").unionByName(refused)
+    for stored_items in (0, 20_000):
+        assert rows_read(spark, lambda: ingest(raw, warehouse)) < 10 * 20_000 + 2 * stored_items
+        assert (warehouse.order_items.read().count(), warehouse.rejected_rows.read().count()) == (20_000, 2)
+
+
+@pytest.mark.parametrize("small", [singles.SMALL_INPUT_BYTES, 0], ids=["all compared", "singles set aside"])
+def test_parents_take_their_first_known_values_from_scattered_and_repeated_lines(spark, warehouse, monkeypatch, small):
+    monkeypatch.setattr(singles, "SMALL_INPUT_BYTES", small)
+    earlier = NOON.replace(day=1)
+    offered = lines(
+        spark,
+        {"src_pos": 1, "invoice_date": None, "country": None, "unit_price": 1.005},
+        {"src_pos": 2, "customer_id": " 2 ", "country": "Sudland ", "unit_price": 1.001},
+        {"src_pos": 3, "invoice_no": None, "stock_code": None, "invoice_date": earlier, "country": "Westland"},
+        *({"src_pos": place << 20, "stock_code": None, "quantity": place} for place in (1, 2, 3, 3)),
+    )
+    ingest(offered, warehouse)
+    assert rows_of(warehouse.customers.read().drop("created_at")) == [
+        ("1", "Westland", earlier.date()),
+        ("2", "Sudland", NOON.date()),
+    ]
+    assert rows_of(warehouse.orders.read().drop("created_at")) == [(1, "100", "1", NOON, "Sudland")]
+    # The median of the prices in cents would be 1.01.
+    assert rows_of(warehouse.products.read(), "stock_code", "unit_price") == [("007", Decimal("1.00"))]
+    assert rows_of(warehouse.order_items.read(), "item_id", "order_id", "quantity") == [
+        (number, 1, quantity) for number, quantity in enumerate([2, 2, 1, 2, 3, 3], 1)
+    ]
+
+
 @pytest.mark.parametrize("limit", [-1, 200], ids=["shuffled", "stored invoices broadcast"])
 def test_an_invoice_is_a_whole_replay_only_if_all_its_items_are_held(spark, warehouse, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)

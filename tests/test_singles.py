@@ -3,7 +3,7 @@
 import pytest
 
 from tests.building import lines, wordy_lines
-from tests.comparing import assert_same, bytes_moved, executed_plan, rows_of
+from tests.comparing import assert_same, bytes_moved, executed_plan, rows_of, rows_read
 from tillroll.operators import cleaning, singles
 from tillroll.sources.lines import union_inputs
 
@@ -33,6 +33,19 @@ def test_only_lines_without_a_copy_are_set_aside(spark, scattered, monkeypatch):
     assert rows_of(cleaning.classify(scattered, seen=seen)) == compared_in_full
 
 
+@pytest.mark.parametrize("chosen", ["quantity != 50", "quantity = 1", "quantity = 0"], ids=["mixed", "copies", "empty"])
+def test_storing_the_rest_changes_no_reason(scattered, monkeypatch, chosen):
+    raw = scattered.filter(chosen)
+    compared_in_full = rows_of(cleaning.classify(raw))
+    monkeypatch.setattr(singles, "SMALL_INPUT_BYTES", 0)
+    assert rows_of(cleaning.classify(raw)) == compared_in_full
+
+
+def test_copies_are_found_in_two_passes(spark, tmp_path):
+    raw = wordy_lines(spark, tmp_path / "raw")
+    assert rows_read(spark, lambda: cleaning.classify(raw)) < 2.5 * raw.count()
+
+
 def test_the_same_copies_are_dropped_with_singles_set_aside(scattered, monkeypatch):
     compared_in_full = rows_of(cleaning.drop_duplicates(scattered))
     monkeypatch.setattr(singles, "SMALL_INPUT_BYTES", 0)

resume_ingestion: clean the lines once per load

Symptom: Every step of a load filtered, matched and stripped the raw lines again, so each of the three loads scanned them at least 12 times.
Evidence: On 3.8 million lines the job read 198.2 million rows in 115 scans and 220 stages, and took 770 CPU seconds.
Fix: Store the cleaned lines without descriptions and count them in that write; later steps read them, their invoice headers, or the few lines that may be copies or that a rerun leaves. A literal bound lets Parquet skip old items.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4564 -> 3599 s, shuffle 7.27 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 19.19 -> 12.32 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 344 -> 344 MB; at 6 GB of input CPU 19205 -> 16427 s, shuffle 54.13 -> 56.17 GB, spill 0.00 -> 0.00 GB, read 115.05 -> 73.93 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 4850 -> 3777 s, shuffle 7.03 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 19.56 -> 12.32 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 311 -> 311 MB.

@@ -116,10 +116,10 @@ def classify(
 
     Duplicates also get ``kept_src_pos``, the position of their original. Copies are looked for among
     lines that agree in ``per``, and in ``seen``: keys and positions of the lines that earlier batches kept.
-    Only lines that may have a copy are shuffled and stored, once. Reading the result takes the others from ``lines``.
+    Only lines that may have a copy are shuffled and stored. Reading the result takes the others from ``lines``.
     """
     key = [*DUPLICATE_KEY, *per]
-    singles, suspects = split_singles(drop_invalid(lines, rules), key, seen)
+    singles, suspects = split_singles(drop_invalid(lines, rules), key, seen, store_rest=True)
     sightings = suspects.select(*key, "src_pos", F.lit(None).cast("long").alias("seen_at"))
     if seen is not None:
         earlier = seen.select(*key, F.col("src_pos").alias("seen_at"))

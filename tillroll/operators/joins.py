@@ -37,6 +37,11 @@ def salts_in_use(serial: str = "src_pos") -> Column:
     return F.bit_or(_salt(serial)).alias(SALTS)
 
 
+def first_per_salt(rows: DataFrame, keys: Sequence[str], serial: str = "src_pos") -> DataFrame:
+    """The ``keys`` with their least ``serial`` under each salt: few rows, which have the ``salts_in_use`` of all."""
+    return rows.groupBy(*keys, _salt(serial)).agg(F.min(serial).alias(serial)).select(serial, *keys)
+
+
 def salted_lookup(
     rows: DataFrame,
     per_key: DataFrame,

@@ -21,11 +21,12 @@ _BLOCK_BYTES = 64
 
 
 def split_singles(
-    rows: DataFrame, key: Sequence[str], earlier: DataFrame | None = None
+    rows: DataFrame, key: Sequence[str], earlier: DataFrame | None = None, store_rest: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Rows that surely share their ``key`` with no other row and no ``earlier`` one, and the rest, which may.
 
-    Both can be read repeatedly without a shuffle.
+    Both can be read repeatedly without a shuffle. With ``store_rest``, the rest of a large input is materialised.
+    That pass also shows whether the position of a single is repeated, which otherwise takes a pass of its own.
     """
     if estimated_bytes(rows) < SMALL_INPUT_BYTES:
         return rows.limit(0), rows
@@ -33,8 +34,10 @@ def split_singles(
     hashed = rows.select(F.xxhash64(*key).alias("hash"), position.alias("position"))
     sightings = hashed if earlier is None else hashed.union(earlier.select(F.xxhash64(*key), F.lit(None)))
     alone = sightings.groupBy("hash").agg(F.when(F.count("*") == 1, F.min("position")).alias("position"))
-    found = Tally(size=F.zeroifnull(F.sum(F.array_size("_words") * 8 + _BLOCK_BYTES)))
-    bitmap = materialize(_bitmap(alone.drop("hash"), hashed.drop("hash")), found)
+    taken = hashed.limit(0) if store_rest else hashed
+    block_bytes = F.array_size("_words") * 8 + _BLOCK_BYTES
+    found = Tally(size=F.zeroifnull(F.sum(block_bytes)), positions=F.zeroifnull(F.sum("_positions")))
+    bitmap = materialize(_bitmap(alone.drop("hash"), taken.drop("hash")), found)
 
     word_no, in_use = F.shiftright(position, 6), F.col("_in_use")
     before = F.bitwise_not(_shifted(-1, word_no))
@@ -44,7 +47,12 @@ def split_singles(
     in_block = F.shiftright(word_no, 6) == F.col("_block")
     marked = rows.join(F.broadcast(bitmap) if fits else bitmap, in_block, "left").select(*rows.columns, is_single)
     marked = marked if fits else materialize(marked)
-    return marked.filter("_single").drop("_single"), marked.filter("NOT _single").drop("_single")
+    singles = marked.filter("_single").drop("_single")
+    if not store_rest:
+        return singles, marked.filter("NOT _single").drop("_single")
+    marks = Tally(rows=F.count_if("_single"))
+    rest = materialize(marks.watch(marked).filter("NOT _single").drop("_single"))
+    return (singles, rest) if marks["rows"] == found["positions"] else split_singles(rows, key, earlier)
 
 
 def _bitmap(chosen: DataFrame, taken: DataFrame) -> DataFrame:
@@ -57,13 +65,14 @@ def _bitmap(chosen: DataFrame, taken: DataFrame) -> DataFrame:
         .groupBy(F.shiftright(position, 6).alias("word_no"))
         .agg(
             F.bit_or(F.when(is_chosen, bit)).alias("word"),
-            (F.bit_count(F.bit_or(bit)) == F.count_if(~is_chosen)).alias("is_clear"),
+            (F.bit_count(F.bit_or(bit)) >= F.count_if(~is_chosen)).alias("is_clear"),
         )
         .filter("is_clear AND word IS NOT NULL")
     )
     return words.groupBy(F.shiftright("word_no", 6).alias("_block")).agg(
         F.bit_or(_shifted(1, F.col("word_no"))).alias("_in_use"),
         F.sort_array(F.collect_list(F.struct("word_no", "word")))["word"].alias("_words"),
+        F.sum(F.bit_count("word")).alias("_positions"),
     )
 
 

@@ -69,16 +69,20 @@ def product_limits() -> dict[str, Column]:
     return _too_long(PRODUCTS) | {"unit_price_overflow": overflow}
 
 
-def decide_products(lines: DataFrame, stored: DataFrame) -> Decision:
-    """Decide on the products of stripped ``lines``. Skipped ones may come without description and price."""
+def decide_products(lines: DataFrame, stored: DataFrame, narrow: DataFrame | None = None) -> Decision:
+    """Decide on the products of stripped ``lines``. Skipped ones may come without description and price.
+
+    The offered codes are read from a ``narrow`` copy of the same lines, if there is one.
+    """
     rules = product_limits() | {"description_missing": F.col("description").isNull()}
     codes = stored.select("stock_code")
-    return _decide(_offer_unseen_products(lines, codes), codes, "stock_code", rules)
+    offers = _offer_unseen_products(lines, lines if narrow is None else narrow, codes)
+    return _decide(offers, codes, "stock_code", rules)
 
 
-def _offer_unseen_products(lines: DataFrame, stored_codes: DataFrame) -> DataFrame:
+def _offer_unseen_products(lines: DataFrame, narrow: DataFrame, stored_codes: DataFrame) -> DataFrame:
     """Like ``offer_products``. If the unseen codes can be broadcast, only their lines are sorted and ranked."""
-    offered = lines.select("stock_code", *delivery_columns(lines)).dropna(subset="stock_code").distinct()
+    offered = narrow.select("stock_code", *delivery_columns(lines)).dropna(subset="stock_code").distinct()
     known, is_unseen = stored_codes.distinct().withColumn("known", F.lit(True)), F.col("known").isNull()
     found = Tally(unseen=key_bytes("stock_code", is_unseen), known=F.count("known"))
     codes = materialize(offered.join(known, "stock_code", "left"), found)
