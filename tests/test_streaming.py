@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import building
 from tests.awkward_data import awkward_tables
-from tests.comparing import assert_same, bytes_moved, most_task_memory, query, rows_of, rows_shuffled
+from tests.comparing import assert_same, bytes_moved, most_task_memory, query, rows_of, rows_read, rows_shuffled
 from tillroll.plans.cleaning_sql import CLEAN_LINES, REJECTED_LINES
 from tillroll.plans.normalize_sql import PRICED_LINES
 from tillroll.sources.dataset import Dataset
@@ -106,6 +106,32 @@ def test_the_ledger_shows_what_each_delivery_added(spark, warehouse, folder, pla
     assert rows_of(warehouse.order_items.read(), "item_id", "order_id") == [(1, 1), (2, 1), (3, 2)]
 
 
+def test_a_delivery_that_revisits_an_order_is_neither_shuffled_nor_reread_for_it(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder = str(tmp_path / "inbox")
+    held = building.items(spark, {"stock_code": "0"})
+    warehouse.restore(orders=building.orders(spark, {"invoice_no": "0"}), order_items=held)
+    building.wordy_lines(spark, folder)
+    read = []
+
+    def load() -> None:
+        lines.start_ingestion(lines.watch_lines(spark, folder), warehouse).awaitTermination()
+
+    # Each line's hash, the line itself for its id, and some rows per invoice.
+    assert rows_shuffled(spark, lambda: read.append(rows_read(spark, load))) < 3.5 * 20_000
+    assert read[0] < 11 * 20_000
+    assert rows_of(warehouse.table(lines.DELIVERIES).read()) == [(1, 1, 10, 1_999, 19_999, Decimal(59_997))]
+
+
+def test_the_ledger_keeps_a_row_for_lines_without_a_delivery(spark, warehouse, folder):
+    unnumbered = {"src_pos": 9, "delivery_no": None, "customer_id": None}
+    building.lines(spark, {}, unnumbered, unnumbered).write.parquet(folder)
+    lines.start_ingestion(lines.watch_lines(spark, folder), warehouse).awaitTermination()
+    building.lines(spark).write.parquet(folder, "append")
+    lines.start_ingestion(lines.watch_lines(spark, folder), warehouse).awaitTermination()
+    assert rows_of(warehouse.table(lines.DELIVERIES).read()) == [(None, 0, 0, 0, 0, 0), (1, 1, 1, 1, 1, 3)]
+
+
 def test_items_count_whether_they_come_before_or_after_their_order(spark, warehouse, awkward_dir, folder, play):
     data = Dataset(spark, awkward_dir)
 

stream_ingestion: reuse what a batch has already worked out

Symptom: Each batch read its lines again for the ledger, windowed its accepted orders three times, and could sample its items twice before numbering them.
Evidence: On 3.8 million lines the job read 72.3 million rows in 102 scans and 298 stages, with 36 windows, and took 409 CPU seconds.
Fix: Note the deliveries while cleaning, keep the accepted orders once, and gather the few late lines into full partitions. Revisited orders are broadcast only within the existing size limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2886 -> 2547 s, shuffle 4.01 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 11.21 -> 6.48 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 304 -> 268 MB; at 6 GB of input CPU 12627 -> 10969 s, shuffle 31.84 -> 32.86 GB, spill 0.00 -> 0.00 GB, read 67.61 -> 38.78 GB, longest task 31 -> 35 s, peak JVM execution memory of a task 752 -> 752 MB; with hot keys, at 1 GB of input CPU 3480 -> 2494 s, shuffle 3.88 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 6.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 271 -> 268 MB.

@@ -137,8 +137,9 @@ def start_ingestion(
     }
 
     def handle(batch: Batch) -> None:
-        added = batch.rows.select("delivery_no")
-        for load in ingest(batch.rows, warehouse, load_time, by_delivery=True, tag=batch.tag).loads:
+        report = ingest(batch.rows, warehouse, load_time, by_delivery=True, tag=batch.tag)
+        added = batch.rows.sparkSession.tvf.explode(F.lit(report.deliveries)).toDF("delivery_no")
+        for load in report.loads:
             new_rows = load.new_rows.withColumn("table_name", F.lit(load.table_name))
             added = added.unionByName(new_rows, allowMissingColumns=True)
         ledger = added.groupBy("delivery_no").agg(

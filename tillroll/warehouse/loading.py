@@ -118,9 +118,13 @@ def assign_order_ids(orders: Decision, highest_id: int) -> Decision:
     return Decision(numbered.unionByName(orders.having(SKIPPED, REJECTED)), orders.tally)
 
 
-def resolve_order_ids(items: DataFrame, orders: Decision) -> DataFrame:
-    """Give items the ``order_id`` that their invoice has among the numbered ``orders``, or null."""
-    ids = broadcast_if_small(_accepted_orders(orders).drop("is_revisited"), orders.key_bytes(INSERTED, SKIPPED))
+def resolve_order_ids(items: DataFrame, orders: Decision, accepted: DataFrame | None = None) -> DataFrame:
+    """Give items the ``order_id`` that their invoice has among the numbered ``orders``, or null.
+
+    A caller that has already worked out the ``accepted`` orders passes them on.
+    """
+    accepted = _accepted_orders(orders) if accepted is None else accepted
+    ids = broadcast_if_small(accepted.drop("is_revisited"), orders.key_bytes(INSERTED, SKIPPED))
     return salted_lookup(items, ids, ["invoice_no", *delivery_columns(items)])
 
 
@@ -142,9 +146,9 @@ def decide_items(
     def check(resolved: DataFrame) -> DataFrame:
         return _with_reason(_flag_rejected_parents(resolved, products, "stock_code"), rules)
 
-    per = delivery_columns(lines)
-    items = drop_replays(normalize.build_order_items(lines, per), _accepted_orders(orders), stored, check)
-    decided = _with_outcome(check(resolve_order_ids(items, orders)), is_stored=F.lit(False))
+    per, accepted = delivery_columns(lines), _accepted_orders(orders)
+    items = drop_replays(normalize.build_order_items(lines, per), accepted, stored, check)
+    decided = _with_outcome(check(resolve_order_ids(items, orders, accepted)), is_stored=F.lit(False))
     tally = _tally(decided, without_order=F.count_if(F.col("reason") == NO_ORDER))
     inserted_first = [F.when(F.col("outcome") == INSERTED, F.col(name)).asc_nulls_last() for name in (*per, "src_pos")]
     order = [*inserted_first, "src_pos"]
@@ -184,11 +188,12 @@ def _flag_rejected_parents(children: DataFrame, parents: Decision, key: str) ->
 def _accepted_orders(orders: Decision) -> DataFrame:
     """The offers that have an order: its id, and whether it ``is_revisited`` after it was stored."""
     per = delivery_columns(orders.rows)
-    accepted = orders.having(INSERTED, SKIPPED).withColumn("is_revisited", F.col("outcome") == SKIPPED)
-    if per:
-        invoice = Window.partitionBy("invoice_no")
-        accepted = accepted.withColumns({name: F.max(name).over(invoice) for name in ("order_id", "is_revisited")})
-    return accepted.select("invoice_no", *per, "order_id", "is_revisited", SALTS)
+    is_revisited = (F.col("outcome") == SKIPPED).alias("is_revisited")
+    accepted = orders.having(INSERTED, SKIPPED).select("invoice_no", *per, "order_id", is_revisited, SALTS)
+    if not per:
+        return accepted
+    invoice = Window.partitionBy("invoice_no")
+    return checkpoint(accepted.withColumns({name: F.max(name).over(invoice) for name in ("order_id", "is_revisited")}))
 
 
 def _too_long(spec: TableSpec) -> dict[str, Column]:
