@@ -167,6 +167,22 @@ def test_an_invoice_is_a_whole_replay_only_if_all_its_items_are_held(spark, ware
     assert rows_of(load.new_rows, "src_pos", "order_id") == [(2, 2), (3, 2), (5, 3), (6, 4), (7, 5)]
 
 
+def test_a_mostly_new_batch_still_tells_replays_from_late_lines(spark, warehouse):
+    held = items(spark, {}, {"order_id": 2, "stock_code": None})
+    warehouse.restore(orders=orders(spark, *({"invoice_no": name} for name in "abc")), order_items=held)
+    offered = [{"invoice_no": "b", "stock_code": None}, *({"invoice_no": name} for name in [*"abcdefg", None])]
+    load = ingest(lines(spark, *offered), warehouse).loads[-1]
+    assert (load.skipped, load.rejected) == (2, 1)
+    assert rows_of(load.new_rows, "src_pos", "order_id") == [(place, place - 1) for place in range(3, 9)]
+
+
+def test_a_mostly_new_batch_is_searched_for_replays_once(spark, warehouse, tmp_path):
+    warehouse.restore(orders=orders(spark, {"invoice_no": "0"}), order_items=items(spark, {"stock_code": "0"}))
+    raw = wordy_lines(spark, tmp_path / "raw")
+    assert rows_read(spark, lambda: ingest(raw, warehouse)) < 11 * 20_000
+    assert warehouse.order_items.read().count() == 20_000
+
+
 def test_serial_ids_take_little_room_in_the_items_table(spark, warehouse):
     many = spark.range(0, 100_000, 1, 1).selectExpr("id AS item_id", "1 AS order_id", "2 AS quantity", "3 unit_price")
     assert bytes_moved(spark, lambda: warehouse.order_items.append(many)) < 200_000

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,17 @@ def test_a_refresh_corrects_old_rows_keeps_ids_and_scores_and_then_settles(spark
     assert (features.live_partitions(), weekly.live_partitions()) == files
 
 
+def test_a_first_build_stores_its_figures_once_and_takes_odd_rows(spark, warehouse):
+    assert not any(changed.count() for changed in refresh.refresh_marts(warehouse, [JANUARY]).values())
+    sold = items(spark, {}, {"item_id": 1}, {"stock_code": None}, {"order_id": 2}, {"order_id": None})
+    warehouse.restore(orders=orders(spark, {}, {"invoice_date": None}), order_items=sold)
+    with mock.patch.object(type(sold), "checkpoint", autospec=True, side_effect=type(sold).checkpoint) as checkpoint:
+        changes = refresh.refresh_marts(warehouse)["demand_weekly"]
+    assert rows_of(changes) == [(None, "007", 2, 3, "inserted"), (date(2024, 3, 4), "007", 4, 6, "inserted")]
+    assert rows_of(warehouse.demand_weekly.read(), "week_start", "units_sold") == [(None, 2), (date(2024, 3, 4), 4)]
+    assert checkpoint.call_count == 1
+
+
 def test_applying_prediction_logs_again_changes_nothing(warehouse, data):
     features = customer_features.build_feature_mart(warehouse, data.orders, data.items, data.cancellations, [JANUARY])
     demand.build_demand_mart(warehouse, data.orders, data.items)
